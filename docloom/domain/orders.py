@@ -12,13 +12,13 @@ from docloom.plans.expressions import column, raw
 from docloom.plans.projection import Field, Kind, Loss, Projection
 from docloom.plans.relationships import Relationship, join_along, many_to_one
 
-# Orders come last, so that joined lines stay partitioned by order.
+# Orders come after products, so that joined lines stay partitioned by order.
 RELATIONSHIPS = (
     many_to_one("order_details", "products", "product_id"),
-    many_to_one("products", "categories", "category_id"),
+    many_to_one("products", "categories", "category_id", lookup=True),
     many_to_one("order_details", "order_headers", "order_id"),
     many_to_one("order_headers", "customer_accounts", "customer_id"),
-    many_to_one("order_headers", "employees", "employee_id"),
+    many_to_one("order_headers", "employees", "employee_id", lookup=True),
 )
 
 # A line is served if these parents exist. Its employee and its category may be missing.

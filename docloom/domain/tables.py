@@ -3,6 +3,10 @@
 from collections.abc import Iterable
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.types import StructType
+
+from docloom.sources.files import Folder
+from docloom.sources.store import Store
 
 _CUSTOMER = "struct<customer_id: string, company_name: string, contact_name: string, country: string>"
 _EMPLOYEE = "struct<employee_id: bigint, first_name: string, last_name: string, title: string>"
@@ -68,7 +72,10 @@ SNAPSHOT_COMMIT = 5_000_000_000
 
 
 def load(spark: SparkSession, source: str, table: str) -> DataFrame:
-    """Read ``<source>/<table>.parquet``, a file or a folder of files."""
+    """Read a table that another job has published at ``source``, or else ``<source>/<table>.parquet``."""
+    published = Store(spark, source).current()
+    if published.parts(table):
+        return published.read(table).to(StructType.fromDDL(SCHEMAS[table]))
     return spark.read.schema(SCHEMAS[table]).parquet(f"{source}/{table}.parquet")
 
 
@@ -76,10 +83,9 @@ def load_tables(spark: SparkSession, source: str, tables: Iterable[str] = ORDER_
     return {table: load(spark, source, table) for table in tables}
 
 
-def load_stream(spark: SparkSession, source: str, table: str, files_per_batch: int | None = None) -> DataFrame:
-    """Read a table as a stream of its files, oldest first."""
-    reader = spark.readStream.schema(SCHEMAS[table])
-    if files_per_batch:
-        reader = reader.option("maxFilesPerTrigger", files_per_batch)
+def load_stream(spark: SparkSession, source: str, table: str) -> DataFrame:
+    """Read a table as a stream: each batch holds the files that have arrived since the one before."""
+    if not Folder(spark, source).has(f"{table}.parquet"):
+        raise FileNotFoundError(f"{source}/{table}.parquet")
     # A stream must be given a folder or a glob. As a glob, the path may also be a single file.
-    return reader.parquet(f"{source}/{table}.{{parquet}}")
+    return spark.readStream.schema(SCHEMAS[table]).parquet(f"{source}/{table}.{{parquet}}")

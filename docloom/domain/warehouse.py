@@ -18,8 +18,7 @@ from docloom.sources.delimited import (
     TEXT,
     UNSIGNED_BYTE,
     Layout,
-    parse_lines,
-    records,
+    read_records,
 )
 
 LAYOUTS: dict[str, Layout] = {
@@ -115,14 +114,13 @@ LAYOUTS: dict[str, Layout] = {
 }
 
 
-def parsed_lines(lines: DataFrame, layout: str) -> DataFrame:
-    return parse_lines(lines.where(f"layout = {sql_literal(layout)}"), LAYOUTS[layout])
+def lines_of(spark: SparkSession, source: str, layout: str) -> DataFrame:
+    return load(spark, source, "warehouse_lines").where(f"layout = {sql_literal(layout)}")
 
 
 def warehouse_tables(spark: SparkSession, source: str) -> dict[str, DataFrame]:
     """The well-formed lines of each layout as a typed table."""
-    lines = load(spark, source, "warehouse_lines")
-    return {layout: records(parsed_lines(lines, layout)) for layout in LAYOUTS}
+    return {name: read_records(lines_of(spark, source, name), layout) for name, layout in LAYOUTS.items()}
 
 
 def flat_view(tables: Mapping[str, DataFrame]) -> DataFrame:

@@ -8,7 +8,7 @@ from typing import Any
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-_PLAIN_TEXT = re.compile(r"[\w .,:%*()/-]*", re.ASCII)
+_PLAIN_TEXT = re.compile(r'[\w .,:%*()<>\[\]/"$-]*', re.ASCII)
 
 
 def sql_literal(value: Any) -> str:

@@ -1,7 +1,7 @@
 """Text analysis: white space, tokens, keywords and synonyms."""
 
 import unicodedata
-from collections.abc import Mapping
+from collections.abc import Mapping, Sequence
 from itertools import chain, groupby
 
 from pyspark.sql import Column
@@ -15,8 +15,8 @@ _WHITE_SPACE_CODES = (
 )
 WHITE_SPACE = "".join(map(chr, _WHITE_SPACE_CODES))
 
-# A token is a run of letters, marks and digits: as a Java pattern, and as Unicode categories.
-TOKEN_PATTERN = r"[\p{L}\p{M}\p{Nd}]+"
+# A token is a run of letters, marks and digits: as a Java character class, and as Unicode categories.
+TOKEN_CHARACTERS = r"\p{L}\p{M}\p{Nd}"
 TOKEN_CATEGORIES = ("L", "M", "Nd")
 
 # Text of more code points than this has no keyword form.
@@ -40,7 +40,7 @@ def keyword(text: Column | str) -> Column:
 
 def tokens(text: Column | str) -> Column:
     """The lower-cased tokens of a whole text, in order. Accents are kept; null has no tokens."""
-    return F.regexp_extract_all(F.lower(F.coalesce(text, F.lit(""))), F.lit(TOKEN_PATTERN), 0)
+    return F.regexp_extract_all(F.lower(F.coalesce(text, F.lit(""))), F.lit(f"[{TOKEN_CHARACTERS}]+"), 0)
 
 
 def query_tokens(query: str) -> list[str]:
@@ -49,6 +49,12 @@ def query_tokens(query: str) -> list[str]:
     return ["".join(run) for is_token, run in runs if is_token]
 
 
+def phrase_pattern(terms: Sequence[str]) -> str:
+    """A Java pattern that finds these whole tokens, adjacent and in order, in lower-cased text."""
+    inside, between = f"[{TOKEN_CHARACTERS}]", f"[^{TOKEN_CHARACTERS}]++"
+    return f"(?:\\A|[^{TOKEN_CHARACTERS}]){between.join(terms)}(?!{inside})"
+
+
 def token_line(token_list: Column | str) -> Column:
     """Tokens with one space before, between and after them, so that a phrase is a plain substring."""
     space = F.lit(" ")

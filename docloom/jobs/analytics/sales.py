@@ -95,27 +95,27 @@ def customer_analysis(spark: SparkSession, source: str, as_of: date = date(2025,
 
 
 def _customer_totals(spark: SparkSession, source: str) -> DataFrame:
-    """Add the lines up in three ever smaller steps: order and category, customer and category, customer."""
-    by_order = (
-        joined_lines(spark, source, required=["products", "categories"])
-        .groupBy("order_id", "category_name")
+    """Aggregates alone pick the top category and the latest order, so a large customer needs no window."""
+    lines = joined_lines(spark, source, required=["products", "categories"])
+    employees = load(spark, source, "employees")
+    handlers = employees.selectExpr("employee_id", "first_name || ' ' || last_name AS handled_by")
+    orders = load(spark, source, "order_headers").join(handlers, "employee_id")
+    sales = (
+        lines.join(orders, "order_id")
+        .groupBy("customer_id", "category_name")
         .agg(F.expr(f"sum(CAST({LINE_SALES} AS DECIMAL(38, 2))) AS sales"))
+        .groupBy("customer_id")
+        .agg(
+            F.expr("sum(sales) AS total_sales"),
+            F.expr("min_by(category_name, struct(-sales, category_name IS NULL, category_name)) AS top_category"),
+        )
     )
-    handlers = load(spark, source, "employees").selectExpr("employee_id", "first_name || ' ' || last_name AS handled_by")
-    # An order has one row per category here. Only its first counts it, which spares a distinct count.
-    by_category = (
-        by_order.selectExpr("*", "row_number() OVER (PARTITION BY order_id ORDER BY category_name) = 1 AS is_first")
-        .join(load(spark, source, "order_headers").join(handlers, "employee_id"), "order_id")
-        .groupBy("customer_id", "category_name")
+    activity = (
+        orders.join(lines.select("order_id").distinct(), "order_id")
+        .groupBy("customer_id")
         .agg(
-            F.expr("sum(sales) AS sales"),
-            F.expr("count_if(is_first) AS orders"),
+            F.expr("count(1) AS total_orders"),
             F.expr("max(struct(order_date, order_id, handled_by)) AS latest_order"),
         )
     )
-    return by_category.groupBy("customer_id").agg(
-        F.expr("sum(orders) AS total_orders"),
-        F.expr("sum(sales) AS total_sales"),
-        F.expr("max(latest_order) AS latest_order"),
-        F.expr("min_by(category_name, struct(-sales, category_name IS NULL, category_name)) AS top_category"),
-    )
+    return sales.join(activity, "customer_id")

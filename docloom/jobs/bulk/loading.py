@@ -5,6 +5,7 @@ from pyspark.sql import functions as F
 
 from docloom.domain.orders import ORDER_LINES
 from docloom.domain.tables import load
+from docloom.operators.frames import large_expression
 from docloom.plans.strict_mapping import typed_document
 from docloom.sources import bulk_reader
 from docloom.sources.scratch import materialize
@@ -18,14 +19,15 @@ def bulk_load_documents(spark: SparkSession, source: str, output: str | None = N
     nothing. Returns, for each document of the target, the write that it comes from.
     """
     paired = bulk_reader.pairs(load(spark, source, "bulk_lines"))
+    document = typed_document("parsed", ORDER_LINES.shape)
     checked = materialize(
-        bulk_reader.check_pairs(paired, ORDER_LINES.shape).selectExpr(
+        bulk_reader.check_pairs(paired, ORDER_LINES.shape).select(
             "id",
             "file_name",
             "line_no",
             "fault",
-            f"IF(fault IS NULL, {typed_document('fields', ORDER_LINES.shape)}, NULL) AS document",
-            "IF(fault IS NULL, NULL, struct(action_text, document_text)) AS refused",
+            large_expression(f"IF(fault IS NULL, {document}, NULL)").alias("document"),
+            F.expr("IF(fault IS NULL, NULL, struct(action_text, document_text)) AS refused"),
         )
     )
     writes = checked.where("fault IS NULL").groupBy("id")

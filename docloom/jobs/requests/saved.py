@@ -4,11 +4,11 @@ Every job publishes the errors of the invalid requests as the table ``request_er
 """
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from docloom.domain.orders import LINE_SALES, ORDER_LINES
 from docloom.domain.tables import load, load_tables
 from docloom.domain.warehouse import flat_view, warehouse_tables
-from docloom.functions.text import token_line, tokens
 from docloom.operators.frames import constant_rows
 from docloom.search import request_batch
 from docloom.search.requests import Domain, IndexDomain, Request, SqlDomain, load_requests
@@ -34,11 +34,20 @@ WAREHOUSE = SqlDomain(
     aggregations={"Terms": _TEXT_FIELDS, "Sum": ("LineSales",)},
 )
 
+# The logical fields of an order line, by the table that each comes from.
+_ORDER_FIELDS = {
+    "order_details": {"LineSales": LINE_SALES},
+    "order_headers": {"OrderId": "string(order_id)"},
+    "customer_accounts": {"Country": "country", "CustomerId": "customer_id"},
+    "employees": {"EmployeeLastName": "last_name"},
+    "categories": {"ProductCategory": "category_name"},
+}
+
 
 def search_request_batch(spark: SparkSession, source: str, output: str | None = None) -> DataFrame:
     """Answer every saved order search with its first page of order lines, in key order."""
     searches = [request for request in _valid(spark, source, output, ORDERS) if request.aggregations is None]
-    pages = request_batch.first_pages(_order_lines(spark, source), searches, ORDER_LINES.key)
+    pages = request_batch.first_pages(_order_lines(spark, source, searches), searches, ORDER_LINES.key)
     return pages.selectExpr("request_id", "hit_no", "concat(order_id, ':', product_id) AS id", "LineSales AS line_sales")
 
 
@@ -46,13 +55,15 @@ def search_request_counts(spark: SparkSession, source: str, output: str | None =
     """Count the errors and the matches of every saved order request, to find broken and fruitless ones."""
     requests = _checked(spark, source, output, ORDERS)
     errors = [(request.request_id, len(request.problems)) for request in requests]
-    hits = request_batch.totals(_order_lines(spark, source), [request for request in requests if not request.problems])
+    valid = [request for request in requests if not request.problems]
+    hits = request_batch.totals(_order_lines(spark, source, valid), valid)
     return constant_rows(spark, errors, "request_id bigint, error_count int").join(hits, "request_id", "left")
 
 
 def analytics_request_batch(spark: SparkSession, source: str, output: str | None = None) -> DataFrame:
     """Compute the terms and sum buckets of every saved order request over the lines that it matches."""
-    return request_batch.aggregation_buckets(_order_lines(spark, source), _valid(spark, source, output, ORDERS))
+    requests = [request for request in _valid(spark, source, output, ORDERS) if request.aggregations]
+    return request_batch.aggregation_buckets(_order_lines(spark, source, requests), requests)
 
 
 def warehouse_request_totals(spark: SparkSession, source: str, output: str | None = None) -> DataFrame:
@@ -85,20 +96,16 @@ def _valid(spark: SparkSession, source: str, output: str | None, domain: Domain)
     return [request for request in _checked(spark, source, output, domain) if not request.problems]
 
 
-def _order_lines(spark: SparkSession, source: str) -> DataFrame:
+def _order_lines(spark: SparkSession, source: str, requests: list[Request]) -> DataFrame:
+    """The served lines with their logical fields. Each table decides the leaves on its own fields before the join."""
     tables = load_tables(spark, source)
-    # Names are analysed once per employee, and not once per line.
-    tables["employees"] = tables["employees"].withColumn("last_name", token_line(tokens("last_name")))
-    return ORDER_LINES.join(tables).selectExpr(
-        "order_details.order_id",
-        "order_details.product_id",
-        "customer_accounts.country AS Country",
-        "customer_accounts.customer_id AS CustomerId",
-        "categories.category_name AS ProductCategory",
-        "employees.last_name AS EmployeeLastName",
-        "string(order_details.order_id) AS OrderId",
-        f"{LINE_SALES} AS LineSales",
-    )
+    added = []
+    for name, fields in _ORDER_FIELDS.items():
+        own_columns = tables[name].columns
+        with_fields = tables[name].alias(name).withColumns({field: F.expr(sql) for field, sql in fields.items()})
+        tables[name] = request_batch.decide_leaves(with_fields, requests)
+        added += [f"{name}.{column}" for column in tables[name].columns if column not in own_columns]
+    return ORDER_LINES.join(tables).select("order_details.order_id", "order_details.product_id", *added)
 
 
 def _warehouse_rows(spark: SparkSession, source: str) -> DataFrame:

@@ -15,10 +15,10 @@ from docloom.sources.scratch import materialize
 
 def expand_order_lines(spark: SparkSession, source: str) -> DataFrame:
     """Read order documents as one row per line. A document with a line that lacks an amount gives no rows."""
-    decodable = "forall(order_lines, line -> (line.unit_price * line.quantity * line.discount) IS NOT NULL)"
+    is_whole = "line.unit_price IS NOT NULL AND line.quantity IS NOT NULL AND line.discount IS NOT NULL"
     return (
         load(spark, source, "order_documents")
-        .where(decodable)
+        .where(f"forall(order_lines, line -> {is_whole})")
         .selectExpr("*", "posexplode(order_lines) AS (position, order_details)")
         .selectExpr(
             "order_id",

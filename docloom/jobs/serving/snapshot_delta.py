@@ -7,7 +7,7 @@ from docloom.domain.orders import LINE_ID, ORDER_LINES
 from docloom.domain.tables import load, load_tables
 from docloom.operators.changes import diff
 from docloom.operators.frames import latest
-from docloom.sources.bulk_writer import PLACEMENTS, action_line, index_entry, write_chunks
+from docloom.sources.bulk_writer import action_line, index_entry, stage_entries, write_chunks
 from docloom.sources.store import Store
 
 FEED_COMMIT = 6_000_000_000
@@ -49,6 +49,6 @@ def snapshot_delta_operations(
             "categories.category_name",
             F.when(F.col("removed"), tombstone).otherwise(index_entry(ORDER_LINES, version)).alias("entry"),
         )
-        write_chunks(draft, ORDER_LINES, operations)
+        written = write_chunks(draft.files, ORDER_LINES, stage_entries(operations)).entries
         draft.write(_CHECKPOINT, latest(feed, ["product_id"], "feed_no").drop("feed_no"))
-    return draft.read(PLACEMENTS).select("id", "op", "commit_no", "product_name", "category_name")
+    return written.select("id", "op", "commit_no", "product_name", "category_name")

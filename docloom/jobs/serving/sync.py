@@ -3,7 +3,7 @@
 That form has no nulls, dates as text and sales in cents, and it needs every parent of a line.
 """
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 from docloom.domain.orders import LINE_SALES, LINE_SALES_SOURCES, RELATIONSHIPS
@@ -88,13 +88,18 @@ def order_sync_rejects(spark: SparkSession, source: str, output: str | None = No
 def _split_lines(
     spark: SparkSession, source: str, output: str | None, table: str, columns: list[str], batch_size: int | None = None
 ) -> Version:
-    """Every candidate goes to exactly one of two tables, since its list of reasons is either empty or not."""
+    """Publish the valid candidates as ``table`` and the others as ``rejects``, provided that none went missing."""
     checked = SYNCED_LINES.join(load_tables(spark, source)).withColumn("reasons", reasons(ID_FAULTS))
-    is_valid = F.size("reasons") == 0
+    candidates = Observation()
+    valid = checked.observe(candidates, F.expr("count(1) AS lines")).where("size(reasons) = 0").selectExpr(*columns)
+    rejects = checked.where("size(reasons) > 0").select(*_IDS, "reasons")
     with Store(spark, output).publish(spec_hash=SYNCED_LINES.spec_hash) as draft:
-        run_concurrently(
+        written = run_concurrently(
             spark,
-            lambda: draft.write(table, checked.where(is_valid).selectExpr(*columns), rows_per_file=batch_size),
-            lambda: draft.write("rejects", checked.where(~is_valid).select(*_IDS, "reasons")),
+            lambda: draft.write(table, valid, rows_per_file=batch_size).count(),
+            lambda: draft.write("rejects", rejects).count(),
         )
+        if sum(written) != candidates.get["lines"]:
+            raise RuntimeError(f"{candidates.get['lines']} lines were checked, but {sum(written)} written")
+        draft.properties["line_counts"] = dict(zip(("valid", "rejected"), written))
     return draft

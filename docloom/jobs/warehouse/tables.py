@@ -1,10 +1,11 @@
 """From the warehouse's delimited files to typed tables and the flat serving view."""
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from docloom.domain.tables import load
-from docloom.domain.warehouse import LAYOUTS, flat_view, parsed_lines, warehouse_tables
+from docloom.domain.warehouse import LAYOUTS, flat_view, lines_of, warehouse_tables
 from docloom.functions.text import is_blank
 from docloom.operators.frames import union_all
 from docloom.operators.joins import join_summary
@@ -12,7 +13,7 @@ from docloom.plans.expressions import call, column, raw
 from docloom.plans.semantic import SemanticModel
 from docloom.session import map_concurrently
 from docloom.sources import ledger
-from docloom.sources.delimited import records
+from docloom.sources.delimited import parse_lines
 from docloom.sources.scratch import materialize
 from docloom.sources.store import Store
 
@@ -45,16 +46,16 @@ def warehouse_import(spark: SparkSession, source: str, output: str | None = None
 
     Returns the fate of every line that isn't blank.
     """
-    lines = load(spark, source, "warehouse_lines").where(~is_blank("line_text"))
 
     def parse(layout: str) -> DataFrame:
-        text_of_bad_lines = F.expr("IF(status = 'loaded', NULL, line_text)")
-        return materialize(parsed_lines(lines, layout).withColumn("line_text", text_of_bad_lines))
+        lines = parse_lines(lines_of(spark, source, layout).where(~is_blank("line_text")), LAYOUTS[layout])
+        return materialize(lines.withColumn("line_text", F.expr("IF(status = 'loaded', NULL, line_text)")))
 
     parsed = dict(zip(LAYOUTS, map_concurrently(spark, parse, LAYOUTS)))
     bad_lines = union_all(of_layout.where("status <> 'loaded'").drop("record") for of_layout in parsed.values())
+    tables = {layout: parsed[layout].where("status = 'loaded'").select("record.*") for layout in LAYOUTS}
     with Store(spark, output).publish() as draft:
-        draft.write_all({layout: records(parsed[layout]) for layout in LAYOUTS} | {"quarantine": bad_lines})
+        draft.write_all(tables | {"quarantine": bad_lines})
 
     def account(layout: str) -> DataFrame:
         shown = zip(_ACCOUNT_FIELDS[layout], ("row_key", "label", "amount", "row_date"))
@@ -70,7 +71,7 @@ def warehouse_flat_view(spark: SparkSession, source: str, output: str | None = N
         return draft.write("flat_sales", flat_view(warehouse_tables(spark, source)))
 
 
-def warehouse_metrics(spark: SparkSession, source: str, dimensions: tuple[str, ...] = ("order_year",)) -> DataFrame:
+def warehouse_metrics(spark: SparkSession, source: str, dimensions: Sequence[str] = ("order_year",)) -> DataFrame:
     """Revenue, line count and average line of the flat view, by any of its model's dimensions."""
     tables = {FLAT_SALES_MODEL.root: flat_view(warehouse_tables(spark, source))}
     return FLAT_SALES_MODEL.query(tables, list(FLAT_SALES_MODEL.metrics), dimensions)

@@ -44,6 +44,15 @@ def evaluate_once(rows: DataFrame, **columns: Column) -> DataFrame:
     return rows.select("*", F.inline(F.array(values)))
 
 
+def large_expression(sql: str) -> Column:
+    """An expression of many terms, kept out of whole-stage code generation.
+
+    There it would become a single method, and the JVM never compiles one of more than 8,000 bytes. Spark leaves
+    any projection with a lambda to its other generator, which splits the code into small methods.
+    """
+    return F.expr(f"IF(forall(array(TRUE), always -> always), {sql}, NULL)")
+
+
 def summarize(rows: DataFrame, findings: Iterable[Mapping[str, str]]) -> DataFrame:
     """One output row per finding, all from a single pass over ``rows``.
 

@@ -6,6 +6,8 @@ A row's block depends on its values alone, so a task that is run again gives the
 """
 
 from collections.abc import Mapping, Sequence
+from dataclasses import replace
+from itertools import groupby
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -16,6 +18,7 @@ from docloom.operators.frames import evaluate_once
 from docloom.operators.joins import join_summary
 from docloom.operators.sorting import Order, SortKey, sort_keys, sorts_after_sql, window_sql
 
+BLOCK = "_block"
 BLOCKS_PER_PARTITION = 4
 SAMPLES_PER_BLOCK = 20
 
@@ -40,95 +43,116 @@ def running(
     ``order`` should be unique within a group. A group's first row gets 0 for sums and null for maxima.
     ``rows`` is read several times, mostly for its sort keys alone: materialize it if it is costly.
     """
-    totals = {name: ("sum", sql) for name, sql in (sums or {}).items()}
-    totals |= {name: ("max", sql) for name, sql in (maxima or {}).items()}
-    keys = sort_keys(order)
-    blocked = _with_blocks(rows, sort_keys([*partition_by, *keys]), partition_by)
-
-    inside = f"{window_sql(['_block', *partition_by], keys)} {_EARLIER_ROWS}"
-    within_block = blocked.selectExpr(
-        "*", *(f"{kind}({sql}) OVER ({inside}) AS _inside_{name}" for name, (kind, sql) in totals.items())
-    )
-    block_key = [sql_name(name) for name in ("_block", *partition_by)]
-    same_block = " AND ".join(f"{name} <=> _carried_to.{name}" for name in block_key)
-    # Only the first group of a block can have begun earlier, so at most one row per block is broadcast.
-    carried = F.broadcast(_carried_totals(blocked, partition_by, totals))
-    return within_block.join(carried, F.expr(same_block), "left").selectExpr(
-        *map(sql_name, rows.columns),
-        *(
-            f"{_COMBINE[kind].format(f'_carried_{name}', f'_inside_{name}')} AS {name}"
-            for name, (kind, _) in totals.items()
-        ),
-    )
+    return Blocks(rows, order, partition_by).running(rows, sums=sums, maxima=maxima).drop(BLOCK)
 
 
-def row_numbers(
-    rows: DataFrame, order: Order, partition_by: Sequence[str] = (), name: str = "row_no"
-) -> DataFrame:
+def row_numbers(rows: DataFrame, order: Order, partition_by: Sequence[str] = (), name: str = "row_no") -> DataFrame:
     """Number the rows of each group from 1, without gaps, as a ``bigint``."""
-    counted = running(rows, order, partition_by, sums={name: "1"})
-    return counted.withColumn(name, F.expr(f"{name} + 1"))
+    return running(rows, order, partition_by, sums={name: "1"}).withColumn(name, F.expr(f"{name} + 1"))
 
 
 def ranks(rows: DataFrame, order: Order, partition_by: Sequence[str] = (), name: str = "rank") -> DataFrame:
     """SQL's ``rank()``. Ties are counted first, so a value that many rows share makes no large block."""
-    keys = sort_keys(order)
-    level = [*partition_by, *(key.column for key in keys)]
-    ties = rows.groupBy(*level).agg(F.expr("count(1) AS _ties"))
-    ahead = running(ties, keys, partition_by, sums={name: "_ties"})
-    ranked = ahead.selectExpr(*map(sql_name, level), f"{name} + 1 AS {name}")
-    return join_summary(rows, ranked, level, nulls_match=True)
-
-
-def _with_blocks(rows: DataFrame, keys: Sequence[SortKey], partition_by: Sequence[str]) -> DataFrame:
-    """Add ``_block``, rising with the sort order, and ``_at_cut``: whether the row's group touches a cut."""
-    sort_values = rows.selectExpr(*(sql_name(key.column) for key in keys))
-    cuts = _sample_cuts(sort_values, keys)
-    cut_list = F.from_json(F.lit(f"[{','.join(cuts)}]"), ArrayType(sort_values.schema), _EXACT_JSON)
-    searched = rows.withColumns({"_cuts": cut_list, "_passed": F.lit(0)})
-    # A binary search in the constant list of cuts, one projection per bit of the block number.
-    for bit in reversed(range(len(cuts).bit_length())):
-        cut = f"get(_cuts, _passed + {2**bit - 1})"
-        after_cut = sorts_after_sql(keys, [f"{cut}.{sql_name(key.column)}" for key in keys])
-        step = f"IF({cut} IS NOT NULL AND {after_cut}, {2**bit}, 0)"
-        searched = searched.withColumn("_passed", F.expr(f"_passed + {step}"))
-
-    def group_of(cut: str) -> str:
-        return " AND ".join(f"{name} <=> {cut}.{name}" for name in map(sql_name, partition_by)) or "TRUE"
-
-    at_cut = f"({group_of('get(_cuts, _passed - 1)')}) OR ({group_of('get(_cuts, _passed)')})"
-    # A filter pushed through the search would copy each step into the next, many times over.
-    return evaluate_once(searched, _block=F.col("_passed"), _at_cut=F.expr(at_cut)).drop("_cuts", "_passed")
-
-
-def _sample_cuts(sort_values: DataFrame, keys: Sequence[SortKey]) -> list[str]:
-    """Evenly spaced sort values as JSON, from a sample whose size depends on the partition count alone."""
-    partitions = int(sort_values.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    wanted = partitions * BLOCKS_PER_PARTITION * SAMPLES_PER_BLOCK
-    sample = (
-        sort_values.sample(min(1.0, wanted / max(sort_values.count(), 1)), seed=0)
-        .orderBy(*(key.to_column() for key in keys))
-        .limit(2 * wanted)
-        .select(F.to_json(F.struct("*"), _EXACT_JSON))
-        .collect()
-    )
-    return [row[0] for row in sample[SAMPLES_PER_BLOCK::SAMPLES_PER_BLOCK]]
-
-
-def _carried_totals(
-    blocked: DataFrame, partition_by: Sequence[str], totals: Mapping[str, tuple[str, str]]
-) -> DataFrame:
-    """For each block that continues a group, that group's totals over the earlier blocks."""
-    block_key = [sql_name(name) for name in ("_block", *partition_by)]
-    earlier = f"{window_sql(partition_by, ['_block'])} {_EARLIER_ROWS}"
-    return (
-        blocked.where("_at_cut")
-        .groupBy(*block_key)
-        .agg(*(F.expr(f"{kind}({sql}) AS _total_{name}") for name, (kind, sql) in totals.items()))
-        .selectExpr(
-            f"struct({', '.join(block_key)}) AS _carried_to",
-            f"count(1) OVER ({earlier}) AS _earlier_blocks",
-            *(f"{kind}(_total_{name}) OVER ({earlier}) AS _carried_{name}" for name, (kind, _) in totals.items()),
+    blocks = Blocks(rows, order, partition_by)
+    level = [key.column for key in blocks.keys]
+    ahead = blocks.running(rows.groupBy(*level).agg(F.expr("count(1) AS _ties")), sums={name: "_ties"})
+    return join_summary(rows, ahead.selectExpr(*map(sql_name, level), f"{name} + 1 AS {name}"), level, nulls_match=True)
+
+
+class Blocks:
+    """Cuts through a sort order, taken from a sample whose size depends on the number of partitions alone.
+
+    The sample only balances the blocks. Results are the same wherever the cuts fall.
+    """
+
+    def __init__(self, rows: DataFrame, order: Order, partition_by: Sequence[str] = ()):
+        self.partition_by = list(partition_by)
+        self.order = sort_keys(order)
+        self.keys = sort_keys([*partition_by, *self.order])
+        self._compared = _pack_ascending_runs(self.keys)
+
+        sort_values = rows.selectExpr(*self._compared.values())
+        partitions = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+        wanted = partitions * BLOCKS_PER_PARTITION * SAMPLES_PER_BLOCK
+        sample = (
+            sort_values.sample(min(1.0, wanted / max(sort_values.count(), 1)), seed=0)
+            .orderBy(*(key.to_column() for key in self._compared))
+            .limit(2 * wanted)
+            .select(F.to_json(F.struct("*"), _EXACT_JSON))
+            .collect()
         )
-        .where("_earlier_blocks > 0")
-    )
+        cuts = [row[0] for row in sample[SAMPLES_PER_BLOCK::SAMPLES_PER_BLOCK]]
+        self._cuts = F.from_json(F.lit(f"[{','.join(cuts)}]"), ArrayType(sort_values.schema), _EXACT_JSON)
+        self._strides = [2**bit for bit in reversed(range(len(cuts).bit_length()))]
+
+    def assign(self, rows: DataFrame) -> DataFrame:
+        """Add the column ``BLOCK``, the number of cuts before the row, by binary search."""
+        searched = rows.selectExpr("*", *self._compared.values(), "0 AS _passed").withColumn("_cuts", self._cuts)
+        for stride in self._strides:
+            cut = f"get(_cuts, _passed + {stride - 1})"
+            is_after = sorts_after_sql(list(self._compared), [f"{cut}.{key.column}" for key in self._compared])
+            step = f"IF({cut} IS NOT NULL AND {is_after}, _passed + {stride}, _passed)"
+            searched = searched.withColumn("_passed", F.expr(step))
+        # A filter pushed through the search would copy each step into the next, many times over.
+        return evaluate_once(searched, **{BLOCK: F.col("_passed")}).select(*map(sql_name, rows.columns), BLOCK)
+
+    def running(
+        self, rows: DataFrame, *, sums: Mapping[str, str] | None = None, maxima: Mapping[str, str] | None = None
+    ) -> DataFrame:
+        """Like the function :func:`running`, but with the column ``BLOCK`` kept."""
+        totals = {name: ("sum", sql) for name, sql in (sums or {}).items()}
+        totals |= {name: ("max", sql) for name, sql in (maxima or {}).items()}
+        blocked = self.assign(rows)
+
+        inside = f"{window_sql([BLOCK, *self.partition_by], self.order)} {_EARLIER_ROWS}"
+        within_block = blocked.selectExpr(
+            "*", *(f"{kind}({sql}) OVER ({inside}) AS _inside_{name}" for name, (kind, sql) in totals.items())
+        )
+        same_block = " AND ".join(f"{name} <=> _carried_to.{name}" for name in self._block_key)
+        # Only the first group of a block can have begun earlier, so at most one row per block is broadcast.
+        carried = F.broadcast(self._carried_totals(blocked, totals))
+        combined = (
+            f"{_COMBINE[kind].format(f'_carried_{name}', f'_inside_{name}')} AS {name}"
+            for name, (kind, _) in totals.items()
+        )
+        joined = within_block.join(carried, F.expr(same_block), "left")
+        return joined.selectExpr(*map(sql_name, rows.columns), BLOCK, *combined)
+
+    @property
+    def _block_key(self) -> list[str]:
+        return [sql_name(name) for name in (BLOCK, *self.partition_by)]
+
+    def _carried_totals(self, blocked: DataFrame, totals: Mapping[str, tuple[str, str]]) -> DataFrame:
+        """For each block that continues a group, that group's totals over the earlier blocks."""
+        if self.partition_by:
+            # Only a group that one of the block's two cuts runs through can go on in another block.
+            is_cut = (
+                " AND ".join(f"{name} <=> get(_cuts, {cut})._sort_0.{name}" for name in self._block_key[1:])
+                for cut in (f"{BLOCK} - 1", BLOCK)
+            )
+            blocked = blocked.withColumn("_cuts", self._cuts).where(" OR ".join(is_cut))
+        earlier = f"{window_sql(self.partition_by, [BLOCK])} {_EARLIER_ROWS}"
+        return (
+            blocked.groupBy(*self._block_key)
+            .agg(*(F.expr(f"{kind}({sql}) AS _own_{name}") for name, (kind, sql) in totals.items()))
+            .selectExpr(
+                f"struct({', '.join(self._block_key)}) AS _carried_to",
+                f"count(1) OVER ({earlier}) AS _earlier_blocks",
+                *(f"{kind}(_own_{name}) OVER ({earlier}) AS _carried_{name}" for name, (kind, _) in totals.items()),
+            )
+            .where("_earlier_blocks > 0")
+        )
+
+
+def _pack_ascending_runs(keys: Sequence[SortKey]) -> dict[SortKey, str]:
+    """The same order in fewer keys, ``_sort_0`` onward, each with its SQL.
+
+    A struct sorts ascending with nulls first, and comparing it takes one call in generated code.
+    """
+    parts = []
+    for is_plain, run in groupby(keys, lambda key: key == SortKey(key.column)):
+        if is_plain:
+            parts.append((SortKey(""), f"struct({', '.join(sql_name(key.column) for key in run)})"))
+        else:
+            parts += [(key, sql_name(key.column)) for key in run]
+    return {replace(key, column=f"_sort_{at}"): f"{sql} AS _sort_{at}" for at, (key, sql) in enumerate(parts)}

@@ -61,9 +61,13 @@ class Field:
     loss: Loss = Loss.NONE
     stored_as: str | None = None
 
+    @property
+    def spark_type(self) -> str:
+        return self.stored_as or SPARK_TYPES[self.kind]
+
     @property
     def sql(self) -> str:
-        return f"CAST({self.expression.sql} AS {self.stored_as or SPARK_TYPES[self.kind]})"
+        return f"CAST({self.expression.sql} AS {self.spark_type})"
 
 
 type Shape = dict[str, Field | Shape]
@@ -151,7 +155,7 @@ class Projection:
             else:
                 sql = f"struct({', '.join(self._select_list(node, rename))})"
                 if parent := self._optional_parent(node):
-                    sql = f"IF({parent.parent}.{parent.parent_columns[0]} IS NULL, NULL, {sql})"
+                    sql = f"IF({parent.is_matched}, {sql}, NULL)"
             columns.append(f"{sql} AS {sql_name(rename(name))}")
         return columns
 

@@ -2,6 +2,7 @@
 
 from collections.abc import Iterable, Mapping, Sequence
 from dataclasses import dataclass, replace
+from functools import reduce
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -9,13 +10,17 @@ from pyspark.sql import functions as F
 
 @dataclass(frozen=True)
 class Relationship:
-    """Rows of ``child`` point at rows of ``parent``. A child without its ``required`` parent is left out."""
+    """Rows of ``child`` point at rows of ``parent``. A child without its ``required`` parent is left out.
+
+    A ``lookup`` is a parent that doesn't grow with the data. This changes the order of joins, never their result.
+    """
 
     child: str
     columns: tuple[str, ...]
     parent: str
     parent_columns: tuple[str, ...]
     required: bool = True
+    lookup: bool = False
 
     def optional(self) -> "Relationship":
         return replace(self, required=False)
@@ -25,23 +30,38 @@ class Relationship:
         pairs = zip(self.columns, self.parent_columns, strict=True)
         return " AND ".join(f"{self.child}.{own} = {self.parent}.{other}" for own, other in pairs)
 
+    @property
+    def is_matched(self) -> str:
+        """SQL that tells, after an optional join, whether the parent was found."""
+        return f"{self.parent}.{self.parent_columns[0]} IS NOT NULL"
+
 
-def many_to_one(child: str, parent: str, *columns: str, to: Sequence[str] = ()) -> Relationship:
+def many_to_one(child: str, parent: str, *columns: str, to: Sequence[str] = (), lookup: bool = False) -> Relationship:
     """A relationship on ``columns``, which have the same names in the parent unless ``to`` gives others."""
-    return Relationship(child, columns, parent, tuple(to) or columns)
+    return Relationship(child, columns, parent, tuple(to) or columns, lookup=lookup)
 
 
 def join_along(tables: Mapping[str, DataFrame], root: str, relationships: Sequence[Relationship]) -> DataFrame:
     """Join ``root`` to its parents, and these to theirs. Columns are addressed as ``table.column``.
 
-    Parents are joined among themselves first, so the large root is shuffled once per direct parent at most.
+    Growing parents are joined among themselves first, so the root is shuffled once per direct parent at most.
+    Lookups come last, so that their columns pass through no shuffle.
     """
-    joined = tables[root].alias(root)
-    for step in relationships:
-        if step.child == root:
-            parent = join_along(tables, step.parent, relationships)
-            joined = joined.join(parent, F.expr(step.condition), "inner" if step.required else "left")
-    return joined
+
+    def join(rows: DataFrame, step: Relationship) -> DataFrame:
+        return rows.join(with_parents(step.parent), F.expr(step.condition), "inner" if step.required else "left")
+
+    def with_parents(table: str) -> DataFrame:
+        steps = (step for step in relationships if step.child == table and step not in postponed)
+        return reduce(join, steps, tables[table].alias(table))
+
+    def can_wait(step: Relationship) -> bool:
+        before = path_to(step.child, root, relationships)
+        keeps_result = not step.required or all(earlier.required for earlier in before)
+        return step.lookup and keeps_result and not any(earlier.lookup for earlier in before)
+
+    postponed = list(filter(can_wait, relationships))
+    return reduce(join, postponed, with_parents(root))
 
 
 def path_to(target: str, root: str, relationships: Iterable[Relationship]) -> list[Relationship]:

@@ -5,23 +5,23 @@ signature, and only these few rows are then handed to each of their requests. So
 of documents, not with the number of matches of all requests together.
 """
 
-from collections.abc import Callable, Sequence
-from itertools import batched
+from collections.abc import Callable, Iterable, Sequence
+from itertools import batched, groupby
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from docloom.functions.literals import sql_literal
 from docloom.operators.buckets import MAX_BUCKETS, Terms, bucket_limit
-from docloom.operators.frames import constant_rows, union_all
+from docloom.operators.frames import constant_rows, large_expression, union_all
 from docloom.operators.sorting import Order, top_rows_per_group
-from docloom.search.requests import Request
+from docloom.search.requests import Leaf, Request
 
 PAGE_SIZE = 50
 
 # Bounds the size of one pass's generated code. More requests take more passes.
 REQUESTS_PER_PASS = 256
-_BITS_PER_WORD = 16
+_BITS_PER_WORD = 63
 
 
 def problem_report(spark: SparkSession, requests: Sequence[Request]) -> DataFrame:
@@ -29,6 +29,20 @@ def problem_report(spark: SparkSession, requests: Sequence[Request]) -> DataFram
     return constant_rows(spark, rows, "request_id bigint, field_name string, operation string, message string")
 
 
+def decide_leaves(rows: DataFrame, requests: Sequence[Request]) -> DataFrame:
+    """Evaluate, as packed bits, the distinct leaves on those logical fields that ``rows`` has as columns.
+
+    The functions below do this by themselves. Doing it earlier, on a parent table before its join, decides a
+    leaf once per parent instead of once per document, and carries a number through the join instead of a text.
+    """
+    words = {
+        word: large_expression(_packed(f"bigint({leaf.sql})" for leaf in leaves))
+        for word, leaves in _leaf_words(requests).items()
+        if leaves[0].field in rows.columns and word not in rows.columns
+    }
+    return rows.withColumns(words) if words else rows
+
+
 def first_pages(documents: DataFrame, requests: Sequence[Request], order: Order, size: int = PAGE_SIZE) -> DataFrame:
     """Each request's first matches, as ``request_id``, ``hit_no`` and the document's columns."""
     order = list(order)
@@ -104,13 +118,19 @@ def _per_request(
     documents: DataFrame, requests: Sequence[Request], reduce_rows: Callable[[DataFrame, list[str]], DataFrame]
 ) -> DataFrame:
     """Reduce the documents by signature, and repeat each resulting row for every ``request_id`` in it."""
+    outcomes = (
+        f"getbit({word}, {bit}) = 1 AS {leaf.name}"
+        for word, leaves in _leaf_words(requests).items()
+        for bit, leaf in enumerate(leaves)
+    )
+    decided = decide_leaves(documents, requests).selectExpr("*", *outcomes)
 
     def one_pass(group: Sequence[Request]) -> DataFrame:
-        signed, signature = documents, []
-        for requests_of_word in list(batched(group, _BITS_PER_WORD)) or [()]:
-            bits = (f"IF({request.condition}, {1 << bit}, 0)" for bit, request in enumerate(requests_of_word))
-            signature.append(f"_signature_{len(signature)}")
-            signed = signed.withColumn(signature[-1], F.expr(" + ".join(bits) or "0"))
+        words = {
+            f"_signature_{number}": large_expression(_packed(f"IF({request.condition}, 1L, 0L)" for request in of_word))
+            for number, of_word in enumerate(list(batched(group, _BITS_PER_WORD)) or [()])
+        }
+        signed, signature = decided.withColumns(words).select(*documents.columns, *words), list(words)
         matched = ", ".join(
             f"IF(getbit({signature[at // _BITS_PER_WORD]}, {at % _BITS_PER_WORD}) = 1, {request.request_id}L, NULL)"
             for at, request in enumerate(group)
@@ -119,3 +139,17 @@ def _per_request(
         return reduce_rows(signed, signature).selectExpr("*", owners).drop(*signature)
 
     return union_all(map(one_pass, list(batched(requests, REQUESTS_PER_PASS)) or [()]))
+
+
+def _leaf_words(requests: Sequence[Request]) -> dict[str, tuple[Leaf, ...]]:
+    """The distinct leaves in words of one field each, so that a word is null just where its field is."""
+    leaves = sorted({leaf for request in requests for leaf in request.leaves})
+    return {
+        f"_{field}_{number}": word
+        for field, of_field in groupby(leaves, lambda leaf: leaf.field)
+        for number, word in enumerate(batched(of_field, _BITS_PER_WORD))
+    }
+
+
+def _packed(bits: Iterable[str]) -> str:
+    return " | ".join(f"shiftleft({bit}, {place})" for place, bit in enumerate(bits)) or "0L"

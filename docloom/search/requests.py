@@ -5,6 +5,7 @@ A request's filter is a JSON tree over logical field names. Leaves are ``["Term"
 ``["Range", field, min, max]``; branches are ``["And", [trees]]``, ``["Or", [trees]]`` and ``["Not", tree]``.
 """
 
+import hashlib
 import json
 import string
 from abc import ABC, abstractmethod
@@ -17,7 +18,7 @@ from pyspark.sql import DataFrame, Row
 from pyspark.sql import functions as F
 
 from docloom.functions.literals import sql_literal
-from docloom.functions.text import query_tokens
+from docloom.functions.text import phrase_pattern, query_tokens
 
 # Requests are configuration that becomes part of a plan, so they are read into the application.
 MAX_REQUESTS = 10_000
@@ -35,12 +36,25 @@ class Problem(NamedTuple):
     message: str
 
 
+class Leaf(NamedTuple):
+    """A SQL condition on a single field."""
+
+    field: str
+    sql: str
+
+    @property
+    def name(self) -> str:
+        """What a request's condition calls this leaf. Equal leaves of different requests have equal names."""
+        return "_leaf_" + hashlib.sha256(self.sql.encode()).hexdigest()[:24]
+
+
 @dataclass(frozen=True)
 class Request:
-    """A checked request. ``condition`` is Spark SQL over the domain's fields; it means nothing if there are problems."""
+    """A checked request. ``condition`` is SQL over the names of its ``leaves``, and void if there are problems."""
 
     request_id: int
     condition: str
+    leaves: Sequence[Leaf]
     aggregations: Sequence[Row] | None
     problems: Sequence[Problem]
 
@@ -66,19 +80,16 @@ class Domain(ABC):
     def bounds(self, low: Decimal | None, high: Decimal | None) -> list[str]: ...
 
     @abstractmethod
-    def leaf(self, condition: str) -> str:
-        """A leaf's condition with the domain's rule for null fields."""
+    def with_null_rule(self, leaf: str) -> str:
+        """What a leaf counts as, given that its outcome is null where its field is."""
 
 
 class IndexDomain(Domain):
-    """A search index's rules: exact prefixes, phrase matches, open ranges, and false on a missing field.
-
-    A field that allows Match must be held as ``functions.text.token_line`` makes it.
-    """
+    """A search index's rules: exact prefixes, phrase matches, open ranges, and false on a missing field."""
 
     def match(self, field: str, text: str) -> str:
         terms = query_tokens(text)
-        return f"contains({field}, {sql_literal(' '.join(['', *terms, '']))})" if terms else "FALSE"
+        return f"lower({field}) RLIKE {sql_literal(phrase_pattern(terms))}" if terms else "FALSE"
 
     def prefix(self, field: str, text: str) -> str:
         return f"startswith({field}, {sql_literal(text)})"
@@ -86,8 +97,8 @@ class IndexDomain(Domain):
     def bounds(self, low: Decimal | None, high: Decimal | None) -> list[str]:
         return [*_bound(">", low, ROUND_FLOOR), *_bound("<", high, ROUND_CEILING)]
 
-    def leaf(self, condition: str) -> str:
-        return f"coalesce({condition}, FALSE)"
+    def with_null_rule(self, leaf: str) -> str:
+        return f"coalesce({leaf}, FALSE)"
 
 
 class SqlDomain(Domain):
@@ -102,8 +113,8 @@ class SqlDomain(Domain):
     def bounds(self, low: Decimal | None, high: Decimal | None) -> list[str]:
         return [*_bound(">=", low, ROUND_CEILING), *_bound("<=", high, ROUND_FLOOR)]
 
-    def leaf(self, condition: str) -> str:
-        return f"({condition})"
+    def with_null_rule(self, leaf: str) -> str:
+        return leaf
 
 
 def load_requests(saved: DataFrame, domain: Domain) -> list[Request]:
@@ -116,30 +127,32 @@ def load_requests(saved: DataFrame, domain: Domain) -> list[Request]:
 
 def check_request(request_id: int, tree_json: str | None, aggregations: Sequence[Row] | None, domain: Domain) -> Request:
     """Collect all of a request's problems, not just the first."""
+    leaves: list[Leaf] = []
     problems: list[Problem] = []
     condition = "TRUE"
     if tree_json is not None:
         try:
             tree = json.loads(tree_json, parse_int=Decimal, parse_float=Decimal, parse_constant=_refuse_constant)
-            condition = _condition(tree, domain, problems)
+            condition = _condition(tree, domain, leaves, problems)
         except (ValueError, ArithmeticError, RecursionError) as error:
             problems = [Problem(None, None, f"unreadable filter: {error}")]
     for aggregation in aggregations or ():
         kind, field = (aggregation.kind, aggregation.field_name) if aggregation else (None, None)
         if field not in domain.aggregations.get(kind, ()):
             problems.append(Problem(field, kind, f"{domain.name} has no aggregation {kind} on {field}"))
-    return Request(request_id, condition, aggregations, problems)
+    return Request(request_id, condition, leaves, aggregations, problems)
 
 
-def _condition(node: Any, domain: Domain, problems: list[Problem]) -> str:
+def _condition(node: Any, domain: Domain, leaves: list[Leaf], problems: list[Problem]) -> str:
+    """The SQL of a tree. Its leaves and problems are added to the two lists."""
     match node:
         case ["And" | "Or" as junction, list(children)]:
-            operands = list(dict.fromkeys(_condition(child, domain, problems) for child in children))
+            operands = list(dict.fromkeys(_condition(child, domain, leaves, problems) for child in children))
             if len(operands) == 1:
                 return operands[0]
             return f"({f' {junction.upper()} '.join(operands)})" if operands else sql_literal(junction == "And")
         case ["Not", child]:
-            inner = _condition(child, domain, problems)
+            inner = _condition(child, domain, leaves, problems)
             return inner.removeprefix("NOT ") if inner.startswith("NOT ") else f"NOT {inner}"
         case ["Term", str(field), str(text)]:
             condition = domain.terms(field, [text])
@@ -161,7 +174,10 @@ def _condition(node: Any, domain: Domain, problems: list[Problem]) -> str:
     if field not in domain.operations.get(node[0], ()):
         problems.append(Problem(field, node[0], f"{domain.name} has no operation {node[0]} on {field}"))
         return "FALSE"
-    return domain.leaf(condition)
+    if condition == "FALSE":
+        return condition
+    leaves.append(Leaf(field, condition))
+    return domain.with_null_rule(leaves[-1].name)
 
 
 def _bound(comparison: str, value: Decimal | None, rounding: str) -> list[str]:

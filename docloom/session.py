@@ -38,5 +38,5 @@ def map_concurrently[Item, Result](
         return [future.result() for future in futures]
 
 
-def run_concurrently(spark: SparkSession, *actions: Callable[[], object]) -> None:
-    map_concurrently(spark, lambda action: action(), actions)
+def run_concurrently[Result](spark: SparkSession, *actions: Callable[[], Result]) -> list[Result]:
+    return map_concurrently(spark, lambda action: action(), actions)

@@ -1,88 +1,107 @@
 """Pipe-delimited lines, split and typed strictly by a declared layout.
 
 Spark's CSV reader trims numbers, rounds decimals and repairs broken quotes. An import that must account for
-every line can't use it, so the lines are split and checked with built-in functions instead.
+every line can't use it. Here each type is a pattern, ranges included, so one match tells whether a whole line
+is well-formed, and only the fields that a query uses are ever converted.
+
+A field that starts with a quote must end with its closing quote; inside, ``|`` is text and ``""`` a quote.
+Nothing is trimmed, and an empty field is null.
 """
 
-from collections.abc import Mapping
+from collections.abc import Iterable, Mapping
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from docloom.functions.literals import sql_literal, sql_name
-from docloom.operators.frames import evaluate_once
+from docloom.operators.frames import evaluate_once, large_expression
 
 
 @dataclass(frozen=True)
 class FieldType:
-    """Text must fit ``pattern`` as a whole; ``conversion`` turns it, as ``{text}``, into a value or into null."""
+    """The ``pattern`` of the texts that are values of a type, and the SQL that converts such a ``{text}``."""
 
     pattern: str | None
     conversion: str
 
-    def value(self, text: str) -> str:
-        return self.conversion.format(text=text)
 
-    def is_unreadable(self, text: str) -> str:
-        fits = f"{text} RLIKE {sql_literal(rf'\A(?:{self.pattern})\z')}"
-        return f"{text} <> '' AND NOT ({fits} AND {self.value(text)} IS NOT NULL)"
+def _up_to(limit: int) -> str:
+    """A pattern of the whole numbers from 0 to ``limit``: shorter ones, and those that fall below it at a digit."""
+    digits = str(limit)
+    below = [
+        f"{digits[:at]}[0-{int(digit) - 1}][0-9]{{{len(digits) - at - 1}}}" for at, digit in enumerate(digits) if int(digit)
+    ]
+    return f"0*(?:{'|'.join([f'[0-9]{{1,{len(digits) - 1}}}', *below, digits])})"
+
 
+def _integer(lowest: int, highest: int, sql_type: str) -> FieldType:
+    negative = _up_to(-lowest) if lowest else "0+"
+    return FieldType(f"{_up_to(highest)}|-{negative}", f"try_cast({{text}} AS {sql_type})")
 
-_INTEGER = "-?[0-9]+"
+
+_EVERY_YEARS_DAYS = (
+    "(?:0[1-9]|1[0-2])-(?:0[1-9]|1[0-9]|2[0-8])|(?:0[13-9]|1[0-2])-(?:29|30)|(?:0[13578]|1[02])-31"
+)
+_LEAP_YEARS = "[0-9]{2}(?:0[48]|[2468][048]|[13579][26])|(?:[02468][048]|[13579][26])00"
 
 TEXT = FieldType(None, "{text}")
-BIGINT = FieldType(_INTEGER, "try_cast({text} AS BIGINT)")
-INT = FieldType(_INTEGER, "try_cast({text} AS INT)")
-SMALLINT = FieldType(_INTEGER, "try_cast({text} AS SMALLINT)")
-UNSIGNED_BYTE = FieldType("-0+|0*(?:1?[0-9]{1,2}|2[0-4][0-9]|25[0-5])", "try_cast({text} AS SMALLINT)")
+BIGINT = _integer(-(2**63), 2**63 - 1, "BIGINT")
+INT = _integer(-(2**31), 2**31 - 1, "INT")
+SMALLINT = _integer(-(2**15), 2**15 - 1, "SMALLINT")
+UNSIGNED_BYTE = _integer(0, 255, "SMALLINT")
 BIT = FieldType("[01]", "({text} = '1')")
 FLOAT = FieldType(r"-?0*[0-9]{1,308}(?:\.[0-9]+)?", "try_cast({text} AS DOUBLE)")
-MONEY = FieldType(r"-?[0-9]+(?:\.[0-9]{1,4}0*)?", "try_cast({text} AS DECIMAL(19, 4))")
-DATE = FieldType("(?!0000)[0-9]{4}-[0-9]{2}-[0-9]{2}", "try_cast({text} AS DATE)")
-HEX_BYTES = FieldType("(?:[0-9A-Fa-f]{2})*+", "unhex({text})")
+MONEY = FieldType(r"-?0*[0-9]{1,15}(?:\.[0-9]{1,4}0*)?", "try_cast({text} AS DECIMAL(19, 4))")
+DATE = FieldType(f"(?!0000)(?:[0-9]{{4}}-(?:{_EVERY_YEARS_DAYS})|(?:{_LEAP_YEARS})-02-29)", "try_cast({text} AS DATE)")
+HEX_BYTES = FieldType("(?:[0-9A-Fa-f]{2})++", "try_to_binary({text}, 'hex')")
 
 type Layout = Mapping[str, FieldType]
 
-# One field and its separator, right behind the previous one: quoted with inner quotes doubled, or plain.
-_FIELD = r'\G("(?:[^"]++|"")*+"|(?!")[^|]*+)\|'
-_QUOTED_FIELDS = f"regexp_extract_all(concat(line_text, '|'), {sql_literal(_FIELD)}, 1)"
+_ANY_FIELD = '"(?:[^"]++|"")*+"|(?!")[^|]*+'
+_RAW_FIELDS = f"regexp_extract_all(concat(line_text, '|'), {sql_literal(rf'\G({_ANY_FIELD})\|')}, 1)"
 _UNQUOTED = """IF(startswith(cell, '"'), replace(substring(cell, 2, length(cell) - 2), '""', '"'), cell)"""
-# Null if the quoting is broken, as the fields found then don't add up to the line.
-_CELLS = rf"""
-    CASE
-        WHEN NOT contains(line_text, '"') THEN split(line_text, r'\|', -1)
-        WHEN array_join({_QUOTED_FIELDS}, '|') = line_text THEN transform({_QUOTED_FIELDS}, cell -> {_UNQUOTED})
-    END"""
+_CELLS = rf"""IF(contains(line_text, '"'), transform({_RAW_FIELDS}, cell -> {_UNQUOTED}), split(line_text, r'\|', -1))"""
+
+
+def read_records(lines: DataFrame, layout: Layout) -> DataFrame:
+    """The typed table of those rows whose ``line_text`` is well-formed."""
+    well_formed = evaluate_once(lines.where(_is_line_of(layout.values())), _cells=F.expr(_CELLS))
+    return well_formed.selectExpr(*_values(layout))
 
 
 def parse_lines(lines: DataFrame, layout: Layout) -> DataFrame:
-    """Read the column ``line_text``, adding ``status``, ``bad_field`` and the typed ``record``.
+    """Read the column ``line_text`` of every row, adding ``status``, ``bad_field`` and the typed ``record``.
 
     ``status`` is ``field_count``, ``bad_value`` or ``loaded``. ``bad_field`` is the position, from 1, of the
-    first value that doesn't read as its type. ``record`` is null unless the line is loaded. Nothing is
-    trimmed, and an empty field is null.
+    first value that doesn't read as its type. ``record`` is null unless the line is loaded.
     """
-    split_right = f"size(_cells) <=> {len(layout)}"
-    unreadable = " ".join(
-        f"WHEN {kind.is_unreadable(f'_cells[{index}]')} THEN {index + 1}"
+    status = f"""
+        CASE
+            WHEN {_is_line_of(layout.values())} THEN 'loaded'
+            WHEN {_is_line_of([TEXT] * len(layout))} THEN 'bad_value'
+            ELSE 'field_count'
+        END"""
+    first_unreadable = "".join(
+        f" WHEN _cells[{index}] NOT RLIKE {sql_literal(rf'\A(?:{kind.pattern})?\z')} THEN {index + 1}"
         for index, kind in enumerate(layout.values())
         if kind.pattern
     )
-    values = ", ".join(
-        f"{kind.value(f"nullif(_cells[{index}], '')")} AS {sql_name(name)}"
-        for index, (name, kind) in enumerate(layout.items())
-    )
-    split = lines.withColumn("_cells", F.expr(_CELLS))
-    checked = evaluate_once(split, _fault=F.expr(f"CASE WHEN NOT {split_right} THEN 0 {unreadable} END"))
-    return checked.selectExpr(
-        *map(sql_name, lines.columns),
-        "CASE WHEN _fault IS NULL THEN 'loaded' WHEN _fault = 0 THEN 'field_count' ELSE 'bad_value' END AS status",
-        "nullif(_fault, 0) AS bad_field",
-        f"IF(_fault IS NULL, struct({values}), NULL) AS record",
+    return lines.withColumns({"status": F.expr(status), "_cells": F.expr(_CELLS)}).select(
+        *lines.columns,
+        "status",
+        F.expr(f"CASE WHEN status <> 'bad_value' THEN int(NULL){first_unreadable} END AS bad_field"),
+        large_expression(f"IF(status = 'loaded', struct({', '.join(_values(layout))}), NULL)").alias("record"),
     )
 
 
-def records(parsed: DataFrame) -> DataFrame:
-    """The typed table of the lines that :func:`parse_lines` loaded."""
-    return parsed.where("status = 'loaded'").select("record.*")
+def _is_line_of(kinds: Iterable[FieldType]) -> str:
+    """SQL that tells whether a line is exactly these fields. Each field is atomic, so a bad one fails at once."""
+    fields = (f'{kind.pattern}|"(?:{kind.pattern})?"|' if kind.pattern else _ANY_FIELD for kind in kinds)
+    line = "".join(rf"(?>(?:{field})\|)" for field in fields)
+    return f"concat(line_text, '|') RLIKE {sql_literal(rf'\A{line}\z')}"
+
+
+def _values(layout: Layout) -> list[str]:
+    cells = (f"nullif(_cells[{index}], '')" for index in range(len(layout)))
+    return [f"{kind.conversion.format(text=cell)} AS {sql_name(name)}" for cell, (name, kind) in zip(cells, layout.items())]

@@ -22,14 +22,14 @@ def scratch_location(spark: SparkSession) -> str:
     return f"{_application_folder(spark, shared)}/{uuid4().hex}"
 
 
-def materialize(rows: DataFrame, reader: SparkSession | None = None) -> DataFrame:
-    """Compute ``rows`` once into a scratch table, to be read by their own session or by ``reader``.
+def materialize(rows: DataFrame) -> DataFrame:
+    """Compute ``rows`` once into a scratch table.
 
     Later readers get column pruning and true size statistics, and a lost executor costs no recomputation.
     """
     location = scratch_location(rows.sparkSession)
     rows.write.parquet(location)
-    return (reader or rows.sparkSession).read.schema(rows.schema).parquet(location)
+    return rows.sparkSession.read.schema(rows.schema).parquet(location)
 
 
 @cache
