@@ -52,9 +52,11 @@ def build_parser() -> argparse.ArgumentParser:
         parameters = inspect.signature(job).parameters
         for parameter in parameters.values():
             if (form := _OPTION_FORMS.get(parameter.annotation)) is not None:
-                given = parameter.default is not parameter.empty
-                default = {"default": parameter.default, "help": "default: %(default)s"} if given else {"required": True}
-                command.add_argument(f"--{parameter.name.replace('_', '-')}", **form, **default)
+                option = f"--{parameter.name.replace('_', '-')}"
+                if parameter.default is parameter.empty:
+                    command.add_argument(option, required=True, **form)
+                else:
+                    command.add_argument(option, default=parameter.default, help="default: %(default)s", **form)
         if "output" not in parameters:
             command.add_argument("--output", dest="result_location", help=f"publish the table {RESULT_TABLE!r} here")
         command.add_argument("--show", type=int, default=20, help="how many rows of the result to print")
@@ -65,6 +67,8 @@ def main(arguments: Sequence[str] | None = None) -> int:
     """Run one job. The exit status is 0 if it succeeds and 1 if it fails."""
     options = vars(build_parser().parse_args(arguments))
     job, rows_shown, result_location = options.pop("job"), options.pop("show"), options.pop("result_location", None)
+    logging.basicConfig()
+    logging.getLogger("docloom").setLevel(logging.INFO)
     try:
         spark = build_session(f"docloom {job.__name__}")
         result = job(spark, **options)

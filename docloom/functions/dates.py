@@ -66,6 +66,10 @@ def start_of(unit: str, moment: Column | str) -> Column:
     return F.timestamp_add(unit, whole_units(unit, midnight, moment), midnight)
 
 
+def seconds_into_month(moment: Column | str) -> Column:
+    return seconds_between(start_of("month", moment), moment)
+
+
 def add_units(unit: str, amount: Column, moment: Column | str) -> Column:
     """Move a moment. A day that the target month lacks becomes its last."""
     return F.timestamp_add(_checked(unit), amount, _moment(moment))
@@ -76,7 +80,7 @@ def whole_units(unit: str, start: Column | str, end: Column | str) -> Column:
     if _checked(unit) in MICROSECONDS_IN:
         return _divide(seconds_between(start, end) * 1_000_000, MICROSECONDS_IN[unit])
     months = boundaries_crossed("month", start, end)
-    ahead = seconds_between(start_of("month", end), end) - seconds_between(start_of("month", start), start)
+    ahead = seconds_into_month(end) - seconds_into_month(start)
     unfinished = F.when(months * ahead < 0, F.signum(months).cast("int")).otherwise(0)
     return _divide(months - unfinished, MONTHS_IN[unit])
 

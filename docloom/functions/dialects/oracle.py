@@ -96,22 +96,20 @@ def _trunc(value: Column, to: int | str = 0) -> Column:
     return dates.start_of(_TRUNC_UNITS.get(to.upper(), to), value)
 
 
+def _is_last_day(moment: Column) -> Column:
+    return dates.date_of(moment) == F.last_day(moment)
+
+
 def _add_months(moment: Column, months: Column) -> Column:
     moved = F.add_months(moment, months)
-    return dates.on_date(F.when(dates.date_of(moment) == F.last_day(moment), F.last_day(moved)).otherwise(moved), moment)
+    return dates.on_date(F.when(_is_last_day(moment), F.last_day(moved)).otherwise(moved), moment)
 
 
 def _months_between(later: Column, earlier: Column) -> Column:
     """Whole for equal days of the month and for two last days; otherwise with a fraction of a 31-day month."""
-
-    def is_last_day(moment: Column) -> Column:
-        return dates.date_of(moment) == F.last_day(moment)
-
-    def into_month(moment: Column) -> Column:
-        return dates.seconds_between(dates.start_of("month", moment), moment).cast("double")
-
-    is_whole = (F.dayofmonth(later) == F.dayofmonth(earlier)) | (is_last_day(later) & is_last_day(earlier))
-    fraction = F.when(is_whole, 0.0).otherwise((into_month(later) - into_month(earlier)) / (31 * 86_400))
+    is_whole = (F.dayofmonth(later) == F.dayofmonth(earlier)) | (_is_last_day(later) & _is_last_day(earlier))
+    ahead = (dates.seconds_into_month(later) - dates.seconds_into_month(earlier)).cast("double")
+    fraction = F.when(is_whole, 0.0).otherwise(ahead / (31 * 86_400))
     return dates.boundaries_crossed("month", earlier, later) + fraction
 
 

@@ -43,12 +43,8 @@ def _age(moment: Column, since: Column | None = None) -> Column:
     if since is None:
         moment, since = F.current_date().cast("timestamp_ntz"), moment
     earlier, later = F.least(moment, since), F.greatest(moment, since)
-
-    def into_month(value: Column) -> Column:
-        return dates.seconds_between(dates.start_of("month", value), value)
-
     # An unfinished month is as long as the earlier moment's.
-    ahead = into_month(later) - into_month(earlier)
+    ahead = dates.seconds_into_month(later) - dates.seconds_into_month(earlier)
     rest = F.when(ahead < 0, ahead + F.dayofmonth(F.last_day(earlier)) * 86_400).otherwise(ahead)
     direction = F.when(moment < since, -1).when(moment >= since, 1)
     parts = F.struct(

@@ -52,9 +52,9 @@ def between_positions(text: Column, first: Column, stop: Column) -> Column:
 
 def nth_position(text: Column, part: Column, occurrence: int = 1, start: Column | None = None) -> Column:
     """Where ``part`` occurs for the nth time from ``start`` on, overlaps included; 0 if it doesn't."""
-    # Spark finds nothing from position 0, so once a search has failed, all later ones do.
     found = F.position(part, text, start)
     for _ in range(occurrence - 1):
+        # After a failed search the next one has no start, so it fails too.
         found = F.position(part, text, F.nullif(found, F.lit(0)) + 1)
     return F.when(F.isnotnull(text) & F.isnotnull(part), F.coalesce(found, F.lit(0)))
 

@@ -53,8 +53,8 @@ STATUS = "CASE WHEN days_since <= 90 THEN 'Active' WHEN days_since <= 180 THEN '
 
 def revenue_by_country(spark: SparkSession, source: str) -> DataFrame:
     """Revenue and distinct orders per customer country, straight from the source tables."""
-    tables = load_tables(spark, source, ["order_details", "order_headers", "customer_accounts"])
-    return country_totals(tables).selectExpr("country", "order_count", "CAST(revenue AS DECIMAL(38, 2)) AS total_revenue")
+    totals = country_totals(load_tables(spark, source, ["order_details", "order_headers", "customer_accounts"]))
+    return totals.selectExpr("country", "order_count", "CAST(revenue AS DECIMAL(38, 2)) AS total_revenue")
 
 
 def semantic_metrics(

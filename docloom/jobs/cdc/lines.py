@@ -11,9 +11,8 @@ from pyspark.sql import DataFrame, SparkSession
 from docloom.domain.replicas import LINES
 from docloom.domain.tables import SNAPSHOT_COMMIT, load_stream, load_tables
 from docloom.functions.literals import sql_literal
-from docloom.operators.frames import constant_rows
 from docloom.session import run_concurrently
-from docloom.sources.store import Draft, Store
+from docloom.sources.store import Draft, Store, Version
 from docloom.streaming.replica import needs_snapshot, quarantine, snapshot_tables
 from docloom.streaming.runner import run_stream
 
@@ -22,13 +21,17 @@ def cdc_versioned_upsert(
     spark: SparkSession, source: str, output: str | None = None, every: str | None = None
 ) -> DataFrame:
     """Build the lines from the log alone. Deletes stay as tombstones, so a late write can't bring a row back."""
-    store, log = Store(spark, output), load_stream(spark, source, "change_log")
-    run_stream(log, store, _merge_lines, every=every)
-    return _stored_lines(store, log).select(*LINES.key, "commit_no", "deleted", *LINES.columns)
+    store = Store(spark, output)
+    run_stream(load_stream(spark, source, "change_log"), store, _merge_lines, every)
+    return LINES.rows(store.current()).select(*LINES.key, "commit_no", "deleted", *LINES.columns)
 
 
 def cdc_snapshot_cutover(
-    spark: SparkSession, source: str, output: str | None = None, every: str | None = None, commit_no: int = SNAPSHOT_COMMIT
+    spark: SparkSession,
+    source: str,
+    output: str | None = None,
+    every: str | None = None,
+    commit_no: int = SNAPSHOT_COMMIT,
 ) -> DataFrame:
     """Load the snapshot of the lines, then follow the log from the snapshot's commit on."""
     store = Store(spark, output)
@@ -36,7 +39,7 @@ def cdc_snapshot_cutover(
         with store.publish() as draft:
             draft.write_all(snapshot_tables(draft, [LINES], load_tables(spark, source, [LINES.name]), commit_no))
     later = load_stream(spark, source, "change_log").where(f"commit_no > {commit_no}")
-    run_stream(later, store, _merge_lines, every=every)
+    run_stream(later, store, _merge_lines, every)
     return LINES.live_rows(store.current()).select(*LINES.key, "commit_no", *LINES.columns)
 
 
@@ -58,16 +61,14 @@ def cdc_tombstone_expiry(
             lambda: quarantine(draft, LINES, log, too_late=too_late),
             lambda: _advance_clocks(draft, in_time),
         )
-        if "committed_at" in draft.properties:
-            # A change may arrive just before its commit time, so only the slower clock proves a tombstone useless.
-            keep = _unexpired(min(draft.properties["committed_at"], draft.properties["arrived_at"]), retention)
-            if not draft.read(LINES.name).where(f"NOT {keep}").isEmpty():
-                LINES.rewrite(draft, keep)
-
-    store, stream = Store(spark, output), load_stream(spark, source, "change_log")
-    run_stream(stream, store, apply_batch, every=every)
-    visible = _unexpired(store.current().properties.get("committed_at"), retention)
-    lines = _stored_lines(store, stream).where(visible)
+        _purge_tombstones(draft, retention)
+
+    store = Store(spark, output)
+    run_stream(load_stream(spark, source, "change_log"), store, apply_batch, every)
+    state = store.current()
+    lines = LINES.rows(state)
+    if latest_commit := _clock(state, "committed_at"):
+        lines = lines.where(_outlives(latest_commit - retention))
     return lines.select(*LINES.key, "commit_no", "committed_at", "deleted", "quantity")
 
 
@@ -77,14 +78,6 @@ def _merge_lines(log: DataFrame, draft: Draft) -> None:
     )
 
 
-def _stored_lines(store: Store, log: DataFrame) -> DataFrame:
-    """The lines with their tombstones; none as long as the log has delivered nothing."""
-    version = store.current()
-    if version.parts(LINES.name):
-        return LINES.rows(version)
-    return LINES.changes(constant_rows(store.spark, [], log.schema.toDDL()))
-
-
 def _advance_clocks(draft: Draft, changes: DataFrame) -> None:
     """Keep the latest commit time and arrival time seen so far, as ISO text, in the draft's properties."""
     seen = changes.selectExpr("max(committed_at) AS committed_at", "max(arrived_at) AS arrived_at").first()
@@ -93,7 +86,20 @@ def _advance_clocks(draft: Draft, changes: DataFrame) -> None:
             draft.properties[clock] = max(moment.isoformat(), draft.properties.get(clock, ""))
 
 
-def _unexpired(now: str | None, retention: timedelta) -> str:
-    if now is None:
-        return "TRUE"
-    return f"(NOT deleted OR committed_at >= {sql_literal(datetime.fromisoformat(now) - retention)})"
+def _purge_tombstones(draft: Draft, retention: timedelta) -> None:
+    """Rewrite the state without its expired tombstones: once per retention period, and not for every batch."""
+    if not _clock(draft, "committed_at"):
+        return
+    # A change may arrive just before its commit time, so only the slower clock proves a tombstone useless.
+    now = min(_clock(draft, "committed_at"), _clock(draft, "arrived_at"))
+    if now - (_clock(draft, "purged_at") or datetime.min) >= retention:
+        LINES.rewrite(draft, _outlives(now - retention))
+        draft.properties["purged_at"] = now.isoformat()
+
+
+def _clock(version: Version, name: str) -> datetime | None:
+    return datetime.fromisoformat(version.properties[name]) if name in version.properties else None
+
+
+def _outlives(horizon: datetime) -> str:
+    return f"NOT deleted OR committed_at >= {sql_literal(horizon)}"

@@ -8,37 +8,53 @@ from docloom.domain.replicas import LINES, REPLICAS
 from docloom.domain.tables import SNAPSHOT_COMMIT, load, load_stream
 from docloom.functions.dates import seconds_between
 from docloom.functions.literals import sql_literal
-from docloom.operators.frames import constant_rows
 from docloom.operators.running import running
 from docloom.sources.scratch import materialize
-from docloom.sources.store import Store
+from docloom.sources.store import Draft, Store
+from docloom.streaming.history import not_yet_in
 from docloom.streaming.runner import run_stream
 
+_REPORT_KEY = ("source_table", "arrival_day")
+
 
 def cdc_lag_report(spark: SparkSession, source: str, output: str | None = None, every: str | None = None) -> DataFrame:
     """Keep a report of deliveries, distinct changes, lag and progress per source table and day of arrival.
 
     There is no watermark, since a late row is just what the report must not miss.
     """
-    log = load_stream(spark, source, "change_log").select(
+    deliveries = load_stream(spark, source, "change_log").select(
         "source_table",
         F.expr("date(arrived_at) AS arrival_day"),
         "change_id",
         "commit_no",
         seconds_between("committed_at", "arrived_at").alias("lag"),
     )
-    # Every delivery is counted without a lag, and every change once more with it.
-    counted = log.drop("lag").unionByName(log.dropDuplicates(["change_id"]), allowMissingColumns=True)
-    report = counted.groupBy("source_table", "arrival_day").agg(
-        F.expr("count_if(lag IS NULL) AS deliveries"),
-        F.expr("count(lag) AS change_count"),
-        F.expr("double(max(lag)) AS max_lag_seconds"),
-        F.expr("double(sum(lag)) / count(lag) AS mean_lag_seconds"),
-        F.expr("max(commit_no) AS max_commit_no"),
-    )
     store = Store(spark, output)
-    run_stream(report, store, lambda rows, draft: draft.write("report", rows), output_mode="complete", every=every)
-    return store.read("report") if store.current().number else constant_rows(spark, [], report.schema.toDDL())
+    run_stream(deliveries, store, _add_to_lag_report, every)
+    return store.read("report").selectExpr(
+        *_REPORT_KEY,
+        "deliveries",
+        "change_count",
+        "double(max_lag) AS max_lag_seconds",
+        "double(total_lag) / change_count AS mean_lag_seconds",
+        "max_commit_no",
+    )
+
+
+def _add_to_lag_report(batch: DataFrame, draft: Draft) -> None:
+    """Every row counts as a delivery. The table ``seen`` makes sure that only the first counts as a change."""
+    new_changes = draft.append("seen", not_yet_in(draft, "seen", batch.distinct(), "change_id"))
+    figures = batch.selectExpr(*_REPORT_KEY, "1L AS deliveries").unionByName(
+        new_changes.selectExpr(
+            *_REPORT_KEY, "1L AS change_count", "lag AS total_lag", "lag AS max_lag", "commit_no AS max_commit_no"
+        ),
+        allowMissingColumns=True,
+    )
+    if draft.parts("report"):
+        figures = figures.unionByName(draft.read("report"))
+    sums = (F.sum(name).alias(name) for name in ("deliveries", "change_count", "total_lag"))
+    maxima = (F.max(name).alias(name) for name in ("max_lag", "max_commit_no"))
+    draft.write("report", figures.groupBy(*_REPORT_KEY).agg(*sums, *maxima))
 
 
 def cdc_version_guard_audit(spark: SparkSession, source: str) -> DataFrame:

@@ -4,12 +4,10 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from docloom.domain.tables import load_stream
-from docloom.operators.frames import constant_rows
-from docloom.sources.store import Draft, Store, Version
+from docloom.sources.store import Draft, Store
+from docloom.streaming.history import not_yet_in
 from docloom.streaming.runner import run_stream
 
-_DECISIONS = "feed_no bigint, product_id bigint, barcode string, owner_id bigint, accepted boolean"
-
 
 def stream_unique_guard(
     spark: SparkSession, source: str, output: str | None = None, every: str | None = None
@@ -18,8 +16,8 @@ def stream_unique_guard(
     feed = load_stream(spark, source, "product_feed")
     claims = feed.where("product_id IS NOT NULL AND barcode <> ''").select("feed_no", "product_id", "barcode")
     store = Store(spark, output)
-    run_stream(claims, store, _decide, every=every)
-    return _decisions(store.current())
+    run_stream(claims, store, _decide, every)
+    return store.read("accepted").unionByName(store.read("quarantine"))
 
 
 def _decide(claims: DataFrame, draft: Draft) -> None:
@@ -28,14 +26,7 @@ def _decide(claims: DataFrame, draft: Draft) -> None:
         first_claims = first_claims.join(draft.read("owners"), "barcode", "left_anti")
     draft.append("owners", first_claims)
 
-    undecided = claims.distinct().join(_decisions(draft), "feed_no", "left_anti")
-    decided = undecided.join(draft.read("owners"), "barcode").selectExpr(
-        "feed_no", "product_id", "barcode", "owner_id", "product_id = owner_id AS accepted"
-    )
-    draft.append_all({"accepted": decided.where("accepted"), "quarantine": decided.where("NOT accepted")})
-
-
-def _decisions(version: Version) -> DataFrame:
-    if not version.parts("accepted"):
-        return constant_rows(version.root.spark, [], _DECISIONS)
-    return version.read("accepted").unionByName(version.read("quarantine"))
+    owned = claims.distinct().join(draft.read("owners"), "barcode")
+    decided = owned.selectExpr(*claims.columns, "owner_id", "product_id = owner_id AS accepted")
+    outcomes = {"accepted": decided.where("accepted"), "quarantine": decided.where("NOT accepted")}
+    draft.append_all({table: not_yet_in(draft, table, rows, "feed_no") for table, rows in outcomes.items()})

@@ -37,7 +37,9 @@ FOREIGN_KEYS = (
 UNIQUE_KEYS = {"customer_accounts": ("company_name", "postal_code"), "products": ("product_name", "supplier_id")}
 
 
-def constraint_rule_checks(spark: SparkSession, source: str, declared: Sequence[ColumnRule] = COLUMN_RULES) -> DataFrame:
+def constraint_rule_checks(
+    spark: SparkSession, source: str, declared: Sequence[ColumnRule] = COLUMN_RULES
+) -> DataFrame:
     """Count, for every declared column rule, the rows that break it."""
     return rules.check_rules(load_tables(spark, source, {rule.table for rule in declared}), declared)
 

@@ -7,7 +7,8 @@ WITH entered AS (
            CAST(coalesce(list_sum([line.quantity FOR line IN order_lines]), 0) AS BIGINT) AS index_quantity
     FROM order_documents
 )
-SELECT order_id, CASE WHEN e.order_id IS NULL THEN 'extra' WHEN i.order_id IS NULL THEN 'missing' ELSE 'stale' END AS finding,
+SELECT order_id, CASE WHEN e.order_id IS NULL THEN 'extra' WHEN i.order_id IS NULL THEN 'missing' ELSE 'stale' END
+       AS finding,
        source_lines, index_lines, source_quantity, index_quantity
 FROM entered e FULL JOIN indexed i USING (order_id)
 WHERE finding = 'extra' OR (finding = 'missing' AND year(order_date) = 2024)

@@ -5,15 +5,18 @@ WITH links(left_table, right_table, join_key) AS (
 ), keys(owner, join_key, value) AS (
     SELECT 'customer_accounts', 'customer_id', customer_id FROM customer_accounts
     UNION ALL SELECT 'order_headers', 'customer_id', customer_id FROM order_headers
-    UNION ALL SELECT 'order_headers', unnest(['order_id', 'employee_id']), unnest([order_id, employee_id]) FROM order_headers
-    UNION ALL SELECT 'order_details', unnest(['order_id', 'product_id']), unnest([order_id, product_id]) FROM order_details
+    UNION ALL SELECT 'order_headers', unnest(['order_id', 'employee_id']), unnest([order_id, employee_id])
+    FROM order_headers
+    UNION ALL SELECT 'order_details', unnest(['order_id', 'product_id']), unnest([order_id, product_id])
+    FROM order_details
     UNION ALL SELECT 'products', unnest(['product_id', 'category_id']), unnest([product_id, category_id]) FROM products
     UNION ALL SELECT 'employees', 'employee_id', employee_id FROM employees
     UNION ALL SELECT 'categories', 'category_id', category_id FROM categories
     UNION ALL SELECT 'product_feed', 'product_id', product_id FROM product_feed
 ), sides AS MATERIALIZED (SELECT *, row_number() OVER () AS row_no FROM links JOIN keys USING (join_key)),
 pairs AS (
-    SELECT left_table, right_table, l.row_no AS l, r.row_no AS r, count(l.row_no) OVER (PARTITION BY r.row_no) AS children
+    SELECT left_table, right_table, l.row_no AS l, r.row_no AS r,
+           count(l.row_no) OVER (PARTITION BY r.row_no) AS children
     FROM (FROM sides WHERE owner = left_table) l
     FULL JOIN (FROM sides WHERE owner = right_table) r USING (left_table, right_table, value)
 )

@@ -1,4 +1,5 @@
-WITH filled AS (UNPIVOT (SELECT count(COLUMNS(*)) FROM {{served_lines}}) ON COLUMNS(*) INTO NAME counted VALUE filled_count)
+WITH filled AS (UNPIVOT (SELECT count(COLUMNS(*)) FROM {{served_lines}})
+    ON COLUMNS(*) INTO NAME counted VALUE filled_count)
 SELECT source_table || '.' || counted AS source_column, target_field,
        CASE WHEN target_field IN ('id', 'lineSales') THEN 'Declared' ELSE 'Exact' END AS grade,
        (SELECT filled_count FROM filled WHERE counted = 'order_id') AS document_count, filled_count

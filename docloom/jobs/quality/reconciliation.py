@@ -68,7 +68,7 @@ def index_source_reconciliation(spark: SparkSession, source: str, year: int = 20
         "order_id",
         "customer.customer_id AS index_customer",
         "bigint(coalesce(array_size(order_lines.quantity), 0)) AS index_lines",
-        "coalesce(aggregate(order_lines.quantity, 0L, (total, next) -> total + coalesce(next, 0)), 0) AS index_quantity",
+        "coalesce(aggregate(order_lines.quantity, 0L, (total, n) -> total + coalesce(n, 0)), 0) AS index_quantity",
     )
     finding = """
         CASE

@@ -1,7 +1,8 @@
 -- A 32-bit number times 200 is exact as a double, and so is its distance from the price in half cents.
 WITH losses(table_name, column_name, target_type, checked, lost) AS (
     SELECT 'order_details', 'unit_price', 'float', count(unit_price), count(*) FILTER (
-               abs(CAST(CAST(CAST(unit_price AS VARCHAR) AS FLOAT) AS DOUBLE) * 200 - CAST(unit_price * 200 AS BIGINT)) >= 1)
+               abs(CAST(CAST(CAST(unit_price AS VARCHAR) AS FLOAT) AS DOUBLE) * 200 - CAST(unit_price * 200
+                   AS BIGINT)) >= 1)
     FROM order_details
     UNION ALL SELECT 'order_details', 'unit_price', 'double', count(unit_price), count(*) FILTER (
                abs(CAST(unit_price AS DOUBLE) * 200 - CAST(unit_price * 200 AS BIGINT)) >= 1) FROM order_details

@@ -71,7 +71,8 @@ def freight_statistics(spark: SparkSession, source: str, min_shipments: int = 3)
     )
     # The two means are compared crosswise, which needs no rounding.
     is_costly = "sum_freight * overall.shipments > overall.total * freight_count"
-    return groups.withColumn("overall", overall).where(f"freight_count >= {min_shipments} AND {is_costly}").drop("overall")
+    frequent = groups.where(F.col("freight_count") >= min_shipments)
+    return frequent.withColumn("overall", overall).where(is_costly).drop("overall")
 
 
 def customers_without_orders(spark: SparkSession, source: str, since: datetime = datetime(2024, 1, 1)) -> DataFrame:

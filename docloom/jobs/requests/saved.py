@@ -48,7 +48,7 @@ def search_request_batch(spark: SparkSession, source: str, output: str | None =
     """Answer every saved order search with its first page of order lines, in key order."""
     searches = [request for request in _valid(spark, source, output, ORDERS) if request.aggregations is None]
     pages = request_batch.first_pages(_order_lines(spark, source, searches), searches, ORDER_LINES.key)
-    return pages.selectExpr("request_id", "hit_no", "concat(order_id, ':', product_id) AS id", "LineSales AS line_sales")
+    return pages.selectExpr("request_id", "hit_no", "order_id || ':' || product_id AS id", "LineSales AS line_sales")
 
 
 def search_request_counts(spark: SparkSession, source: str, output: str | None = None) -> DataFrame:

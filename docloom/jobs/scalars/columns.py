@@ -117,7 +117,7 @@ def feed_text_conversions(spark: SparkSession, source: str) -> DataFrame:
     """Read the feed's dates and barcodes from text, with null for what is unreadable, and spell its prices."""
     entries = load(spark, source, "product_feed").select("feed_no", "updated_text", "barcode", "unit_price").distinct()
     text = F.col("updated_text")
-    read = entries.withColumns({"written": conversions.written_moment(text), "offset": conversions.offset_minutes(text)})
+    parts = {"written": conversions.written_moment(text), "offset": conversions.offset_minutes(text)}
     columns = {
         "updated_at": conversions.utc_moment(F.col("written"), F.col("offset")),
         "written_date": dates.date_of("written"),
@@ -125,7 +125,7 @@ def feed_text_conversions(spark: SparkSession, source: str) -> DataFrame:
         "barcode_number": conversions.digits_as_number(F.col("barcode")),
         "price_text": F.col("unit_price").cast("string"),
     }
-    return _derive(read, ["feed_no"], columns)
+    return _derive(entries.withColumns(parts), ["feed_no"], columns)
 
 
 def _derive(rows: DataFrame, key: list[str], columns: Mapping[str, Column]) -> DataFrame:

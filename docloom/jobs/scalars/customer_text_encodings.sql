@@ -6,5 +6,6 @@ SELECT customer_id, CAST(strlen(company_name) AS INT) AS utf8_bytes,
        coalesce('''' || replace(company_name, '''', '''''') || '''', 'NULL') AS quoted,
        nullif(fax, '') AS fax_or_null, coalesce(fax_or_null, phone, 'none') AS reach,
        CASE WHEN region_name IS NULL THEN 'no' ELSE 'yes' END AS has_region,
-       CASE WHEN region_name IS NULL THEN 'unset' WHEN region_name = 'North' THEN 'north' ELSE 'other' END AS region_class
+       CASE WHEN region_name IS NULL THEN 'unset' WHEN region_name = 'North' THEN 'north' ELSE 'other' END
+           AS region_class
 FROM customer_accounts

@@ -6,7 +6,8 @@ WITH entries AS (
     FROM product_feed
 ), typed AS (
     SELECT *, CASE WHEN parts.zone = 'Z' THEN 0 WHEN parts.zone <> '' THEN
-                   CAST(parts.zone[1:3] AS INT) * 60 + CAST(parts.zone[1] || parts.zone[5:6] AS INT) END AS minutes_ahead,
+                   CAST(parts.zone[1:3] AS INT) * 60 + CAST(parts.zone[1] || parts.zone[5:6] AS INT) END
+                       AS minutes_ahead,
            CASE WHEN coalesce(abs(minutes_ahead), 0) <= 1080 AND parts.on_day > '0001' THEN
                 try_cast(trim(concat_ws(' ', parts.on_day, parts.at_time)) AS TIMESTAMP) END AS written
     FROM entries

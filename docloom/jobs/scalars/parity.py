@@ -25,7 +25,8 @@ def dialect_function_parity(spark: SparkSession, source: str) -> DataFrame:
 
     Where ``rows_differing`` is above 0, a migrated query needs ``functions.dialects`` to keep its results.
     """
-    return union_all(compare_with_spark(table, load(spark, source, table), probes) for table, probes in _probes().items())
+    probes = _probes()
+    return union_all(compare_with_spark(table, load(spark, source, table), probes[table]) for table in probes)
 
 
 def compare_with_spark(table: str, rows: DataFrame, probes: Sequence[Probe]) -> DataFrame:
@@ -58,7 +59,9 @@ def _probes() -> dict[str, list[Probe]]:
     quantity, discount = F.col("quantity"), F.col("discount")
     return {
         "customer_accounts": [
-            Probe("length(country)", {"sqlserver": ("LEN", country)} | alike("postgres mysql oracle", "LENGTH", country)),
+            Probe(
+                "length(country)", {"sqlserver": ("LEN", country)} | alike("postgres mysql oracle", "LENGTH", country)
+            ),
             Probe("upper(company_name)", alike("postgres sqlite", "UPPER", name)),
             Probe("initcap(company_name)", alike("postgres", "INITCAP", name)),
             Probe("ascii(company_name)", {"sqlite": ("UNICODE", name), "mysql": ("ASCII", name)}),
@@ -73,7 +76,10 @@ def _probes() -> dict[str, list[Probe]]:
         "order_headers": [
             Probe(
                 "datediff(shipped_date, order_date)",
-                {"sqlserver": ("DATEDIFF", "day", ordered, shipped), "mysql": ("TIMESTAMPDIFF", "DAY", ordered, shipped)},
+                {
+                    "sqlserver": ("DATEDIFF", "day", ordered, shipped),
+                    "mysql": ("TIMESTAMPDIFF", "DAY", ordered, shipped),
+                },
             ),
             Probe(
                 "date_part('dow', order_date)",
@@ -83,7 +89,7 @@ def _probes() -> dict[str, list[Probe]]:
                 "add_months(order_date, 1)",
                 {"oracle": ("ADD_MONTHS", ordered.cast("date"), 1), "sqlite": ("DATE", ordered, "+1 month")},
             ),
-            Probe("last_day(order_date)", {"sqlserver": ("EOMONTH", ordered)} | alike("mysql oracle", "LAST_DAY", ordered)),
+            Probe("last_day(order_date)", {"sqlserver": ("EOMONTH", ordered), "oracle": ("LAST_DAY", ordered)}),
             Probe("greatest(freight, ship_via)", {"sqlite": ("MAX", freight, carrier)}),
         ],
         "order_details": [

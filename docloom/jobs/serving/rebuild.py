@@ -38,7 +38,8 @@ def rebuild_index(store: Store, tables: Mapping[str, DataFrame], reject_bad: boo
 
     The store's latest commit is the read alias; ``Store.restore`` rolls it back.
     """
-    index_version = len(store.root.names("reports/*.json")) + 1
+    reported = [int(name.removesuffix(".json")) for name in store.root.names("load-reports/*.json")]
+    index_version = max([*reported, store.current().properties.get("index_version", 0)]) + 1
     draft = store.begin(index_version=index_version, spec_hash=ORDER_LINES.spec_hash)
     write_metadata(draft.files, ORDER_LINES, ORDER_LINE_TESTS)
 
@@ -72,7 +73,7 @@ def rebuild_index(store: Store, tables: Mapping[str, DataFrame], reject_bad: boo
         "mapping_hash": content_hash(mapping(ORDER_LINES)),
         "rejects_by_reason": {reason: load.get[reason] for reason in faults},
     }
-    store.root.write_json(f"reports/load-{index_version:06d}.json", asdict(report) | details)
+    store.root.write_json(f"load-reports/{index_version:06d}.json", asdict(report) | details)
     return report
 
 

@@ -12,7 +12,6 @@ from docloom.functions.text import WHITE_SPACE
 from docloom.operators.rules import NON_BLANK, POSITIVE, reasons
 from docloom.plans.expressions import Expression, call, column, concat, constant, raw
 from docloom.plans.projection import Field, Kind, Projection
-from docloom.session import run_concurrently
 from docloom.sources.store import Store, Version
 
 BATCH_SIZE = 10_000
@@ -26,6 +25,8 @@ def _text(path: str, source: str, kind: Kind = Kind.TEXT) -> Field:
     return Field(path, kind, _or_empty(column(source)))
 
 
+_LINE_ID = concat(column("order_details.order_id"), constant("_"), column("order_details.product_id"))
+
 SYNCED_LINES = Projection(
     name="synced-lines",
     alias="synced_lines_alias",
@@ -33,7 +34,7 @@ SYNCED_LINES = Projection(
     relationships=RELATIONSHIPS,
     key=PRIMARY_KEYS["order_details"],
     fields=(
-        Field("id", Kind.KEYWORD, concat(column("order_details.order_id"), constant("_"), column("products.product_id"))),
+        Field("id", Kind.KEYWORD, _LINE_ID),
         Field("orderId", Kind.LONG, column("order_details.order_id")),
         Field("orderDate", Kind.KEYWORD, _or_empty(call("string", call("date", column("order_headers.order_date"))))),
         Field(
@@ -75,7 +76,7 @@ _IDS = ("order_details.order_id", "order_details.product_id", "customer_accounts
 def order_index_sync(spark: SparkSession, source: str, output: str | None = None) -> DataFrame:
     """Reload the serving table with the lines whose ids are valid, in files of at most 10,000 documents.
 
-    Refused lines go to the table ``rejects``. Readers see nothing until every line is checked and written.
+    All lines are checked first, and the refused ones go to ``rejects``. Readers see nothing until all is written.
     """
     return _split_lines(spark, source, output, "documents", SYNCED_LINES.select_list(), BATCH_SIZE).read("documents")
 
@@ -91,15 +92,11 @@ def _split_lines(
     """Publish the valid candidates as ``table`` and the others as ``rejects``, provided that none went missing."""
     checked = SYNCED_LINES.join(load_tables(spark, source)).withColumn("reasons", reasons(ID_FAULTS))
     candidates = Observation()
-    valid = checked.observe(candidates, F.expr("count(1) AS lines")).where("size(reasons) = 0").selectExpr(*columns)
-    rejects = checked.where("size(reasons) > 0").select(*_IDS, "reasons")
+    refused = checked.observe(candidates, F.expr("count(1) AS lines")).where("size(reasons) > 0")
     with Store(spark, output).publish(spec_hash=SYNCED_LINES.spec_hash) as draft:
-        written = run_concurrently(
-            spark,
-            lambda: draft.write(table, valid, rows_per_file=batch_size).count(),
-            lambda: draft.write("rejects", rejects).count(),
-        )
-        if sum(written) != candidates.get["lines"]:
-            raise RuntimeError(f"{candidates.get['lines']} lines were checked, but {sum(written)} written")
-        draft.properties["line_counts"] = dict(zip(("valid", "rejected"), written))
+        rejects = draft.write("rejects", refused.select(*_IDS, "reasons"))
+        valid = draft.write(table, checked.where("size(reasons) = 0").selectExpr(*columns), rows_per_file=batch_size)
+        counts = draft.properties["line_counts"] = {"valid": valid.count(), "rejected": rejects.count()}
+        if sum(counts.values()) != candidates.get["lines"]:
+            raise RuntimeError(f"{candidates.get['lines']} lines were checked, but {counts} written")
     return draft

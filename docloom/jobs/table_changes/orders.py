@@ -17,8 +17,9 @@ def update_where_returning(
 ) -> DataFrame:
     """Mark open, overdue orders as backordered and take their carrier away; return them with their old values."""
     orders = load(spark, source, "order_headers")
-    overdue = F.expr("shipped_date IS NULL AND status_code IN (1, 2, 3)") & (F.col("required_date") < literal(due_before))
-    changed = changes.update(orders, {"status_code": 3, "ship_via": None}, where=overdue)
+    is_open = F.expr("shipped_date IS NULL AND status_code IN (1, 2, 3)")
+    is_overdue = F.col("required_date") < literal(due_before)
+    changed = changes.update(orders, {"status_code": 3, "ship_via": None}, where=is_open & is_overdue)
     with Store(spark, output).publish() as draft:
         updated = write_changed_table(draft, "order_headers", orders, changed).where(f"{changes.OUTCOME} = 'updated'")
     return updated.select("order_id", "old_status_code", "old_ship_via", "status_code", "ship_via", "required_date")

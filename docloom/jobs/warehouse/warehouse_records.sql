@@ -21,7 +21,8 @@ WITH layouts(layout, types) AS (
                    WHEN 'B' THEN cell IN ('0', '1')
                    WHEN 'F' THEN cell SIMILAR TO '-?\d+(\.\d+)?'
                    WHEN 'M' THEN cell SIMILAR TO '-?0*\d{1,15}(\.\d{1,4}0*)?'
-                   WHEN 'D' THEN cell SIMILAR TO '\d{4}-\d\d-\d\d' AND cell > '0001' AND try_cast(cell AS DATE) IS NOT NULL
+                   WHEN 'D' THEN cell SIMILAR TO '\d{4}-\d\d-\d\d' AND cell
+                       > '0001' AND try_cast(cell AS DATE) IS NOT NULL
                    WHEN 'X' THEN cell SIMILAR TO '([0-9A-Fa-f]{2})*'
                    ELSE TRUE
                END), FALSE) END AS bad_field

@@ -193,8 +193,14 @@ def _all_kept(target: DataFrame) -> DataFrame:
 
 
 def _overwritten(
-    target: DataFrame, changes: DataFrame, key: Sequence[str], values: Mapping[str, str], outcome: str, how: str = "left"
+    target: DataFrame,
+    changes: DataFrame,
+    key: Sequence[str],
+    values: Mapping[str, str],
+    outcome: str,
+    how: str = "left",
 ) -> DataFrame:
+    """The target's rows, with the SQL of ``values`` and ``outcome`` applied to those that have a change."""
     row = {name: sql_name(name) for name in target.columns}
     row |= {name: f"IF(_incoming_rows IS NULL, {row[name]}, {value})" for name, value in values.items()}
     return join_summary(target, changes, key, how, nulls_match=True).selectExpr(

@@ -17,7 +17,9 @@ def ancestors(rows: DataFrame, key: str, parent: str) -> DataFrame:
     covered = 1
     while True:
         farthest = known.where(f"distance = {covered}").selectExpr("node AS start", "ancestor AS node")
-        beyond = farthest.join(known, "node").selectExpr("start AS node", "ancestor", f"distance + {covered} AS distance")
+        beyond = farthest.join(known, "node").selectExpr(
+            "start AS node", "ancestor", f"distance + {covered} AS distance"
+        )
         shortest = known.unionByName(beyond).groupBy("node", "ancestor").agg(F.expr("min(distance) AS distance"))
         reach = Observation()
         known = materialize(shortest.observe(reach, F.expr("max(distance) AS longest")))

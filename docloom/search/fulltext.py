@@ -1,6 +1,6 @@
 """Full-text predicates and measures on token lists, as made by ``functions.text.tokens``.
 
-Tokenizing is the costly part, so do it once per field with ``frames.evaluate_once`` and pass the column here.
+Tokenizing is the costly part, so make the tokens a column of their own where several queries use them.
 """
 
 from typing import Literal

@@ -125,7 +125,9 @@ def load_requests(saved: DataFrame, domain: Domain) -> list[Request]:
     return [check_request(row.request_id, row.predicate_json, row.aggregations, domain) for row in rows]
 
 
-def check_request(request_id: int, tree_json: str | None, aggregations: Sequence[Row] | None, domain: Domain) -> Request:
+def check_request(
+    request_id: int, tree_json: str | None, aggregations: Sequence[Row] | None, domain: Domain
+) -> Request:
     """Collect all of a request's problems, not just the first."""
     leaves: list[Leaf] = []
     problems: list[Problem] = []

@@ -42,7 +42,9 @@ def best_fields(boosts: Mapping[str, int], query: str, tie_breaker: Decimal = De
     return best + (reduce(operator.add, scores) - best) * F.lit(tie_breaker)
 
 
-def field_value_factor(field: Column | str, factor: float = 1.0, modifier: str = "none", missing: float = 1.0) -> Column:
+def field_value_factor(
+    field: Column | str, factor: float = 1.0, modifier: str = "none", missing: float = 1.0
+) -> Column:
     """A score from a numeric field. A score is never negative, so values below 0 count as 0."""
     value = F.greatest(F.coalesce(as_column(field).cast("double"), F.lit(missing)), F.lit(0.0))
     return MODIFIERS[modifier](value * factor)

@@ -29,10 +29,11 @@ class FieldType:
 def _up_to(limit: int) -> str:
     """A pattern of the whole numbers from 0 to ``limit``: shorter ones, and those that fall below it at a digit."""
     digits = str(limit)
-    below = [
-        f"{digits[:at]}[0-{int(digit) - 1}][0-9]{{{len(digits) - at - 1}}}" for at, digit in enumerate(digits) if int(digit)
-    ]
-    return f"0*(?:{'|'.join([f'[0-9]{{1,{len(digits) - 1}}}', *below, digits])})"
+    choices = [f"[0-9]{{1,{len(digits) - 1}}}", digits]
+    for at, digit in enumerate(map(int, digits)):
+        if digit:
+            choices.append(f"{digits[:at]}[0-{digit - 1}][0-9]{{{len(digits) - at - 1}}}")
+    return f"0*(?:{'|'.join(choices)})"
 
 
 def _integer(lowest: int, highest: int, sql_type: str) -> FieldType:
@@ -61,7 +62,8 @@ type Layout = Mapping[str, FieldType]
 _ANY_FIELD = '"(?:[^"]++|"")*+"|(?!")[^|]*+'
 _RAW_FIELDS = f"regexp_extract_all(concat(line_text, '|'), {sql_literal(rf'\G({_ANY_FIELD})\|')}, 1)"
 _UNQUOTED = """IF(startswith(cell, '"'), replace(substring(cell, 2, length(cell) - 2), '""', '"'), cell)"""
-_CELLS = rf"""IF(contains(line_text, '"'), transform({_RAW_FIELDS}, cell -> {_UNQUOTED}), split(line_text, r'\|', -1))"""
+_CELLS = rf"""
+    IF(contains(line_text, '"'), transform({_RAW_FIELDS}, cell -> {_UNQUOTED}), split(line_text, r'\|', -1))"""
 
 
 def read_records(lines: DataFrame, layout: Layout) -> DataFrame:
@@ -103,5 +105,7 @@ def _is_line_of(kinds: Iterable[FieldType]) -> str:
 
 
 def _values(layout: Layout) -> list[str]:
-    cells = (f"nullif(_cells[{index}], '')" for index in range(len(layout)))
-    return [f"{kind.conversion.format(text=cell)} AS {sql_name(name)}" for cell, (name, kind) in zip(cells, layout.items())]
+    return [
+        kind.conversion.format(text=f"nullif(_cells[{index}], '')") + f" AS {sql_name(name)}"
+        for index, (name, kind) in enumerate(layout.items())
+    ]

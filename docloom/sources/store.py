@@ -5,6 +5,7 @@ table. Readers follow the highest commit, so a rerun replaces the earlier output
 nothing, and nothing is ever overwritten in place.
 """
 
+import logging
 from collections.abc import Iterator, Mapping, Sequence
 from contextlib import contextmanager
 from typing import Any
@@ -17,6 +18,8 @@ from docloom.session import map_concurrently
 from docloom.sources.files import Folder
 from docloom.sources.scratch import scratch_location
 
+_LOG = logging.getLogger(__name__)
+
 
 class Version:
     """The tables, side files and properties of one commit."""
@@ -154,3 +157,4 @@ def _commit(version: Version, number: int) -> None:
     record = {"folder": version.folder, "tables": version.tables, "properties": version.properties}
     version.root.write_json(pending, record)
     version.root.rename(pending, _commit_name(number))
+    _LOG.info("published version %d of %s: %s", number, version.root.location, version.properties)

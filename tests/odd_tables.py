@@ -22,8 +22,23 @@ from docloom.sources import delimited
 CUSTOMER_IDS = ["KORVANEL", "BRIX", "brix", " BRIX ", " ", "", "\N{NO-BREAK SPACE}\t", "\N{EM SPACE}Zed", "ÅKE"]
 COUNTRIES = ["Avenor", "Avenor", "avenor", "Brelund", "BRELUND", "Brelund ", "Fjørlund", "Dravenny", "", None]
 NAMES = [
-    *("Sea-food Market", "deli🧀eee", "O'Neil \"Foods\"", "x" * 256, "🧀" * 257, "Cre\N{COMBINING GRAVE ACCENT}me"),
-    *("\\N", "\\\\n\\", "NULL", "a\tb\r\nc", "# no comment", "  padded  name ", "\\E\\B", "nul\0", "", " ", None),
+    "Sea-food Market",
+    "deli🧀eee",
+    "O'Neil \"Foods\"",
+    "x" * 256,
+    "🧀" * 257,
+    "Cre\N{COMBINING GRAVE ACCENT}me",
+    "\\N",
+    "\\\\n\\",
+    "NULL",
+    "a\tb\r\nc",
+    "# no comment",
+    "  padded  name ",
+    "\\E\\B",
+    "nul\0",
+    "",
+    " ",
+    None,
 ]
 WORDS = "smoked Smoked sea salt food with with olive oil honey cheese chées choc Pop tea crème pepper herring crab".split()
 CATEGORY_NAMES = ["Drinks", "Drinks", "Catch", "drinks", "Grower's Choice", "", None]
@@ -33,8 +48,16 @@ DISCOUNTS = [Decimal(rate) for rate in ("0", "0", "0.10", "0.50", "1", "-0.05",
 MOMENTS = [
     datetime.fromisoformat(moment)
     for moment in (
-        *("1969-12-31 23:59:59.5", "2023-12-31 23:59:59.999999", "2024-01-01", "2024-01-31 23:00", "2024-02-29"),
-        *("2024-03-10 02:30", "2024-10-03", "2024-11-03 01:30", "2024-12-18 15:30", "2024-12-31"),
+        "1969-12-31 23:59:59.5",
+        "2023-12-31 23:59:59.999999",
+        "2024-01-01",
+        "2024-01-31 23:00",
+        "2024-02-29",
+        "2024-03-10 02:30",
+        "2024-10-03",
+        "2024-11-03 01:30",
+        "2024-12-18 15:30",
+        "2024-12-31",
     )
 ] + [None]
 SHEETS = [
@@ -50,9 +73,22 @@ SHEETS = [
     "",
 ]
 UPDATED_TEXTS = [
-    *("2024-02-29", "2023-02-29", "2024-03-10 02:30:00", "2024-03-10T02:30:00.123456-00:30", "2024-01-01T00:00:00Z"),
-    *("2024-01-01T00:00:00+18:00", "2024-01-01T00:00:00+18:01", "2024-01-01T24:00:00", "2024-01-01Z", "2024-1-1"),
-    *("2024-01-01\n", " 2024-01-01", "2024-01-01T00:00:00.1234567", "0000-01-01", "", None),
+    "2024-02-29",
+    "2023-02-29",
+    "2024-03-10 02:30:00",
+    "2024-03-10T02:30:00.123456-00:30",
+    "2024-01-01T00:00:00Z",
+    "2024-01-01T00:00:00+18:00",
+    "2024-01-01T00:00:00+18:01",
+    "2024-01-01T24:00:00",
+    "2024-01-01Z",
+    "2024-1-1",
+    "2024-01-01\n",
+    " 2024-01-01",
+    "2024-01-01T00:00:00.1234567",
+    "0000-01-01",
+    "",
+    None,
 ]
 DOCUMENT_LINES = [
     '{"id":"a","orderId":"1","product":{"productId":1,"productName":"Caf\\u00e9"},"lineSales":1e2,"quantity":1.5}',
@@ -61,7 +97,16 @@ DOCUMENT_LINES = [
     '{"id":7,"customer":[],"product":"none"}',
     '{"ID":null,"customer":{"nick":{"a":1},"country":5},"customer.nick":1,"":[]}',
     '{"customer":{"customerId":{"inner":1}}}',
-    *("{}", "{}", "{} x", "{}]", "{},{}", "[{}]", "null", '"text"', "{'id':'a'}", '{"id":"cut'),
+    "{}",
+    "{}",
+    "{} x",
+    "{}]",
+    "{},{}",
+    "[{}]",
+    "null",
+    '"text"',
+    "{'id':'a'}",
+    '{"id":"cut',
 ]
 ACTION_LINES = [*(json.dumps({"index": {"_id": name}}) for name in "aabbcé"), '{"index":{"_id":5}}', '{"index":[]}']
 CELLS = {
@@ -77,7 +122,12 @@ CELLS = {
     delimited.HEX_BYTES: (["00fF", ""], ["ABC", "GG"]),
 }
 INVALID_FILTERS = [
-    *("", "null", "{}", '["Range","LineSales",NaN,1]', '["Range","LineSales",true,1]', '["Terms","Country",[1]]'),
+    "",
+    "null",
+    "{}",
+    '["Range","LineSales",NaN,1]',
+    '["Range","LineSales",true,1]',
+    '["Terms","Country",[1]]',
     '["And",[["Term","Colour","x"],["Not"],["Or",[["Prefix","LineSales","1"],7]]]]',
     '["And",[["Term","Colour","x"]],"extra"]',
     '["Term","Country) OR (TRUE","x"]',

@@ -18,73 +18,180 @@ GAP = datetime(2024, 3, 10, 2, 30, 45, 123456)
 JAN_31, FEB_29 = datetime(2024, 1, 31, 23), datetime(2024, 2, 29, 1)
 
 IN_EVERY_DIALECT = [
-    *(("upper", "a", "A"), ("lower", "A", "a"), ("ltrim", " a ", "a "), ("rtrim", " a ", " a"), ("trim", " a\t", "a\t")),
-    *(("replace", "aba", "a", "c", "cbc"), ("coalesce", None, None, 3, 3), ("nullif", 1, 1, None), ("abs", -2, 2)),
-    *(("round", Decimal("-2.5"), -3), ("sign", -0.5, -1)),
+    ("upper", "a", "A"),
+    ("lower", "A", "a"),
+    ("ltrim", " a ", "a "),
+    ("rtrim", " a ", " a"),
+    ("trim", " a\t", "a\t"),
+    ("replace", "aba", "a", "c", "cbc"),
+    ("coalesce", None, None, 3, 3),
+    ("nullif", 1, 1, None),
+    ("abs", -2, 2),
+    ("round", Decimal("-2.5"), -3),
+    ("sign", -0.5, -1),
 ]
 IN_EVERY_SERVER = [("reverse", "a🧀", "🧀a"), ("floor", -1.5, -2), ("power", 2, 3, 8), ("sqrt", 9, 3), ("sqrt", -1, None)]
 
 # Per dialect: a function, its arguments, and its result.
 DOCUMENTED = {
     "sqlserver": [
-        *(("len", " é  ", 2), ("datalength", "é🧀", 6), ("substring", "abcd", 0, 3, "ab"), ("left", "abc", 2, "ab")),
-        *(("right", "abc", 5, "abc"), ("charindex", "b", "abcb", 3, 4), ("charindex", "", "a", 0), ("ceiling", 1.2, 2)),
-        *(("charindex", "a", "a", -1, 1), ("concat", "a", None, "b", "ab"), ("concat_ws", None, "a", None, "b", "ab")),
-        *(("replicate", "ab", 2, "abab"), ("replicate", "a", -1, None), ("isnull", None, "x", "x")),
-        *(("year", GAP, 2024), ("month", GAP, 3), ("day", GAP, 10), ("datepart", "dw", GAP, 1)),
-        *(("datepart", "wk", GAP, 11), ("datepart", "iso_week", GAP, 10), ("datepart", "ms", GAP, 123)),
-        *(("dateadd", "mm", 1, JAN_31, datetime(2024, 2, 29, 23)), ("eomonth", JAN_31, 1, date(2024, 2, 29))),
-        *(("datediff", "month", JAN_31, FEB_29, 1), ("datediff", "year", datetime(2023, 12, 31), JAN_31, 1)),
-        *(("datediff", "week", GAP - timedelta(hours=3), GAP, 1), ("datediff", "hh", GAP, datetime(2024, 3, 10, 1, 59), -1)),
+        ("len", " é  ", 2),
+        ("datalength", "é🧀", 6),
+        ("substring", "abcd", 0, 3, "ab"),
+        ("left", "abc", 2, "ab"),
+        ("right", "abc", 5, "abc"),
+        ("charindex", "b", "abcb", 3, 4),
+        ("charindex", "", "a", 0),
+        ("ceiling", 1.2, 2),
+        ("charindex", "a", "a", -1, 1),
+        ("concat", "a", None, "b", "ab"),
+        ("concat_ws", None, "a", None, "b", "ab"),
+        ("replicate", "ab", 2, "abab"),
+        ("replicate", "a", -1, None),
+        ("isnull", None, "x", "x"),
+        ("year", GAP, 2024),
+        ("month", GAP, 3),
+        ("day", GAP, 10),
+        ("datepart", "dw", GAP, 1),
+        ("datepart", "wk", GAP, 11),
+        ("datepart", "iso_week", GAP, 10),
+        ("datepart", "ms", GAP, 123),
+        ("dateadd", "mm", 1, JAN_31, datetime(2024, 2, 29, 23)),
+        ("eomonth", JAN_31, 1, date(2024, 2, 29)),
+        ("datediff", "month", JAN_31, FEB_29, 1),
+        ("datediff", "year", datetime(2023, 12, 31), JAN_31, 1),
+        ("datediff", "week", GAP - timedelta(hours=3), GAP, 1),
+        ("datediff", "hh", GAP, datetime(2024, 3, 10, 1, 59), -1),
         ("datediff", "minute", datetime(1969, 12, 31, 23, 59, 59), datetime(1970, 1, 1), 1),
     ],
     "postgres": [
-        *(("char_length", "é", 1), ("character_length", "", 0), ("length", "a ", 2), ("btrim", " a ", "a")),
-        *(("substring", "abcd", -1, 4, "ab"), ("position", "b", "ab", 2), ("strpos", "ab", "c", 0), ("repeat", "a", -1, "")),
-        *(("concat", None, "b", "b"), ("concat_ws", None, "a", "b", None), ("left", "abcde", -2, "abc")),
-        *(("right", "abcde", -2, "cde"), ("lpad", "hi", 5, "xy", "xyxhi"), ("rpad", "hello", 2, "x", "he")),
-        *(("initcap", "o'neil mc-X 1a", "O'Neil Mc-X 1a"), ("ceil", -1.5, -1), ("ceiling", 1, 1), ("mod", -9, 4, -1)),
-        *(("trunc", Decimal("-42.438"), 2, Decimal("-42.43")), ("date_trunc", "hour", GAP, datetime(2024, 3, 10, 2))),
-        *(("date_trunc", "week", GAP, datetime(2024, 3, 4)), ("date_part", "dow", GAP, 0), ("extract", "isodow", GAP, 7)),
-        *(("date_part", "second", GAP, 45.123456), ("date_part", "epoch", datetime(1970, 1, 2), 86400)),
+        ("char_length", "é", 1),
+        ("character_length", "", 0),
+        ("length", "a ", 2),
+        ("btrim", " a ", "a"),
+        ("substring", "abcd", -1, 4, "ab"),
+        ("position", "b", "ab", 2),
+        ("strpos", "ab", "c", 0),
+        ("repeat", "a", -1, ""),
+        ("concat", None, "b", "b"),
+        ("concat_ws", None, "a", "b", None),
+        ("left", "abcde", -2, "abc"),
+        ("right", "abcde", -2, "cde"),
+        ("lpad", "hi", 5, "xy", "xyxhi"),
+        ("rpad", "hello", 2, "x", "he"),
+        ("initcap", "o'neil mc-X 1a", "O'Neil Mc-X 1a"),
+        ("ceil", -1.5, -1),
+        ("ceiling", 1, 1),
+        ("mod", -9, 4, -1),
+        ("trunc", Decimal("-42.438"), 2, Decimal("-42.43")),
+        ("date_trunc", "hour", GAP, datetime(2024, 3, 10, 2)),
+        ("date_trunc", "week", GAP, datetime(2024, 3, 4)),
+        ("date_part", "dow", GAP, 0),
+        ("extract", "isodow", GAP, 7),
+        ("date_part", "second", GAP, 45.123456),
+        ("date_part", "epoch", datetime(1970, 1, 2), 86400),
         ("age", datetime(2001, 4, 10), datetime(1957, 6, 13), (43 * 12 + 9, 27, 0)),
-        *(("age", JAN_31, FEB_29, (0, -28, -7200)), ("make_date", 2024, 2, 29, date(2024, 2, 29))),
-        *(("make_date", 2023, 2, 29, None), ("make_time", 8, 15, 23.5, timedelta(hours=8, minutes=15, seconds=23.5))),
+        ("age", JAN_31, FEB_29, (0, -28, -7200)),
+        ("make_date", 2024, 2, 29, date(2024, 2, 29)),
+        ("make_date", 2023, 2, 29, None),
+        ("make_time", 8, 15, 23.5, timedelta(hours=8, minutes=15, seconds=23.5)),
     ],
     "mysql": [
-        *(("char_length", "é", 1), ("character_length", "🧀", 1), ("length", "é", 2), ("substring", "abc", -2, "bc")),
-        *(("substr", "abc", 0, 2, ""), ("mid", "abc", -4, 3, ""), ("instr", "ab", "b", 2), ("locate", "a", "aba", 2, 3)),
-        *(("position", "x", "a", 0), ("concat", "a", None, None), ("concat_ws", ",", "a", None, "", "a,")),
-        *(("left", "abc", -1, ""), ("right", "abc", 1, "c"), ("repeat", "a", 3, "aaa"), ("lpad", "hi", -1, "?", None)),
-        *(("rpad", "hi", 3, "?", "hi?"), ("space", 2, "  "), ("ascii", "é", 195), ("ascii", "", 0), ("char", 77, "M")),
-        *(("ifnull", None, 1, 1), ("if", False, 1, 2, 2), ("ceil", 0.1, 1), ("ceiling", -0.1, 0), ("pow", 2, -2, 0.25)),
-        *(("mod", 5, 0, None), ("truncate", 199, -2, 100), ("extract", "MICROSECOND", GAP, 123456), ("year", GAP, 2024)),
-        *(("quarter", GAP, 1), ("month", GAP, 3), ("day", GAP, 10), ("hour", GAP, 2), ("minute", GAP, 30)),
-        *(("second", GAP, 45), ("dayofweek", GAP, 1), ("dayofyear", GAP, 70), ("datediff", JAN_31, FEB_29, -29)),
-        *(("date_add", JAN_31, "INTERVAL 1 MONTH", datetime(2024, 2, 29, 23)), ("last_day", GAP, date(2024, 3, 31))),
-        *(("date_sub", FEB_29, "2 hour", datetime(2024, 2, 28, 23)), ("timestampdiff", "MONTH", JAN_31, FEB_29, 0)),
-        *(("timestampdiff", "MONTH", GAP, JAN_31, -1), ("timestampdiff", "DAY", JAN_31, FEB_29, 28)),
+        ("char_length", "é", 1),
+        ("character_length", "🧀", 1),
+        ("length", "é", 2),
+        ("substring", "abc", -2, "bc"),
+        ("substr", "abc", 0, 2, ""),
+        ("mid", "abc", -4, 3, ""),
+        ("instr", "ab", "b", 2),
+        ("locate", "a", "aba", 2, 3),
+        ("position", "x", "a", 0),
+        ("concat", "a", None, None),
+        ("concat_ws", ",", "a", None, "", "a,"),
+        ("left", "abc", -1, ""),
+        ("right", "abc", 1, "c"),
+        ("repeat", "a", 3, "aaa"),
+        ("lpad", "hi", -1, "?", None),
+        ("rpad", "hi", 3, "?", "hi?"),
+        ("space", 2, "  "),
+        ("ascii", "é", 195),
+        ("ascii", "", 0),
+        ("char", 77, "M"),
+        ("ifnull", None, 1, 1),
+        ("if", False, 1, 2, 2),
+        ("ceil", 0.1, 1),
+        ("ceiling", -0.1, 0),
+        ("pow", 2, -2, 0.25),
+        ("mod", 5, 0, None),
+        ("truncate", 199, -2, 100),
+        ("extract", "MICROSECOND", GAP, 123456),
+        ("year", GAP, 2024),
+        ("quarter", GAP, 1),
+        ("month", GAP, 3),
+        ("day", GAP, 10),
+        ("hour", GAP, 2),
+        ("minute", GAP, 30),
+        ("second", GAP, 45),
+        ("dayofweek", GAP, 1),
+        ("dayofyear", GAP, 70),
+        ("datediff", JAN_31, FEB_29, -29),
+        ("date_add", JAN_31, "INTERVAL 1 MONTH", datetime(2024, 2, 29, 23)),
+        ("last_day", GAP, date(2024, 3, 31)),
+        ("date_sub", FEB_29, "2 hour", datetime(2024, 2, 28, 23)),
+        ("timestampdiff", "MONTH", JAN_31, FEB_29, 0),
+        ("timestampdiff", "MONTH", GAP, JAN_31, -1),
+        ("timestampdiff", "DAY", JAN_31, FEB_29, 28),
         ("date_format", GAP, "%W %e %b at %T o'clock", "Sunday 10 Mar at 02:30:45 o'clock"),
-        *(("cast", "12.9abc", "SIGNED", 12), ("cast", 12.9, "SIGNED", 13), ("cast", "x", "DECIMAL(5, 2)", 0)),
-        *(("convert", "2024-02-30", "DATE", None), ("convert", 5, "CHAR", "5")),
+        ("cast", "12.9abc", "SIGNED", 12),
+        ("cast", 12.9, "SIGNED", 13),
+        ("cast", "x", "DECIMAL(5, 2)", 0),
+        ("convert", "2024-02-30", "DATE", None),
+        ("convert", 5, "CHAR", "5"),
     ],
     "oracle": [
-        *(("length", "", None), ("trim", "  ", None), ("substr", "ABCDEFG", -5, 4, "CDEF"), ("substr", "abc", 0, 2, "ab")),
-        *(("substr", "abc", 2, 0, None), ("replace", "abc", "b", None, "ac"), ("replace", "abc", "", "x", "abc")),
-        *(("instr", "CORPORATE FLOOR", "OR", 3, 2, 14), ("instr", "CORPORATE FLOOR", "OR", -3, 2, 2)),
-        *(("instr", "aaa", "aa", -1, 2), ("instr", "ab", "b", 1, 3, 0), ("instr", "a", "", None), ("concat", None, "a", "a")),
-        *(("lpad", "a", 3, "  a"), ("rpad", "a", 3, "*", "a**"), ("initcap", "the-soap", "The-Soap"), ("ascii", "Q", 81)),
-        *(("translate", "a*b c", " *", "_", "ab_c"), ("chr", 8364, "€"), ("nvl", "", "x", "x"), ("nvl", 0, 1, 0)),
-        *(("nvl2", "", 1, 2, 2), ("decode", None, 1, "one", None, "null", "other", "null"), ("ceil", 0.5, 1)),
-        *(("mod", 11, 0, 11), ("trunc", Decimal("15.79"), 15), ("trunc", GAP, "MM", datetime(2024, 3, 1))),
-        *(("trunc", FEB_29, "DAY", datetime(2024, 2, 25)), ("extract", "HOUR", GAP, 2)),
-        *(("add_months", FEB_29, 1, datetime(2024, 3, 31, 1)), ("months_between", FEB_29, JAN_31, 1)),
+        ("length", "", None),
+        ("trim", "  ", None),
+        ("substr", "ABCDEFG", -5, 4, "CDEF"),
+        ("substr", "abc", 0, 2, "ab"),
+        ("substr", "abc", 2, 0, None),
+        ("replace", "abc", "b", None, "ac"),
+        ("replace", "abc", "", "x", "abc"),
+        ("instr", "CORPORATE FLOOR", "OR", 3, 2, 14),
+        ("instr", "CORPORATE FLOOR", "OR", -3, 2, 2),
+        ("instr", "aaa", "aa", -1, 2),
+        ("instr", "ab", "b", 1, 3, 0),
+        ("instr", "a", "", None),
+        ("concat", None, "a", "a"),
+        ("lpad", "a", 3, "  a"),
+        ("rpad", "a", 3, "*", "a**"),
+        ("initcap", "the-soap", "The-Soap"),
+        ("ascii", "Q", 81),
+        ("translate", "a*b c", " *", "_", "ab_c"),
+        ("chr", 8364, "€"),
+        ("nvl", "", "x", "x"),
+        ("nvl", 0, 1, 0),
+        ("nvl2", "", 1, 2, 2),
+        ("decode", None, 1, "one", None, "null", "other", "null"),
+        ("ceil", 0.5, 1),
+        ("mod", 11, 0, 11),
+        ("trunc", Decimal("15.79"), 15),
+        ("trunc", GAP, "MM", datetime(2024, 3, 1)),
+        ("trunc", FEB_29, "DAY", datetime(2024, 2, 25)),
+        ("extract", "HOUR", GAP, 2),
+        ("add_months", FEB_29, 1, datetime(2024, 3, 31, 1)),
+        ("months_between", FEB_29, JAN_31, 1),
         ("months_between", datetime(1995, 2, 2), datetime(1995, 1, 1), 1 + 1 / 31),
-        *(("next_day", FEB_29, "THURSDAY", datetime(2024, 3, 7, 1)), ("last_day", GAP, GAP.replace(day=31))),
-        *(("to_char", Decimal("-0.50"), "-.5"), ("to_char", Decimal("100.00"), "100")),
-        *(("to_char", GAP, "YYYY-MM-DD HH24:MI", "2024-03-10 02:30"), ("to_char", Decimal("-12.345"), "9990.99", "  -12.35")),
-        *(("to_char", 1234, "FM9,999", "1,234"), ("to_date", "10/03/2024 02", "DD/MM/YYYY HH24", datetime(2024, 3, 10, 2))),
-        *(("to_date", "30/02/2024", "DD/MM/YYYY", None), ("to_number", "1.5", 1.5), ("to_number", "-1,200", "9,999", -1200)),
+        ("next_day", FEB_29, "THURSDAY", datetime(2024, 3, 7, 1)),
+        ("last_day", GAP, GAP.replace(day=31)),
+        ("to_char", Decimal("-0.50"), "-.5"),
+        ("to_char", Decimal("100.00"), "100"),
+        ("to_char", GAP, "YYYY-MM-DD HH24:MI", "2024-03-10 02:30"),
+        ("to_char", Decimal("-12.345"), "9990.99", "  -12.35"),
+        ("to_char", 1234, "FM9,999", "1,234"),
+        ("to_date", "10/03/2024 02", "DD/MM/YYYY HH24", datetime(2024, 3, 10, 2)),
+        ("to_date", "30/02/2024", "DD/MM/YYYY", None),
+        ("to_number", "1.5", 1.5),
+        ("to_number", "-1,200", "9,999", -1200),
     ],
 }
 CLOCKS_AND_DICE = {
@@ -108,8 +215,15 @@ SQLITE_CALLS = [
     *product(["datetime"], _TIMES[:2], _MODIFIERS),
     *product(["strftime"], ["%Y/%j %H:%M:%f", "%s", "%w"], _TIMES[1:3]),
     *product(["min", "max", "ifnull"], [1, None], [2]),
-    *(("instr", "é🧀a", "a"), ("char", 129472), ("zeroblob", 2), ("iif", True, 1, 2), ("round", 2.5), ("round", 15, -1)),
-    *(("printf", "%05d%%", 12), ("printf", "%.2f", 3), ("printf", "<%s>", None)),
+    ("instr", "é🧀a", "a"),
+    ("char", 129472),
+    ("zeroblob", 2),
+    ("iif", True, 1, 2),
+    ("round", 2.5),
+    ("round", 15, -1),
+    ("printf", "%05d%%", 12),
+    ("printf", "%.2f", 3),
+    ("printf", "<%s>", None),
 ]
 
 

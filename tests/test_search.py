@@ -67,8 +67,17 @@ def test_nested_conditions_must_hold_on_one_element_at_each_level(spark):
 @pytest.mark.parametrize(
     ("rule", "clauses", "expected"),
     [
-        *((2, 5, 2), (9, 5, 9), (0, 5, 1), ("-1", 5, 4), ("-9", 5, 1), ("75%", 5, 3), ("-25%", 5, 4)),
-        *(("3<75%", 3, 3), ("3<75%", 4, 3), ("2<-1 5<50%", 5, 4), ("2<-1 5<50%", 9, 4)),
+        (2, 5, 2),
+        (9, 5, 9),
+        (0, 5, 1),
+        ("-1", 5, 4),
+        ("-9", 5, 1),
+        ("75%", 5, 3),
+        ("-25%", 5, 4),
+        ("3<75%", 3, 3),
+        ("3<75%", 4, 3),
+        ("2<-1 5<50%", 5, 4),
+        ("2<-1 5<50%", 9, 4),
     ],
 )
 def test_minimum_should_match_rules(rule, clauses, expected):

@@ -112,7 +112,7 @@ def test_the_sync_writes_bounded_batches_and_accounts_for_every_candidate(spark,
 def test_only_a_verified_rebuild_moves_the_alias(spark, odd_source, store, monkeypatch):
     first, second = rebuild.index_rebuild_cutover(spark, odd_source, store.root.location).collect()
     assert (first.passed, second.passed, store.read("documents").count()) == (True, False, first.loaded)
-    report = store.root.read_json("reports/load-000001.json")
+    report = store.root.read_json("load-reports/000001.json")
     assert max(report["rejects_by_reason"].values()) <= report["rejected"] <= sum(report["rejects_by_reason"].values())
 
     def stop(draft):

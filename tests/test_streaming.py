@@ -89,8 +89,9 @@ def test_a_tombstone_leaves_the_state_only_once_nothing_in_time_can_need_it(spar
     # Order 2's change arrives before its commit time, which puts order 1's tombstone behind the horizon early.
     assert after(1, line_change(2, "d", 1, committed=0, arrived=0), line_change(3, "c", 2, 11, 9)) == [[2], [1, 2]]
     assert after(2, line_change(1, "c", 1, committed=0, arrived=10)) == [[2], [1, 2]]
-    assert after(3, line_change(4, "c", 3, committed=12, arrived=12)) == [[2, 3], [2, 3]]
-    assert after(4, line_change(0, "u", 1, committed=0, arrived=13), line_change(5, "u", None, 13, 13)) == [[2, 3]] * 2
+    # One retention period after the first batch, the next purge is due.
+    assert after(3, line_change(4, "c", 3, committed=19, arrived=19)) == [[2, 3], [2, 3]]
+    assert after(4, line_change(0, "u", 1, committed=0, arrived=20), line_change(5, "u", None, 20, 20)) == [[2, 3]] * 2
     assert dict(store.read("quarantine").select("change_id", "reason").collect()) == {0: "too_late", 5: "missing_key"}
 
 
