@@ -1,5 +1,6 @@
 WITH lines AS (
-    SELECT *, round(line_sales, 2) AS sales FROM {{served_lines}} WHERE employee_id IS NOT NULL AND category_id IS NOT NULL
+    SELECT *, round(line_sales, 2) AS sales
+    FROM {{served_lines}} WHERE employee_id IS NOT NULL AND category_id IS NOT NULL
 ), totals AS (
     SELECT customer_id, company_name, country, count(DISTINCT order_id) AS total_orders, sum(sales) AS total_sales,
            CAST(total_sales * 100 AS HUGEINT) AS cents, max(order_date) AS last_order_date,

@@ -1,7 +1,8 @@
 WITH entries AS (
     SELECT 'country' AS agg_name, 10 AS size, order_id, lower(customer.country) AS bucket_key FROM order_documents
     UNION
-    SELECT 'company', 10, order_id, customer.company_name FROM order_documents WHERE length(customer.company_name) <= 256
+    SELECT 'company', 10, order_id, customer.company_name
+    FROM order_documents WHERE length(customer.company_name) <= 256
     UNION
     SELECT 'category', 100, order_id, unnest(order_lines).product.category_name FROM order_documents
 )

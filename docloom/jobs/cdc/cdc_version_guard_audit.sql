@@ -6,7 +6,8 @@ WITH changes AS {{line_changes}}, compared AS (
     GROUP BY ALL
 )
 SELECT * EXCLUDE (deletes),
-       CASE WHEN op <> 'd' AND commit_no <= stored_commit_no AND list_contains(deletes, stored_commit_no) THEN 'tombstone'
+       CASE WHEN op <> 'd' AND commit_no <= stored_commit_no AND list_contains(deletes, stored_commit_no)
+           THEN 'tombstone'
             WHEN commit_no < stored_commit_no THEN 'stale' END AS reason
 FROM compared
 WHERE reason IS NOT NULL

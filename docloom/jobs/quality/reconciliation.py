@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from docloom.domain.orders import LINE_SALES, ORDER_LINES, joined_lines
+from docloom.domain.orders import LINE_SALES, ORDER_LINES, order_subtotals
 from docloom.domain.tables import load, load_tables
 from docloom.operators.filters import in_year
 from docloom.operators.frames import constant_rows
@@ -27,11 +27,13 @@ def reconciliation_ledger(
     """Add a run's source counts, date span and revenue to the ledger, with the revenue that the projection misses."""
     tables = load_tables(spark, source)
     count = "CAST(count(1) AS DECIMAL(38, 2))"
-    sales = f"CAST(coalesce(sum({LINE_SALES}), 0) AS DECIMAL(38, 2))"
+    sales = "CAST(coalesce(sum(subtotal), 0) AS DECIMAL(38, 2))"
+    entered = order_subtotals(tables["order_details"]).join(tables["order_headers"], "order_id", "left_semi")
+    projected = ORDER_LINES.join(tables).selectExpr(f"{LINE_SALES} AS subtotal")
     measures = [
         tables["order_headers"].selectExpr("min(order_date) AS min_order_date", "max(order_date) AS max_order_date"),
-        joined_lines(spark, source, required=["order_headers"]).selectExpr(f"{sales} AS total_line_sales"),
-        joined_lines(spark, source).selectExpr(f"{count} AS projected_count", f"{sales} AS projected_line_sales"),
+        entered.selectExpr(f"{sales} AS total_line_sales"),
+        projected.selectExpr(f"{count} AS projected_count", f"{sales} AS projected_line_sales"),
         *(tables[table].selectExpr(f"{count} AS {name}") for table, name in _COUNTED_AS.items()),
     ]
     span, *totals = map_concurrently(spark, lambda measure: measure.first().asDict(), measures)

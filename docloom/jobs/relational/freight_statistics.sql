@@ -4,4 +4,5 @@ SELECT ship_country, ship_via, count(*) AS order_count, count(freight) AS freigh
 FROM order_headers
 GROUP BY ship_country, ship_via
 HAVING freight_count >= 3
-   AND sum_freight * (SELECT count(freight) FROM order_headers) > (SELECT sum(freight) FROM order_headers) * freight_count
+   AND sum_freight * (SELECT count(freight)
+   FROM order_headers) > (SELECT sum(freight) FROM order_headers) * freight_count

@@ -1,6 +1,7 @@
 WITH runs AS (
     SELECT product_id, place,
-           string_agg(token, ' ') OVER (PARTITION BY product_id ORDER BY place ROWS BETWEEN CURRENT ROW AND 3 FOLLOWING) AS run
+           string_agg(token, ' ') OVER (
+               PARTITION BY product_id ORDER BY place ROWS BETWEEN CURRENT ROW AND 3 FOLLOWING) AS run
     FROM {{product_tokens}}
     WHERE field = 'description'
 )

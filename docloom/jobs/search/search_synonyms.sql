@@ -9,6 +9,7 @@ WITH analysed AS (
 )
 SELECT DISTINCT query_text, product_id, analysed_name
 FROM analysed
-JOIN (VALUES ('Pop', 'beverages'), ('sea food', 'seafood'), ('produce', 'produce')) AS queries(query_text, term) USING (term)
+JOIN (VALUES ('Pop', 'beverages'), ('sea food', 'seafood'), ('produce', 'produce')) AS queries(query_text,
+    term) USING (term)
 JOIN (SELECT product_id, string_agg(term, ' ' ORDER BY place) AS analysed_name FROM analysed GROUP BY product_id)
     USING (product_id)

@@ -6,12 +6,13 @@ That form has no nulls, dates as text and sales in cents, and it needs every par
 from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
-from docloom.domain.orders import LINE_SALES, LINE_SALES_SOURCES, RELATIONSHIPS
+from docloom.domain.orders import LINE_SALES, LINE_SALES_SOURCES, ORDER_LINES, RELATIONSHIPS
 from docloom.domain.tables import PRIMARY_KEYS, load_tables
 from docloom.functions.text import WHITE_SPACE
 from docloom.operators.rules import NON_BLANK, POSITIVE, reasons
 from docloom.plans.expressions import Expression, call, column, concat, constant, raw
 from docloom.plans.projection import Field, Kind, Projection
+from docloom.plans.spec_diff import compare_projections
 from docloom.sources.store import Store, Version
 
 BATCH_SIZE = 10_000
@@ -86,6 +87,13 @@ def order_sync_rejects(spark: SparkSession, source: str, output: str | None = No
     return _split_lines(spark, source, output, "valid", list(_IDS)).read("rejects")
 
 
+def projection_spec_diff(
+    spark: SparkSession, source: str, old: Projection = SYNCED_LINES, new: Projection = ORDER_LINES
+) -> DataFrame:
+    """Review a move from the sync's documents to the current ones: each change, its impact, the documents touched."""
+    return compare_projections(old, new, load_tables(spark, source, {*old.tables, *new.tables}))
+
+
 def _split_lines(
     spark: SparkSession, source: str, output: str | None, table: str, columns: list[str], batch_size: int | None = None
 ) -> Version:

@@ -1,5 +1,6 @@
 SELECT product_id,
-       CASE WHEN p.product_id IS NULL THEN 'added' WHEN f.product_id IS NULL THEN 'removed' ELSE 'changed' END AS change_kind,
+       CASE WHEN p.product_id IS NULL THEN 'added' WHEN f.product_id IS NULL THEN 'removed' ELSE 'changed' END
+           AS change_kind,
        CASE WHEN change_kind <> 'changed' THEN [] ELSE list_where(
            ['product_name', 'supplier_id', 'category_id', 'quantity_per_unit', 'unit_price', 'units_in_stock',
             'units_on_order', 'reorder_level', 'discontinued'],

@@ -7,4 +7,5 @@ SELECT p.product_id, coalesce(p.product_name, f.product_name) AS product_name,
        CASE WHEN f.feed_no IS NULL THEN p.unit_price ELSE f.unit_price END AS unit_price,
        CASE WHEN f.feed_no IS NULL THEN p.units_in_stock ELSE f.units_in_stock END AS units_in_stock,
        CASE WHEN f.feed_no IS NULL THEN 'kept' WHEN p.product_id IS NULL THEN 'inserted' ELSE 'updated' END AS outcome
-FROM products p FULL JOIN incoming f ON f.product_name = p.product_name AND f.supplier_id IS NOT DISTINCT FROM p.supplier_id
+FROM products p FULL JOIN incoming f
+    ON f.product_name = p.product_name AND f.supplier_id IS NOT DISTINCT FROM p.supplier_id

@@ -15,11 +15,11 @@ from docloom.functions.literals import sql_name
 def join_summary(
     rows: DataFrame, summary: DataFrame, on: Sequence[str], how: str = "inner", *, nulls_match: bool = False
 ) -> DataFrame:
-    """Join ``rows`` to a ``summary`` that was just grouped by the join key.
+    """Join ``rows`` to a ``summary`` that has one row per key, such as an aggregate.
 
-    Adaptive execution splits a hot partition only if both sides come straight from a shuffle. A plain
-    equality would reuse the summary's partitioning instead and leave the hot key to one task. A null-safe
-    equality partitions differently, at the price of shuffling the summary once more.
+    Adaptive execution doesn't split a hot key if the join shares its partitioning with a grouping or another
+    join before or after it. A null-safe equality has a partitioning of its own, so the key can always be split,
+    at the price of shuffling the summary once more.
     """
     renamed = {name: f"_summary_{name}" for name in on}
     if not nulls_match:

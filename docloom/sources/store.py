@@ -8,6 +8,7 @@ nothing, and nothing is ever overwritten in place.
 import logging
 from collections.abc import Iterator, Mapping, Sequence
 from contextlib import contextmanager
+from itertools import count
 from typing import Any
 from uuid import uuid4
 
@@ -18,6 +19,8 @@ from docloom.session import map_concurrently
 from docloom.sources.files import Folder
 from docloom.sources.scratch import scratch_location
 
+PARTS_PER_MERGE = 16
+
 _LOG = logging.getLogger(__name__)
 
 
@@ -80,8 +83,19 @@ class Draft(Version):
         return dict(zip(tables, stored))
 
     def append(self, table: str, rows: DataFrame) -> DataFrame:
-        """Add ``rows`` to a table and return just these, as stored."""
-        return self.write(table, rows, kept_parts=self.parts(table))
+        """Add ``rows`` to a table and return just these, as stored.
+
+        Like the digits of a counter, every sixteen parts of one generation are merged into one of the next, so
+        a table that is appended to every minute keeps few parts, and a row is rewritten only a few times.
+        """
+        appends = self.tables.get(table, {}).get("appends", 0) + 1
+        added = self.write(table, rows, kept_parts=self.parts(table))
+        carries = next(digit for digit in count() if appends % PARTS_PER_MERGE ** (digit + 1))
+        if carries:
+            parts, merged = self.parts(table), 1 + carries * (PARTS_PER_MERGE - 1)
+            self.write(table, self.read_parts(table, parts[-merged:]), kept_parts=parts[:-merged])
+        self.tables[table]["appends"] = appends
+        return added
 
     def append_all(self, tables: Mapping[str, DataFrame]) -> None:
         map_concurrently(self.root.spark, lambda name: self.append(name, tables[name]), tables)

@@ -2,6 +2,8 @@
 
 import math
 from collections.abc import Iterable, Mapping
+from decimal import Decimal
+from fractions import Fraction
 from typing import Any
 
 import duckdb
@@ -48,12 +50,9 @@ def _flat(value: Any) -> list:
 
 
 def _sort_key(row: list) -> tuple:
-    exact = [(1, str(leaf)) if isinstance(leaf, str) or leaf is None else (0, _ordered(leaf)) for leaf in row]
-    return exact, [leaf for leaf in row if isinstance(leaf, float)]
-
-
-def _ordered(leaf: Any) -> str:
-    return "" if isinstance(leaf, float) else str(leaf.as_integer_ratio() if hasattr(leaf, "as_integer_ratio") else leaf)
+    """Exact values decide first, so that noise in doubles can't pair up the wrong rows."""
+    exact = [Fraction(leaf) if isinstance(leaf, int | Decimal) else leaf for leaf in row if not isinstance(leaf, float)]
+    return list(map(repr, exact)), [leaf for leaf in row if isinstance(leaf, float)]
 
 
 def _same(got: Any, want: Any) -> bool:

@@ -8,6 +8,7 @@ import random
 from collections.abc import Mapping, Sequence
 from datetime import date, datetime, timedelta
 from decimal import Decimal
+from itertools import cycle
 from pathlib import Path
 
 import pyarrow as pa
@@ -15,7 +16,7 @@ import pyarrow.parquet as pq
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
-from docloom.domain.tables import SCHEMAS, SNAPSHOT_COMMIT
+from docloom.domain.tables import ORDER_TABLES, SCHEMAS, SNAPSHOT_COMMIT
 from docloom.domain.warehouse import LAYOUTS
 from docloom.sources import delimited
 
@@ -40,7 +41,7 @@ NAMES = [
     " ",
     None,
 ]
-WORDS = "smoked Smoked sea salt food with with olive oil honey cheese chées choc Pop tea crème pepper herring crab".split()
+WORDS = "Smoked sea salt food with olive oil honey cheese chées choc Pop tea crème pepper herring crab".split()
 CATEGORY_NAMES = ["Drinks", "Drinks", "Catch", "drinks", "Grower's Choice", "", None]
 PRICES = [Decimal(price) for price in ("0", "0.01", "0.50", "-2.50", "10.25", "51", "2500", "131072.12", "99999999.99")]
 QUANTITIES = [-13, 0, 1, 1, 3, 10, 30, 2**31]
@@ -72,6 +73,10 @@ SHEETS = [
     "<a>&undefined;</a>",
     "",
 ]
+# Both hierarchies have a loop, a row that is its own parent and an unknown parent.
+PARENT_CATEGORIES = [None, 0, 1, 2, 5, 4, 6, 98, 7, 3, *range(9, 30), None]
+MANAGERS = [None, 2, 3, 1, 1, 5, 97, 6]
+BARCODES = ["4006381333931", "0" * 13, "9" * 19, "12x", "4006381333931\n", "", None]
 UPDATED_TEXTS = [
     "2024-02-29",
     "2023-02-29",
@@ -109,8 +114,12 @@ DOCUMENT_LINES = [
     '{"id":"cut',
 ]
 ACTION_LINES = [*(json.dumps({"index": {"_id": name}}) for name in "aabbcé"), '{"index":{"_id":5}}', '{"index":[]}']
+# Per field type, readable and unreadable texts.
 CELLS = {
-    delimited.TEXT: (["SO17", "SSOO4x", "SO" + "9" * 20, "so5", "", '"a|""b"""', 'in"side', '""', " É "], ['"open', '"a"b']),
+    delimited.TEXT: (
+        ["SO17", "SSOO4x", "SO" + "9" * 20, "so5", "", '"a|""b"""', 'in"side', '""', " É "],
+        ['"open', '"a"b'],
+    ),
     delimited.BIGINT: (["1", "2", "01", '"2"', "-3", ""], ["9223372036854775808", " 1", "+1", "1.0", "1\n"]),
     delimited.INT: (["2147483647", ""], ["2147483648"]),
     delimited.SMALLINT: (["-32768", ""], ["32768"]),
@@ -134,114 +143,137 @@ INVALID_FILTERS = [
 ]
 
 
-def odd_tables(seed: int = 0) -> dict[str, list[tuple]]:
-    dice = random.Random(seed)
-    pick = dice.choice
+class _Dice(random.Random):
+    """Draws rows from the pools above. The pools are small, so keys collide and values tie all the time."""
+
+    def maybe(self, values: Sequence, weight: int = 1):
+        """One of the values or None; ``weight`` makes None rarer."""
+        return self.choice([*values] * weight + [None])
+
+    def words(self, most: int) -> str:
+        separators = [" ", " ", ", ", "-", "\n"]
+        return "".join(self.choice(WORDS) + self.choice(separators) for _ in range(self.randint(0, most)))
+
+    def category(self, number: int, parent: int | None) -> tuple:
+        return number, parent, self.choice(CATEGORY_NAMES), self.choice(NAMES), self.maybe([b"", b"\0\xff\\N"])
 
-    def maybe(values: Sequence):
-        return pick([*values, None])
+    def employee(self, number: int, manager: int | None) -> tuple:
+        names = self.maybe(["van Veldrane", "VELDRANE"]), self.maybe(["Ann"], 3), self.maybe(["Lead", ""])
+        return number, *names, self.maybe([date(1500, 1, 1)]), None, None, None, self.choice(NAMES), manager
 
-    def words(most: int) -> str:
-        return "".join(pick(WORDS) + pick([" ", " ", ", ", "-", "\n"]) for _ in range(dice.randint(0, most)))
+    def customer(self, key: str) -> tuple:
+        contact = *self.choices(NAMES, k=2), self.maybe(["head  CHEF", "o'neil-x", ""])
+        place = *self.choices(NAMES, k=2), self.maybe(["North", ""]), self.maybe(["1", "", "123456789"])
+        return key, *contact, *place, self.choice(COUNTRIES), self.maybe(["(0) 1.2", "7"]), self.maybe(["", "1"])
+
+    def order(self, number: int) -> tuple:
+        customer = self.maybe([*CUSTOMER_IDS, "C1", "C2", "gone"]) if number < 200 else "KORVANEL"
+        carriage = self.maybe([1, 2]), self.maybe(PRICES)
+        place = self.maybe(["Longtown", "🧀🧀🧀"]), self.maybe(["West", ""]), self.choice(COUNTRIES)
+        employee, status = self.maybe([0, 1, 2, 3, 7, 96]), self.maybe(range(8))
+        return number, customer, employee, *self.choices(MOMENTS, k=3), *carriage, *place, status
+
+    def lines_of(self, order_id: int) -> list[tuple]:
+        return [
+            (order_id, product_id, self.choice(PRICES[:-1]), self.choice(QUANTITIES), self.choice(DISCOUNTS))
+            for product_id in self.sample([*range(14), 95], self.randint(0, 6))
+        ]
 
-    def product_columns() -> tuple:
-        return maybe([1, 2]), maybe([0, 1, 2, 3, 4, 99]), maybe(["box"]), maybe(PRICES), maybe([0, 5]), maybe([0, -1, 2])
+    def listing(self) -> tuple:
+        """The columns from supplier to units on order, which products and the feed share."""
+        origin = self.maybe([1, 2]), self.maybe([0, 1, 2, 3, 4, 99])
+        return *origin, self.maybe(["box"]), self.maybe(PRICES), self.maybe([0, 5]), self.maybe([0, -1, 2])
 
-    def order_line() -> tuple | None:
-        product = maybe([(1, maybe([words(4)] * 5), pick(CATEGORY_NAMES))] * 6)
-        return maybe([(product, pick(PRICES), maybe(QUANTITIES), pick(DISCOUNTS))] * 9)
+    def product(self, number: int) -> tuple:
+        name = self.choice([self.words(4), "Brand Smoked Cheese", "", "Br " + "sea food " * 40])
+        texts = self.maybe([self.words(30)], 5), SHEETS[number] if number < len(SHEETS) else None
+        return number, name, *self.listing(), self.maybe([-1, 2**31]), self.choice("001Y"), *texts
 
-    def order_document(order_id: int) -> tuple:
-        customer = maybe([(maybe(CUSTOMER_IDS), pick(NAMES), pick(NAMES), pick(COUNTRIES))] * 9)
-        employee = maybe([(1, "A", maybe(["van Veldrane", "Oskirath"]), maybe(["Field Seller", ""]))] * 5)
-        lines = maybe([[order_line() for _ in range(dice.randint(0, 3))]] * 9)
-        return order_id, pick(MOMENTS), customer, employee, lines, maybe([Decimal(n) for n in (-1, 500, 1000, 5000)])
+    def feed_entry(self, number: int) -> tuple:
+        identity = self.maybe([self.randint(4, 100)], 2), self.maybe(["Brand Smoked Cheese", "", "New"])
+        texts = self.maybe("01"), self.choice(BARCODES), self.choice(UPDATED_TEXTS)
+        return number, *identity, *self.listing(), self.maybe([-1]), *texts
 
-    def change(number: int) -> tuple:
+    def order_document(self, order_id: int) -> tuple:
+        def line() -> tuple | None:
+            product = self.maybe([(1, self.maybe([self.words(4)], 5), self.choice(CATEGORY_NAMES))], 6)
+            return self.maybe([(product, self.choice(PRICES), self.maybe(QUANTITIES), self.choice(DISCOUNTS))], 9)
+
+        customer = self.maybe(CUSTOMER_IDS), *self.choices(NAMES, k=2), self.choice(COUNTRIES)
+        employee = 1, "A", self.maybe(["van Veldrane", "Oskirath"]), self.maybe(["Field Seller", ""])
+        parts = (self.maybe([part], 7) for part in (customer, employee, [line() for _ in range(self.randint(0, 3))]))
+        return order_id, self.choice(MOMENTS), *parts, self.maybe([Decimal(n) for n in (-1, 500, 1000, 5000)])
+
+    def change(self, number: int) -> tuple:
         commit = number // 3 - 20
         committed_at = datetime(2025, 1, 1) + timedelta(hours=4 * commit)
-        lag = pick([timedelta(seconds=-1), timedelta(0), timedelta(hours=9), timedelta(hours=120), timedelta(hours=121)])
-        table = pick([*["order_details"] * 6, *list(SCHEMAS)[:6], "unknown"])
-        keys = maybe(range(6)), maybe(range(6)), maybe(CUSTOMER_IDS), maybe(range(4)), maybe(range(4))
-        texts = pick(NAMES), pick(NAMES), pick(COUNTRIES), *(pick(NAMES) for _ in range(5))
-        image = maybe([(pick(MOMENTS), *texts, maybe(PRICES), maybe(QUANTITIES), maybe(DISCOUNTS))] * 9)
-        return number, SNAPSHOT_COMMIT + commit, committed_at, committed_at + lag, table, pick("ccuuudh"), *keys, image
-
-    def warehouse_line(layout: str) -> str:
-        cells = [pick(CELLS[kind][dice.random() < 0.01]) for kind in LAYOUTS[layout].values()]
-        return pick(["|".join(cells)] * 20 + ["|".join(cells[1:]), "|".join(cells) + "|", "", " \t"])
-
-    def tree(depth: int) -> list:
+        arrived_at = committed_at + timedelta(hours=self.choice([-0.001, 0, 9, 120, 121]))
+        what = self.choice([*["order_details"] * 6, *ORDER_TABLES, "unknown"]), self.choice("ccuuudh")
+        keys = map(self.maybe, (range(6), range(6), CUSTOMER_IDS, range(4), range(4)))
+        image = tuple(map(self.maybe, (MOMENTS, NAMES, NAMES, COUNTRIES, *[NAMES] * 5, PRICES, QUANTITIES, DISCOUNTS)))
+        return number, SNAPSHOT_COMMIT + commit, committed_at, arrived_at, *what, *keys, self.maybe([image], 9)
+
+    def bulk_file(self, name: str, size: int) -> list[tuple]:
+        in_turn = cycle([ACTION_LINES, ["", " "], DOCUMENT_LINES])
+        return [(name, number, self.choice(next(in_turn))) for number in range(1, size + 1)]
+
+    def warehouse_file(self, layout: str, size: int) -> list[tuple]:
+        def line() -> str:
+            cells = [self.choice(CELLS[kind][self.random() < 0.01]) for kind in LAYOUTS[layout].values()]
+            return self.choice(["|".join(cells)] * 20 + ["|".join(cells[1:]), "|".join(cells) + "|", "", " \t"])
+
+        return [(layout, number, line(), layout) for number in range(1, size + 1)]
+
+    def filter_tree(self, depth: int) -> list:
+        bounds = [[0, None], [None, 25.5], [25.49999, 510], [-1e40, 51], [0.005, 0.00505]]
+        phrases = ["VELDRANE", "van veldrane", "veldrane van", "--", "s_1", "é", "%|", ""]
         leaves = [
-            ["Term", "Country", pick(["Avenor", "", "Fjørlund", "USA", "it's ${x} \\"])],
-            ["Terms", "OrderId", pick([[], ["1", "17", "01", "0"]])],
+            ["Term", "Country", self.choice(["Avenor", "", "Fjørlund", "USA", "it's ${x} \\"])],
+            ["Terms", "OrderId", self.choice([[], ["1", "17", "01", "0"]])],
             ["Terms", "ProductCategory", ["Drinks", "so5"]],
-            ["Match", "EmployeeLastName", pick(["VELDRANE", "van veldrane", "veldrane van", "--", "s_1", "é", "%|", ""])],
-            ["Prefix", "CustomerId", pick(["B", " ", "", "sO", "%5", "s%x"])],
-            ["Range", "LineSales", *pick([[0, None], [None, 25.5], [25.49999, 510], [-1e40, 51], [0.005, 0.00505]])],
+            ["Match", "EmployeeLastName", self.choice(phrases)],
+            ["Prefix", "CustomerId", self.choice(["B", " ", "", "sO", "%5", "s%x"])],
+            ["Range", "LineSales", *self.choice(bounds)],
         ]
-        if depth == 0 or dice.random() < 0.3:
-            return pick(leaves)
-        children = [tree(depth - 1) for _ in range(dice.randint(0, 3))]
-        return pick([["Not", tree(depth - 1)], ["And", children], ["Or", children]])
-
-    buckets = [("Terms", "a", "Country", None), ("Terms", None, "ProductCategory", 0), ("Sum", "a", "LineSales", 3)]
-    filters = [json.dumps(tree(3)) for _ in range(60)] + INVALID_FILTERS * 2 + [None] * 4
-    barcodes = ["4006381333931", "0" * 13, "9" * 19, "12x", "4006381333931\n", "", None]
+        if depth == 0 or self.random() < 0.3:
+            return self.choice(leaves)
+        children = [self.filter_tree(depth - 1) for _ in range(self.randint(0, 3))]
+        return self.choice([["Not", self.filter_tree(depth - 1)], ["And", children], ["Or", children]])
+
+    def request(self, number: int, filter_text: str | None) -> tuple:
+        buckets = [("Terms", "a", "Country", None), ("Terms", None, "ProductCategory", 0), ("Sum", "a", "LineSales", 3)]
+        aggregations = self.choice([None, None, None, buckets, buckets, [], [None]])
+        return number, self.choice(["orders", "warehouse"]), filter_text, aggregations
+
+
+def odd_tables(seed: int = 0) -> dict[str, list[tuple]]:
+    dice = _Dice(seed)
+    filters = [json.dumps(dice.filter_tree(3)) for _ in range(60)] + INVALID_FILTERS * 2 + [None] * 4
     tables = {
-        "categories": [
-            (number, parent, pick(CATEGORY_NAMES), pick(NAMES), maybe([b"", b"\0\xff\\N"]))
-            for number, parent in enumerate([None, 0, 1, 2, 5, 4, 6, 98, 7, 3, *range(9, 30), None])
-        ],
-        "employees": [
-            (number, maybe(["van Veldrane", "VELDRANE"]), maybe(["Ann"] * 3), maybe(["Lead", ""]), maybe([date(1500, 1, 1)]))
-            + (None, None, None, pick(NAMES), manager)
-            for number, manager in enumerate([None, 2, 3, 1, 1, 5, 97, 6])
-        ],
-        "customer_accounts": [
-            (key, pick(NAMES), pick(NAMES), maybe(["head  CHEF", "o'neil-x", ""]), pick(NAMES), pick(NAMES))
-            + (maybe(["North", ""]), maybe(["1", "", "123456789"]), pick(COUNTRIES), maybe(["(0) 1.2", "7"]), maybe(["", "1"]))
-            for key in [*CUSTOMER_IDS, *(f"C{number}" for number in range(60))]
-        ],
-        "order_headers": [
-            (number, maybe([*CUSTOMER_IDS, "C1", "C2", "gone"]) if number < 200 else "KORVANEL", maybe([0, 1, 2, 3, 7, 96]))
-            + (pick(MOMENTS), pick(MOMENTS), pick(MOMENTS), maybe([1, 2]), maybe(PRICES), maybe(["Longtown", "🧀🧀🧀"]))
-            + (maybe(["West", ""]), pick(COUNTRIES), maybe(range(8)))
-            for number in range(-1, 1250)
-        ],
-        "order_details": [
-            (order_id, product_id, pick(PRICES[:-1]), pick(QUANTITIES), pick(DISCOUNTS))
-            for order_id in [*range(-1, 90), 2**40]
-            for product_id in dice.sample([*range(14), 95], dice.randint(0, 6))
-        ],
-        "products": [
-            (number, pick([words(4), "Brand Smoked Cheese", "", "Br " + "sea food " * 40]), *product_columns())
-            + (maybe([-1, 2**31]), pick("001Y"), maybe([words(30)] * 5), SHEETS[number] if number < len(SHEETS) else None)
-            for number in range(80)
-        ],
-        "product_feed": [
-            (number, pick([None, dice.randint(4, 100), dice.randint(4, 100)]), maybe(["Brand Smoked Cheese", "", "New"]))
-            + (*product_columns(), maybe([-1]), maybe("01"), pick(barcodes), pick(UPDATED_TEXTS))
-            for number in range(160)
-        ],
-        "change_log": [change(number) for number in range(400)],
-        "order_documents": [order_document(number) for number in range(20, 1400)],
-        "bulk_lines": [("blank", 1, "\N{EM SPACE}"), ("clean", 1, ACTION_LINES[0]), ("clean", 2, DOCUMENT_LINES[0])]
-        + [
-            (name, number, pick([ACTION_LINES, ["", " "], DOCUMENT_LINES][(number - 1) % 3]))
-            for name, size in (("a", 150), ("B", 91), ("é", 1))
-            for number in range(1, size + 1)
-        ],
-        "warehouse_lines": [("other", 1, "1|2", "other")]
-        + [
-            (layout, number, warehouse_line(layout), layout)
-            for layout, size in (("customer", 14), ("product", 14), ("fact", 250))
-            for number in range(1, size)
+        "categories": [dice.category(*link) for link in enumerate(PARENT_CATEGORIES)],
+        "employees": [dice.employee(*link) for link in enumerate(MANAGERS)],
+        "customer_accounts": [dice.customer(key) for key in [*CUSTOMER_IDS, *(f"C{n}" for n in range(60))]],
+        "order_headers": [dice.order(number) for number in range(-1, 1250)],
+        "order_details": [line for order_id in [*range(-1, 90), 2**40] for line in dice.lines_of(order_id)],
+        "products": [dice.product(number) for number in range(80)],
+        "product_feed": [dice.feed_entry(number) for number in range(160)],
+        "change_log": [dice.change(number) for number in range(400)],
+        "order_documents": [dice.order_document(number) for number in range(20, 1400)],
+        "bulk_lines": [
+            ("blank", 1, "\N{EM SPACE}"),
+            ("clean", 1, ACTION_LINES[0]),
+            ("clean", 2, DOCUMENT_LINES[0]),
+            *dice.bulk_file("a", 150),
+            *dice.bulk_file("B", 91),
+            *dice.bulk_file("é", 1),
         ],
-        "search_requests": [
-            (number, pick(["orders", "warehouse"]), text, pick([None, None, None, buckets, buckets, [], [None]]))
-            for number, text in enumerate(filters)
+        "warehouse_lines": [
+            ("other", 1, "1|2", "other"),
+            *dice.warehouse_file("customer", 13),
+            *dice.warehouse_file("product", 13),
+            *dice.warehouse_file("fact", 250),
         ],
+        "search_requests": [dice.request(*numbered) for numbered in enumerate(filters)],
     }
     for repeated in ("product_feed", "change_log"):
         tables[repeated] += dice.sample(tables[repeated], 40)

@@ -63,11 +63,14 @@ def test_a_hot_group_is_cut_into_small_blocks(events):
         ([11], 10),
         ([5, 5, 5, 5, 10, 1, 10, 9, 1, 1], 10),
         (random.Random(2).choices(range(1, 60), k=1500), 100),
+        (random.Random(4).choices(range(1, 8), k=3000), 400),
         (random.Random(3).choices([1, 30, 70, 100, 101, 799, 800, 7000], [9, 9, 9, 3, 3, 1, 1, 0.2], k=400), 100),
     ],
-    ids=["nothing", "exact fit", "one oversized", "one span", "three levels", "rows wider than spans"],
+    ids=["nothing", "exact fit", "one oversized", "one span", "three levels", "few reachable rows", "very wide rows"],
 )
-def test_packing_equals_the_greedy_loop(spark, sizes, budget):
+@pytest.mark.parametrize("hops_per_task", [20, 500_000])
+def test_packing_equals_the_greedy_loop(spark, monkeypatch, sizes, budget, hops_per_task):
+    monkeypatch.setattr("docloom.operators.packing.HOPS_PER_TASK", hops_per_task)
     expected, chunks = [], []
     for number, size in enumerate(sizes):
         if not chunks or chunks[-1]["byte_count"] + size > budget:

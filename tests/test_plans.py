@@ -10,6 +10,7 @@ from docloom.domain.orders import ORDER_LINES
 from docloom.domain.tables import load_tables
 from docloom.jobs.analytics.sales import SALES_MODEL, semantic_metrics
 from docloom.jobs.quality.lineage import declared_dependency_audit, lineage_edges
+from docloom.jobs.serving.sync import projection_spec_diff
 from docloom.operators.frames import constant_rows
 from docloom.plans import lineage, metadata
 from docloom.plans.expressions import Grade, column, concat, constant, raw
@@ -18,7 +19,7 @@ from docloom.plans.relationships import join_along, many_to_one, path_to
 from tests.compare import table_rows
 
 names = st.sampled_from(["t.a", "t.b", "t.c"])
-expressions = st.one_of(names.map(column), st.integers().map(constant), st.builds(raw, st.just("x"), st.none() | st.sets(names)))
+expressions = names.map(column) | st.integers().map(constant) | st.builds(raw, st.just("x"), st.none() | st.sets(names))
 
 
 def with_field(field: Field):
@@ -76,6 +77,15 @@ def test_a_dishonest_spec_is_blocked_and_an_honest_one_published(spark, sample_s
     assert store.current().properties["blocked"] is None and store.current().files.has("mapping.json")
 
 
+def test_an_added_field_is_additive_and_its_removal_breaks(spark, sample_source):
+    wider = with_field(Field("customer.fax", Kind.KEYWORD, column("customer_accounts.fax")))
+    (added,) = projection_spec_diff(spark, sample_source, ORDER_LINES, wider).where("documents > 0").collect()
+    (removed,) = projection_spec_diff(spark, sample_source, wider, ORDER_LINES).where("documents > 0").collect()
+    with_fax = wider.documents(load_tables(spark, sample_source)).where("customer.fax IS NOT NULL").count()
+    assert tuple(added) == ("customer.fax", "added", "additive", with_fax)
+    assert tuple(removed) == ("customer.fax", "removed", "breaking", with_fax)
+
+
 def test_a_required_lookup_under_an_optional_parent_drops_no_root_row(spark):
     tables = {
         "lines": constant_rows(spark, [(1,), (2,), (3,)], "p int"),
@@ -89,7 +99,13 @@ def test_a_required_lookup_under_an_optional_parent_drops_no_root_row(spark):
 
 @pytest.mark.parametrize(
     ("links", "message"),
-    [("ab", "no relationship"), ("ab cz", "no relationship"), ("ab bz az", "several"), ("az za", "cycle"), ("az zz", "cycle")],
+    [
+        ("ab", "no relationship"),
+        ("ab cz", "no relationship"),
+        ("ab bz az", "several"),
+        ("az za", "cycle"),
+        ("az zz", "cycle"),
+    ],
 )
 def test_a_table_needs_exactly_one_path(links, message):
     with pytest.raises(ValueError, match=message):

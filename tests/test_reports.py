@@ -106,7 +106,8 @@ def test_not_in_follows_sql(spark, listed, expected):
 
 def test_a_mean_just_below_half_a_cent_rounds_down(spark):
     rows = [(Decimal("499.99"), 100_000), (Decimal("500.00"), 100_000), (Decimal("-0.01"), 2)]
-    means = constant_rows(spark, rows, "total decimal(38,2), n bigint").select(mean_to_cents(F.col("total"), F.col("n")))
+    totals = constant_rows(spark, rows, "total decimal(38,2), n bigint")
+    means = totals.select(mean_to_cents(F.col("total"), F.col("n")))
     assert [str(row[0]) for row in means.collect()] == ["0.00", "0.01", "-0.01"]
 
 
@@ -131,6 +132,14 @@ def test_check_constraints_become_rules(check, rule):
     assert rules.rule_for_check("loans", "rate", check) == (rule and rules.ColumnRule("loans", "rate", rule))
 
 
+def test_a_row_gets_every_reason_that_applies(spark):
+    # Made-up keys.
+    keys = [("00000000-0000-0000-0000-000000000000",), ("00000000-0000-0000-0000-000000000001",), (None,)]
+    faults = {rule.name: rule.broken_by("key") for rule in (rules.REQUIRED, rules.NON_EMPTY_GUID, rules.max_length(36))}
+    found = constant_rows(spark, keys, "key string").select(rules.reasons(faults)).collect()
+    assert [row[0] for row in found] == [["non_empty_guid"], [], ["required", "non_empty_guid"]]
+
+
 def test_the_comparison_notices_differences():
     for other in ([{"a": 1}], [{"a": 1}, {"a": 2}], [{"a": 1}, {"b": 1}], [{"a": 1}, {"a": None}]):
         with pytest.raises(AssertionError):

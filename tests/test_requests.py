@@ -103,9 +103,10 @@ def test_analytics_return_their_buckets(spark, any_source, job, domain):
 def test_counts_cover_valid_and_invalid_requests(spark, any_source, store):
     result = rows_of(saved.search_request_counts(spark, any_source, store.root.location))
 
-    expected = {request["request_id"]: len(hits) for request, hits in answered(any_source, saved.ORDERS)}
-    requests = [row["request_id"] for row in table_rows(any_source, "search_requests") if row["domain_name"] == "orders"]
-    assert {row["request_id"]: row["hit_count"] for row in result} == {number: expected.get(number) for number in requests}
+    requests = table_rows(any_source, "search_requests")
+    expected = {request["request_id"]: None for request in requests if request["domain_name"] == "orders"}
+    expected |= {request["request_id"]: len(hits) for request, hits in answered(any_source, saved.ORDERS)}
+    assert {row["request_id"]: row["hit_count"] for row in result} == expected
     reported = Counter(row.request_id for row in store.read("request_errors").collect())
     assert reported == {row["request_id"]: row["error_count"] for row in result if row["hit_count"] is None}
 

@@ -64,7 +64,9 @@ def test_every_join_of_the_projection_splits_its_hot_key(spark, larger_source, a
 
 
 def test_a_join_with_a_summary_splits_its_hot_key(spark, as_if_large, final_plan):
-    rows = spark.range(90_000, numPartitions=8).selectExpr("xxhash64(id) AS value", "IF(id % 3 = 0, 0, id % 900) AS key")
+    rows = spark.range(90_000, numPartitions=8).selectExpr(
+        "xxhash64(id) AS value", "IF(id % 3 = 0, 0, id % 900) AS key"
+    )
     joined = join_summary(rows, rows.groupBy("key").count(), ["key"], "left")
     assert "skew=true" in final_plan(joined.selectExpr("max(value / count)"))
 

@@ -99,10 +99,20 @@ def test_date_math(expression, round_up, expected):
     assert resolve(expression, datetime(2024, 3, 31, 15, 30, 45), round_up=round_up) == datetime.fromisoformat(expected)
 
 
-def test_unreadable_rules_are_errors():
-    for attempt in (lambda: resolve("now-1x", datetime.min), lambda: P.required_matches("most", 3), lambda: P.in_range("a")):
-        with pytest.raises(ValueError):
-            attempt()
+def test_unreadable_rules_are_errors(spark):
+    with pytest.raises(ValueError, match="now-1x"):
+        resolve("now-1x", datetime.min)
+    with pytest.raises(ValueError, match="most"):
+        P.required_matches("most", 3)
+    with pytest.raises(ValueError, match="at least one bound"):
+        P.in_range("a")
+
+
+def test_clauses_that_are_switched_off_have_no_effect(spark):
+    numbers = constant_rows(spark, [(1,), (2,), (None,)], "n int")
+    query = P.BoolQuery().must_not(P.term("n", 1)).should(P.term("n", 9), enabled=False)
+    assert [row.n for row in numbers.where(query.predicate).collect()] == [2, None]
+    assert numbers.where(query.should(P.term("n", 9)).predicate).isEmpty()
 
 
 def test_queries_and_documents_are_tokenized_alike(spark):
@@ -114,7 +124,8 @@ def test_queries_and_documents_are_tokenized_alike(spark):
 
 def test_synonyms_replace_the_longest_run_once(spark):
     rules = {"a": "b", "b": "c", "a b": "ab", "A-B-C": "abc"}
-    assert value_of(spark, apply_synonyms(tokens(F.lit("a a b c a b b a bb")), rules)) == ["b", "abc", "ab", "c", "b", "bb"]
+    analysed = apply_synonyms(tokens(F.lit("a a b c a b b a bb")), rules)
+    assert value_of(spark, analysed) == ["b", "abc", "ab", "c", "b", "bb"]
 
 
 def test_wildcards_take_everything_else_literally(spark):

@@ -25,7 +25,7 @@ from tests.compare import assert_same_rows, table_rows
 
 def test_any_text_survives_a_tab_separated_file(spark, output):
     # Made-up text from the pieces that a delimited format is most likely to misread.
-    pieces = ["\\", "N", "E", "B", "t", "n", "0", "\t", "\n", "\r", "\0", " ", '"', "#", "🧀", "\N{ZERO WIDTH NO-BREAK SPACE}", "\x85", "NULL"]
+    pieces = [*'\\NEBtn0\t\n\r\0 "#🧀\x85\N{ZERO WIDTH NO-BREAK SPACE}', "NULL"]
     dice = random.Random(4)
     texts = [None, "", "a", *pieces, *("".join(dice.choices(pieces, k=dice.randint(2, 6))) for _ in range(2000))]
     rows = constant_rows(spark, [(text, text) for text in texts] + [("a", "b")], "a string, b string")
@@ -109,7 +109,7 @@ def test_the_import_publishes_typed_tables_and_the_bad_lines(spark, odd_source,
 
 def test_patterns_choose_at_two_levels():
     selection = Selection(includes=["*/order_*"], excludes=["main/*_log", "*/*.ship_*", "*"])
-    assert [selection.has_table(name) for name in ("order_x", "Order_x", "order_log", "x_order_")] == [True] + [False] * 3
+    assert list(filter(selection.has_table, ["order_x", "Order_x", "order_log", "x_order_"])) == ["order_x"]
     assert selection.has_column("order_x", "shipped") and not selection.has_column("order_x", "ship_via")
     assert not selection.has_column("order_log", "shipped")
 

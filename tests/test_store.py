@@ -49,6 +49,17 @@ def test_files_already_at_the_location_stay(spark, store, output):
     assert (store.current().number, bystander.read_text()) == (20, "mine")
 
 
+def test_many_appends_leave_few_parts(spark, store, monkeypatch):
+    monkeypatch.setattr("docloom.sources.store.PARTS_PER_MERGE", 3)
+    parts = []
+    for number in range(10):
+        with store.publish() as draft:
+            draft.append("numbers", spark.range(number, number + 1, numPartitions=1))
+        parts.append(len(draft.parts("numbers")))
+    assert parts == [1, 2, 1, 2, 3, 2, 3, 4, 1, 2]
+    assert sorted(row.id for row in store.read("numbers").collect()) == list(range(10))
+
+
 def test_the_ledger_takes_a_run_once(spark, store):
     for run_id, size in (("monday", 1), ("tuesday", 2), ("monday", 5)):
         with store.publish() as draft:
