@@ -70,6 +70,8 @@ ORDER_TABLES = tuple(PRIMARY_KEYS)
 # The commit number at which the snapshot of the order database was taken.
 SNAPSHOT_COMMIT = 5_000_000_000
 
+BATCH_BYTES = 256 * 2**30
+
 
 def load(spark: SparkSession, source: str, table: str) -> DataFrame:
     """Read a table that another job has published at ``source``, or else ``<source>/<table>.parquet``."""
@@ -83,9 +85,16 @@ def load_tables(spark: SparkSession, source: str, tables: Iterable[str] = ORDER_
     return {table: load(spark, source, table) for table in tables}
 
 
-def load_stream(spark: SparkSession, source: str, table: str) -> DataFrame:
-    """Read a table as a stream: each batch holds the files that have arrived since the one before."""
+def load_stream(spark: SparkSession, source: str, table: str, *, whole_backlog: bool = False) -> DataFrame:
+    """Read a table as a stream of the files that arrive in it.
+
+    A large backlog is worked off in several batches. A job that depends on the order of rows must take it
+    whole, since the files that are already there need not be in that order.
+    """
     if not Folder(spark, source).has(f"{table}.parquet"):
         raise FileNotFoundError(f"{source}/{table}.parquet")
+    reader = spark.readStream.schema(SCHEMAS[table])
+    if not whole_backlog:
+        reader = reader.option("maxBytesPerTrigger", BATCH_BYTES)
     # A stream must be given a folder or a glob. As a glob, the path may also be a single file.
-    return spark.readStream.schema(SCHEMAS[table]).parquet(f"{source}/{table}.{{parquet}}")
+    return reader.parquet(f"{source}/{table}.{{parquet}}")

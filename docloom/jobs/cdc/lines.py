@@ -64,7 +64,7 @@ def cdc_tombstone_expiry(
         _purge_tombstones(draft, retention)
 
     store = Store(spark, output)
-    run_stream(load_stream(spark, source, "change_log"), store, apply_batch, every)
+    run_stream(load_stream(spark, source, "change_log", whole_backlog=True), store, apply_batch, every)
     state = store.current()
     lines = LINES.rows(state)
     if latest_commit := _clock(state, "committed_at"):

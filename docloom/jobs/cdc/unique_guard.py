@@ -13,7 +13,7 @@ def stream_unique_guard(
     spark: SparkSession, source: str, output: str | None = None, every: str | None = None
 ) -> DataFrame:
     """Follow the product feed in order: the first product to claim a barcode keeps it, later ones are refused."""
-    feed = load_stream(spark, source, "product_feed")
+    feed = load_stream(spark, source, "product_feed", whole_backlog=True)
     claims = feed.where("product_id IS NOT NULL AND barcode <> ''").select("feed_no", "product_id", "barcode")
     store = Store(spark, output)
     run_stream(claims, store, _decide, every)

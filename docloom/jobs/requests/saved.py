@@ -82,7 +82,8 @@ def warehouse_search_batch(spark: SparkSession, source: str, output: str | None
 
 def warehouse_analytics_batch(spark: SparkSession, source: str, output: str | None = None) -> DataFrame:
     """Compute the terms and sum buckets of every saved warehouse request over the rows that it matches."""
-    return request_batch.aggregation_buckets(_warehouse_rows(spark, source), _valid(spark, source, output, WAREHOUSE))
+    requests = [request for request in _valid(spark, source, output, WAREHOUSE) if request.aggregations]
+    return request_batch.aggregation_buckets(_warehouse_rows(spark, source), requests)
 
 
 def _checked(spark: SparkSession, source: str, output: str | None, domain: Domain) -> list[Request]:

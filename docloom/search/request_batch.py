@@ -1,11 +1,11 @@
 """Answering many saved requests in one pass over the documents.
 
-Each document gets a *signature*: one bit per request that it matches. Documents are counted, summed or ranked per
-signature, and only these few rows are then handed to each of their requests. So the work grows with the number
-of documents, not with the number of matches of all requests together.
+Each distinct leaf of all requests is decided once and kept as a bit. Documents with the same bits match the same
+requests, so they are counted, summed or ranked together first, and only the few rows left are handed to each of
+their requests. The work grows with the number of documents, not with the matches of all requests together.
 """
 
-from collections.abc import Callable, Iterable, Sequence
+from collections.abc import Iterable, Sequence
 from itertools import batched, groupby
 
 from pyspark.sql import DataFrame, SparkSession
@@ -13,14 +13,12 @@ from pyspark.sql import functions as F
 
 from docloom.functions.literals import sql_literal
 from docloom.operators.buckets import MAX_BUCKETS, Terms, bucket_limit
-from docloom.operators.frames import constant_rows, large_expression, union_all
-from docloom.operators.sorting import Order, top_rows_per_group
+from docloom.operators.frames import constant_rows, large_expression
+from docloom.operators.sorting import Order, sort_keys, top_rows_per_group
 from docloom.search.requests import Leaf, Request
 
 PAGE_SIZE = 50
 
-# Bounds the size of one pass's generated code. More requests take more passes.
-REQUESTS_PER_PASS = 256
 _BITS_PER_WORD = 63
 
 
@@ -40,30 +38,31 @@ def decide_leaves(rows: DataFrame, requests: Sequence[Request]) -> DataFrame:
         for word, leaves in _leaf_words(requests).items()
         if leaves[0].field in rows.columns and word not in rows.columns
     }
-    return rows.withColumns(words) if words else rows
+    return rows.withColumns(words)
 
 
 def first_pages(documents: DataFrame, requests: Sequence[Request], order: Order, size: int = PAGE_SIZE) -> DataFrame:
     """Each request's first matches, as ``request_id``, ``hit_no`` and the document's columns."""
-    order = list(order)
-
-    def leading(signed: DataFrame, signature: list[str]) -> DataFrame:
-        return top_rows_per_group(signed, signature, order, size, place="_place").drop("_place")
-
-    return top_rows_per_group(_per_request(documents, requests, leading), ["request_id"], order, size)
+    keys = sort_keys(order)
+    # A request's first hits are among the first of the documents that match exactly the same requests.
+    matched = {
+        f"_matched_{number}": large_expression(_packed(f"IF({request.condition}, 1L, 0L)" for request in word))
+        for number, word in enumerate(batched(requests, _BITS_PER_WORD))
+    }
+    decided = decide_leaves(documents, requests)
+    signed = _with_outcomes(decided, requests).withColumns(matched).select(*decided.columns, *matched)
+    candidates = top_rows_per_group(signed, list(matched), keys, size, place="_place")
+    hits = _for_each_request(candidates, requests).select("request_id", *documents.columns)
+    return top_rows_per_group(hits, ["request_id"], keys, size)
 
 
 def totals(documents: DataFrame, requests: Sequence[Request], summed: Sequence[str] = ()) -> DataFrame:
     """Each request's ``hit_count`` and its sums of the ``summed`` fields, which are null without values."""
-    sums = [F.expr(f"sum({field}) AS {field}") for field in summed]
-
-    def counted(signed: DataFrame, signature: list[str]) -> DataFrame:
-        return signed.groupBy(*signature).agg(F.expr("count(1) AS hit_count"), *sums)
-
-    ids = [(request.request_id, 0) for request in requests]
-    without_hits = constant_rows(documents.sparkSession, ids, "request_id bigint, hit_count bigint")
-    parts = _per_request(documents, requests, counted).unionByName(without_hits, allowMissingColumns=True)
-    return parts.groupBy("request_id").agg(F.expr("sum(hit_count) AS hit_count"), *sums)
+    no_hits = [(request.request_id, 0) for request in requests]
+    every_request = constant_rows(documents.sparkSession, no_hits, "request_id bigint, doc_count bigint")
+    cells = _cells(documents, requests, [], summed).unionByName(every_request, allowMissingColumns=True)
+    sums = (F.expr(f"sum(_sum_{field}) AS {field}") for field in summed)
+    return cells.groupBy("request_id").agg(F.expr("sum(doc_count) AS hit_count"), *sums)
 
 
 def aggregation_buckets(documents: DataFrame, requests: Sequence[Request]) -> DataFrame:
@@ -81,14 +80,10 @@ def aggregation_buckets(documents: DataFrame, requests: Sequence[Request]) -> Da
     grouped = sorted({field for *_, kind, field, _ in wanted if kind == "Terms"})
     summed = sorted({field for *_, kind, field, _ in wanted if kind == "Sum"})
 
-    def cells(signed: DataFrame, signature: list[str]) -> DataFrame:
-        sums = (F.expr(f"sum({field}) AS _sum_{field}") for field in summed)
-        return signed.groupBy(*signature, *grouped).agg(F.expr("count(1) AS doc_count"), *sums)
-
     keys = "".join(f" WHEN field_name = {sql_literal(field)} THEN {field}" for field in grouped)
     amounts = "".join(f" WHEN field_name = {sql_literal(field)} THEN _sum_{field}" for field in summed)
     filled = (
-        _per_request(documents, [request for request in requests if request.aggregations], cells)
+        _cells(documents, requests, grouped, summed)
         .join(aggregations, "request_id")
         .selectExpr(
             *aggregations.columns,
@@ -114,31 +109,30 @@ def aggregation_buckets(documents: DataFrame, requests: Sequence[Request]) -> Da
     )
 
 
-def _per_request(
-    documents: DataFrame, requests: Sequence[Request], reduce_rows: Callable[[DataFrame, list[str]], DataFrame]
+def _cells(
+    documents: DataFrame, requests: Sequence[Request], grouped: Sequence[str], summed: Sequence[str]
 ) -> DataFrame:
-    """Reduce the documents by signature, and repeat each resulting row for every ``request_id`` in it."""
+    """Partial counts and sums by the ``grouped`` fields, each for a ``request_id`` that its documents match."""
+    alike = decide_leaves(documents, requests).groupBy(*_leaf_words(requests), *grouped)
+    cells = alike.agg(F.expr("count(1) AS doc_count"), *(F.expr(f"sum({field}) AS _sum_{field}") for field in summed))
+    return _for_each_request(cells, requests).select("request_id", *cells.columns)
+
+
+def _with_outcomes(rows: DataFrame, requests: Sequence[Request]) -> DataFrame:
+    """Unpack the bits into the columns that the requests' conditions name."""
     outcomes = (
         f"getbit({word}, {bit}) = 1 AS {leaf.name}"
         for word, leaves in _leaf_words(requests).items()
         for bit, leaf in enumerate(leaves)
     )
-    decided = decide_leaves(documents, requests).selectExpr("*", *outcomes)
-
-    def one_pass(group: Sequence[Request]) -> DataFrame:
-        words = {
-            f"_signature_{number}": large_expression(_packed(f"IF({request.condition}, 1L, 0L)" for request in of_word))
-            for number, of_word in enumerate(list(batched(group, _BITS_PER_WORD)) or [()])
-        }
-        signed, signature = decided.withColumns(words).select(*documents.columns, *words), list(words)
-        matched = ", ".join(
-            f"IF(getbit({signature[at // _BITS_PER_WORD]}, {at % _BITS_PER_WORD}) = 1, {request.request_id}L, NULL)"
-            for at, request in enumerate(group)
-        )
-        owners = f"explode(array_compact(CAST(array({matched}) AS ARRAY<BIGINT>))) AS request_id"
-        return reduce_rows(signed, signature).selectExpr("*", owners).drop(*signature)
+    return rows.selectExpr("*", *outcomes)
+
 
-    return union_all(map(one_pass, list(batched(requests, REQUESTS_PER_PASS)) or [()]))
+def _for_each_request(rows: DataFrame, requests: Sequence[Request]) -> DataFrame:
+    """Repeat each row for every request that it matches, with this request's ``request_id``."""
+    ids = ", ".join(f"IF({request.condition}, {request.request_id}L, NULL)" for request in requests)
+    listed = _with_outcomes(rows, requests).withColumn("_ids", large_expression(f"CAST(array({ids}) AS ARRAY<BIGINT>)"))
+    return listed.withColumn("request_id", F.explode_outer("_ids")).where("request_id IS NOT NULL")
 
 
 def _leaf_words(requests: Sequence[Request]) -> dict[str, tuple[Leaf, ...]]:

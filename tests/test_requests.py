@@ -140,11 +140,13 @@ def test_every_problem_is_reported_with_field_and_operation(text, problems):
     assert [problem[:2] for problem in check_request(1, text, None, saved.ORDERS).problems] == problems
 
 
-def test_more_requests_than_one_pass_or_one_word_holds(spark):
+def test_more_requests_and_leaves_than_one_word_holds(spark):
     documents = spark.range(400).selectExpr("string(id % 300) AS Country")
     requests = [check_request(n, json.dumps(["Term", "Country", str(n)]), None, saved.ORDERS) for n in range(310)]
     expected = [{"request_id": n, "hit_count": (n < 100) + (n < 300)} for n in range(310)]
     assert_same_rows(request_batch.totals(documents, requests), expected)
+    first_hits = request_batch.first_pages(documents, requests, ["Country"], size=1)
+    assert dict(first_hits.select("request_id", "Country").collect()) == {n: str(n) for n in range(300)}
 
 
 def test_a_deeply_nested_filter(spark):
