@@ -7,7 +7,7 @@ from docloom.domain.tables import load
 from docloom.functions.xml import xml_texts
 from docloom.operators.frames import union_all
 from docloom.operators.joins import join_summary, where_not_in
-from docloom.operators.running import running
+from docloom.operators.running import Blocks
 
 SHEET_NAMESPACES = {"c": "urn:example:catalog", "w": "urn:example:care"}
 SHEET_FIELDS = {
@@ -40,11 +40,9 @@ def cheaper_alternatives(spark: SparkSession, source: str) -> DataFrame:
         .groupBy("category_id", "unit_price")
         .agg(F.expr("count(1) AS offered"), F.expr("min(product_id) AS product_id"))
     )
-    shelf = products.selectExpr("category_id", "unit_price", "0L AS offered", "product_id").unionByName(offers)
-    compared = running(
-        shelf,
-        ["unit_price", "offered", "product_id"],
-        ["category_id"],
+    asking = products.selectExpr("category_id", "unit_price", "0L AS offered", "product_id")
+    compared = Blocks(asking, ["unit_price", "offered", "product_id"], ["category_id"]).running(
+        asking.unionByName(offers),
         sums={"alternatives": "offered"},
         maxima={"nearest": "IF(offered > 0, struct(unit_price, product_id), NULL)"},
     )

@@ -8,8 +8,10 @@ from pyspark.sql import functions as F
 from docloom.domain.warehouse import LAYOUTS, flat_view, lines_of, warehouse_tables
 from docloom.functions.text import is_blank
 from docloom.operators.frames import union_all
+from docloom.operators.integrity import join_quality
 from docloom.operators.joins import join_summary
 from docloom.plans.expressions import call, column, raw
+from docloom.plans.relationships import many_to_one
 from docloom.plans.semantic import SemanticModel
 from docloom.session import map_concurrently
 from docloom.sources import ledger
@@ -77,6 +79,13 @@ def warehouse_metrics(spark: SparkSession, source: str, dimensions: Sequence[str
     return FLAT_SALES_MODEL.query(tables, list(FLAT_SALES_MODEL.metrics), dimensions)
 
 
+def warehouse_join_quality(spark: SparkSession, source: str) -> DataFrame:
+    """Show why the flat view's rows differ from the facts: which join drops facts, and which repeats them."""
+    tables = warehouse_tables(spark, source)
+    joins = (many_to_one("fact", dimension, f"{dimension}_key") for dimension in ("customer", "product"))
+    return union_all(join_quality(tables, relationship) for relationship in joins)
+
+
 def warehouse_reconciliation(
     spark: SparkSession, source: str, output: str | None = None, run_id: str | None = None
 ) -> DataFrame:

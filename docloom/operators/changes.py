@@ -18,6 +18,7 @@ from docloom.functions.literals import literal, sql_literal, sql_name
 from docloom.operators.joins import join_summary
 from docloom.operators.running import row_numbers
 from docloom.operators.sorting import Order
+from docloom.sources.scratch import materialize
 
 OUTCOME = "outcome"
 
@@ -51,7 +52,7 @@ def insert(
 def with_generated_ids(target: DataFrame, rows: DataFrame, id_column: str, order: Order) -> DataFrame:
     """Give ``rows`` ids that run without gaps, in ``order``, from one above the target's highest."""
     highest = target.selectExpr(f"coalesce(max({sql_name(id_column)}), 0)").scalar()
-    numbered = row_numbers(rows, order, name="_row_no")
+    numbered = row_numbers(materialize(rows), order, name="_row_no")
     return numbered.withColumn(id_column, highest + F.col("_row_no")).drop("_row_no")
 
 

@@ -23,6 +23,9 @@ from docloom.functions.text import phrase_pattern, query_tokens
 # Requests are configuration that becomes part of a plan, so they are read into the application.
 MAX_REQUESTS = 10_000
 
+# Spark cannot parse a condition that is nested much deeper, and one such request would fail all the others.
+MAX_DEPTH = 250
+
 # Numeric fields are money, stored with four decimals.
 _MONEY_STEP = Decimal("0.0001")
 _MONEY_LIMIT = Decimal("1e33")
@@ -145,16 +148,18 @@ def check_request(
     return Request(request_id, condition, leaves, aggregations, problems)
 
 
-def _condition(node: Any, domain: Domain, leaves: list[Leaf], problems: list[Problem]) -> str:
+def _condition(node: Any, domain: Domain, leaves: list[Leaf], problems: list[Problem], depth: int = 0) -> str:
     """The SQL of a tree. Its leaves and problems are added to the two lists."""
+    if depth > MAX_DEPTH:
+        raise ValueError(f"nested more than {MAX_DEPTH} levels deep")
     match node:
         case ["And" | "Or" as junction, list(children)]:
-            operands = list(dict.fromkeys(_condition(child, domain, leaves, problems) for child in children))
+            operands = list(dict.fromkeys(_condition(child, domain, leaves, problems, depth + 1) for child in children))
             if len(operands) == 1:
                 return operands[0]
             return f"({f' {junction.upper()} '.join(operands)})" if operands else sql_literal(junction == "And")
         case ["Not", child]:
-            inner = _condition(child, domain, leaves, problems)
+            inner = _condition(child, domain, leaves, problems, depth + 1)
             return inner.removeprefix("NOT ") if inner.startswith("NOT ") else f"NOT {inner}"
         case ["Term", str(field), str(text)]:
             condition = domain.terms(field, [text])

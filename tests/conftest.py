@@ -22,7 +22,8 @@ def spark(tmp_path_factory) -> SparkSession:
         "spark.ui.showConsoleProgress": "false",
         "spark.sql.warehouse.dir": str(tmp_path_factory.mktemp("warehouse")),
     }
-    session = build_session("docloom tests", "local[*]", settings)
+    # All cores, and a second attempt for a task that fails.
+    session = build_session("docloom tests", "local[*,2]", settings)
     session.sparkContext.setLogLevel("ERROR")
     if not session.conf.get(SHARED_FOLDER, None):
         session.sparkContext.setCheckpointDir(str(tmp_path_factory.mktemp("shared")))

@@ -127,6 +127,7 @@ def test_warehouse_totals_follow_three_valued_logic(spark, any_source):
         ('["Or", [["And", []], ["Range", "LineSales", null, 1e400]]]', []),
         ('["And", [["Term"', [(None, None)]),
         ("null", [(None, None)]),
+        pytest.param('["Not", ' * 400 + '["And", []]' + "]" * 400, [(None, None)], id="too deep"),
         ('["Range", "LineSales", NaN, 1]', [(None, None)]),
         ('["Range", "LineSales", true, 1]', [("LineSales", "Range")]),
         ('["Range", "LineSales", null, null]', [("LineSales", "Range")]),

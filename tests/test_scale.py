@@ -1,6 +1,9 @@
-"""The properties of query plans that the jobs rely on to scale."""
+"""What the jobs rely on to scale: the shape of their plans, and tasks that can be run again."""
+
+from pathlib import Path
 
 import pytest
+from pyspark import TaskContext
 from pyspark.sql import DataFrame
 
 from docloom.domain.orders import ORDER_LINES
@@ -11,7 +14,10 @@ from docloom.jobs.relational.products import products_not_in_feed
 from docloom.jobs.search.structured import search_min_should_match
 from docloom.jobs.search.text import search_match_text
 from docloom.operators.joins import join_summary
+from docloom.operators.running import row_numbers
 from docloom.search import predicates
+from docloom.sources.bulk_writer import stage_entries, write_chunks
+from docloom.sources.staging import write_extract
 
 
 @pytest.fixture
@@ -92,3 +98,23 @@ def test_a_search_reads_only_the_nested_fields_that_it_needs(spark, sample_sourc
 
 def test_a_text_is_tokenized_once_for_all_queries(spark, sample_source, final_plan):
     assert final_plan(search_match_text(spark, sample_source)).count("regexp_extract_all") == 1
+
+
+def test_tasks_that_die_halfway_lose_and_double_nothing(spark, store, configure):
+    def die_once(batches):
+        task = TaskContext.get()
+        for number, batch in enumerate(batches):
+            if (number, task.partitionId(), task.attemptNumber()) == (1, 0, 0):
+                raise RuntimeError("made-up loss of an executor")
+            yield batch
+
+    configure({"spark.sql.execution.arrow.maxRecordsPerBatch": "50"})
+    lines = spark.range(400, numPartitions=2).selectExpr("id AS order_id", "0 AS product_id", "string(id) AS entry")
+    unsteady = lines.mapInArrow(die_once, lines.schema)
+
+    numbered = row_numbers(unsteady, ["order_id"]).select("order_id", "row_no").collect()
+    assert sorted(numbered) == [(number, number + 1) for number in range(400)]
+    assert write_extract(store.root, {"lines": unsteady}, 1)["tables"]["lines"]["rows"] == 400
+    chunks = write_chunks(store.root, ORDER_LINES, stage_entries(unsteady), 500).manifest["chunks"]
+    written = "".join(Path(store.root.path(chunk["path"])).read_text() for chunk in chunks)
+    assert written.split() == list(map(str, range(400)))
