@@ -43,6 +43,7 @@ def find_jobs() -> dict[str, Callable[..., DataFrame]]:
 
 
 def build_parser() -> argparse.ArgumentParser:
+    """One subcommand per job, with the job's own parameters as its options."""
     parser = argparse.ArgumentParser(prog="docloom", description=docloom.__doc__)
     commands = parser.add_subparsers(title="jobs", metavar="JOB", required=True)
     for name, job in find_jobs().items():

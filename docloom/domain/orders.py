@@ -36,6 +36,7 @@ LINE_ID = "concat(order_details.order_id, ':', order_details.product_id)"
 
 
 def relationships_to(required: Collection[str], optional: Collection[str] = ()) -> tuple[Relationship, ...]:
+    """The relationships that lead to the named parent tables, each required or optional as named."""
     return tuple(
         step if step.parent in required else step.optional()
         for step in RELATIONSHIPS

@@ -93,7 +93,8 @@ def load_stream(spark: SparkSession, source: str, table: str, *, whole_backlog:
     """
     if not Folder(spark, source).has(f"{table}.parquet"):
         raise FileNotFoundError(f"{source}/{table}.parquet")
-    reader = spark.readStream.schema(SCHEMAS[table])
+    # By default Spark would silently skip a file that arrives dated a week before the newest one.
+    reader = spark.readStream.schema(SCHEMAS[table]).option("maxFileAge", "36500d")
     if not whole_backlog:
         reader = reader.option("maxBytesPerTrigger", BATCH_BYTES)
     # A stream must be given a folder or a glob. As a glob, the path may also be a single file.

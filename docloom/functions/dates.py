@@ -41,6 +41,7 @@ def epoch_seconds(moment: Column | str) -> Column:
 
 
 def julian_day(seconds_since_epoch: Column) -> Column:
+    """Days, with their fraction, on the astronomers' count."""
     return seconds_since_epoch.cast("double") / 86_400 + JULIAN_DAY_OF_EPOCH
 
 
@@ -67,6 +68,7 @@ def start_of(unit: str, moment: Column | str) -> Column:
 
 
 def seconds_into_month(moment: Column | str) -> Column:
+    """The seconds since the month began."""
     return seconds_between(start_of("month", moment), moment)
 
 

@@ -19,6 +19,7 @@ DATE_FIELDS = {
 
 
 def date_field(fields: Mapping[str, Callable[[Column], Column]], name: str, moment: Column) -> Column:
+    """The field of a moment that a dialect calls ``name``."""
     if name.lower() not in fields:
         raise ValueError(f"unknown date field {name!r}")
     return fields[name.lower()](moment)
@@ -41,6 +42,7 @@ def substring_from_either_end(text: Column, start: Column, length: Column | None
 
 
 def join_present(separator: Column, *parts: Column) -> Column:
+    """Join the parts that aren't null. The separator may differ from row to row."""
     return F.call_function("concat_ws", separator, *parts)
 
 

@@ -12,6 +12,7 @@ def trimmed_length(text: Column) -> Column:
 
 
 def utf16_bytes(text: Column) -> Column:
+    """The length in UTF-16, without a byte order mark."""
     return F.octet_length(F.encode(text, "UTF-16LE"))
 
 

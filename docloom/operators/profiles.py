@@ -31,11 +31,11 @@ def profile(table: str, rows: DataFrame) -> DataFrame:
 
     def finding(field: T.StructField) -> dict[str, str]:
         value = sql_name(field.name)
-        extremes = {
-            f"{end}_{family}": f"try_cast({f'{end}({value})' if isinstance(field.dataType, types) else 'NULL'} AS {to})"
-            for family, types, to in families
-            for end in ("min", "max")
-        }
+        extremes = {}
+        for family, types, shown_as in families:
+            for end in ("min", "max"):
+                extreme = f"{end}({value})" if isinstance(field.dataType, types) else "NULL"
+                extremes[f"{end}_{family}"] = f"try_cast({extreme} AS {shown_as})"
         return {
             "table_name": sql_literal(table),
             "column_name": sql_literal(field.name),
@@ -51,28 +51,24 @@ def profile(table: str, rows: DataFrame) -> DataFrame:
 
 def census(tables: Mapping[str, DataFrame]) -> DataFrame:
     """Per column, exactly: rows, nulls, distinct values, and the bytes of text and binary values."""
-
-    def cells(table: str) -> DataFrame:
-        schema = tables[table].schema
-        as_bytes = ", ".join(f"CAST(CAST({sql_name(field.name)} AS STRING) AS BINARY)" for field in schema)
-        first = next(number for number, (owner, _) in enumerate(columns) if owner == table)
-        numbered = tables[table].selectExpr(f"posexplode(array({as_bytes})) AS (position, value)")
-        return numbered.selectExpr(f"position + {first} AS column_no", "value")
-
-    columns = [(table, field) for table, rows in tables.items() for field in rows.schema]
-    values = union_all(map(cells, tables)).groupBy("column_no", "value").count()
+    labels, cells = [], []
+    for table, rows in tables.items():
+        # Every cell becomes a column number and bytes, so that one aggregation serves all columns of all tables.
+        as_bytes = ", ".join(f"binary(string({sql_name(name)}))" for name in rows.columns)
+        numbered = rows.selectExpr(f"posexplode(array({as_bytes})) AS (position, value)")
+        cells.append(numbered.selectExpr(f"position + {len(labels)} AS column_no", "value"))
+        for name, data_type in rows.dtypes:
+            labels.append((len(labels), table, name, data_type in ("string", "binary")))
+
+    values = union_all(cells).groupBy("column_no", "value").count()
     totals = values.groupBy("column_no").agg(
         F.expr("sum(count) AS row_count"),
         F.expr("sum(count) FILTER (WHERE value IS NULL) AS null_count"),
         F.expr("count(value) AS distinct_count"),
         F.expr("sum(count * length(value)) AS byte_count"),
     )
-    labels = ", ".join(
-        f"({number}, {sql_literal(table)}, {sql_literal(field.name)}, "
-        f"{isinstance(field.dataType, (T.StringType, T.BinaryType))})"
-        for number, (table, field) in enumerate(columns)
-    )
-    named = values.sparkSession.sql(f"VALUES {labels} AS labels(column_no, table_name, column_name, has_bytes)")
+    label_schema = "column_no int, table_name string, column_name string, has_bytes boolean"
+    named = constant_rows(values.sparkSession, labels, label_schema)
     return named.join(totals, "column_no", "left").selectExpr(
         "table_name",
         "column_name",

@@ -33,10 +33,12 @@ type Order = Iterable[SortKey | str]
 
 
 def asc(column: str, *, nulls_last: bool = False, enabled: bool = True) -> SortKey:
+    """Smallest first, with nulls before all values by default."""
     return SortKey(column, False, nulls_last, enabled)
 
 
 def desc(column: str, *, nulls_last: bool = True, enabled: bool = True) -> SortKey:
+    """Largest first, with nulls after all values by default."""
     return SortKey(column, True, nulls_last, enabled)
 
 

@@ -90,6 +90,7 @@ def nest(fields: Iterable[Field]) -> Shape:
 
 
 def leaves(shape: Shape) -> Iterator[Field]:
+    """All fields of a shape, at any depth."""
     for node in shape.values():
         yield from [node] if isinstance(node, Field) else leaves(node)
 

@@ -72,10 +72,12 @@ def wildcard(value: Column | str, pattern: str) -> Column:
 
 
 def token_prefix(token_list: Column | str, start: str) -> Column:
+    """Some token starts with ``start``, in any case."""
     return nested(token_list, lambda token: prefix(token, start.lower()))
 
 
 def token_wildcard(token_list: Column | str, pattern: str) -> Column:
+    """Some whole token fits a wildcard pattern, in any case."""
     return nested(token_list, lambda token: wildcard(token, pattern.lower()))
 
 

@@ -49,6 +49,7 @@ def in_range(field: Column | str, *, gt: Any = None, gte: Any = None, lt: Any =
 
 
 def between(field: Column | str, low: Any, high: Any) -> Column:
+    """A range that includes both bounds."""
     return in_range(field, gte=low, lte=high)
 
 
@@ -103,6 +104,7 @@ def required_matches(rule: int | str, clauses: int) -> int:
 
 
 def at_least(rule: int | str, clauses: Sequence[Column]) -> Column:
+    """As many clauses are met as a rule (see :func:`required_matches`) asks for."""
     return count_met(clauses) >= required_matches(rule, len(clauses))
 
 

@@ -23,6 +23,7 @@ _BITS_PER_WORD = 63
 
 
 def problem_report(spark: SparkSession, requests: Sequence[Request]) -> DataFrame:
+    """One row per problem, with its request, field and operation."""
     rows = [(request.request_id, *problem) for request in requests for problem in request.problems]
     return constant_rows(spark, rows, "request_id bigint, field_name string, operation string, message string")
 

@@ -61,6 +61,7 @@ def decay(curve: Curve, distance: Column, scale: float, offset: float = 0.0, at_
 def date_decay(
     curve: Curve, field: Column | str, origin: datetime, scale: timedelta, offset: timedelta = timedelta(0)
 ) -> Column:
+    """A :func:`decay` by the time from ``origin``, in either direction, that halves over ``scale``."""
     distance = seconds_between(literal(origin), field).cast("double")
     return decay(curve, distance, scale.total_seconds(), offset.total_seconds())
 

@@ -41,4 +41,5 @@ def map_concurrently[Item, Result](
 
 
 def run_concurrently[Result](spark: SparkSession, *actions: Callable[[], Result]) -> list[Result]:
+    """Like :func:`map_concurrently`, for actions that have nothing in common."""
     return map_concurrently(spark, lambda action: action(), actions)

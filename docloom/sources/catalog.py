@@ -39,6 +39,7 @@ class Selection:
 
 
 def list_tables(spark: SparkSession, source: str) -> list[str]:
+    """The names of the Parquet tables in a folder."""
     return [name.removesuffix(_SUFFIX) for name in Folder(spark, source).names(f"*{_SUFFIX}")]
 
 

@@ -14,9 +14,9 @@ from docloom.jobs.serving.sync import projection_spec_diff
 from docloom.operators.frames import constant_rows
 from docloom.plans import lineage, metadata
 from docloom.plans.expressions import Grade, column, concat, constant, raw
-from docloom.plans.projection import Field, Kind
+from docloom.plans.projection import Field, Kind, Projection
 from docloom.plans.relationships import join_along, many_to_one, path_to
-from tests.compare import table_rows
+from tests.compare import assert_same_rows, table_rows
 
 names = st.sampled_from(["t.a", "t.b", "t.c"])
 expressions = names.map(column) | st.integers().map(constant) | st.builds(raw, st.just("x"), st.none() | st.sets(names))
@@ -33,6 +33,31 @@ def test_lineage_does_not_depend_on_grouping_or_order(a, b, c):
     assert left.grade == max(a.grade, b.grade, c.grade)
 
 
+def test_a_projection_of_other_tables(spark):
+    books = Projection(
+        name="books",
+        alias="books_alias",
+        root="books",
+        relationships=(many_to_one("books", "authors", "author_id").optional(),),
+        key=("isbn",),
+        fields=(
+            Field("id", Kind.KEYWORD, column("books.isbn"), required=True),
+            Field("author.fullName", Kind.TEXT, column("authors.name")),
+            Field("grossPrice", Kind.DOUBLE, raw("books.price * 1.07", depends_on=["books.price"])),
+        ),
+    )
+    tables = {
+        "books": constant_rows(spark, [(1, 7, 100), (2, 8, None), (3, 9, 0)], "isbn int, author_id int, price int"),
+        "authors": constant_rows(spark, [(7, "Ann"), (8, None)], "author_id int, name string"),
+    }
+    expected = [
+        {"id": "1", "author": {"full_name": "Ann"}, "gross_price": 107.0},
+        {"id": "2", "author": {"full_name": None}, "gross_price": None},
+        {"id": "3", "author": None, "gross_price": 0.0},
+    ]
+    assert_same_rows(books.documents(tables), expected)
+
+
 def test_the_order_line_spec_is_fully_traceable():
     assert lineage.coverage(ORDER_LINES.fields) == {"exact": 16, "declared": 2, "opaque": 0}
 

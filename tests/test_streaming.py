@@ -1,5 +1,6 @@
 """The streaming jobs must reach the same state however their input is cut into batches, and across stops."""
 
+import os
 import shutil
 from itertools import batched
 from pathlib import Path
@@ -36,7 +37,11 @@ def copy_without(source: str, table: str, folder: Path) -> str:
 
 
 def deliver(source: str, table: str, number: int, rows) -> None:
-    write_table(Path(source, f"{table}.parquet", f"{number}.parquet"), table, rows)
+    """Add a file to a stream. Each is dated a month before the last, as a copy from an archive might be."""
+    path = Path(source, f"{table}.parquet", f"{number}.parquet")
+    write_table(path, table, rows)
+    dated = path.stat().st_mtime - number * 30 * 86_400
+    os.utime(path, (dated, dated))
 
 
 @pytest.mark.parametrize("name", STREAMS)
