@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from docloom.domain.tables import load
 from docloom.functions.xml import xml_texts
 from docloom.operators.frames import union_all
-from docloom.operators.joins import join_summary, where_not_in
+from docloom.operators.joins import join_summary, left_join_many, where_not_in
 from docloom.operators.running import Blocks
 
 SHEET_NAMESPACES = {"c": "urn:example:catalog", "w": "urn:example:care"}
@@ -23,7 +23,7 @@ SHEET_FIELDS = {
 def lines_at_feed_price(spark: SparkSession, source: str) -> DataFrame:
     """Every order line with each feed entry that quotes the price it was sold at, or once with none."""
     quotes = load(spark, source, "product_feed").select("feed_no", "product_id", "unit_price", "barcode").distinct()
-    matched = load(spark, source, "order_details").join(quotes, ["product_id", "unit_price"], "left")
+    matched = left_join_many(load(spark, source, "order_details"), quotes, ["product_id", "unit_price"], "feed_no")
     return matched.select("order_id", "product_id", "feed_no", "unit_price", "barcode")
 
 

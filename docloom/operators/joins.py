@@ -10,6 +10,9 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from docloom.functions.literals import sql_name
+from docloom.sources.scratch import materialize
+
+PARTNERS_PER_SHARE = 10_000
 
 
 def join_summary(
@@ -28,6 +31,26 @@ def join_summary(
     return rows.join(summary.withColumnsRenamed(renamed), F.expr(same_key), how).drop(*renamed.values())
 
 
+def left_join_many(rows: DataFrame, partners: DataFrame, on: Sequence[str], partner_id: str) -> DataFrame:
+    """A left join in which one key may have any number of ``partners``, each with its own ``partner_id``.
+
+    Spark can split only the left side of an outer join. So the partners of a crowded key are dealt into shares,
+    and the rows with this key are repeated for each share.
+    """
+    key = list(on)
+    counted = partners.dropna(subset=key).groupBy(*key).agg(F.expr(f"ceil(count(1) / {PARTNERS_PER_SHARE}) AS _shares"))
+    crowded = materialize(counted.where("_shares > 1"))
+    if crowded.isEmpty():
+        return rows.join(partners, key, "left")
+
+    own_share = F.expr(f"pmod(xxhash64({sql_name(partner_id)}), coalesce(_shares, 1))")
+    every_share = F.expr("explode(sequence(0, coalesce(_shares, 1) - 1))")
+    dealt = partners.join(crowded, key, "left").withColumn("_share", own_share).drop("_shares")
+    joined = rows.join(crowded, key, "left").withColumn("_share", every_share).join(dealt, [*key, "_share"], "left")
+    # A crowded key has partners, so a share that happens to be empty must not add a row without one.
+    return joined.where(f"_shares IS NULL OR {sql_name(partner_id)} IS NOT NULL").drop("_share", "_shares")
+
+
 def where_in(rows: DataFrame, column: str, values: DataFrame) -> DataFrame:
     """SQL's ``column IN (values)``, for a one-column DataFrame of any size."""
     return join_summary(rows, values.toDF(column).distinct(), [column], "left_semi")

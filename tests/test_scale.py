@@ -13,11 +13,12 @@ from docloom.jobs.relational.orders import buyers_of_discontinued
 from docloom.jobs.relational.products import products_not_in_feed
 from docloom.jobs.search.structured import search_min_should_match
 from docloom.jobs.search.text import search_match_text
-from docloom.operators.joins import join_summary
+from docloom.operators.joins import join_summary, left_join_many
 from docloom.operators.running import row_numbers
 from docloom.search import predicates
 from docloom.sources.bulk_writer import stage_entries, write_chunks
 from docloom.sources.staging import write_extract
+from tests.compare import assert_same_rows
 
 
 @pytest.fixture
@@ -77,6 +78,14 @@ def test_a_join_with_a_summary_splits_its_hot_key(spark, as_if_large, final_plan
     assert "skew=true" in final_plan(joined.selectExpr("max(value / count)"))
 
 
+@pytest.mark.parametrize("per_share", [1, 20])
+def test_dealing_out_a_crowded_keys_partners_leaves_the_join_whole(spark, monkeypatch, per_share):
+    monkeypatch.setattr("docloom.operators.joins.PARTNERS_PER_SHARE", per_share)
+    rows = spark.range(40).selectExpr("nullif(id % 20, 5) AS key", "id AS row_id")
+    partners = spark.range(150).selectExpr("IF(id % 3 = 0, 0, nullif(id % 11, 7)) AS key", "id AS partner_id")
+    assert_same_rows(left_join_many(rows, partners, ["key"], "partner_id"), rows.join(partners, "key", "left"))
+
+
 def test_top_hits_are_limited_before_the_shuffle(spark, sample_source, final_plan):
     assert "row_number(), 3, Partial" in final_plan(bucket_top_hits(spark, sample_source))
 

@@ -69,6 +69,12 @@ def test_a_new_export_holds_no_chunk_of_the_last_and_loads_back_unchanged(spark,
     assert_same_rows(loaded.where("write_count = 1").select("document.*"), order_line_projection(spark, odd_source))
 
 
+def test_locations_may_be_uris_with_spaces(spark, sample_source, tmp_path):
+    documents = bulk_export(spark, f"file://{sample_source}/", f"file:{tmp_path}/my export/").count()
+    (chunk,) = tmp_path.glob("my export/*/bulk/*.ndjson")
+    assert chunk.read_bytes().count(b"\n") == 2 * documents > 0
+
+
 def test_an_export_passes_the_receivers_validation(spark, odd_source):
     files = rows_of(bulk_round_trip(spark, odd_source, 40_000))
     assert len(files) > 1 and all(file["passed"] for file in files)

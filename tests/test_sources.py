@@ -107,6 +107,17 @@ def test_the_import_publishes_typed_tables_and_the_bad_lines(spark, odd_source,
     assert sum(table.count() for table in tables) + len(bad_lines) == account.count()
 
 
+def test_delimited_files_are_ingested_layout_by_layout(spark, sample_source, output, tmp_path):
+    lines = sorted(table_rows(sample_source, "warehouse_lines"), key=lambda line: line["line_no"])
+    for layout in ("customer", "product", "fact"):
+        (tmp_path / layout).mkdir()
+        for name in {line["file_name"] for line in lines if line["layout"] == layout}:
+            text = "".join(line["line_text"] + "\r\n" for line in lines if line["file_name"] == name)
+            (tmp_path / layout / name).write_bytes(text.encode("utf-8-sig"))
+        extract.ingest_lines(spark, str(tmp_path / layout), output, "warehouse_lines", layout)
+    assert_same_rows(load(spark, output, "warehouse_lines"), lines)
+
+
 def test_patterns_choose_at_two_levels():
     selection = Selection(includes=["*/order_*"], excludes=["main/*_log", "*/*.ship_*", "*"])
     assert list(filter(selection.has_table, ["order_x", "Order_x", "order_log", "x_order_"])) == ["order_x"]

@@ -2,6 +2,8 @@
 
 import os
 import shutil
+import time
+from concurrent.futures import ThreadPoolExecutor
 from itertools import batched
 from pathlib import Path
 
@@ -12,7 +14,7 @@ from docloom.cli import find_jobs
 from docloom.domain.replicas import LINES
 from docloom.domain.tables import SCHEMAS
 from docloom.jobs import equivalent_sql
-from docloom.jobs.cdc.lines import cdc_snapshot_cutover, cdc_tombstone_expiry
+from docloom.jobs.cdc.lines import cdc_snapshot_cutover, cdc_tombstone_expiry, cdc_versioned_upsert
 from docloom.jobs.cdc.views import DriftError, cdc_document_maintenance
 from docloom.operators.frames import constant_rows
 from docloom.sources.store import Draft
@@ -38,10 +40,11 @@ def copy_without(source: str, table: str, folder: Path) -> str:
 
 def deliver(source: str, table: str, number: int, rows) -> None:
     """Add a file to a stream. Each is dated a month before the last, as a copy from an archive might be."""
-    path = Path(source, f"{table}.parquet", f"{number}.parquet")
+    path = Path(source, f"{table}.parquet", f".{number}.parquet")
     write_table(path, table, rows)
     dated = path.stat().st_mtime - number * 30 * 86_400
     os.utime(path, (dated, dated))
+    path.rename(path.with_name(f"{number}.parquet"))
 
 
 @pytest.mark.parametrize("name", STREAMS)
@@ -100,6 +103,29 @@ def test_a_tombstone_leaves_the_state_only_once_nothing_in_time_can_need_it(spar
     assert dict(store.read("quarantine").select("change_id", "reason").collect()) == {0: "too_late", 5: "missing_key"}
 
 
+def test_a_job_keeps_following_the_log_until_it_is_stopped(spark, store, tmp_path):
+    source = str(tmp_path / "source")
+    deliver(source, "change_log", 1, [line_change(1, "c", 1, committed=0, arrived=0)])
+
+    def wait_for_version(number: int) -> None:
+        deadline = time.monotonic() + 120
+        while store.current().number < number:
+            assert time.monotonic() < deadline and not following.done()
+            time.sleep(0.1)
+
+    with ThreadPoolExecutor(1) as pool:
+        following = pool.submit(cdc_versioned_upsert, spark, source, store.root.location, every="200 milliseconds")
+        try:
+            wait_for_version(1)
+            deliver(source, "change_log", 2, [line_change(2, "d", 1, committed=1, arrived=1)])
+            wait_for_version(2)
+        finally:
+            for query in spark.streams.active:
+                query.processAllAvailable()
+                query.stop()
+    assert [(row.order_id, row.deleted) for row in following.result().collect()] == [(1, True)]
+
+
 def test_a_target_cannot_be_resumed_from_another_snapshot(spark, odd_source, store):
     cdc_snapshot_cutover(spark, odd_source, store.root.location)
     assert store.version(1).files.read_json("run-manifest.json")["cutoverCommit"] == 5_000_000_000
