@@ -1,5 +1,8 @@
+"""Lets ``python -m docloom`` and ``spark-submit`` run the command line."""
+
 import sys
 
 from docloom.cli import main
 
-sys.exit(main())
+if __name__ == "__main__":
+    sys.exit(main())
