@@ -1,6 +1,8 @@
 """Small control files, such as manifests and schemas, on any file system that Spark can reach."""
 
 import json
+from collections.abc import Iterator
+from contextlib import contextmanager
 from functools import cached_property
 from typing import Any
 
@@ -68,6 +70,15 @@ class Folder:
         self._file_system.deleteOnExit(self._hadoop_path(name))
         return self.path(name)
 
+    @contextmanager
+    def temporary(self, name: str) -> Iterator[str]:
+        """Create a new subfolder that is removed again when the block ends."""
+        self.make_folder(name)
+        try:
+            yield self.path(name)
+        finally:
+            self._file_system.delete(self._hadoop_path(name), True)
+
     def _hadoop_path(self, name: str):
         return self._path_class(self.path(name))
 

@@ -2,6 +2,8 @@
 
 import re
 import tempfile
+from collections.abc import Callable, Iterator
+from contextlib import contextmanager
 from functools import cache
 from uuid import uuid4
 
@@ -10,6 +12,9 @@ from pyspark.sql import DataFrame, SparkSession
 from docloom.sources.files import Folder
 
 SHARED_FOLDER = "spark.checkpoint.dir"
+_RELEASE_SHUFFLES = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
+
+type Materialize = Callable[[DataFrame], DataFrame]
 
 
 def scratch_location(spark: SparkSession) -> str:
@@ -27,7 +32,26 @@ def materialize(rows: DataFrame) -> DataFrame:
 
     Later readers get column pruning and true size statistics, and a lost executor costs no recomputation.
     """
-    location = scratch_location(rows.sparkSession)
+    return _written(rows, scratch_location(rows.sparkSession))
+
+
+@contextmanager
+def working_tables(spark: SparkSession) -> Iterator[Materialize]:
+    """A :func:`materialize` for the steps of a long job, whose tables are removed when the block ends.
+
+    A step that has been written needs its shuffle files no more, so within the block Spark releases them at once.
+    """
+    folder = Folder(spark, scratch_location(spark))
+    released_before = spark.conf.get(_RELEASE_SHUFFLES)
+    spark.conf.set(_RELEASE_SHUFFLES, "true")
+    try:
+        with folder.temporary("steps") as location:
+            yield lambda rows: _written(rows, f"{location}/{uuid4().hex}")
+    finally:
+        spark.conf.set(_RELEASE_SHUFFLES, released_before)
+
+
+def _written(rows: DataFrame, location: str) -> DataFrame:
     rows.write.parquet(location)
     return rows.sparkSession.read.schema(rows.schema).parquet(location)
 
