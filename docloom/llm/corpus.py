@@ -21,6 +21,11 @@ def texts_of(documents: DataFrame, *more: Column | str) -> DataFrame:
     return documents.select(F.col("doc_id").cast("long"), F.coalesce("text", F.lit("")).alias("text"), *more)
 
 
+def document_key() -> Column:
+    """``document``: finds a row again in a later pass, also if its id is null or another text has the same id."""
+    return F.expr("struct(CAST(doc_id AS LONG) AS doc_id, xxhash64(text) AS text_hash) AS document")
+
+
 def bounded_sample(rows: DataFrame, size: int) -> DataFrame:
     """At most ``size`` rows to fit a model on. Their values alone decide which, so reruns agree."""
     share = min(1.0, 2 * size / max(rows.count(), 1))

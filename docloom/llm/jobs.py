@@ -8,7 +8,11 @@ from docloom.llm.chat_layouts import table_turns
 from docloom.llm.corpus import load
 from docloom.llm.exact_dedup import exact_duplicates
 from docloom.llm.language_id import train_language_model
+from docloom.llm.line_dedup import dedup_lines
 from docloom.llm.mixing import mix_sources, repeating_weights
+from docloom.llm.near_dedup import TensoredMinHash, near_duplicates
+from docloom.llm.nearest_neighbours import nearest_neighbours
+from docloom.llm.pseudo_likelihood import score_documents, train_masked_model
 from docloom.llm.secret_scan import RANDOM, RULES, labelled_samples, scan_secrets, train_randomness_model
 from docloom.llm.sequence_packing import pack_pieces
 from docloom.llm.tokenizing import default_tokenizer_file, token_pieces
@@ -18,6 +22,28 @@ SEQUENCE_TOKENS = 1024
 END_OF_DOCUMENT = 2
 
 
+def line_dedup(spark: SparkSession, source: str) -> DataFrame:
+    """Every document without the lines that nearly repeat an earlier line of the corpus."""
+    return dedup_lines(load(spark, source, "documents").select("doc_id", "text"))
+
+
+def neighbour_search(spark: SparkSession, source: str, *, query_every: int = 20, k: int = 20) -> DataFrame:
+    """For the embeddings whose id is a multiple of ``query_every``, the ``k`` nearest of all others."""
+    embeddings = load(spark, source, "embeddings")
+    return nearest_neighbours(embeddings, embeddings.where(F.col("vec_id") % query_every == 0), k)
+
+
+def near_dedup(spark: SparkSession, source: str, *, words: int = 3, percent: int = 85) -> DataFrame:
+    """For every document, its group of near copies and whether it is the one that stays."""
+    return near_duplicates(load(spark, source, "documents"), TensoredMinHash(words, percent))
+
+
+def likelihood_scores(spark: SparkSession, source: str) -> DataFrame:
+    """How predictable every document is to a masked model that has learned from all of them."""
+    documents = load(spark, source, "documents")
+    return score_documents(documents, train_masked_model(documents))
+
+
 def exact_dedup(spark: SparkSession, source: str) -> DataFrame:
     """For every document, the one that stays of all with the same text apart from white space."""
     return exact_duplicates(load(spark, source, "documents"))
