@@ -8,15 +8,17 @@ minwise hashing", 2017): every shingle is hashed once, and competes only in the
 """
 
 import random
+import string
 from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from docloom.functions.literals import sql_name
-from docloom.llm.corpus import WORD, document_key
+from docloom.llm.corpus import document_key
 from docloom.llm.similarity import Similarity, once, shared_buckets, similar_groups
 from docloom.llm.union_find import with_roots
+from docloom.operators.frames import large_expression
 from docloom.operators.joins import join_summary
 from docloom.sources.scratch import materialize, working_tables
 
@@ -42,8 +44,10 @@ class LineMinHash:
     bins_per_band: int = 4
 
     def shingles(self, line: Column) -> Column:
+        """All shingles of a line, each as its 64-bit hash."""
+
         def windows(encoded: Column) -> Column:
-            return F.transform(self._starts(encoded), lambda start: self._shingle(encoded, start).cast("string"))
+            return F.transform(self._starts(encoded), lambda start: self._shingle(encoded, start))
 
         return once(F.encode(line, _ENCODING), windows)
 
@@ -57,7 +61,7 @@ class LineMinHash:
         contenders = (
             encoded.select("*", ceiling)
             .select("*", F.posexplode(self._starts(F.col("encoded"))).alias("place", "start"))
-            .withColumn("hash", F.shiftrightunsigned(F.xxhash64(self._shingle(F.col("encoded"), F.col("start"))), 33))
+            .withColumn("hash", F.shiftrightunsigned(self._shingle(F.col("encoded"), F.col("start")), 33))
             .where(f"place < {bins} OR hash <= ceiling")
             .selectExpr(*_LINE_KEY, "place", "int(hash) AS hash", f"int(hash % {bins}) AS bin")
         )
@@ -66,22 +70,17 @@ class LineMinHash:
             *(F.expr(f"min(hash) FILTER (WHERE bin = {number}) AS bin_{number}") for number in range(bins)),
         )
         # An empty bin borrows from the others, in an order of its own that is the same for all lines.
-        donors = [[number, *random.Random(number).sample(range(bins), bins)] for number in range(bins)]
-        filled = [
-            f"coalesce(minima[{order[0]}], minima[filter(array{tuple(order)}, bin -> minima[bin] IS NOT NULL)[0]])"
-            for order in donors
-        ]
+        donors = ([number, *random.Random(number).sample(range(bins), bins)] for number in range(bins))
+        filled = [f"coalesce({', '.join(f'bin_{donor}' for donor in order)})" for order in donors]
         bands = (f"xxhash64({band}, {', '.join(filled[band :: self.bands])})" for band in range(self.bands))
-        return minima.select(
-            *_LINE_KEY, "copies", F.array(*(f"bin_{number}" for number in range(bins))).alias("minima")
-        ).selectExpr(*_LINE_KEY, "copies", f"array({', '.join(bands)}) AS buckets")
+        return minima.select(*_LINE_KEY, "copies", large_expression(f"array({', '.join(bands)})").alias("buckets"))
 
     def _starts(self, encoded: Column) -> Column:
         last = F.greatest(F.length(encoded) - self.characters * _CHARACTER_BYTES + 1, F.lit(1))
         return F.sequence(F.lit(1), last, F.lit(_CHARACTER_BYTES))
 
     def _shingle(self, encoded: Column, start: Column) -> Column:
-        return F.substring(encoded, start, self.characters * _CHARACTER_BYTES)
+        return F.xxhash64(F.substring(encoded, start, self.characters * _CHARACTER_BYTES))
 
 
 def dedup_lines(
@@ -97,9 +96,7 @@ def dedup_lines(
     earlier ``count_column`` is replaced. No rows give no rows.
     """
     rows = documents.select(document_key(), F.struct("*").alias("row"))
-    lines = F.split("row.text", "\n")
-    places = F.array_except(F.sequence(F.lit(0), F.size(lines) - 1), "repeats")
-    shortened = once(lines, lambda split: F.array_join(F.transform(places, lambda place: split[place]), "\n"))
+    shortened = once(F.split("row.text", "\n"), _without_repeats)
     changed = F.col("row").withField("text", F.when(F.isnull("repeats"), F.col("row.text")).otherwise(shortened))
     if count_column:
         changed = changed.withField(sql_name(count_column), F.expr("bigint(coalesce(array_size(repeats), 0))"))
@@ -112,7 +109,7 @@ def repeated_lines(documents: DataFrame, method: LineMinHash = LineMinHash()) ->
     lines = (
         documents.select(document_key(), "text")
         .select("document", F.posexplode(F.split("text", "\n")).alias("line_no", "line"))
-        .where(F.col("line").rlike(WORD.removesuffix("+")))
+        .where(F.ltrim("line", F.lit(string.whitespace)) != "")
         .selectExpr("*", "xxhash64(line) AS line_hash", "xxhash64(1, line) AS line_check")
     )
     with working_tables(documents.sparkSession) as keep:
@@ -137,3 +134,8 @@ def repeated_lines(documents: DataFrame, method: LineMinHash = LineMinHash()) ->
             .groupBy("place.document")
             .agg(F.collect_set("place.line_no").alias("repeats"))
         )
+
+
+def _without_repeats(lines: Column) -> Column:
+    places = F.array_except(F.sequence(F.lit(0), F.size(lines) - 1), "repeats")
+    return F.array_join(F.transform(places, lambda place: lines[place]), "\n")
