@@ -5,10 +5,12 @@ import os
 import re
 import string
 from collections.abc import Iterable, Iterator
+from itertools import batched, chain
 from pathlib import Path
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from tokenizers import Tokenizer
 
@@ -16,7 +18,7 @@ from docloom.llm.batches import byte_set, cut_bytes, flat_bytes, joined_ranges,
 from docloom.llm.corpus import texts_of
 
 ID_TYPE = np.dtype("<u4")
-REMEMBERED_BYTES = 2**24
+REMEMBERED_BYTES = 2**25
 
 _ALPHANUMERIC = byte_set((string.ascii_letters + string.digits).encode())
 _ENDS_WORD = byte_set(b" \n.,;:!?")
@@ -35,10 +37,14 @@ def token_pieces(documents: DataFrame, tokenizer_file: str, *, longest: int, end
     A null or empty text is ``end_id`` alone. Every row is a document of its own, also if its id is null or repeated.
     Other columns are ignored; no rows give no rows. The file need only exist where the application starts.
     """
-    definition = documents.sparkSession.sparkContext.broadcast(Path(tokenizer_file).read_text(encoding="utf-8"))
+    definition = Path(tokenizer_file).read_text(encoding="utf-8")
+    shared = documents.sparkSession.sparkContext.broadcast({"definition": definition})
 
     def cut(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        encoder = FragmentEncoder(definition.value)
+        # A worker keeps its copy of a broadcast from task to task, and with it the words that it has met.
+        if "encoder" not in shared.value:
+            shared.value["encoder"] = FragmentEncoder(shared.value["definition"])
+        encoder = shared.value["encoder"]
         for batch in text_slices(batches, 2**22):
             ids, bounds = encoder.encode(batch["text"])
             ids, sizes = np.insert(ids, bounds[1:], end_id), np.diff(bounds) + 1
@@ -71,28 +77,46 @@ class FragmentEncoder:
     def __init__(self, definition: str):
         self._tokenizer = Tokenizer.from_str(definition)
         self._splits_at_words = _splits_at_words(json.loads(definition))
-        self._known: dict[bytes, bytes] = {}
-        self._known_bytes = 0
+        self._known = self._known_ids = pa.array([], pa.large_binary())
+        # A byte-level vocabulary spells each byte as one character.
+        vocabulary = self._tokenizer.get_vocab()
+        self._token_bytes = np.zeros(max(vocabulary.values()) + 1, np.int64)
+        self._token_bytes[list(vocabulary.values())] = list(map(len, vocabulary))
 
     def encode(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
         """The ids of all texts end to end, and the bounds between the texts."""
+        if not self._splits_at_words:
+            return self._tokenized(texts.to_pylist())
         data, text_bounds = flat_bytes(texts)
-        is_cut = _word_edges(data) if self._splits_at_words else np.zeros(len(data) + 1, bool)
+        is_cut = _word_edges(data)
         is_cut[text_bounds] = True
         cuts = np.flatnonzero(is_cut)
         fragments = cut_bytes(data, cuts).dictionary_encode()
-        ids, id_bounds = flat_bytes(self._ids_of(fragments.dictionary.to_pylist()).take(fragments.indices))
+        ids, id_bounds = flat_bytes(self._ids_of(fragments.dictionary).take(fragments.indices))
         return ids.view(ID_TYPE), id_bounds[np.searchsorted(cuts, text_bounds)] // ID_TYPE.itemsize
 
-    def _ids_of(self, fragments: list[bytes]) -> pa.Array:
-        if self._known_bytes > REMEMBERED_BYTES:
-            self._known, self._known_bytes = {}, 0
-        for fragment in fragments:
-            if fragment not in self._known:
-                ids = np.array(self._tokenizer.encode(fragment.decode(), add_special_tokens=False).ids, ID_TYPE)
-                self._known[fragment] = ids.tobytes()
-                self._known_bytes += len(fragment) + ids.nbytes
-        return pa.array([self._known[fragment] for fragment in fragments], pa.large_binary())
+    def _ids_of(self, fragments: pa.Array) -> pa.Array:
+        while self._known.nbytes > REMEMBERED_BYTES:
+            # Common words were met early, so the later half is the one to forget.
+            self._known, self._known_ids = (known[: len(known) // 2] for known in (self._known, self._known_ids))
+        # Looking the many up among the few keeps the hash table small.
+        met_again = pc.index_in(self._known, fragments)
+        places = np.full(len(fragments), -1)
+        places[met_again.drop_null()] = pc.indices_nonzero(met_again.is_valid())
+        new = fragments.filter(places < 0)
+        places[places < 0] = len(self._known) + np.arange(len(new))
+
+        # A call per fragment would cost more than the tokenizing. The tokens' lengths tell where each one ends.
+        ids, _ = self._tokenized(list(batched(new.cast(pa.large_string()).to_pylist(), 256)), is_pretokenized=True)
+        bounds = np.searchsorted(np.cumsum(self._token_bytes[ids]), flat_bytes(new)[1], side="right")
+        self._known = pa.concat_arrays([self._known, new])
+        self._known_ids = pa.concat_arrays([self._known_ids, cut_bytes(ids.view(np.uint8), bounds * ID_TYPE.itemsize)])
+        return self._known_ids.take(places)
+
+    def _tokenized(self, inputs: list, is_pretokenized: bool = False) -> tuple[np.ndarray, np.ndarray]:
+        encodings = self._tokenizer.encode_batch_fast(inputs, is_pretokenized, add_special_tokens=False)
+        ids = np.fromiter(chain.from_iterable(encoding.ids for encoding in encodings), ID_TYPE)
+        return ids, np.cumsum([0, *map(len, encodings)])
 
 
 def _word_edges(data: np.ndarray) -> np.ndarray:
