@@ -28,31 +28,49 @@ class TurnRow:
     def paths(self) -> set[str]:
         return {self.turn, self.role, self.text}
 
+    fields = paths
+
     def turns(self, record: Column) -> Column:
         return F.array(_turn(_at(record, self.turn), _at(record, self.role), _at(record, self.text)))
 
 
 @dataclass(frozen=True)
 class MessageList:
-    """Each record holds a list of messages. A message's text may be a list of parts, which become its lines."""
+    """Each record holds a list of messages.
+
+    With ``part_text``, a message's text may also be a list of parts; that field of each becomes one line.
+    """
 
     messages: str
     role: str
     text: str
     role_names: Mapping[str, str] = field(default_factory=dict)
+    part_text: str | None = None
 
     @property
-    def paths(self) -> set[str]:
+    def fields(self) -> set[str]:
         return {f"{self.messages}[].{self.role}", f"{self.messages}[].{self.text}"}
 
+    @property
+    def paths(self) -> set[str]:
+        text = f"{self.messages}[].{self.text}"
+        return self.fields - {text} | {f"{text}[].{self.part_text}" if self.part_text else text}
+
     def turns(self, record: Column) -> Column:
         def to_turn(message: Column, number: Column) -> Column:
             role, text = _at(message, self.role), _at(message, self.text)
             renamed = F.coalesce(*(F.when(role == old, new) for old, new in self.role_names.items()), role)
-            return _turn(number, renamed, F.array_join(text, "\n") if "[]" in self.text else text)
+            return _turn(number, renamed, self._joined(text) if self.part_text else text)
 
         return F.transform(_at(record, self.messages), to_turn)
 
+    def _joined(self, content: Column) -> Column:
+        # Both a typed list and one that is still JSON text come out of this as JSON text.
+        as_json = F.get_json_object(F.to_json(F.struct(content.alias("content"))), "$.content")
+        parts = F.from_json(as_json, ArrayType(_schema_of([self.part_text])))[self.part_text]
+        is_list = as_json.startswith("[") & F.exists(parts, F.isnotnull)
+        return F.when(is_list, F.array_join(parts, "\n")).otherwise(as_json)
+
 
 @dataclass(frozen=True)
 class NamedFields:
@@ -64,6 +82,8 @@ class NamedFields:
     def paths(self) -> set[str]:
         return {path for paths in self.fields_by_role.values() for path in paths}
 
+    fields = paths
+
     def turns(self, record: Column) -> Column:
         def paragraphs(paths: Sequence[str]) -> Column:
             return F.concat_ws("\n\n", *(F.nullif(_at(record, path).cast("string"), F.lit("")) for path in paths))
@@ -73,12 +93,13 @@ class NamedFields:
         return F.filter(turns, lambda turn: turn["text"] != "")
 
 
+# A layout is recognized by its ``paths``, and makes its ``turns`` from a record that has its ``fields``.
 type Layout = TurnRow | MessageList | NamedFields
 
 # Data that has the fields of several layouts gets the first of them.
 LAYOUTS: tuple[Layout, ...] = (
     TurnRow("turn", "role", "text"),
-    MessageList("messages", "role", "content[].text"),
+    MessageList("messages", "role", "content", part_text="text"),
     MessageList("messages", "role", "content"),
     MessageList("conversations", "from", "value", {"human": "user", "gpt": "assistant"}),
     NamedFields({"user": ["instruction", "input"], "assistant": ["output"]}),
@@ -134,7 +155,7 @@ def json_turns(records: DataFrame, layouts: Sequence[Layout] = LAYOUTS) -> tuple
     shape = F.arrow_udf(recognize, "fingerprint string, layout int")("record")
     shaped = records.select("conv_id", "record", shape.alias("shape")).select("conv_id", "record", "shape.*")
     by_layout = (
-        F.when(F.col("layout") == number, layout.turns(F.from_json("record", _schema_of(layout.paths))))
+        F.when(F.col("layout") == number, layout.turns(F.from_json("record", _schema_of(layout.fields))))
         for number, layout in enumerate(layouts)
     )
     return shaped.select("conv_id", F.inline(F.coalesce(*by_layout))), shaped.where("layout IS NULL").drop("layout")
