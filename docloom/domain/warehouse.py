@@ -20,6 +20,7 @@ from docloom.sources.delimited import (
     Layout,
     read_records,
 )
+from docloom.sources.store import Store
 
 LAYOUTS: dict[str, Layout] = {
     "customer": {
@@ -119,25 +120,28 @@ def lines_of(spark: SparkSession, source: str, layout: str) -> DataFrame:
 
 
 def warehouse_tables(spark: SparkSession, source: str) -> dict[str, DataFrame]:
-    """The well-formed lines of each layout as a typed table."""
+    """The well-formed lines of each layout as a typed table. If ``source`` is an import's output, nothing is parsed."""
+    imported = Store(spark, source).current()
+    if all(map(imported.parts, LAYOUTS)):
+        return {name: imported.read(name) for name in LAYOUTS}
     return {name: read_records(lines_of(spark, source, name), layout) for name, layout in LAYOUTS.items()}
 
 
-def flat_view(tables: Mapping[str, DataFrame]) -> DataFrame:
+def flat_view(tables: Mapping[str, DataFrame], order_id_type: str = "BIGINT") -> DataFrame:
     """Facts with their customer and product, under the column names that the search service knows.
 
-    Nothing is deduplicated: a repeated dimension key repeats its facts.
+    Nothing is deduplicated: a repeated dimension key repeats its facts. An order id that doesn't fit its type is null.
     """
     customers = tables["customer"].select("customer_key", "alternate_key", "last_name")
     products = tables["product"].select("product_key", "english_name")
-    leading_digits = "regexp_extract(replace(order_number, 'SO', ''), '^[0-9]*', 0)"
+    leading_number = "regexp_extract(concat('0', replace(order_number, 'SO', '')), '^0*([0-9]+)', 1)"
     return (
         tables["fact"]
         .join(customers, "customer_key")
         .join(products, "product_key")
         .selectExpr(
             "concat(order_number, '-', line_number) AS id",
-            f"try_cast(concat('0', {leading_digits}) AS BIGINT) AS order_id",
+            f"try_cast({leading_number} AS {order_id_type}) AS order_id",
             "order_date",
             "alternate_key AS customer_id",
             "'USA' AS country",

@@ -16,7 +16,7 @@ def terms_buckets(spark: SparkSession, source: str) -> DataFrame:
     wanted = [
         Facet("country", F.array(F.lower("customer.country")), size=10),
         Facet("company", F.array(keyword("customer.company_name")), size=10),
-        Facet("category", F.col("order_lines.product.category_name"), size=500),
+        Facet("category", F.col("order_lines.product.category_name"), size=buckets.MAX_BUCKETS),
     ]
     return buckets.facets(load(spark, source, "order_documents"), wanted)
 
@@ -37,15 +37,15 @@ def nested_terms_buckets(spark: SparkSession, source: str, countries: int = 10,
         "max_sales": "max(line_sales)",
         "last_order_date": "max(order_date)",
     }
-    outer, inner = Terms("country", countries), Terms("category_name", categories, order_by="revenue")
-    return buckets.nested_terms(_served_lines(spark, source), outer, inner, metrics).selectExpr(
-        "outer_no AS country_no",
-        "inner_no AS category_no",
+    levels = [Terms("country", countries), Terms("category_name", categories, order_by="revenue")]
+    paths = buckets.nested_terms(_served_lines(spark, source), levels, metrics)
+    return paths.where("category_name IS NOT NULL").selectExpr(
+        "country_no",
+        "category_name_no AS category_no",
         "country",
         "category_name",
-        "outer_count AS country_docs",
-        "doc_count",
-        *metrics,
+        "country_doc_count AS country_docs",
+        *(f"category_name_{figure} AS {figure}" for figure in ("doc_count", *metrics)),
     )
 
 

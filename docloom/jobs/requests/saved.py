@@ -3,17 +3,23 @@
 Every job publishes the errors of the invalid requests as the table ``request_errors`` and runs the others.
 """
 
+from collections.abc import Callable
+from itertools import chain
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from docloom.domain.orders import LINE_SALES, ORDER_LINES
 from docloom.domain.tables import load, load_tables
 from docloom.domain.warehouse import flat_view, warehouse_tables
-from docloom.operators.frames import constant_rows
+from docloom.operators.frames import constant_rows, union_all
 from docloom.search import request_batch
-from docloom.search.requests import Domain, IndexDomain, Request, SqlDomain, load_requests
+from docloom.search.requests import Domain, IndexDomain, Request, SqlDomain, request_groups
+from docloom.sources.scratch import materialize
 from docloom.sources.store import Store
 
+_ERRORS = "request_errors"
+
 _KEYWORD_FIELDS = ("Country", "CustomerId", "ProductCategory", "OrderId")
 _TEXT_FIELDS = (*_KEYWORD_FIELDS, "EmployeeLastName")
 
@@ -46,55 +52,84 @@ _ORDER_FIELDS = {
 
 def search_request_batch(spark: SparkSession, source: str, output: str | None = None) -> DataFrame:
     """Answer every saved order search with its first page of order lines, in key order."""
-    searches = [request for request in _valid(spark, source, output, ORDERS) if request.aggregations is None]
-    pages = request_batch.first_pages(_order_lines(spark, source, searches), searches, ORDER_LINES.key)
-    return pages.selectExpr("request_id", "hit_no", "order_id || ':' || product_id AS id", "LineSales AS line_sales")
+
+    def answer(requests: list[Request]) -> DataFrame:
+        searches = [request for request in _valid(requests) if request.aggregations is None]
+        pages = request_batch.first_pages(_order_lines(spark, source, searches), searches, ORDER_LINES.key)
+        line_id = "order_id || ':' || product_id AS id"
+        return pages.selectExpr("request_id", "hit_no", line_id, "LineSales AS line_sales")
+
+    return _answer_all(spark, source, output, ORDERS, answer)
 
 
 def search_request_counts(spark: SparkSession, source: str, output: str | None = None) -> DataFrame:
     """Count the errors and the matches of every saved order request, to find broken and fruitless ones."""
-    requests = _checked(spark, source, output, ORDERS)
-    errors = [(request.request_id, len(request.problems)) for request in requests]
-    valid = [request for request in requests if not request.problems]
-    hits = request_batch.totals(_order_lines(spark, source, valid), valid)
-    return constant_rows(spark, errors, "request_id bigint, error_count int").join(hits, "request_id", "left")
+
+    def answer(requests: list[Request]) -> DataFrame:
+        errors = [(request.request_id, len(request.problems)) for request in requests]
+        hits = request_batch.totals(_order_lines(spark, source, _valid(requests)), _valid(requests))
+        return constant_rows(spark, errors, "request_id bigint, error_count int").join(hits, "request_id", "left")
+
+    return _answer_all(spark, source, output, ORDERS, answer)
 
 
 def analytics_request_batch(spark: SparkSession, source: str, output: str | None = None) -> DataFrame:
     """Compute the terms and sum buckets of every saved order request over the lines that it matches."""
-    requests = [request for request in _valid(spark, source, output, ORDERS) if request.aggregations]
-    return request_batch.aggregation_buckets(_order_lines(spark, source, requests), requests)
+
+    def answer(requests: list[Request]) -> DataFrame:
+        analyses = [request for request in _valid(requests) if request.aggregations]
+        return request_batch.aggregation_buckets(_order_lines(spark, source, analyses), analyses)
+
+    return _answer_all(spark, source, output, ORDERS, answer)
 
 
 def warehouse_request_totals(spark: SparkSession, source: str, output: str | None = None) -> DataFrame:
     """Count and sum the rows of the flat view that each saved warehouse request matches."""
-    requests = _valid(spark, source, output, WAREHOUSE)
-    totals = request_batch.totals(_warehouse_rows(spark, source), requests, ["LineSales"])
-    return totals.withColumnRenamed("LineSales", "line_sales")
+
+    def answer(requests: list[Request]) -> DataFrame:
+        totals = request_batch.totals(_warehouse_rows(spark, source), _valid(requests), ["LineSales"])
+        return totals.withColumnRenamed("LineSales", "line_sales")
+
+    return _answer_all(spark, source, output, WAREHOUSE, answer)
 
 
 def warehouse_search_batch(spark: SparkSession, source: str, output: str | None = None) -> DataFrame:
     """Answer every saved warehouse search with its first page of flat rows, by id."""
-    searches = [request for request in _valid(spark, source, output, WAREHOUSE) if request.aggregations is None]
-    pages = request_batch.first_pages(_warehouse_rows(spark, source), searches, ["id", "LineSales"])
-    return pages.selectExpr("request_id", "hit_no", "id", "LineSales AS line_sales")
+
+    def answer(requests: list[Request]) -> DataFrame:
+        searches = [request for request in _valid(requests) if request.aggregations is None]
+        pages = request_batch.first_pages(_warehouse_rows(spark, source), searches, ["id", "LineSales"])
+        return pages.selectExpr("request_id", "hit_no", "id", "LineSales AS line_sales")
+
+    return _answer_all(spark, source, output, WAREHOUSE, answer)
 
 
 def warehouse_analytics_batch(spark: SparkSession, source: str, output: str | None = None) -> DataFrame:
     """Compute the terms and sum buckets of every saved warehouse request over the rows that it matches."""
-    requests = [request for request in _valid(spark, source, output, WAREHOUSE) if request.aggregations]
-    return request_batch.aggregation_buckets(_warehouse_rows(spark, source), requests)
+
+    def answer(requests: list[Request]) -> DataFrame:
+        analyses = [request for request in _valid(requests) if request.aggregations]
+        return request_batch.aggregation_buckets(_warehouse_rows(spark, source), analyses)
+
+    return _answer_all(spark, source, output, WAREHOUSE, answer)
 
 
-def _checked(spark: SparkSession, source: str, output: str | None, domain: Domain) -> list[Request]:
-    requests = load_requests(load(spark, source, "search_requests"), domain)
+def _answer_all(
+    spark: SparkSession, source: str, output: str | None, domain: Domain, answer: Callable[[list[Request]], DataFrame]
+) -> DataFrame:
+    """One pass over the documents per group of requests. A group's answer is stored before the next is planned."""
+    groups = request_groups(load(spark, source, "search_requests"), domain)
+    answers, reported = [], []
     with Store(spark, output).publish() as draft:
-        draft.write("request_errors", request_batch.problem_report(spark, requests))
-    return requests
+        for requests in chain([next(groups, [])], groups):
+            draft.write(_ERRORS, request_batch.problem_report(spark, requests), kept_parts=reported)
+            reported = draft.parts(_ERRORS)
+            answers[-1:] = [*map(materialize, answers[-1:]), answer(requests)]
+    return union_all(answers)
 
 
-def _valid(spark: SparkSession, source: str, output: str | None, domain: Domain) -> list[Request]:
-    return [request for request in _checked(spark, source, output, domain) if not request.problems]
+def _valid(requests: list[Request]) -> list[Request]:
+    return [request for request in requests if not request.problems]
 
 
 def _order_lines(spark: SparkSession, source: str, requests: list[Request]) -> DataFrame:
@@ -110,12 +145,12 @@ def _order_lines(spark: SparkSession, source: str, requests: list[Request]) -> D
 
 
 def _warehouse_rows(spark: SparkSession, source: str) -> DataFrame:
-    return flat_view(warehouse_tables(spark, source)).selectExpr(
+    return flat_view(warehouse_tables(spark, source), order_id_type="STRING").selectExpr(
         "id",
         "country AS Country",
         "customer_id AS CustomerId",
         "product_category AS ProductCategory",
         "employee_last_name AS EmployeeLastName",
-        "string(order_id) AS OrderId",
+        "order_id AS OrderId",
         "CAST(line_sales AS DECIMAL(38, 4)) AS LineSales",
     )

@@ -9,8 +9,9 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from docloom.functions.literals import sql_literal
-from docloom.operators.sorting import Order, SortKey, top_rows, top_rows_per_group
+from docloom.functions.literals import sql_literal, sql_name
+from docloom.operators.running import top_rows_per_group
+from docloom.operators.sorting import Order, SortKey, top_rows
 from docloom.sources.scratch import materialize
 
 DEFAULT_BUCKETS = 10
@@ -21,7 +22,7 @@ _SKETCH_BITS = 14
 
 
 def bucket_limit(size: int | None) -> int:
-    """A requested number of buckets, brought into the allowed range."""
+    """The number of buckets that the search service grants a client who asks for ``size``."""
     return DEFAULT_BUCKETS if size is None else min(max(size, 1), MAX_BUCKETS)
 
 
@@ -35,7 +36,7 @@ class Terms:
     """The ``size`` values of a column that come first by ``doc_count`` or by a sub-aggregation."""
 
     column: str
-    size: int | None = None
+    size: int = DEFAULT_BUCKETS
     order_by: str = "doc_count"
     descending: bool = True
 
@@ -48,29 +49,34 @@ def all_buckets(documents: DataFrame, columns: Sequence[str], metrics: Mapping[s
     """``doc_count`` and the metrics for every combination of values in which the first isn't null."""
     aggregates = {"doc_count": "count(1)", **(metrics or {})}
     grouped = documents.where(F.isnotnull(columns[0])).groupBy(*columns)
-    return grouped.agg(*(F.expr(f"{sql} AS {name}") for name, sql in aggregates.items()))
+    return grouped.agg(*_named(aggregates))
 
 
 def terms(documents: DataFrame, buckets: Terms, metrics: Mapping[str, str] | None = None) -> DataFrame:
     """The leading buckets with their place as ``bucket_no``."""
     found = all_buckets(documents, [buckets.column], metrics)
-    return top_rows(found, buckets.order, bucket_limit(buckets.size), place="bucket_no")
+    return top_rows(found, buckets.order, buckets.size, place="bucket_no")
 
 
-def nested_terms(documents: DataFrame, outer: Terms, inner: Terms, metrics: Mapping[str, str]) -> DataFrame:
-    """Buckets within buckets, placed by ``outer_no`` and ``inner_no``, from one pass over the documents.
+def nested_terms(documents: DataFrame, levels: Sequence[Terms], metrics: Mapping[str, str] | None = None) -> DataFrame:
+    """Buckets within buckets, to any depth, from one pass over the documents: one row per path to an innermost one.
 
-    The metrics belong to the inner buckets. Outer buckets have their size as ``outer_count``, and may be
-    ordered by a metric if it is one that adds up.
+    Each level has its key, its place as ``<column>_no``, and ``<column>_doc_count`` and ``<column>_<metric>`` over
+    all of the bucket's documents. Where a bucket has no buckets within it, the deeper levels are null.
     """
-    cells = materialize(all_buckets(documents, [outer.column, inner.column], metrics))
-    totals = cells.groupBy(outer.column).agg(
-        F.expr("sum(doc_count) AS outer_count"), F.expr(f"sum({outer.order_by}) AS {outer.order_by}")
-    )
-    leading = top_rows(totals, outer.order, bucket_limit(outer.size), place="outer_no").drop(outer.order_by)
-    # At most MAX_BUCKETS rows are broadcast.
-    candidates = cells.where(F.isnotnull(inner.column)).join(F.broadcast(leading), outer.column)
-    return top_rows_per_group(candidates, [outer.column], inner.order, bucket_limit(inner.size), place="inner_no")
+    keys = [level.column for level in levels]
+    aggregates = {"doc_count": "count(1)", **(metrics or {})}
+    by_level = documents.groupingSets([keys[:depth] for depth in range(1, len(keys) + 1)], *keys)
+    cells = materialize(by_level.agg(F.grouping_id().alias("_levels_left_out"), *_named(aggregates)))
+
+    paths = None
+    for depth, level in enumerate(levels):
+        own = cells.where(f"_levels_left_out = {2 ** (len(keys) - depth - 1) - 1}").dropna(subset=keys[: depth + 1])
+        figures = (f"{name} AS {sql_name(f'{level.column}_{name}')}" for name in ("no", *aggregates))
+        leading = top_rows_per_group(own, keys[:depth], level.order, level.size, place="no")
+        leading = leading.selectExpr(*map(sql_name, keys[: depth + 1]), *figures)
+        paths = paths.join(leading, keys[:depth], "left") if depth else leading
+    return paths
 
 
 @dataclass(frozen=True)
@@ -79,7 +85,7 @@ class Facet:
 
     name: str
     keywords: Column
-    size: int | None = None
+    size: int = DEFAULT_BUCKETS
 
 
 def facets(documents: DataFrame, wanted: Sequence[Facet]) -> DataFrame:
@@ -87,7 +93,7 @@ def facets(documents: DataFrame, wanted: Sequence[Facet]) -> DataFrame:
     lists = F.array(*(F.array_distinct(facet.keywords) for facet in wanted))
     entries = documents.select(F.posexplode(lists)).selectExpr("pos AS facet_no", "explode(col) AS bucket_key")
     counted = all_buckets(entries, ["bucket_key", "facet_no"])
-    sizes = [bucket_limit(facet.size) for facet in wanted]
+    sizes = [facet.size for facet in wanted]
     placed = top_rows_per_group(counted, ["facet_no"], Terms("bucket_key").order, max(sizes), place="bucket_no")
     names = ", ".join(sql_literal(facet.name) for facet in wanted)
     return placed.where(f"bucket_no <= array({', '.join(map(str, sizes))})[facet_no]").selectExpr(
@@ -98,3 +104,7 @@ def facets(documents: DataFrame, wanted: Sequence[Facet]) -> DataFrame:
 def top_hits(documents: DataFrame, bucket: str, order: Order, size: int) -> DataFrame:
     """The first ``size`` documents of every bucket, with ``hit_no`` and the whole bucket's ``doc_count``."""
     return top_rows_per_group(documents, [bucket], order, size).join(all_buckets(documents, [bucket]), bucket)
+
+
+def _named(aggregates: Mapping[str, str]) -> list[Column]:
+    return [F.expr(f"{sql} AS {name}") for name, sql in aggregates.items()]

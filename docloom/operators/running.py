@@ -17,6 +17,7 @@ from docloom.functions.literals import sql_name
 from docloom.operators.frames import evaluate_once
 from docloom.operators.joins import join_summary
 from docloom.operators.sorting import Order, SortKey, sort_keys, sorts_after_sql, window_sql
+from docloom.sources.scratch import materialize
 
 BLOCK = "_block"
 BLOCKS_PER_PARTITION = 4
@@ -51,6 +52,21 @@ def row_numbers(rows: DataFrame, order: Order, partition_by: Sequence[str] = (),
     return running(rows, order, partition_by, sums={name: "1"}).withColumn(name, F.expr(f"{name} + 1"))
 
 
+def top_rows_per_group(
+    rows: DataFrame, group: Sequence[str], order: Order, take: int, *, place: str = "hit_no"
+) -> DataFrame:
+    """The first ``take`` rows of every group, each with its ``place`` in the group.
+
+    Up to a configured length, Spark applies such a limit in every map task too, so a hot group sends few rows
+    through the shuffle. Longer lists are numbered block by block.
+    """
+    if take <= int(rows.sparkSession.conf.get("spark.sql.optimizer.windowGroupLimitThreshold")):
+        placed = rows.selectExpr("*", f"row_number() OVER ({window_sql(group, order)}) AS {place}")
+    else:
+        placed = row_numbers(materialize(rows), order, group, place)
+    return placed.where(f"{place} <= {take}").withColumn(place, F.col(place).cast("int"))
+
+
 def ranks(rows: DataFrame, order: Order, partition_by: Sequence[str] = (), name: str = "rank") -> DataFrame:
     """SQL's ``rank()``. Ties are counted first, so a value that many rows share makes no large block."""
     blocks = Blocks(rows, order, partition_by)
@@ -62,10 +78,13 @@ def ranks(rows: DataFrame, order: Order, partition_by: Sequence[str] = (), name:
 class Blocks:
     """Cuts through a sort order, taken from a sample whose size depends on the number of partitions alone.
 
-    The sample only balances the blocks. Results are the same wherever the cuts fall.
+    The sample only balances the blocks. Results are the same wherever the cuts fall. Each cut is the sort key of one
+    of ``rows``, and the last key of its block.
     """
 
-    def __init__(self, rows: DataFrame, order: Order, partition_by: Sequence[str] = ()):
+    def __init__(
+        self, rows: DataFrame, order: Order, partition_by: Sequence[str] = (), samples: int = SAMPLES_PER_BLOCK
+    ):
         self.partition_by = list(partition_by)
         self.order = sort_keys(order)
         self.keys = sort_keys([*partition_by, *self.order])
@@ -73,7 +92,7 @@ class Blocks:
 
         sort_values = rows.selectExpr(*self._compared.values())
         partitions = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-        wanted = partitions * BLOCKS_PER_PARTITION * SAMPLES_PER_BLOCK
+        wanted = partitions * BLOCKS_PER_PARTITION * samples
         sample = (
             sort_values.sample(min(1.0, wanted / max(sort_values.count(), 1)), seed=0)
             .orderBy(*(key.to_column() for key in self._compared))
@@ -81,7 +100,7 @@ class Blocks:
             .select(F.to_json(F.struct("*"), _EXACT_JSON))
             .collect()
         )
-        cuts = [row[0] for row in sample[SAMPLES_PER_BLOCK::SAMPLES_PER_BLOCK]]
+        cuts = [row[0] for row in sample[samples - 1 :: samples]]
         self._cuts = F.from_json(F.lit(f"[{','.join(cuts)}]"), ArrayType(sort_values.schema), _EXACT_JSON)
         self._strides = [2**bit for bit in reversed(range(len(cuts).bit_length()))]
 

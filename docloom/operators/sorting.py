@@ -81,18 +81,3 @@ def top_rows(rows: DataFrame, order: Order, take: int, *, skip: int = 0, place:
     best = rows.orderBy(*(key.to_column() for key in keys)).limit(skip + take)
     placed = best.selectExpr("*", f"row_number() OVER ({window_sql([], keys)}) AS {place}")
     return placed.where(f"{place} > {skip}") if skip else placed
-
-
-def top_rows_per_group(
-    rows: DataFrame, group: Sequence[str], order: Order, take: int, *, place: str = "hit_no"
-) -> DataFrame:
-    """The first ``take`` rows of every group, each with its ``place`` in the group.
-
-    Spark applies such a limit in every map task too, so a hot group sends at most ``take`` rows per task
-    through the shuffle. It does so only up to a configured limit; larger lists need ``row_numbers``.
-    """
-    map_side_limit = int(rows.sparkSession.conf.get("spark.sql.optimizer.windowGroupLimitThreshold"))
-    if 0 < map_side_limit < take:
-        raise ValueError(f"at most {map_side_limit} rows per group; use running.row_numbers for more")
-    placed = rows.selectExpr("*", f"row_number() OVER ({window_sql(group, order)}) AS {place}")
-    return placed.where(f"{place} <= {take}")

@@ -5,6 +5,7 @@ requests, so they are counted, summed or ranked together first, and only the few
 their requests. The work grows with the number of documents, not with the matches of all requests together.
 """
 
+import re
 from collections.abc import Iterable, Sequence
 from itertools import batched, groupby
 
@@ -14,7 +15,8 @@ from pyspark.sql import functions as F
 from docloom.functions.literals import sql_literal
 from docloom.operators.buckets import MAX_BUCKETS, Terms, bucket_limit
 from docloom.operators.frames import constant_rows, large_expression
-from docloom.operators.sorting import Order, sort_keys, top_rows_per_group
+from docloom.operators.running import top_rows_per_group
+from docloom.operators.sorting import Order, sort_keys
 from docloom.search.requests import Leaf, Request
 
 PAGE_SIZE = 50
@@ -47,11 +49,11 @@ def first_pages(documents: DataFrame, requests: Sequence[Request], order: Order,
     keys = sort_keys(order)
     # A request's first hits are among the first of the documents that match exactly the same requests.
     matched = {
-        f"_matched_{number}": large_expression(_packed(f"IF({request.condition}, 1L, 0L)" for request in word))
-        for number, word in enumerate(batched(requests, _BITS_PER_WORD))
+        f"_matched_{number}": large_expression(_packed(f"IF({condition}, 1L, 0L)" for condition in word))
+        for number, word in enumerate(batched(_conditions(requests), _BITS_PER_WORD))
     }
     decided = decide_leaves(documents, requests)
-    signed = _with_outcomes(decided, requests).withColumns(matched).select(*decided.columns, *matched)
+    signed = decided.withColumns(matched).select(*decided.columns, *matched)
     candidates = top_rows_per_group(signed, list(matched), keys, size, place="_place")
     hits = _for_each_request(candidates, requests).select("request_id", *documents.columns)
     return top_rows_per_group(hits, ["request_id"], keys, size)
@@ -119,20 +121,20 @@ def _cells(
     return _for_each_request(cells, requests).select("request_id", *cells.columns)
 
 
-def _with_outcomes(rows: DataFrame, requests: Sequence[Request]) -> DataFrame:
-    """Unpack the bits into the columns that the requests' conditions name."""
-    outcomes = (
-        f"getbit({word}, {bit}) = 1 AS {leaf.name}"
+def _conditions(requests: Sequence[Request]) -> list[str]:
+    """Each request's condition as SQL on the packed bits."""
+    outcomes = {
+        leaf.name: f"(getbit({word}, {bit}) = 1)"
         for word, leaves in _leaf_words(requests).items()
         for bit, leaf in enumerate(leaves)
-    )
-    return rows.selectExpr("*", *outcomes)
+    }
+    return [re.sub(r"\w+", lambda name: outcomes.get(name[0], name[0]), request.condition) for request in requests]
 
 
 def _for_each_request(rows: DataFrame, requests: Sequence[Request]) -> DataFrame:
     """Repeat each row for every request that it matches, with this request's ``request_id``."""
-    ids = ", ".join(f"IF({request.condition}, {request.request_id}L, NULL)" for request in requests)
-    listed = _with_outcomes(rows, requests).withColumn("_ids", large_expression(f"CAST(array({ids}) AS ARRAY<BIGINT>)"))
+    ids = ", ".join(f"IF({sql}, {request.request_id}L, NULL)" for request, sql in zip(requests, _conditions(requests)))
+    listed = rows.withColumn("_ids", large_expression(f"CAST(array({ids}) AS ARRAY<BIGINT>)"))
     return listed.withColumn("request_id", F.explode_outer("_ids")).where("request_id IS NOT NULL")
 
 

@@ -7,11 +7,13 @@ A request's filter is a JSON tree over logical field names. Leaves are ``["Term"
 
 import hashlib
 import json
+import re
 import string
 from abc import ABC, abstractmethod
-from collections.abc import Collection, Mapping, Sequence
+from collections.abc import Collection, Iterator, Mapping, Sequence
 from dataclasses import dataclass
 from decimal import ROUND_CEILING, ROUND_FLOOR, Context, Decimal
+from itertools import batched
 from typing import Any, NamedTuple
 
 from pyspark.sql import DataFrame, Row
@@ -20,11 +22,10 @@ from pyspark.sql import functions as F
 from docloom.functions.literals import sql_literal
 from docloom.functions.text import phrase_pattern, query_tokens
 
-# Requests are configuration that becomes part of a plan, so they are read into the application.
-MAX_REQUESTS = 10_000
+# Requests become part of a plan, so they are read into the application, this many at a time.
+REQUESTS_PER_PASS = 2000
 
-# Spark cannot parse a condition that is nested much deeper, and one such request would fail all the others.
-MAX_DEPTH = 250
+_JSON_SPACE = re.compile(r"[ \t\n\r]*")
 
 # Numeric fields are money, stored with four decimals.
 _MONEY_STEP = Decimal("0.0001")
@@ -120,12 +121,28 @@ class SqlDomain(Domain):
         return leaf
 
 
-def load_requests(saved: DataFrame, domain: Domain) -> list[Request]:
-    """Check every saved request of a domain, valid or not."""
-    rows = saved.where(F.col("domain_name") == domain.name).take(MAX_REQUESTS + 1)
-    if len(rows) > MAX_REQUESTS:
-        raise ValueError(f"more than {MAX_REQUESTS} requests in domain {domain.name}: run them in several parts")
-    return [check_request(row.request_id, row.predicate_json, row.aggregations, domain) for row in rows]
+@dataclass
+class _Decision:
+    """A condition as a flat list of SQL ``WHEN`` clauses, last first, and what holds if none applies.
+
+    A junction extends the list of its largest operand and nests only the others. A tree of any depth thus gives
+    SQL that is nested no deeper than the logarithm of its size.
+    """
+
+    otherwise: str
+    cases: list[str]
+    size: int = 1
+
+    @property
+    def sql(self) -> str:
+        return f"CASE {' '.join(reversed(self.cases))} ELSE {self.otherwise} END" if self.cases else self.otherwise
+
+
+def request_groups(saved: DataFrame, domain: Domain) -> Iterator[list[Request]]:
+    """Check every saved request of a domain, valid or not, in groups of bounded size."""
+    rows = saved.where(F.col("domain_name") == domain.name).toLocalIterator()
+    for group in batched(rows, REQUESTS_PER_PASS):
+        yield [check_request(row.request_id, row.predicate_json, row.aggregations, domain) for row in group]
 
 
 def check_request(
@@ -137,8 +154,7 @@ def check_request(
     condition = "TRUE"
     if tree_json is not None:
         try:
-            tree = json.loads(tree_json, parse_int=Decimal, parse_float=Decimal, parse_constant=_refuse_constant)
-            condition = _condition(tree, domain, leaves, problems)
+            condition = _condition(_read_tree(tree_json), domain, leaves, problems)
         except (ValueError, ArithmeticError, RecursionError) as error:
             problems = [Problem(None, None, f"unreadable filter: {error}")]
     for aggregation in aggregations or ():
@@ -148,19 +164,64 @@ def check_request(
     return Request(request_id, condition, leaves, aggregations, problems)
 
 
-def _condition(node: Any, domain: Domain, leaves: list[Leaf], problems: list[Problem], depth: int = 0) -> str:
-    """The SQL of a tree. Its leaves and problems are added to the two lists."""
-    if depth > MAX_DEPTH:
-        raise ValueError(f"nested more than {MAX_DEPTH} levels deep")
+def _read_tree(text: str) -> Any:
+    """Like ``json.loads``, which runs out of stack on deeply nested arrays. Numbers are exact."""
+    decoder = json.JSONDecoder(parse_int=Decimal, parse_float=Decimal, parse_constant=_refuse_constant)
+    open_arrays, position, after_value = [[]], 0, False
+    while (position := _JSON_SPACE.match(text, position).end()) < len(text):
+        sign, position, is_inside = text[position], position + 1, len(open_arrays) > 1
+        if sign == "]" and is_inside and (after_value or not open_arrays[-1]):
+            open_arrays[-2].append(open_arrays.pop())
+        elif after_value:
+            if sign != "," or not is_inside:
+                raise ValueError(f"unexpected {sign!r} at character {position}")
+        elif sign == "[":
+            open_arrays.append([])
+        else:
+            value, position = decoder.raw_decode(text, position - 1)
+            open_arrays[-1].append(value)
+        after_value = sign not in "[,"
+    if len(open_arrays) > 1 or not after_value:
+        raise ValueError("the text ends too early")
+    return open_arrays[0][0]
+
+
+def _condition(tree: Any, domain: Domain, leaves: list[Leaf], problems: list[Problem]) -> str:
+    """SQL for whether a tree is true. Its leaves and problems are added to the two lists.
+
+    Negations are carried down to the leaves. Above these, unknown then behaves just like false.
+    """
+    pending, steps = [(tree, False)], []
+    while pending:
+        match pending.pop():
+            case ["Not", child], negated:
+                pending.append((child, not negated))
+            case ["And" | "Or" as junction, list(children)], negated:
+                steps.append(((junction == "And") != negated, len(children)))
+                pending += [(child, negated) for child in reversed(children)]
+            case node, negated:
+                outcome = _leaf(node, domain, leaves, problems)
+                steps.append(_Decision(f"({outcome} IS {sql_literal(not negated)})", []))
+
+    operands: list[_Decision] = []
+    for step in reversed(steps):
+        if not isinstance(step, _Decision):
+            needs_all, count = step
+            step = _junction(needs_all, [operands.pop() for _ in range(count)])
+        operands.append(step)
+    return operands[0].sql
+
+
+def _junction(needs_all: bool, operands: list[_Decision]) -> _Decision:
+    *others, largest = sorted(operands, key=lambda operand: operand.size) or [_Decision(sql_literal(needs_all), [])]
+    for other in others:
+        largest.cases.append(f"WHEN NOT {other.sql} THEN FALSE" if needs_all else f"WHEN {other.sql} THEN TRUE")
+        largest.size += other.size
+    return largest
+
+
+def _leaf(node: Any, domain: Domain, leaves: list[Leaf], problems: list[Problem]) -> str:
     match node:
-        case ["And" | "Or" as junction, list(children)]:
-            operands = list(dict.fromkeys(_condition(child, domain, leaves, problems, depth + 1) for child in children))
-            if len(operands) == 1:
-                return operands[0]
-            return f"({f' {junction.upper()} '.join(operands)})" if operands else sql_literal(junction == "And")
-        case ["Not", child]:
-            inner = _condition(child, domain, leaves, problems, depth + 1)
-            return inner.removeprefix("NOT ") if inner.startswith("NOT ") else f"NOT {inner}"
         case ["Term", str(field), str(text)]:
             condition = domain.terms(field, [text])
         case ["Terms", str(field), list(texts)] if all(isinstance(text, str) for text in texts):

@@ -1,6 +1,7 @@
 """Running totals, ranks, chunk packing and paging, against plain windows and plain loops."""
 
 import random
+from collections import Counter
 from datetime import datetime, timedelta
 
 import pytest
@@ -8,12 +9,13 @@ from pyspark.sql import functions as F
 
 from docloom.domain.tables import load
 from docloom.jobs.search.structured import LARGEST_ORDERS_FIRST, search_keyset_pages
+from docloom.operators.buckets import Terms, nested_terms, terms
 from docloom.operators.frames import constant_rows
 from docloom.operators.hierarchy import ancestors
 from docloom.operators.packing import pack_chunks
 from docloom.operators.paging import fetch_page
-from docloom.operators.running import BLOCK, Blocks, ranks, running
-from docloom.operators.sorting import asc, desc, top_rows, top_rows_per_group, window_sql
+from docloom.operators.running import BLOCK, Blocks, ranks, running, top_rows_per_group
+from docloom.operators.sorting import asc, desc, top_rows, window_sql
 from tests.compare import assert_same_rows
 
 
@@ -103,9 +105,38 @@ def test_a_page_needs_an_order(events):
         top_rows(events, [asc("id", enabled=False)], 5, skip=5)
 
 
-def test_a_top_list_too_long_to_limit_before_the_shuffle_is_refused(events):
-    with pytest.raises(ValueError, match="row_numbers"):
-        top_rows_per_group(events, ["owner"], ["id"], 5000)
+def test_a_top_list_may_be_longer_than_spark_limits_before_the_shuffle(events):
+    order = [desc("amount"), "id"]
+    expected = events.selectExpr("*", f"row_number() OVER ({window_sql(['owner'], order)}) AS hit_no")
+    found = top_rows_per_group(events, ["owner"], order, 1001)
+    assert_same_rows(found, expected.where("hit_no <= 1001"))
+    assert found.dtypes == expected.dtypes and expected.where("hit_no > 1001").count() > 0
+
+
+def test_five_hundred_ordered_buckets(events):
+    keyed = events.selectExpr("id * id % 1999 AS key")
+    expected = Counter(sorted(row.key for row in keyed.collect())).most_common()[:500]
+    assert [row[:2] for row in terms(keyed, Terms("key", 500)).orderBy("bucket_no").collect()] == expected
+
+
+def test_three_levels_of_buckets_have_their_own_metrics(events):
+    def paths(rows: list, levels: list[Terms]) -> list[dict]:
+        if not levels:
+            return [{}]
+        name, buckets = levels[0].column, []
+        for key in sorted({row[name] for row in rows} - {None}):
+            own = [row for row in rows if row[name] == key]
+            buckets.append((key, own, {"doc_count": len(own), "kinds": len({row.id % 40 for row in own})}))
+        buckets.sort(key=lambda bucket: -bucket[2][levels[0].order_by])
+        return [
+            {name: key, f"{name}_no": place, **{f"{name}_{figure}": value for figure, value in figures.items()}, **rest}
+            for place, (key, own, figures) in enumerate(buckets[: levels[0].size], 1)
+            for rest in paths(own, levels[1:]) or [{}]
+        ]
+
+    levels = [Terms("owner", 150), Terms("amount", 2, order_by="kinds"), Terms("at", 3)]
+    found = nested_terms(events, levels, {"kinds": "count(DISTINCT id % 40)"})
+    assert_same_rows(found, [dict.fromkeys(found.columns) | path for path in paths(events.collect(), levels)])
 
 
 def test_ancestors_of_a_long_chain_that_ends_in_a_loop(spark):

@@ -6,14 +6,18 @@ from collections import Counter
 from decimal import Decimal
 
 import pytest
+from hypothesis import given, settings
+from hypothesis import strategies as st
 
 from docloom.jobs import equivalent_sql
 from docloom.jobs.requests import saved
 from docloom.operators.frames import constant_rows
 from docloom.search import request_batch
-from docloom.search.requests import check_request
+from docloom.search.requests import _read_tree, check_request
 from tests.compare import assert_same_rows, rows_of, sql_rows, table_rows
+from tests.odd_tables import odd_tables, write_tables
 
+WIDE_FLAT_VIEW = equivalent_sql("warehouse_flat_view").replace("BIGINT) AS order_id", "HUGEINT) AS order_id")
 DOCUMENTS = {
     "orders": f"""
         SELECT order_id || ':' || product_id AS id, country AS Country, customer_id AS CustomerId,
@@ -23,7 +27,7 @@ DOCUMENTS = {
     "warehouse": f"""
         SELECT id, country AS Country, customer_id AS CustomerId, product_category AS ProductCategory,
                employee_last_name AS EmployeeLastName, CAST(order_id AS VARCHAR) AS OrderId, line_sales AS LineSales
-        FROM ({equivalent_sql("warehouse_flat_view")}) ORDER BY id NULLS FIRST, line_sales NULLS FIRST""",
+        FROM ({WIDE_FLAT_VIEW}) ORDER BY id NULLS FIRST, line_sales NULLS FIRST""",
 }
 
 
@@ -52,15 +56,45 @@ def holds(tree: list, document: dict, as_sql: bool) -> bool | None:
     return bool(phrase) and any(words[at : at + len(phrase)] == phrase for at in range(len(words)))
 
 
+def error_count(request: dict) -> int:
+    """A second statement of what the two domains allow."""
+    keywords, in_orders = ["Country", "CustomerId", "ProductCategory", "OrderId"], request["domain_name"] == "orders"
+
+    def refuses(field: str, *in_orders_only: str) -> bool:
+        return field not in (in_orders_only if in_orders else [*keywords, "EmployeeLastName"])
+
+    def errors(node) -> int:
+        kinds = list(map(type, node)) if type(node) is list else []
+        if kinds == [str, list] and node[0] in ("And", "Or"):
+            return sum(map(errors, node[1]))
+        if len(kinds) == 2 and node[0] == "Not":
+            return errors(node[1])
+        if kinds == [str, str, str] and node[0] in ("Term", "Match", "Prefix"):
+            return refuses(node[1], *{"Match": ["EmployeeLastName"], "Prefix": ["CustomerId"]}.get(node[0], keywords))
+        if kinds == [str, str, list] and node[0] == "Terms" and set(map(type, node[2])) <= {str}:
+            return refuses(node[1], *keywords)
+        is_bounded = len(kinds) == 4 and set(kinds[2:]) in ({float}, {float, type(None)})
+        return not (is_bounded and node[:2] == ["Range", "LineSales"])
+
+    def is_wrong(item: dict | None) -> bool:
+        if item and item["kind"] == "Terms":
+            return refuses(item["field_name"], "Country", "ProductCategory")
+        return not item or (item["kind"], item["field_name"]) != ("Sum", "LineSales")
+
+    try:
+        text = request["predicate_json"]
+        in_tree = text is not None and errors(json.loads(text, parse_int=float, parse_constant=int))
+    except ValueError:
+        in_tree = 1
+    return in_tree + sum(map(is_wrong, request["aggregations"] or []))
+
+
 def answered(source: str, domain) -> list[tuple[dict, list[dict]]]:
     """Every valid request of a domain with its matching documents, in order."""
     documents, found = sql_rows(source, DOCUMENTS[domain.name]), []
     for request in table_rows(source, "search_requests"):
-        items = request["aggregations"] or []
-        allowed = all(item and item["field_name"] in domain.aggregations.get(item["kind"], ()) for item in items)
-        text = request["predicate_json"]
-        if request["domain_name"] == domain.name and allowed and not check_request(0, text, None, domain).problems:
-            tree = json.loads(text or '["And", []]', parse_float=Decimal)
+        if request["domain_name"] == domain.name and not error_count(request):
+            tree = json.loads(request["predicate_json"] or '["And", []]', parse_float=Decimal)
             found.append((request, [row for row in documents if holds(tree, row, domain is saved.WAREHOUSE)]))
     return found
 
@@ -109,6 +143,31 @@ def test_counts_cover_valid_and_invalid_requests(spark, any_source, store):
     assert {row["request_id"]: row["hit_count"] for row in result} == expected
     reported = Counter(row.request_id for row in store.read("request_errors").collect())
     assert reported == {row["request_id"]: row["error_count"] for row in result if row["hit_count"] is None}
+    errors = Counter({row["request_id"]: error_count(row) for row in requests if row["domain_name"] == "orders"})
+    assert reported == +errors
+
+
+def test_the_errors_of_the_sample_requests_as_counted_by_hand(spark, sample_source):
+    found = saved.search_request_counts(spark, sample_source).where("error_count > 0").drop("hit_count")
+    assert dict(found.collect()) == {57: 1, 58: 1, 59: 2, 60: 1, 61: 1, 63: 1, 66: 2}
+
+
+def test_an_order_id_beyond_64_bits_is_still_text(spark, tmp_path):
+    request = (1, "warehouse", json.dumps(["Term", "OrderId", "9" * 20]), None)
+    source = write_tables(tmp_path, odd_tables() | {"search_requests": [request]})
+    ((_, hits),) = answered(source, saved.WAREHOUSE)
+    assert saved.warehouse_request_totals(spark, source).first().hit_count == len(hits) > 0
+
+
+def test_any_number_of_requests_is_answered(spark, tmp_path, store):
+    trees = ['["Range", "LineSales", 0, null]', '["Not", ["Range", "LineSales", 0, null]]', '["Term", "Size", "L"]']
+    requests = [(number, "orders", trees[number % 3], None) for number in range(10_001)]
+    source = write_tables(tmp_path, odd_tables() | {"search_requests": requests})
+    sold = Counter(line["LineSales"] > 0 for line in sql_rows(source, DOCUMENTS["orders"]))
+    outcomes = [(0, sold[True]), (0, sold[False]), (1, None)]
+    found = saved.search_request_counts(spark, source, store.root.location)
+    assert sorted(found.collect()) == [(number, *outcomes[number % 3]) for number in range(10_001)]
+    assert store.read("request_errors").count() == 3333
 
 
 def test_warehouse_totals_follow_three_valued_logic(spark, any_source):
@@ -127,7 +186,7 @@ def test_warehouse_totals_follow_three_valued_logic(spark, any_source):
         ('["Or", [["And", []], ["Range", "LineSales", null, 1e400]]]', []),
         ('["And", [["Term"', [(None, None)]),
         ("null", [(None, None)]),
-        pytest.param('["Not", ' * 400 + '["And", []]' + "]" * 400, [(None, None)], id="too deep"),
+        pytest.param('["Not", ' * 100_000 + '["And", []]' + "]" * 100_000, [], id="very deep"),
         ('["Range", "LineSales", NaN, 1]', [(None, None)]),
         ('["Range", "LineSales", true, 1]', [("LineSales", "Range")]),
         ('["Range", "LineSales", null, null]', [("LineSales", "Range")]),
@@ -150,11 +209,33 @@ def test_more_requests_and_leaves_than_one_word_holds(spark):
     assert dict(first_hits.select("request_id", "Country").collect()) == {n: str(n) for n in range(300)}
 
 
-def test_a_deeply_nested_filter(spark):
-    tree = ["Term", "Country", "0"]
-    for level in range(1, 120):
-        tree = ["Not", ["Or" if level % 2 else "And", [tree, ["Terms", "Country", [str(level % 7), "1"]]]]]
-    documents = [{"Country": str(number)} for number in range(9)]
-    frame = constant_rows(spark, [tuple(document.values()) for document in documents], "Country string")
-    result = request_batch.totals(frame, [check_request(1, json.dumps(tree), None, saved.ORDERS)])
-    assert result.first().hit_count == sum(holds(tree, document, False) for document in documents)
+@pytest.mark.parametrize("domain", [saved.ORDERS, saved.WAREHOUSE], ids=["two-valued", "three-valued"])
+def test_a_filter_of_two_thousand_alternating_levels(spark, domain):
+    documents = [{"Country": str(number * 37), "CustomerId": [None, "a", "b"][number % 3]} for number in range(60)]
+    text, outcomes = '["And", []]', [True] * len(documents)
+    for level in range(2000):
+        leaf = ["Term", "Country", str(level)] if level % 500 else ["Term", "CustomerId", "a"]
+        if level % 2:
+            text = f'["Or", [{text}, {json.dumps(leaf)}]]'
+        else:
+            text = f'["Not", ["Or", [{json.dumps(leaf)}, ["Not", {text}]]]]'
+        decisive = bool(level % 2)
+        for number, document in enumerate(documents):
+            if (met := holds(leaf, document, domain is saved.WAREHOUSE)) is not False and outcomes[number] != decisive:
+                outcomes[number] = met and decisive
+    frame = constant_rows(spark, [tuple(row.values()) for row in documents], "Country string, CustomerId string")
+    hits = request_batch.first_pages(frame, [check_request(1, text, None, domain)], ["Country"], size=60)
+    expected = {document["Country"] for document, outcome in zip(documents, outcomes) if outcome}
+    assert {hit.Country for hit in hits.collect()} == expected and 10 < len(expected) < 50
+
+
+@settings(max_examples=1000)
+@given(st.lists(st.sampled_from(["[", "[", "]", "]", ",", " ", "1", '"]"', "null", "{}"]), max_size=8).map("".join))
+def test_trees_are_read_as_json_reads_them(text):
+    def outcome(read):
+        try:
+            return read(text)
+        except ValueError:
+            return ValueError
+
+    assert outcome(_read_tree) == outcome(json.loads)
