@@ -14,9 +14,10 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from docloom.functions.binding import once
 from docloom.functions.literals import sql_name
 from docloom.llm.corpus import document_key
-from docloom.llm.similarity import Similarity, once, shared_buckets, similar_groups
+from docloom.llm.similarity import Similarity, shared_buckets, similar_groups
 from docloom.llm.union_find import with_roots
 from docloom.operators.frames import large_expression
 from docloom.operators.joins import join_summary

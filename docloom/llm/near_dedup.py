@@ -15,14 +15,15 @@ import xxhash
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from docloom.functions.binding import once
+from docloom.functions.strings import ascii_lower
 from docloom.llm.batches import text_slices
 from docloom.llm.corpus import WORD, document_key, texts_of
-from docloom.llm.similarity import Similarity, once, shared_buckets, similar_groups
+from docloom.llm.similarity import Similarity, shared_buckets, similar_groups
 from docloom.llm.union_find import with_roots
 from docloom.operators.joins import join_summary
 from docloom.sources.scratch import materialize, working_tables
 
-_UPPER_CASE = "ABCDEFGHIJKLMNOPQRSTUVWXYZ"
 _SCRAMBLE = np.uint64(0x9E3779B97F4A7C15)
 _SHINGLES_AT_ONCE = 4096
 
@@ -55,7 +56,7 @@ class TensoredMinHash:
             starts = F.sequence(F.lit(1), F.greatest(F.size(words) - self.words + 1, F.lit(1)))
             return F.transform(starts, lambda start: F.concat_ws(" ", F.slice(words, start, self.words)))
 
-        return once(F.regexp_extract_all(F.translate(text, _UPPER_CASE, _UPPER_CASE.lower()), F.lit(WORD), 0), windows)
+        return once(F.regexp_extract_all(ascii_lower(text), F.lit(WORD), 0), windows)
 
     def shingle_hashes(self, text: bytes) -> np.ndarray:
         """The distinct :meth:`shingles` as sorted 64-bit hashes."""

@@ -34,11 +34,6 @@ class Similarity:
         return F.array_distinct(self.shingles(F.col(text)))
 
 
-def once(value: Column, use: Callable[[Column], Column]) -> Column:
-    """``use(value)``, with ``value`` computed once and not again for each element that a lambda in ``use`` sees."""
-    return F.transform(F.array(value), use)[0]
-
-
 def shared_buckets(signed: DataFrame) -> DataFrame:
     """From rows of ``node`` and its ``buckets``: ``bucket``, ``node`` and ``members``, where these are two or more."""
     entries = signed.select("node", F.explode("buckets").alias("bucket"))
