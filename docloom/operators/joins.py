@@ -1,6 +1,6 @@
 """Joins and membership tests that stay spread out when one key holds much of a table.
 
-Nothing here forces a broadcast: Spark broadcasts a side whose measured size allows it, and otherwise
+No table is forced into a broadcast: Spark broadcasts a side whose measured size allows it, and otherwise
 shuffles and splits the partitions of hot keys.
 """
 
@@ -14,6 +14,9 @@ from docloom.sources.scratch import materialize
 
 PARTNERS_PER_SHARE = 10_000
 
+# The largest bitmap of keys that is broadcast, in words of 64 bits.
+BITMAP_WORDS = 2**22
+
 
 def join_summary(
     rows: DataFrame, summary: DataFrame, on: Sequence[str], how: str = "inner", *, nulls_match: bool = False
@@ -51,6 +54,21 @@ def left_join_many(rows: DataFrame, partners: DataFrame, on: Sequence[str], part
     return joined.where(f"_shares IS NULL OR {sql_name(partner_id)} IS NOT NULL").drop("_share", "_shares")
 
 
+def where_maybe_in(rows: DataFrame, column: str, keys: DataFrame) -> DataFrame:
+    """All rows whose ``column`` occurs in the stored table ``keys``, and a few percent of the others.
+
+    This shuffles nothing of ``rows``, so a selective join after it moves only a fraction of them. It takes a bitmap
+    of the keys' hashes. If the keys would fill even the largest bitmap, all rows are returned.
+    """
+    count = keys.count()
+    if count > 64 * BITMAP_WORDS:
+        return rows
+    words, hashed = min(count // 3 + 1, BITMAP_WORDS), f"xxhash64({sql_name(column)})"
+    word, bit = F.expr(f"pmod({hashed} >> 6, {words})"), F.expr(f"shiftleft(1L, int({hashed} & 63))")
+    bitmap = keys.groupBy(word.alias("_word")).agg(F.bit_or(bit).alias("_bits"))
+    return rows.join(F.broadcast(bitmap), (word == F.col("_word")) & (bit.bitwiseAND(F.col("_bits")) != 0), "left_semi")
+
+
 def where_in(rows: DataFrame, column: str, values: DataFrame) -> DataFrame:
     """SQL's ``column IN (values)``, for a one-column DataFrame of any size."""
     return join_summary(rows, values.toDF(column).distinct(), [column], "left_semi")

@@ -46,13 +46,14 @@ def working_tables(spark: SparkSession) -> Iterator[Materialize]:
     spark.conf.set(_RELEASE_SHUFFLES, "true")
     try:
         with folder.temporary("steps") as location:
-            yield lambda rows: _written(rows, f"{location}/{uuid4().hex}")
+            # Such tables are mostly hashes and ids, for which building a dictionary is wasted work.
+            yield lambda rows: _written(rows, f"{location}/{uuid4().hex}", dictionaries=False)
     finally:
         spark.conf.set(_RELEASE_SHUFFLES, released_before)
 
 
-def _written(rows: DataFrame, location: str) -> DataFrame:
-    rows.write.parquet(location)
+def _written(rows: DataFrame, location: str, dictionaries: bool = True) -> DataFrame:
+    rows.write.option("parquet.enable.dictionary", dictionaries).parquet(location)
     return rows.sparkSession.read.schema(rows.schema).parquet(location)
 
 

@@ -13,7 +13,7 @@ from docloom.jobs.relational.orders import buyers_of_discontinued
 from docloom.jobs.relational.products import products_not_in_feed
 from docloom.jobs.search.structured import search_min_should_match
 from docloom.jobs.search.text import search_match_text
-from docloom.operators.joins import join_summary, left_join_many
+from docloom.operators.joins import join_summary, left_join_many, where_maybe_in
 from docloom.operators.running import row_numbers
 from docloom.search import predicates
 from docloom.sources.bulk_writer import stage_entries, write_chunks
@@ -86,6 +86,14 @@ def test_dealing_out_a_crowded_keys_partners_leaves_the_join_whole(spark, monkey
     assert_same_rows(left_join_many(rows, partners, ["key"], "partner_id"), rows.join(partners, "key", "left"))
 
 
+def test_a_bitmap_of_keys_keeps_every_match_and_little_else(spark, monkeypatch):
+    rows, keys = spark.range(20_000), spark.range(0, 20_000, 100)
+    passed = {row.id for row in where_maybe_in(rows, "id", keys).collect()}
+    assert passed >= set(range(0, 20_000, 100)) and len(passed) < 1500
+    monkeypatch.setattr("docloom.operators.joins.BITMAP_WORDS", 3)
+    assert where_maybe_in(rows, "id", keys) is rows
+
+
 def test_top_hits_are_limited_before_the_shuffle(spark, sample_source, final_plan):
     assert "row_number(), 3, Partial" in final_plan(bucket_top_hits(spark, sample_source))
 
