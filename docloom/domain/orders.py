@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from docloom.domain.tables import PRIMARY_KEYS, load_tables
+from docloom.operators.frames import spread
 from docloom.operators.rules import NON_NEGATIVE, POSITIVE, ZERO_TO_ONE
 from docloom.plans.document_tests import DocumentTest
 from docloom.plans.expressions import column, raw
@@ -52,6 +53,12 @@ def joined_lines(
     return join_along(tables, "order_details", relationships_to(required, optional))
 
 
+def document_tables(spark: SparkSession, source: str) -> dict[str, DataFrame]:
+    """The six tables, for jobs that make a document of every line, many times as large as the line."""
+    tables = load_tables(spark, source)
+    return tables | {"order_details": spread(tables["order_details"])}
+
+
 def order_subtotals(lines: DataFrame) -> DataFrame:
     """``line_count`` and the exact ``subtotal`` of every order that has lines."""
     per_order = lines.alias("order_details").groupBy("order_id")

@@ -100,22 +100,25 @@ def _customer_totals(spark: SparkSession, source: str) -> DataFrame:
     employees = load(spark, source, "employees")
     handlers = employees.selectExpr("employee_id", "first_name || ' ' || last_name AS handled_by")
     orders = load(spark, source, "order_headers").join(handlers, "employee_id")
-    sales = (
-        lines.join(orders, "order_id")
-        .groupBy("customer_id", "category_name")
+    # An order counts with the first of its categories, of which it has no more than there are categories.
+    by_category = (
+        lines.groupBy("order_id", "category_name")
         .agg(F.expr(f"sum(CAST({LINE_SALES} AS DECIMAL(38, 2))) AS sales"))
-        .groupBy("customer_id")
+        .withColumn("is_first", F.expr("row_number() OVER (PARTITION BY order_id ORDER BY category_name) = 1"))
+    )
+    return (
+        by_category.join(orders, "order_id")
+        .groupBy("customer_id", "category_name")
         .agg(
-            F.expr("sum(sales) AS total_sales"),
-            F.expr("min_by(category_name, struct(-sales, category_name IS NULL, category_name)) AS top_category"),
+            F.expr("sum(sales) AS sales"),
+            F.expr("count_if(is_first) AS orders"),
+            F.expr("max(struct(order_date, order_id, handled_by)) FILTER (WHERE is_first) AS latest_order"),
         )
-    )
-    activity = (
-        orders.join(lines.select("order_id").distinct(), "order_id")
         .groupBy("customer_id")
         .agg(
-            F.expr("count(1) AS total_orders"),
-            F.expr("max(struct(order_date, order_id, handled_by)) AS latest_order"),
+            F.expr("sum(sales) AS total_sales"),
+            F.expr("min_by(category_name, struct(-sales, category_name IS NULL, category_name)) AS top_category"),
+            F.expr("sum(orders) AS total_orders"),
+            F.expr("max(latest_order) AS latest_order"),
         )
     )
-    return sales.join(activity, "customer_id")

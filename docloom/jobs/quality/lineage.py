@@ -48,12 +48,14 @@ def declared_dependency_audit(
 
     The audit itself is always published. The commit's property ``blocked`` says why a spec was held back.
     """
-    findings = lineage.audit_dependencies(projection, load_tables(spark, source, projection.tables))
+    tables = load_tables(spark, source, projection.tables)
+    findings = lineage.audit_dependencies(projection, tables)
     with Store(spark, output).publish(spec_hash=projection.spec_hash, blocked=None) as draft:
         audit = draft.write("audit", findings)
         try:
             lineage.require_honest(audit)
-            write_metadata(draft.files, projection)
+            draft.properties["audited_spec"] = projection.spec_hash
+            write_metadata(draft, projection, tables)
         except lineage.LineageError as refusal:
             draft.properties["blocked"] = str(refusal)
     return audit.selectExpr(

@@ -41,7 +41,7 @@ def rebuild_index(store: Store, tables: Mapping[str, DataFrame], reject_bad: boo
     reported = [int(name.removesuffix(".json")) for name in store.root.names("load-reports/*.json")]
     index_version = max([*reported, store.current().properties.get("index_version", 0)]) + 1
     draft = store.begin(index_version=index_version, spec_hash=ORDER_LINES.spec_hash)
-    write_metadata(draft.files, ORDER_LINES, ORDER_LINE_TESTS)
+    write_metadata(draft, ORDER_LINES, tables, ORDER_LINE_TESTS)
 
     faults = range_faults("documents")
     is_bad = f"({' OR '.join(faults.values())})"

@@ -6,7 +6,7 @@ That form has no nulls, dates as text and sales in cents, and it needs every par
 from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
-from docloom.domain.orders import LINE_SALES, LINE_SALES_SOURCES, ORDER_LINES, RELATIONSHIPS
+from docloom.domain.orders import LINE_SALES, LINE_SALES_SOURCES, ORDER_LINES, RELATIONSHIPS, document_tables
 from docloom.domain.tables import PRIMARY_KEYS, load_tables
 from docloom.functions.text import WHITE_SPACE
 from docloom.operators.rules import NON_BLANK, POSITIVE, reasons
@@ -98,13 +98,16 @@ def _split_lines(
     spark: SparkSession, source: str, output: str | None, table: str, columns: list[str], batch_size: int | None = None
 ) -> Version:
     """Publish the valid candidates as ``table`` and the others as ``rejects``, provided that none went missing."""
-    checked = SYNCED_LINES.join(load_tables(spark, source)).withColumn("reasons", reasons(ID_FAULTS))
+    checked = SYNCED_LINES.join(document_tables(spark, source)).withColumn("reasons", reasons(ID_FAULTS))
+    wanted = {table: columns, "rejects": [*_IDS, "reasons"]}
+    sql_by_name = {name: dict(zip(checked.selectExpr(*own).columns, own)) for name, own in wanted.items()}
     candidates = Observation()
-    refused = checked.observe(candidates, F.expr("count(1) AS lines")).where("size(reasons) > 0")
+    rows = checked.selectExpr(*(sql_by_name["rejects"] | sql_by_name[table]).values())
     with Store(spark, output).publish(spec_hash=SYNCED_LINES.spec_hash) as draft:
-        rejects = draft.write("rejects", refused.select(*_IDS, "reasons"))
-        valid = draft.write(table, checked.where("size(reasons) = 0").selectExpr(*columns), rows_per_file=batch_size)
-        counts = draft.properties["line_counts"] = {"valid": valid.count(), "rejected": rejects.count()}
+        counted = rows.observe(candidates, F.expr("count(1) AS lines"))
+        draft.write_split(counted, f"IF(size(reasons) = 0, '{table}', 'rejects')", sql_by_name, batch_size)
+        counts = {"valid": draft.read(table).count(), "rejected": draft.read("rejects").count()}
+        draft.properties["line_counts"] = counts
         if sum(counts.values()) != candidates.get["lines"]:
             raise RuntimeError(f"{candidates.get['lines']} lines were checked, but {counts} written")
     return draft

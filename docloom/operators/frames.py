@@ -24,6 +24,12 @@ def constant_rows(spark: SparkSession, rows: Iterable[Sequence], schema: str) ->
     return spark.createDataFrame(table, struct)
 
 
+def spread(rows: DataFrame) -> DataFrame:
+    """Deal a table of a few small files out to all cores, before work that costs far more than reading it."""
+    cores = rows.sparkSession.sparkContext.defaultParallelism
+    return rows.repartition(cores, *map(sql_name, rows.columns)) if rows.rdd.getNumPartitions() < cores / 2 else rows
+
+
 def latest(rows: DataFrame, key: Sequence[str], sequence: str) -> DataFrame:
     """Per key, the row where the SQL expression ``sequence`` is highest.
 

@@ -5,7 +5,7 @@ size. Windows run inside the blocks, and a group that spans several gets the tot
 A row's block depends on its values alone, so a task that is run again gives the same answer.
 """
 
-from collections.abc import Mapping, Sequence
+from collections.abc import Callable, Mapping, Sequence
 from dataclasses import replace
 from itertools import groupby
 
@@ -75,6 +75,20 @@ def ranks(rows: DataFrame, order: Order, partition_by: Sequence[str] = (), name:
     return join_summary(rows, ahead.selectExpr(*map(sql_name, level), f"{name} + 1 AS {name}"), level, nulls_match=True)
 
 
+def bisect(rows: DataFrame, array: str, longest: int, is_after: Callable[[str], str], name: str) -> DataFrame:
+    """Add ``name``: how many elements of its sorted ``array`` each row comes after, by binary search.
+
+    ``is_after`` gives the SQL of that test for the SQL of an element. No array is longer than ``longest``.
+    """
+    searched = rows.withColumn("_passed", F.lit(0))
+    for stride in (2**bit for bit in reversed(range(longest.bit_length()))):
+        element = f"get({array}, _passed + {stride - 1})"
+        step = f"IF({element} IS NOT NULL AND {is_after(element)}, _passed + {stride}, _passed)"
+        searched = searched.withColumn("_passed", F.expr(step))
+    # A filter pushed through the search would copy each step into the next, many times over.
+    return evaluate_once(searched, **{name: F.col("_passed")}).drop("_passed")
+
+
 class Blocks:
     """Cuts through a sort order, taken from a sample whose size depends on the number of partitions alone.
 
@@ -102,18 +116,16 @@ class Blocks:
         )
         cuts = [row[0] for row in sample[samples - 1 :: samples]]
         self._cuts = F.from_json(F.lit(f"[{','.join(cuts)}]"), ArrayType(sort_values.schema), _EXACT_JSON)
-        self._strides = [2**bit for bit in reversed(range(len(cuts).bit_length()))]
+        self._cut_count = len(cuts)
 
     def assign(self, rows: DataFrame) -> DataFrame:
-        """Add the column ``BLOCK``, the number of cuts before the row, by binary search."""
-        searched = rows.selectExpr("*", *self._compared.values(), "0 AS _passed").withColumn("_cuts", self._cuts)
-        for stride in self._strides:
-            cut = f"get(_cuts, _passed + {stride - 1})"
-            is_after = sorts_after_sql(list(self._compared), [f"{cut}.{key.column}" for key in self._compared])
-            step = f"IF({cut} IS NOT NULL AND {is_after}, _passed + {stride}, _passed)"
-            searched = searched.withColumn("_passed", F.expr(step))
-        # A filter pushed through the search would copy each step into the next, many times over.
-        return evaluate_once(searched, **{BLOCK: F.col("_passed")}).select(*map(sql_name, rows.columns), BLOCK)
+        """Add the column ``BLOCK``, the number of cuts before the row."""
+
+        def is_after(cut: str) -> str:
+            return sorts_after_sql(list(self._compared), [f"{cut}.{key.column}" for key in self._compared])
+
+        compared = rows.selectExpr("*", *self._compared.values()).withColumn("_cuts", self._cuts)
+        return bisect(compared, "_cuts", self._cut_count, is_after, BLOCK).select(*map(sql_name, rows.columns), BLOCK)
 
     def running(
         self, rows: DataFrame, *, sums: Mapping[str, str] | None = None, maxima: Mapping[str, str] | None = None

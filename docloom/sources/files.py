@@ -22,6 +22,11 @@ class Folder:
     def child(self, name: str) -> "Folder":
         return Folder(self.spark, self.path(name))
 
+    def address(self) -> tuple[str, str, str]:
+        """The scheme, authority and absolute path that Spark takes the location to mean."""
+        uri = self._file_system.makeQualified(self._path_class(self.location)).toUri()
+        return uri.getScheme(), uri.getAuthority() or "", uri.getPath()
+
     def has(self, name: str) -> bool:
         return self._file_system.exists(self._hadoop_path(name))
 

@@ -12,7 +12,7 @@ from itertools import count
 from typing import Any
 from uuid import uuid4
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, DataFrameWriter, SparkSession
 from pyspark.sql.types import StructType
 
 from docloom.session import map_concurrently
@@ -21,6 +21,9 @@ from docloom.sources.scratch import scratch_location
 
 PARTS_PER_MERGE = 16
 
+# A lookup in a sorted table reads one page per key.
+ROWS_PER_PAGE = 2000
+
 _LOG = logging.getLogger(__name__)
 
 
@@ -71,12 +74,23 @@ class Draft(Version):
         ``audit_columns`` are written and returned, but are no part of the schema that readers get.
         """
         part = f"{self.folder}/{table}/{uuid4().hex[:12]}"
-        writer = rows.write.option("maxRecordsPerFile", rows_per_file) if rows_per_file else rows.write
-        writer.parquet(self.root.path(part))
+        _writer(rows, rows_per_file).parquet(self.root.path(part))
         published = StructType([field for field in rows.schema if field.name not in audit_columns])
         self.tables[table] = {"schema": published.jsonValue(), "parts": [*kept_parts, part]}
         return self.root.spark.read.schema(rows.schema).parquet(self.root.path(part))
 
+    def write_split(
+        self, rows: DataFrame, table_sql: str, columns: Mapping[str, Sequence[str]], rows_per_file: int | None = None
+    ) -> None:
+        """Replace several tables, each with its own ``columns``, in one pass. ``table_sql`` names a row's table."""
+        part = f"{self.folder}/{uuid4().hex[:12]}"
+        _writer(rows.selectExpr("*", f"{table_sql} AS `table`"), rows_per_file).parquet(
+            self.root.path(part), partitionBy="table"
+        )
+        for table, names in columns.items():
+            parts = [path for path in [f"{part}/table={table}"] if self.root.has(path)]
+            self.tables[table] = {"schema": rows.select(*names).schema.jsonValue(), "parts": parts}
+
     def write_all(self, tables: Mapping[str, DataFrame]) -> dict[str, DataFrame]:
         """Replace several tables, writing them at the same time."""
         stored = map_concurrently(self.root.spark, lambda name: self.write(name, tables[name]), tables)
@@ -162,6 +176,11 @@ class Store:
         return latest
 
 
+def _writer(rows: DataFrame, rows_per_file: int | None) -> DataFrameWriter:
+    writer = rows.write.option("parquet.page.row.count.limit", ROWS_PER_PAGE)
+    return writer.option("maxRecordsPerFile", rows_per_file) if rows_per_file else writer
+
+
 def _commit_name(number: int) -> str:
     return f"commits/{number:010d}.json"
 

@@ -1,4 +1,5 @@
 import os
+import re
 from collections.abc import Callable, Iterator
 
 import pytest
@@ -78,3 +79,28 @@ def configure(spark) -> Iterator[Callable[[dict[str, str]], None]]:
     yield apply
     for name, value in before.items():
         spark.conf.set(name, value)
+
+
+@pytest.fixture
+def rows_scanned(spark, configure) -> Callable[[Callable[[], object], str], int]:
+    """Run an action, and add up the rows that its queries read from Parquet paths that contain a text."""
+    configure({"spark.sql.maxMetadataStringLength": "4000"})
+    history, listeners = spark._jsparkSession.sharedState().statusStore(), spark.sparkContext._jsc.sc().listenerBus()
+    as_list = spark._jvm.scala.jdk.javaapi.CollectionConverters.asJava
+
+    def latest_query() -> int:
+        listeners.waitUntilEmpty()
+        return history.executionsList().last().executionId()
+
+    def measure(action: Callable[[], object], path: str) -> int:
+        before, rows = latest_query(), 0
+        action()
+        for query in range(before + 1, latest_query() + 1):
+            values = dict(re.findall(r"(\d+) -> ([\d,]+)(?:;|$)", history.executionMetrics(query).mkString(";")))
+            for node in as_list(history.planGraph(query).allNodes()):
+                if node.name().startswith("Scan parquet") and path in node.desc():
+                    (counter,) = (metric for metric in as_list(node.metrics()) if metric.name().endswith("output rows"))
+                    rows += int(values.pop(str(counter.accumulatorId()), "0").replace(",", ""))
+        return rows
+
+    return measure

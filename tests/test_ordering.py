@@ -79,13 +79,18 @@ def test_packing_equals_the_greedy_loop(spark, monkeypatch, sizes, budget, hops_
             chunks.append({"chunk_no": len(chunks) + 1, "row_count": 0, "byte_count": 0})
         chunks[-1]["row_count"] += 1
         chunks[-1]["byte_count"] += size
-        expected.append({"major": number // 7, "minor": number % 7, "size": size, "chunk_no": len(chunks)})
+        chunks[-1]["last_key"] = key = {"major": number // 7, "minor": number % 7}
+        expected.append(key | {"size": size, "chunk_no": len(chunks), "place": chunks[-1]["row_count"]})
 
     rows = [(row["major"], row["minor"], row["size"]) for row in expected]
     frame = constant_rows(spark, rows, "major bigint, minor bigint, size bigint").repartition(3)
     packing = pack_chunks(frame, ["major", "minor"], "size", budget)
     assert_same_rows(packing.rows, expected)
     assert_same_rows(packing.chunks, chunks)
+    gathered = packing.gather(frame).withColumn("task", F.spark_partition_id()).collect()
+    assert sorted(row[:4] for row in gathered) == [tuple(row.values())[:4] for row in expected]
+    assert len({row[3:] for row in gathered}) == len(chunks)
+    assert gathered == sorted(gathered, key=lambda row: (row.task, row))
 
 
 def test_following_cursors_visits_the_same_pages(spark, odd_source):

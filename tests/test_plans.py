@@ -87,7 +87,7 @@ def test_opaque_lineage_is_not_published(spark, sample_source, store):
     with pytest.raises(lineage.LineageError, match="mystery"):
         lineage_edges(spark, sample_source, store.root.location, opaque)
     with pytest.raises(lineage.LineageError, match="mystery"):
-        metadata.write_metadata(store.root, opaque)
+        metadata.write_metadata(store.begin(), opaque, {})
     assert store.root.names() == []
 
 

@@ -4,20 +4,26 @@ from pathlib import Path
 
 import pytest
 from pyspark import TaskContext
+from pyspark.errors import PythonException
 from pyspark.sql import DataFrame
 
 from docloom.domain.orders import ORDER_LINES
 from docloom.domain.tables import load, load_tables
 from docloom.jobs.analytics.buckets import bucket_top_hits
+from docloom.jobs.analytics.sales import customer_analysis
 from docloom.jobs.relational.orders import buyers_of_discontinued
 from docloom.jobs.relational.products import products_not_in_feed
 from docloom.jobs.search.structured import search_min_should_match
 from docloom.jobs.search.text import search_match_text
+from docloom.jobs.serving.sync import order_index_sync
+from docloom.operators.frames import constant_rows
 from docloom.operators.joins import join_summary, left_join_many, where_maybe_in
+from docloom.operators.packing import pack_chunks
 from docloom.operators.running import row_numbers
 from docloom.search import predicates
-from docloom.sources.bulk_writer import stage_entries, write_chunks
+from docloom.sources.bulk_writer import MANIFEST, stage_entries, write_chunks
 from docloom.sources.staging import write_extract
+from docloom.sources.task_files import name_parts
 from tests.compare import assert_same_rows
 
 
@@ -94,6 +100,31 @@ def test_a_bitmap_of_keys_keeps_every_match_and_little_else(spark, monkeypatch):
     assert where_maybe_in(rows, "id", keys) is rows
 
 
+def test_contents_reach_their_chunks_in_one_shuffle(spark, as_if_large, final_plan):
+    rows = spark.range(3000).selectExpr("id", "10 AS size")
+    plan = final_plan(pack_chunks(rows, ["id"], "size", 100).gather(rows))
+    to_contents = plan[: plan.index("Range (")]
+    assert to_contents.count("Exchange") == 1
+
+
+@pytest.mark.parametrize("job", [order_index_sync, customer_analysis])
+def test_the_lines_are_scanned_once(spark, larger_source, rows_scanned, job):
+    lines = load(spark, larger_source, "order_details").count()
+    assert rows_scanned(lambda: job(spark, larger_source).collect(), "order_details.parquet") == lines
+
+
+def test_naming_files_can_be_repeated_and_checks_their_sizes(spark, store):
+    def name(size: int) -> None:
+        moves = constant_rows(spark, [("draft", "final.txt", size)], "written_to string, path string, bytes long")
+        name_parts(store.root, moves).collect()
+
+    store.root.write_text("draft/part-0", "four")
+    name(4)
+    name(4)
+    with pytest.raises(PythonException, match="holds 4 bytes instead of 5"):
+        name(5)
+
+
 def test_top_hits_are_limited_before_the_shuffle(spark, sample_source, final_plan):
     assert "row_number(), 3, Partial" in final_plan(bucket_top_hits(spark, sample_source))
 
@@ -132,6 +163,7 @@ def test_tasks_that_die_halfway_lose_and_double_nothing(spark, store, configure)
     numbered = row_numbers(unsteady, ["order_id"]).select("order_id", "row_no").collect()
     assert sorted(numbered) == [(number, number + 1) for number in range(400)]
     assert write_extract(store.root, {"lines": unsteady}, 1)["tables"]["lines"]["rows"] == 400
-    chunks = write_chunks(store.root, ORDER_LINES, stage_entries(unsteady), 500).manifest["chunks"]
+    write_chunks(store.root, ORDER_LINES, stage_entries(unsteady), 500)
+    chunks = store.root.read_json(MANIFEST)["chunks"]
     written = "".join(Path(store.root.path(chunk["path"])).read_text() for chunk in chunks)
     assert written.split() == list(map(str, range(400)))

@@ -2,11 +2,13 @@
 
 import hashlib
 import json
+from dataclasses import replace
 from pathlib import Path
 
 import pyarrow.parquet as pq
 import pytest
 
+from docloom.domain.orders import ORDER_LINES
 from docloom.jobs import equivalent_sql
 from docloom.jobs.bulk.loading import bulk_load_documents
 from docloom.jobs.bulk.validation import VALIDATION_ALIAS, bulk_load_validation, bulk_round_trip
@@ -15,7 +17,10 @@ from docloom.jobs.serving import rebuild
 from docloom.jobs.serving.projection import bulk_export, order_line_projection
 from docloom.jobs.serving.snapshot_delta import snapshot_delta_operations
 from docloom.jobs.serving.staged import staged_projection_run
-from docloom.jobs.serving.sync import order_index_sync
+from docloom.jobs.serving.sync import order_index_sync, order_sync_rejects
+from docloom.plans.expressions import raw
+from docloom.plans.lineage import LineageError
+from docloom.plans.projection import Field, Kind
 from docloom.sources.bulk_writer import MANIFEST
 from docloom.sources.store import Draft, Store
 from tests.compare import assert_same_rows, rows_of, sql_rows, table_rows
@@ -56,10 +61,29 @@ def test_the_export_is_ordered_greedy_and_as_its_manifest_says(spark, any_source
     assert (manifest["documents"], [chunk["bytes"] for chunk in manifest["chunks"]]) == (len(served), sizes)
 
 
-def test_a_new_export_holds_no_chunk_of_the_last_and_loads_back_unchanged(spark, odd_source, store, tmp_path):
-    bulk_export(spark, odd_source, store.root.location, 40_000)
+def test_no_export_goes_beside_the_chunks_of_an_earlier_one(spark, odd_source, output):
+    bulk_export(spark, odd_source, output, 40_000)
+    before = sorted(Path(output).rglob("*"))
+    with pytest.raises(FileExistsError, match="holds an earlier export"):
+        bulk_export(spark, odd_source, output)
+    assert sorted(Path(output).rglob("*")) == before
+    assert sorted(Path(output).rglob("*.ndjson")) == chunk_files(Store(spark, output))
+
+
+@pytest.mark.parametrize("job", [order_line_projection, bulk_export])
+def test_a_spec_with_untrue_lineage_is_not_published(spark, sample_source, store, monkeypatch, job):
+    net_price = raw("order_details.unit_price * (1 - order_details.discount)", ["order_details.unit_price"])
+    dishonest = replace(ORDER_LINES, fields=(*ORDER_LINES.fields, Field("netPrice", Kind.DOUBLE, net_price)))
+    monkeypatch.setattr("docloom.jobs.serving.projection.ORDER_LINES", dishonest)
+    with pytest.raises(LineageError, match="declare: netPrice reads order_details.discount$"):
+        job(spark, sample_source, store.root.location)
+    assert store.root.names() == []
+
+
+def test_an_export_loads_back_unchanged(spark, odd_source, store, tmp_path):
     bulk_export(spark, odd_source, store.root.location)
     assert [path.name for path in chunk_files(store)] == ["order-lines-0001.ndjson"]
+    assert store.current().properties["audited_spec"] == ORDER_LINES.spec_hash
 
     received, target = str(tmp_path / "received"), Store(spark, str(tmp_path / "target"))
     for _ in range(2):
@@ -115,6 +139,13 @@ def test_the_sync_writes_bounded_batches_and_accounts_for_every_candidate(spark,
     assert sum(batches) + store.read("rejects").count() == candidates
 
 
+def test_the_lines_that_are_not_rejected_are_listed_as_valid(spark, odd_source, store):
+    order_sync_rejects(spark, odd_source, store.root.location)
+    ids = "SELECT order_id, product_id, customer_id, employee_id FROM"
+    valid = f"{ids} ({equivalent_sql('sync_candidates')}) EXCEPT ALL {ids} ({equivalent_sql('order_sync_rejects')})"
+    assert_same_rows(store.read("valid"), sql_rows(odd_source, valid))
+
+
 def test_only_a_verified_rebuild_moves_the_alias(spark, odd_source, store, monkeypatch):
     first, second = rebuild.index_rebuild_cutover(spark, odd_source, store.root.location).collect()
     assert (first.passed, second.passed, store.read("documents").count()) == (True, False, first.loaded)
