@@ -85,17 +85,11 @@ def load_tables(spark: SparkSession, source: str, tables: Iterable[str] = ORDER_
     return {table: load(spark, source, table) for table in tables}
 
 
-def load_stream(spark: SparkSession, source: str, table: str, *, whole_backlog: bool = False) -> DataFrame:
-    """Read a table as a stream of the files that arrive in it.
-
-    A large backlog is worked off in several batches. A job that depends on the order of rows must take it
-    whole, since the files that are already there need not be in that order.
-    """
+def load_stream(spark: SparkSession, source: str, table: str) -> DataFrame:
+    """Read a table as a stream of the files that arrive in it. A large backlog is worked off in several batches."""
     if not Folder(spark, source).has(f"{table}.parquet"):
         raise FileNotFoundError(f"{source}/{table}.parquet")
     # By default Spark would silently skip a file that arrives dated a week before the newest one.
     reader = spark.readStream.schema(SCHEMAS[table]).option("maxFileAge", "36500d")
-    if not whole_backlog:
-        reader = reader.option("maxBytesPerTrigger", BATCH_BYTES)
     # A stream must be given a folder or a glob. As a glob, the path may also be a single file.
-    return reader.parquet(f"{source}/{table}.{{parquet}}")
+    return reader.option("maxBytesPerTrigger", BATCH_BYTES).parquet(f"{source}/{table}.{{parquet}}")

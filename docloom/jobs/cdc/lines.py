@@ -61,10 +61,9 @@ def cdc_tombstone_expiry(
             lambda: quarantine(draft, LINES, log, too_late=too_late),
             lambda: _advance_clocks(draft, in_time),
         )
-        _purge_tombstones(draft, retention)
 
-    store = Store(spark, output)
-    run_stream(load_stream(spark, source, "change_log", whole_backlog=True), store, apply_batch, every)
+    store, log = Store(spark, output), load_stream(spark, source, "change_log")
+    run_stream(log, store, apply_batch, every, settle=lambda draft: _purge_tombstones(draft, retention))
     state = store.current()
     lines = LINES.rows(state)
     if latest_commit := _clock(state, "committed_at"):

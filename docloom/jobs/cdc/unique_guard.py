@@ -4,29 +4,59 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from docloom.domain.tables import load_stream
-from docloom.sources.store import Draft, Store
-from docloom.streaming.history import not_yet_in
+from docloom.operators.joins import join_summary
+from docloom.sources.store import Draft, Store, Version
+from docloom.streaming.history import key_ranges, not_yet_in
 from docloom.streaming.runner import run_stream
 
+_CLAIM = ("feed_no", "product_id", "barcode")
+
 
 def stream_unique_guard(
     spark: SparkSession, source: str, output: str | None = None, every: str | None = None
 ) -> DataFrame:
-    """Follow the product feed in order: the first product to claim a barcode keeps it, later ones are refused."""
-    feed = load_stream(spark, source, "product_feed", whole_backlog=True)
-    claims = feed.where("product_id IS NOT NULL AND barcode <> ''").select("feed_no", "product_id", "barcode")
-    store = Store(spark, output)
-    run_stream(claims, store, _decide, every)
-    return store.read("accepted").unionByName(store.read("quarantine"))
+    """Follow the product feed in order: the first product to claim a barcode keeps it, later ones are refused.
+
+    The files of a backlog may come in any order. If one brings an earlier claim, the decisions are put right once
+    the stream has caught up.
+    """
+    feed, store = load_stream(spark, source, "product_feed"), Store(spark, output)
+    run_stream(feed.where("product_id IS NOT NULL AND barcode <> ''").select(*_CLAIM), store, _decide, every, _revise)
+    return _decided(store.current())
 
 
 def _decide(claims: DataFrame, draft: Draft) -> None:
-    first_claims = claims.groupBy("barcode").agg(F.expr("min_by(product_id, feed_no) AS owner_id"))
-    if draft.parts("owners"):
-        first_claims = first_claims.join(draft.read("owners"), "barcode", "left_anti")
-    draft.append("owners", first_claims)
-
-    owned = claims.distinct().join(draft.read("owners"), "barcode")
-    decided = owned.selectExpr(*claims.columns, "owner_id", "product_id = owner_id AS accepted")
-    outcomes = {"accepted": decided.where("accepted"), "quarantine": decided.where("NOT accepted")}
-    draft.append_all({table: not_yet_in(draft, table, rows, "feed_no") for table, rows in outcomes.items()})
+    rivals = claims.withColumn("is_stored", F.lit(False))
+    if draft.parts("first_claims"):
+        barcodes = claims.select("barcode").distinct()
+        stored = draft.read("first_claims").where(key_ranges(barcodes)).join(barcodes, "barcode", "left_semi")
+        rivals = rivals.unionByName(stored.withColumn("is_stored", F.lit(True)))
+    owners = rivals.groupBy("barcode").agg(
+        F.expr("min(feed_no) AS feed_no"),
+        F.expr("min_by(product_id, feed_no) AS product_id"),
+        F.expr("min(feed_no) FILTER (WHERE is_stored) AS stored_no"),
+    )
+    owners = draft.write("batch_owners", owners)
+    if draft.parts("first_claims") and not owners.where("feed_no < stored_no").isEmpty():
+        draft.properties["needs_revision"] = True
+
+    outcomes = _outcomes(claims.distinct(), owners)
+    added = {table: not_yet_in(draft, table, rows, "feed_no") for table, rows in outcomes.items()}
+    first_claims = owners.where("NOT feed_no <=> stored_no").select(*_CLAIM).sortWithinPartitions("barcode")
+    draft.append_all(added | {"first_claims": first_claims})
+
+
+def _revise(draft: Draft) -> None:
+    if draft.properties.pop("needs_revision", False):
+        owners = draft.read("first_claims").groupBy("barcode").agg(F.expr("min_by(product_id, feed_no) AS product_id"))
+        draft.write_all(_outcomes(_decided(draft).select(*_CLAIM).distinct(), owners))
+
+
+def _outcomes(claims: DataFrame, owners: DataFrame) -> dict[str, DataFrame]:
+    owned = join_summary(claims, owners.selectExpr("barcode", "product_id AS owner_id"), ["barcode"])
+    decided = owned.selectExpr("*", "product_id = owner_id AS accepted")
+    return {"accepted": decided.where("accepted"), "quarantine": decided.where("NOT accepted")}
+
+
+def _decided(version: Version) -> DataFrame:
+    return version.read("accepted").unionByName(version.read("quarantine"))

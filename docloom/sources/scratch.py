@@ -36,14 +36,14 @@ def materialize(rows: DataFrame) -> DataFrame:
 
 
 @contextmanager
-def working_tables(spark: SparkSession) -> Iterator[Materialize]:
+def working_tables(spark: SparkSession, *, release_shuffles: bool = True) -> Iterator[Materialize]:
     """A :func:`materialize` for the steps of a long job, whose tables are removed when the block ends.
 
-    A step that has been written needs its shuffle files no more, so within the block Spark releases them at once.
+    A step that has been written needs its shuffle files no more, so within the block Spark can release them at once.
     """
     folder = Folder(spark, scratch_location(spark))
     released_before = spark.conf.get(_RELEASE_SHUFFLES)
-    spark.conf.set(_RELEASE_SHUFFLES, "true")
+    spark.conf.set(_RELEASE_SHUFFLES, release_shuffles or released_before)
     try:
         with folder.temporary("steps") as location:
             # Such tables are mostly hashes and ids, for which building a dictionary is wasted work.

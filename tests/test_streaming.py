@@ -4,6 +4,7 @@ import os
 import shutil
 import time
 from concurrent.futures import ThreadPoolExecutor
+from functools import partial
 from itertools import batched
 from pathlib import Path
 
@@ -74,6 +75,30 @@ def test_batches_and_stops_do_not_change_the_result(spark, odd_source, output, t
     assert_same_rows(job(spark, source, output), sql_rows(odd_source, equivalent_sql(name)))
 
 
+@pytest.mark.parametrize("name", [name for name, (_, ordered_by) in STREAMS.items() if ordered_by is not None])
+def test_a_backlog_may_be_worked_off_last_file_first(spark, odd_source, store, tmp_path, monkeypatch, name):
+    monkeypatch.setattr("docloom.domain.tables.BATCH_BYTES", 1)
+    table, ordered_by = STREAMS[name]
+    rows = sorted(odd_tables()[table], key=lambda row: row[ordered_by])
+    for number, file in enumerate(batched(rows, len(rows) // 3 + 1)):
+        deliver(str(tmp_path), table, number, file)
+    result = find_jobs()[name](spark, str(tmp_path), store.root.location)
+    assert_same_rows(result, sql_rows(odd_source, equivalent_sql(name)))
+    assert store.current().properties["batch_id"] == 2
+
+
+@pytest.mark.parametrize("name", ["cdc_document_maintenance", "cdc_live_country_revenue"])
+def test_one_changed_line_reads_little_of_what_is_stored(spark, larger_source, store, tmp_path, rows_scanned, name):
+    source = copy_without(larger_source, "change_log", tmp_path)
+    options = {"verify": False} if "document" in name else {}
+    catch_up = partial(find_jobs()[name], spark, source, store.root.location, **options)
+    deliver(source, "change_log", 1, [])
+    catch_up()
+    deliver(source, "change_log", 2, [line_change(1, "d", 3000, committed=0, arrived=0)])
+    assert 0 < rows_scanned(catch_up, f"/{LINES.name}") < store.read(LINES.name).count() / 8
+    assert_same_rows(catch_up(), sql_rows(source, equivalent_sql(name)))
+
+
 @pytest.mark.parametrize("fold_into_base_at", [0.0, 100.0])
 def test_folding_bounds_the_parts_and_keeps_the_state(spark, odd_source, store, monkeypatch, fold_into_base_at):
     monkeypatch.setattr(keyed_table, "MAX_PARTS", 3)
