@@ -5,7 +5,7 @@ which shifts the hours that daylight saving skips. These stay on the wall clock.
 """
 
 import re
-from collections.abc import Mapping
+from collections.abc import Callable, Mapping
 from itertools import groupby
 
 from pyspark.sql import Column
@@ -107,18 +107,40 @@ def format_moment(moment: Column | str, pattern: str) -> Column:
     return F.concat(*(F.date_format(clock if is_time else day, "".join(run)) for is_time, run in runs))
 
 
-def spark_pattern(template: str, codes: Mapping[str, str], unknown: str) -> str:
-    """A dialect's date template as a Spark pattern. ``unknown`` matches the codes that have no counterpart."""
-    known = "|".join(map(re.escape, sorted(codes, key=len, reverse=True)))
-    pattern = []
-    for piece in filter(None, re.split(f"({known})", template)):
-        if piece in codes:
-            pattern.append(codes[piece])
-        elif code := re.search(unknown, piece):
-            raise ValueError(f"the date format code {code[0]!r} is not supported")
-        else:
-            pattern.append("'" + piece.replace("'", "''") + "'")
-    return "".join(pattern)
+def format_template(moment: Column, template: str, codes: Mapping[str, str | Callable[[Column], Column]]) -> Column:
+    """Format by a template with codes like ``%Y``, each a Spark pattern or a function. Others lose their ``%``."""
+
+    def formatted(code: str) -> Column:
+        form = codes.get(code, lambda _: F.lit(code[1]))
+        return format_moment(moment, form) if isinstance(form, str) else form(moment).cast("string")
+
+    pieces = enumerate(re.split("(%.)", template, flags=re.DOTALL))
+    return F.when(F.isnotnull(moment), F.concat(*(formatted(text) if at % 2 else F.lit(text) for at, text in pieces)))
+
+
+def padded(field: Callable[[Column], Column], width: int = 2, pad: str = "0") -> Callable[[Column], Column]:
+    """A numeric field of a moment as text of a fixed width."""
+    return lambda moment: F.lpad(field(moment).cast("string"), width, pad)
+
+
+def iso_year(moment: Column) -> Column:
+    """The year that the moment's ISO week belongs to."""
+    return F.date_part(F.lit("yearofweek"), moment)
+
+
+def sundays_so_far(moment: Column) -> Column:
+    """The week of the year, if week 1 begins on the first Sunday."""
+    return _divide(F.dayofyear(moment) + 7 - F.dayofweek(moment), 7)
+
+
+def mondays_so_far(moment: Column) -> Column:
+    """The week of the year, if week 1 begins on the first Monday."""
+    return _divide(F.dayofyear(moment) + 6 - F.weekday(moment), 7)
+
+
+def clock_hour(moment: Column) -> Column:
+    """The hour from 1 to 12."""
+    return (F.hour(moment) + 11) % 12 + 1
 
 
 def _moment(value: Column | str) -> Column:

@@ -7,12 +7,14 @@ has, and where a dialect would raise an error for one value, the result is null
 
 import inspect
 from collections.abc import Callable
+from datetime import datetime
 from itertools import chain, repeat
 from typing import Any
 
 from pyspark.sql import Column
 
 from docloom.functions.dialects import mysql, oracle, postgres, sqlite, sqlserver
+from docloom.functions.dialects.shared import Clock
 from docloom.functions.literals import literal
 
 DIALECTS = {
@@ -23,20 +25,22 @@ DIALECTS = {
     "oracle": oracle.FUNCTIONS,
 }
 
-# Parameters of these types, such as units and formats, shape the expression and must be Python constants.
-_SETTING_TYPES = (str, int, str | None, int | str)
+# Parameters of these types, such as units and formats, shape the expression and get Python constants as they are.
+_SETTING_TYPES = (str, int, str | None, Column | int, Column | int | str | None)
 
 
-def dialect_function(dialect: str, name: str) -> Callable[..., Column]:
-    """Look a function up by its name in a dialect, in any case."""
+def dialect_function(dialect: str, name: str, as_of: datetime | None = None) -> Callable[..., Column]:
+    """Look a function up by its name in a dialect, in any case. With ``as_of``, its clock stands at that UTC time."""
     try:
         function = DIALECTS[dialect][name.lower()]
     except KeyError:
         raise LookupError(f"{dialect} has no function {name}") from None
-    is_setting = [given.annotation in _SETTING_TYPES for given in inspect.signature(function).parameters.values()]
+    parameters = dict(inspect.signature(function).parameters)
+    clock = {"clock": Clock(as_of)} if parameters.pop("clock", None) else {}
+    is_setting = [given.annotation in _SETTING_TYPES for given in parameters.values()] or [False]
 
     def call(*arguments: Any) -> Column:
-        settings = chain(is_setting, repeat(False))
-        return function(*(value if setting else literal(value) for value, setting in zip(arguments, settings)))
+        settings = zip(arguments, chain(is_setting, repeat(is_setting[-1])))
+        return function(*(value if setting else literal(value) for value, setting in settings), **clock)
 
     return call

@@ -1,6 +1,7 @@
 """MySQL: ``LENGTH`` counts bytes, a null spoils a concatenation, and casts read as much of a text as they can."""
 
 import re
+from decimal import Decimal
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
@@ -8,19 +9,38 @@ from pyspark.sql import functions as F
 from docloom.functions import dates, numbers
 from docloom.functions.dialects import shared
 
-# The DATE_FORMAT codes as Spark datetime patterns.
+
+def _ordinal_day(moment: Column) -> Column:
+    day = F.dayofmonth(moment)
+    suffix = F.when(day.isin(1, 21, 31), "st").when(day.isin(2, 22), "nd").when(day.isin(3, 23), "rd").otherwise("th")
+    return F.concat(day.cast("string"), suffix)
+
+
+def _last_sunday(moment: Column) -> Column:
+    return F.date_sub(moment, F.dayofweek(moment) - 1)
+
+
+# The DATE_FORMAT codes, as Spark datetime patterns or as functions.
 _FORMAT_CODES = {
     "%Y": "yyyy",
     "%y": "yy",
+    "%X": dates.padded(lambda moment: F.year(_last_sunday(moment)), 4),
+    "%x": dates.padded(dates.iso_year, 4),
     "%M": "MMMM",
     "%b": "MMM",
     "%m": "MM",
     "%c": "M",
+    "%U": dates.padded(dates.sundays_so_far),
+    "%u": dates.padded(lambda moment: F.floor((F.dayofyear(moment) - F.weekday(moment) + 9) / 7)),
+    "%V": dates.padded(lambda moment: dates.sundays_so_far(_last_sunday(moment))),
+    "%v": dates.padded(F.weekofyear),
+    "%D": _ordinal_day,
     "%d": "dd",
     "%e": "d",
     "%j": "DDD",
     "%W": "EEEE",
     "%a": "EEE",
+    "%w": lambda moment: F.dayofweek(moment) - 1,
     "%H": "HH",
     "%k": "H",
     "%h": "hh",
@@ -59,7 +79,8 @@ def _cast(value: Column, target: str) -> Column:
     leading_number = F.regexp_extract(text, rf"^\s*[-+]?[0-9]*{fraction}", 0).try_cast(spark_type)
     number = F.round(text.try_cast("decimal(38,10)")) if is_integer else text
     from_text = F.when(F.isnotnull(text), F.coalesce(leading_number, F.lit(0).cast(spark_type)))
-    return F.when(F.typeof(value) == "string", from_text).otherwise(number.try_cast(spark_type))
+    result = F.when(F.typeof(value) == "string", from_text).otherwise(number.try_cast(spark_type))
+    return F.pmod(result, F.lit(Decimal(2**64))) if name == "unsigned" else result
 
 
 def _shifted(moment: Column, interval: str, direction: int) -> Column:
@@ -85,7 +106,7 @@ def _timestampdiff(unit: str, start: Column, end: Column) -> Column:
 
 
 def _date_format(moment: Column, template: str) -> Column:
-    return dates.format_moment(moment, dates.spark_pattern(template, _FORMAT_CODES, unknown="%."))
+    return dates.format_template(moment, template, _FORMAT_CODES)
 
 
 def _first_byte(text: Column) -> Column:
@@ -119,12 +140,12 @@ FUNCTIONS = shared.EVERY_SERVER | {
     "pow": F.pow,
     "mod": F.try_mod,
     "truncate": numbers.truncate,
-    "rand": lambda: F.rand(),
-    "now": F.localtimestamp,
-    "sysdate": F.localtimestamp,
-    "current_timestamp": F.localtimestamp,
-    "curdate": F.current_date,
-    "current_date": F.current_date,
+    "rand": lambda seed=None: F.rand() if seed is None else numbers.uniform_draw(0, seed),
+    "now": shared.local_now,
+    "sysdate": shared.local_now,
+    "current_timestamp": shared.local_now,
+    "curdate": shared.current_date,
+    "current_date": shared.current_date,
     "curtime": shared.current_time,
     "current_time": shared.current_time,
     "extract": _extract,

@@ -8,31 +8,9 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 from docloom.functions import dates, numbers, strings
-from docloom.functions.dialects import shared
-
-# The datetime format elements as Spark datetime patterns. Names come out capitalised, like Jan or Monday.
-_FORMAT_CODES = {
-    "YYYY": "yyyy",
-    "YY": "yy",
-    "Q": "Q",
-    "MONTH": "MMMM",
-    "MON": "MMM",
-    "MM": "MM",
-    "DDD": "DDD",
-    "DD": "dd",
-    "DAY": "EEEE",
-    "DY": "EEE",
-    "HH24": "HH",
-    "HH12": "hh",
-    "HH": "hh",
-    "MI": "mm",
-    "SS": "ss",
-    "FF3": "SSS",
-    "FF6": "SSSSSS",
-    "FF": "SSSSSS",
-    "AM": "a",
-    "PM": "a",
-}
+from docloom.functions.binding import cast_like
+from docloom.functions.dialects import oracle_dates, shared
+
 _NUMBER = "decimal(38,10)"
 
 
@@ -57,13 +35,12 @@ def _replace(text: Column, search: Column, replacement: Column) -> Column:
     return F.replace(text, F.coalesce(search, F.lit("")), F.coalesce(replacement, F.lit("")))
 
 
-def _instr(text: Column, part: Column, start: int = 1, occurrence: int = 1) -> Column:
+def _instr(text: Column, part: Column, start: Column | int = 1, occurrence: Column | int = 1) -> Column:
     """A negative start counts from the end and searches backward."""
-    if start >= 0:
-        return strings.nth_position(text, part, occurrence, F.lit(start))
     mirrored_start = F.greatest(1 - start - F.char_length(part), F.lit(1))
     mirrored = strings.nth_position(F.reverse(text), F.reverse(part), occurrence, mirrored_start)
-    return F.when(mirrored > 0, F.char_length(text) - F.char_length(part) - mirrored + 2).otherwise(mirrored)
+    backward = F.when(mirrored > 0, F.char_length(text) - F.char_length(part) - mirrored + 2).otherwise(mirrored)
+    return F.when(F.lit(start) < 0, backward).otherwise(strings.nth_position(text, part, occurrence, start))
 
 
 def _decode(value: Column, *choices: Column) -> Column:
@@ -87,9 +64,14 @@ _TRUNC_MODELS = {
 _TRUNC_UNITS = {model: unit for unit, models in _TRUNC_MODELS.items() for model in models.split()}
 
 
-def _trunc(value: Column, to: int | str = 0) -> Column:
-    """A number to so many decimals, or a date to a format model. A date needs its model, ``DD`` for the day."""
-    if isinstance(to, int):
+def _trunc(value: Column, to: Column | int | str | None = None) -> Column:
+    """A number to so many decimals, or a date to a format model; by default to a whole number or a whole day."""
+    if to is None:
+        # Which of the two the value is shows only once the query is resolved, so it takes the way through text.
+        text, approximate = value.cast("string"), value.cast("string").try_cast("double")
+        whole = F.when(text.contains("E"), (approximate - approximate % 1).cast("string"))
+        return cast_like(whole.otherwise(F.regexp_extract(text, "^[^. ]*", 0)), value)
+    if not isinstance(to, str):
         return numbers.truncate(value, to)
     if to.upper() in ("DAY", "DY", "D"):
         return dates.add_units("day", 1 - F.dayofweek(value), dates.date_of(value))
@@ -113,12 +95,12 @@ def _months_between(later: Column, earlier: Column) -> Column:
     return dates.boundaries_crossed("month", earlier, later) + fraction
 
 
-def _extract(field: str, moment: Column) -> Column:
-    return shared.date_field(shared.DATE_FIELDS, field, moment)
+def _sysdate(*, clock: shared.Clock) -> Column:
+    return dates.start_of("second", shared.local_now(clock=clock))
 
 
-def _date_pattern(model: str) -> str:
-    return dates.spark_pattern(model.upper(), _FORMAT_CODES, unknown="[A-Z]+")
+def _extract(field: str, moment: Column) -> Column:
+    return shared.date_field(shared.DATE_FIELDS, field, moment)
 
 
 def _to_char(value: Column, model: str | None = None) -> Column:
@@ -128,17 +110,11 @@ def _to_char(value: Column, model: str | None = None) -> Column:
         shortest = F.regexp_replace(F.regexp_replace(text, r"(\.\d*[1-9])0*$|\.0*$", "$1"), r"^(-?)0\.", "$1.")
         return F.when(F.typeof(value).rlike("^(decimal|double|float)"), shortest).otherwise(text)
     if not (number := re.fullmatch(r"(FM)?([09,.GD$]+)", model.upper())):
-        return dates.format_moment(value, _date_pattern(model))
+        return oracle_dates.to_text(value, model)
     digits = F.trim(F.to_char(F.round(value, len(re.split("[.D]", number[2] + ".")[1])), F.lit("MI" + number[2])))
     return digits if number[1] else F.lpad(digits, len(number[2]) + 1, " ")
 
 
-def _to_date(text: Column, model: str) -> Column:
-    options = {"timestampNTZFormat": _date_pattern(model), "enableDateTimeParsingFallback": "false"}
-    # Of Spark's parsers without a zone, only the one for JSON gives null instead of an error.
-    return F.from_json(F.to_json(F.struct(text.alias("moment"))), "moment timestamp_ntz", options)["moment"]
-
-
 def _to_number(text: Column, model: str | None = None) -> Column:
     if model is None:
         return text.try_cast(_NUMBER)
@@ -172,15 +148,15 @@ FUNCTIONS = shared.EVERY_SERVER | {
     "ceil": F.ceil,
     "mod": lambda number, divisor: F.when(divisor == 0, number).otherwise(F.try_mod(number, divisor)),
     "trunc": _trunc,
-    "sysdate": lambda: dates.start_of("second", F.localtimestamp()),
-    "current_date": lambda: dates.start_of("second", F.localtimestamp()),
-    "systimestamp": F.current_timestamp,
-    "current_timestamp": F.current_timestamp,
+    "sysdate": _sysdate,
+    "current_date": _sysdate,
+    "systimestamp": shared.instant,
+    "current_timestamp": shared.instant,
     "extract": _extract,
     "add_months": _add_months,
     "months_between": _months_between,
     "next_day": lambda moment, weekday: dates.on_date(F.call_function("next_day", moment, weekday), moment),
     "last_day": lambda moment: dates.on_date(F.last_day(moment), moment),
-    "to_date": _to_date,
+    "to_date": oracle_dates.to_date,
     "to_number": _to_number,
 }

@@ -38,10 +38,10 @@ def _date_trunc(field: str, moment: Column) -> Column:
     return dates.start_of(field.lower().removesuffix("s"), moment)
 
 
-def _age(moment: Column, since: Column | None = None) -> Column:
+def _age(moment: Column, since: Column | None = None, *, clock: shared.Clock) -> Column:
     """``months``, ``days`` and ``seconds``, the three parts of an interval. With one argument, up to today."""
     if since is None:
-        moment, since = F.current_date().cast("timestamp_ntz"), moment
+        moment, since = shared.current_date(clock=clock).cast("timestamp_ntz"), moment
     earlier, later = F.least(moment, since), F.greatest(moment, since)
     # An unfinished month is as long as the earlier moment's.
     ahead = dates.seconds_into_month(later) - dates.seconds_into_month(earlier)
@@ -75,9 +75,9 @@ FUNCTIONS = shared.EVERY_SERVER | {
     "ceiling": F.ceil,
     "mod": F.try_mod,
     "trunc": numbers.truncate,
-    "now": F.current_timestamp,
-    "current_timestamp": F.current_timestamp,
-    "current_date": F.current_date,
+    "now": shared.instant,
+    "current_timestamp": shared.instant,
+    "current_date": shared.current_date,
     "current_time": shared.current_time,
     "date_trunc": _date_trunc,
     "date_part": _date_part,

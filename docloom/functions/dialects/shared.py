@@ -1,11 +1,14 @@
 """What several dialects have in common."""
 
 from collections.abc import Callable, Mapping
+from dataclasses import dataclass
+from datetime import UTC, datetime
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 from docloom.functions import dates, numbers, strings
+from docloom.functions.literals import literal
 
 DATE_FIELDS = {
     "year": F.year,
@@ -18,6 +21,33 @@ DATE_FIELDS = {
 }
 
 
+@dataclass(frozen=True)
+class Clock:
+    """The session's clock, or that of a server in UTC that has stopped at ``as_of``."""
+
+    as_of: datetime | None = None
+
+
+def instant(*, clock: Clock) -> Column:
+    return literal(clock.as_of.replace(tzinfo=UTC)) if clock.as_of else F.current_timestamp()
+
+
+def local_now(*, clock: Clock) -> Column:
+    return literal(clock.as_of) if clock.as_of else F.localtimestamp()
+
+
+def utc_now(*, clock: Clock) -> Column:
+    return literal(clock.as_of) if clock.as_of else F.convert_timezone(None, F.lit("UTC"), F.localtimestamp())
+
+
+def current_date(*, clock: Clock) -> Column:
+    return dates.date_of(local_now(clock=clock))
+
+
+def current_time(*, clock: Clock) -> Column:
+    return dates.time_of_day(local_now(clock=clock))
+
+
 def date_field(fields: Mapping[str, Callable[[Column], Column]], name: str, moment: Column) -> Column:
     """The field of a moment that a dialect calls ``name``."""
     if name.lower() not in fields:
@@ -46,22 +76,10 @@ def join_present(separator: Column, *parts: Column) -> Column:
     return F.call_function("concat_ws", separator, *parts)
 
 
-def round_half_away(number: Column, decimals: int = 0) -> Column:
-    return F.round(number, decimals)
-
-
 def choose(condition: Column, if_true: Column, otherwise: Column) -> Column:
     return F.when(condition, if_true).otherwise(otherwise)
 
 
-def utc_now() -> Column:
-    return F.convert_timezone(None, F.lit("UTC"), F.localtimestamp())
-
-
-def current_time() -> Column:
-    return dates.time_of_day(F.localtimestamp())
-
-
 EVERY_DIALECT = {
     "upper": F.upper,
     "lower": F.lower,
@@ -72,7 +90,7 @@ EVERY_DIALECT = {
     "coalesce": F.coalesce,
     "nullif": F.nullif,
     "abs": F.abs,
-    "round": round_half_away,
+    "round": numbers.round_half_away,
     "sign": numbers.sign,
 }
 

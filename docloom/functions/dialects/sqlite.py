@@ -7,25 +7,10 @@ from functools import partial
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from docloom.functions import conversions, dates, strings
-from docloom.functions.dialects import shared
-
-# The strftime codes as Spark datetime patterns.
-_FORMAT_CODES = {
-    "%Y": "yyyy",
-    "%m": "MM",
-    "%d": "dd",
-    "%j": "DDD",
-    "%H": "HH",
-    "%I": "hh",
-    "%M": "mm",
-    "%S": "ss",
-    "%f": "ss.SSS",
-    "%p": "a",
-    "%F": "yyyy-MM-dd",
-    "%T": "HH:mm:ss",
-    "%R": "HH:mm",
-}
+from docloom.functions import numbers, strings
+from docloom.functions.dialects import shared, sqlite_dates
+
+_CONVERSION = re.compile(r"%([-+ 0#,]*)(\d*)(?:\.(\d+))?l*(.)|([^%]+)", re.DOTALL)
 
 
 def _substr(text: Column, start: Column, length: Column | None = None) -> Column:
@@ -62,54 +47,52 @@ def _quote(value: Column) -> Column:
     )
 
 
-def _printf(template: str, value: Column) -> Column:
-    """The value takes the type that the template asks for, and null counts as 0 or as empty text."""
-    conversion = re.search(r"%[-+ 0#,\d.]*([a-zA-Z])", template.replace("%%", ""))
-    kind = conversion[1].lower() if conversion else "s"
-    if kind == "s":
-        return F.format_string(template, F.coalesce(value.cast("string"), F.lit("")))
-    return F.format_string(template, F.coalesce(value.try_cast("bigint" if kind in "dxo" else "double"), F.lit(0)))
+def _printf(template: str, *values: Column) -> Column:
+    """Each value takes the type that its conversion asks for. A null or missing one counts as 0 or as empty text."""
+    remaining, pieces = iter(values), []
+    for flags, width, precision, kind, plain in _CONVERSION.findall(template):
+        if plain or kind == "%":
+            pieces.append(F.lit(plain or kind))
+        else:
+            text = _converted(next(remaining, F.lit(None)), flags, width, precision, kind)
+            pieces.append(F.format_string(f"%{'-' * ('-' in flags)}{width}s", text) if width else text)
+    return F.concat(*pieces)
 
 
-def _round(number: Column, decimals: int = 0) -> Column:
-    return F.round(number, max(decimals, 0)).cast("double")
+def _converted(value: Column, flags: str, width: str, precision: str, kind: str) -> Column:
+    text = value.cast("string")
+    if kind in "szcqQw":
+        shown = F.left(text, F.lit(int(precision or 1))) if precision or kind == "c" else text
+        if kind == "Q":
+            return strings.sql_quoted(shown)
+        mark = {"q": "'", "w": '"'}.get(kind, "")
+        return F.coalesce(F.replace(shown, F.lit(mark), F.lit(2 * mark)), F.lit("(NULL)" if mark else ""))
+
+    leading = F.regexp_extract(text, r"^\s*[-+]?(\d+\.?\d*|\.\d+)([eE][-+]?\d+)?", 0)
+    real = F.coalesce(leading.try_cast("double"), F.lit(0.0))
+    whole = F.coalesce(leading.try_cast("bigint"), real.try_cast("bigint"))
+    sign = "+" if "+" in flags else " " * (" " in flags)
+    zeros = f"0{width}" if width and "0" in flags and "-" not in flags else ""
+    if kind in "diuxXo":
+        form = f"{sign}{',' * (',' in flags)}" if kind in "diu" else "#" * ("#" in flags)
+        digits = f"0{precision}" if int(precision or 0) else zeros
+        number = F.format_string(f"%{form}{digits}{'d' if kind in 'iu' else kind}", whole)
+        return F.when(whole < 0, F.conv(whole.cast("string"), 10, 10)).otherwise(number) if kind == "u" else number
+    if kind in "feEgG":
+        conversion = f"%{sign}{zeros}.{precision or 6}{kind}"
+        return strings.general_number(real, conversion) if kind in "gG" else F.format_string(conversion, real)
+    raise ValueError(f"the conversion %{kind} is not supported")
+
+
+def _round(number: Column, decimals: Column | int = 0) -> Column:
+    places = F.when(decimals < 0, 0).otherwise(decimals) if isinstance(decimals, Column) else max(decimals, 0)
+    return numbers.round_half_away(number, places).cast("double")
 
 
 def _unless_null(extreme: Callable[..., Column], first: Column, second: Column) -> Column:
     return F.when(F.isnotnull(first) & F.isnotnull(second), extreme(first, second))
 
 
-def _moment(value: Column, modifier: str | None = None) -> Column:
-    """A time value in UTC, moved by a modifier such as ``+3 days``, ``start of month`` or ``weekday 1``."""
-    text = value.cast("string")
-    written = conversions.utc_moment(conversions.written_moment(text), conversions.offset_minutes(text))
-    moment = F.when(text == "now", shared.utc_now()).otherwise(written)
-    match (modifier or "").lower().split():
-        case []:
-            return moment
-        case ["start", "of", "day" | "month" | "year" as unit]:
-            return dates.start_of(unit, moment)
-        case ["weekday", day]:
-            return dates.add_units("day", F.pmod(int(day) + 1 - F.dayofweek(moment), F.lit(7)), moment)
-        case [amount, "month" | "months" | "year" | "years" as unit]:
-            # A day that the target month lacks runs over into the next month.
-            month = dates.start_of("month", moment)
-            return dates.add_units(unit.removesuffix("s"), F.lit(int(amount)), month) + (moment - month)
-        case [amount, unit] if unit.removesuffix("s") in ("day", "hour", "minute", "second"):
-            microseconds = round(float(amount) * dates.MICROSECONDS_IN[unit.removesuffix("s")])
-            return dates.add_units("microsecond", F.lit(microseconds), moment)
-    raise ValueError(f"the date modifier {modifier!r} is not supported")
-
-
-def _strftime(template: str, value: Column, modifier: str | None = None) -> Column:
-    moment = _moment(value, modifier)
-    if template == "%s":
-        return F.floor(dates.epoch_seconds(moment)).cast("string")
-    if template == "%w":
-        return (F.dayofweek(moment) - 1).cast("string")
-    return dates.format_moment(moment, dates.spark_pattern(template, _FORMAT_CODES, unknown="%."))
-
-
 FUNCTIONS = shared.EVERY_DIALECT | {
     "length": F.length,
     "upper": strings.ascii_upper,
@@ -130,10 +113,10 @@ FUNCTIONS = shared.EVERY_DIALECT | {
     "max": partial(_unless_null, F.greatest),
     "min": partial(_unless_null, F.least),
     "random": lambda: F.xxhash64(F.rand()),
-    "date": partial(_strftime, "%F"),
-    "time": partial(_strftime, "%T"),
-    "datetime": partial(_strftime, "%F %T"),
-    "strftime": _strftime,
-    "julianday": lambda value: dates.julian_day(dates.epoch_seconds(_moment(value))),
-    "unixepoch": lambda value: F.floor(dates.epoch_seconds(_moment(value))).cast("bigint"),
+    "date": partial(sqlite_dates.strftime, "%F"),
+    "time": partial(sqlite_dates.with_time, ""),
+    "datetime": partial(sqlite_dates.with_time, "%F "),
+    "strftime": sqlite_dates.strftime,
+    "julianday": sqlite_dates.julianday,
+    "unixepoch": sqlite_dates.unixepoch,
 }

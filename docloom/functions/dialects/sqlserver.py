@@ -47,6 +47,14 @@ def _charindex(part: Column, text: Column, start: Column | None = None) -> Colum
     return F.position(part, text, first) * (part != "").cast("int")
 
 
+def _power(base: Column, exponent: Column) -> Column:
+    """The result is as fine as the base's type: whole for an integer, and rounded to a decimal's scale."""
+    kind, power = F.typeof(base), F.pow(base, exponent)
+    scale = F.coalesce(F.regexp_extract(kind, r"^decimal\(\d+,(\d+)", 1).try_cast("int"), F.lit(0))
+    exact = F.when(kind.endswith("int"), power - power % 1).when(kind.startswith("decimal"), F.round(power, scale))
+    return F.when(F.abs(power) < float("inf"), exact.otherwise(power))
+
+
 def _datepart(part: str, moment: Column) -> Column:
     return shared.date_field(_DATE_FIELDS, _part(part), moment)
 
@@ -74,9 +82,10 @@ FUNCTIONS = shared.EVERY_SERVER | {
     "right": F.right,
     "replicate": lambda text, times: F.when(times >= 0, F.repeat(text, times)),
     "isnull": F.ifnull,
+    "power": _power,
     "ceiling": F.ceil,
-    "getdate": F.localtimestamp,
-    "sysdatetime": F.localtimestamp,
+    "getdate": shared.local_now,
+    "sysdatetime": shared.local_now,
     "getutcdate": shared.utc_now,
     "sysutcdatetime": shared.utc_now,
     "datepart": _datepart,

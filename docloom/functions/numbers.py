@@ -1,14 +1,28 @@
 """Numeric functions that Spark has no single call for."""
 
+from collections.abc import Callable
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+from docloom.functions.binding import cast_like
+
+_MOST_DECIMALS = 18
 
-def truncate(number: Column, decimals: int = 0) -> Column:
+
+def truncate(number: Column, decimals: Column | int = 0) -> Column:
     """Cut toward zero, exactly."""
+    if isinstance(decimals, Column):
+        return _to_varying_decimals(truncate, number, decimals)
     return F.when(number < 0, F.ceil(number, decimals)).otherwise(F.floor(number, decimals))
 
 
+def round_half_away(number: Column, decimals: Column | int = 0) -> Column:
+    if isinstance(decimals, Column):
+        return _to_varying_decimals(F.round, number, decimals)
+    return F.round(number, decimals)
+
+
 def sign(number: Column) -> Column:
     return F.signum(number).cast("int")
 
@@ -30,3 +44,13 @@ def mean_to_cents(total: Column, count: Column) -> Column:
 def uniform_draw(seed: int, *key: Column | str) -> Column:
     """A uniform number from 0 to below 1 per key. Unlike ``rand``, it is the same when a task runs again."""
     return F.shiftrightunsigned(F.xxhash64(F.lit(seed), *key), 11) / float(2**53)
+
+
+def _to_varying_decimals(rounding: Callable[[Column, int], Column], number: Column, decimals: Column) -> Column:
+    """Spark rounds only to a constant number of decimals, and each such number gives another type."""
+    wanted = F.when(decimals < -_MOST_DECIMALS, -_MOST_DECIMALS).otherwise(decimals.cast("int"))
+    result = F.when(wanted > _MOST_DECIMALS, number.cast("variant"))
+    for places in sorted(range(-_MOST_DECIMALS, _MOST_DECIMALS + 1), key=abs):
+        result = result.when(wanted == places, rounding(number, places).cast("variant"))
+    # Rounding up can take one more digit, like a sum.
+    return cast_like(result, number + number)

@@ -1,6 +1,7 @@
 """String functions that Spark has no single call for. Positions count code points from 1."""
 
 import string
+from functools import reduce
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
@@ -34,10 +35,15 @@ def ascii_lower(text: Column) -> Column:
     return F.translate(text, string.ascii_uppercase, string.ascii_lowercase)
 
 
+def capitalized(word: Column) -> Column:
+    """The first character in upper case, the rest in lower. ``initcap`` takes title case, which differs for a few."""
+    return F.concat(F.upper(F.left(word, F.lit(1))), F.lower(F.substr(word, F.lit(2))))
+
+
 def capitalize_words(text: Column) -> Column:
     """Like ``initcap``, except that anything but a letter or digit ends a word, and not only a space."""
     runs = F.regexp_extract_all(text, F.lit(r"[\p{L}\p{M}\p{Nd}]+|[^\p{L}\p{M}\p{Nd}]+"), 0)
-    return F.array_join(F.transform(runs, F.initcap), "")
+    return F.array_join(F.transform(runs, capitalized), "")
 
 
 def concat_present(*parts: Column) -> Column:
@@ -51,13 +57,26 @@ def between_positions(text: Column, first: Column, stop: Column) -> Column:
     return F.substr(text, start, stop - start)
 
 
-def nth_position(text: Column, part: Column, occurrence: int = 1, start: Column | None = None) -> Column:
+def nth_position(text: Column, part: Column, occurrence: Column | int = 1, start: Column | int = 1) -> Column:
     """Where ``part`` occurs for the nth time from ``start`` on, overlaps included; 0 if it doesn't."""
-    found = F.position(part, text, start)
-    for _ in range(occurrence - 1):
+
+    def search_on(found: Column, _: Column | int) -> Column:
         # After a failed search the next one has no start, so it fails too.
-        found = F.position(part, text, F.nullif(found, F.lit(0)) + 1)
-    return F.when(F.isnotnull(text) & F.isnotnull(part), F.coalesce(found, F.lit(0)))
+        return F.nullif(F.position(part, text, found + 1), F.lit(0))
+
+    before_start, wanted = (F.lit(start) - 1).cast("int"), F.lit(occurrence)
+    if isinstance(occurrence, int):
+        found = reduce(search_on, range(occurrence), before_start)
+    else:
+        searches = F.array_repeat(F.lit(0), F.least(wanted, F.char_length(text) + 1).cast("int"))
+        found = F.aggregate(searches, before_start, search_on)
+    is_asked = F.isnotnull(text) & F.isnotnull(part) & F.isnotnull(before_start) & (wanted > 0)
+    return F.when(is_asked, F.coalesce(found, F.lit(0)))
+
+
+def general_number(number: Column, conversion: str) -> Column:
+    """A ``%g`` conversion as in C. Java's keeps the trailing zeros."""
+    return F.regexp_replace(F.format_string(conversion, number), r"(?:(\.\d*[1-9])|\.)0*(?=[eE]|$)", "$1")
 
 
 def sql_quoted(text: Column) -> Column:

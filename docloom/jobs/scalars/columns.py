@@ -21,7 +21,7 @@ def customer_text_functions(spark: SparkSession, source: str) -> DataFrame:
         "contact_length": strings.trimmed_length(F.col("contact_name")),
         "space_at": F.instr(contact, " "),
         "given_name": F.substring_index(contact, " ", 1),
-        "title_caps": F.initcap("contact_title"),
+        "title_caps": F.array_join(F.transform(F.split("contact_title", " "), strings.capitalized), " "),
         "address_line": F.replace("address", F.lit("\n"), F.lit(", ")),
         "phone_plain": F.translate("phone", ".() ", "-"),
         "postal_padded": F.lpad("postal_code", 8, "0"),

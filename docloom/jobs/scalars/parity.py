@@ -1,101 +1,148 @@
-"""How much of the data a query would read differently after a move from a source database to Spark."""
+"""Evaluating the functions of the source databases on whole tables, to hold their values against a server's."""
 
-from collections.abc import Mapping, Sequence
-from dataclasses import dataclass
+import ast
+from collections.abc import Sequence
+from datetime import datetime
+from typing import Any
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from docloom.domain.tables import load
+from docloom.domain.tables import PRIMARY_KEYS, load
 from docloom.functions.dialects import dialect_function
-from docloom.functions.literals import sql_literal
-from docloom.operators.frames import summarize, union_all
+from docloom.operators.frames import spread, union_all
 
+# A dialect, a function and its arguments.
+type Call = tuple[str, str, *tuple[str, ...]]
 
-@dataclass(frozen=True)
-class Probe:
-    """The obvious Spark SQL for a purpose, and per dialect the function name and arguments that it stands for."""
+# By table, one call for every kind of function that the dialects have.
+STANDARD_CALLS: dict[str, list[Call]] = {
+    "customer_accounts": [
+        ("sqlserver", "LEN", "country"),
+        ("sqlserver", "DATALENGTH", "company_name"),
+        ("sqlite", "UPPER", "company_name"),
+        ("sqlite", "LOWER", "city"),
+        ("oracle", "LTRIM", "customer_id"),
+        ("oracle", "RTRIM", "country"),
+        ("postgres", "BTRIM", "contact_name"),
+        ("sqlserver", "SUBSTRING", "company_name", "0", "4"),
+        ("oracle", "REPLACE", "phone", "'-'", "NULL"),
+        ("sqlserver", "CHARINDEX", "' '", "contact_name"),
+        ("postgres", "CONCAT", "region_name", "country"),
+        ("mysql", "CONCAT_WS", "', '", "city", "region_name"),
+        ("postgres", "LEFT", "company_name", "-3"),
+        ("sqlserver", "RIGHT", "phone", "4"),
+        ("mysql", "REVERSE", "postal_code"),
+        ("sqlserver", "REPLICATE", "'*'", "length(phone)"),
+        ("oracle", "INSTR", "company_name", "'e'", "-1", "2"),
+        ("oracle", "LPAD", "postal_code", "8", "'0'"),
+        ("mysql", "RPAD", "city", "12", "'.'"),
+        ("postgres", "INITCAP", "contact_title"),
+        ("sqlite", "PRINTF", "'%-12s %Q'", "city", "region_name"),
+        ("oracle", "CHR", "ascii(customer_id) + 32"),
+        ("mysql", "ASCII", "company_name"),
+        ("sqlite", "HEX", "city"),
+        ("sqlite", "QUOTE", "address"),
+        ("sqlite", "ZEROBLOB", "length(postal_code)"),
+        ("mysql", "SPACE", "length(postal_code)"),
+        ("oracle", "TRANSLATE", "phone", "'.() '", "'-'"),
+        ("sqlite", "TYPEOF", "fax"),
+        ("oracle", "NVL", "fax", "'none'"),
+        ("sqlserver", "COALESCE", "fax", "phone"),
+        ("postgres", "NULLIF", "fax", "''"),
+        ("sqlite", "IIF", "fax IS NULL", "'post'", "'fax'"),
+        ("oracle", "NVL2", "region_name", "'yes'", "'no'"),
+        ("oracle", "DECODE", "region_name", "NULL", "'unset'", "'set'"),
+        ("sqlserver", "GETDATE"),
+        ("sqlserver", "GETUTCDATE"),
+        ("postgres", "CURRENT_DATE"),
+        ("mysql", "CURTIME"),
+        ("mysql", "RAND", "xxhash64(customer_id)"),
+        ("mysql", "CAST", "postal_code", "'UNSIGNED'"),
+        ("oracle", "TO_NUMBER", "postal_code"),
+    ],
+    "order_details": [
+        ("sqlserver", "ABS", "quantity"),
+        ("sqlserver", "POWER", "quantity", "-1"),
+        ("mysql", "SQRT", "quantity"),
+        ("oracle", "MOD", "12", "quantity"),
+        ("mysql", "TRUNCATE", "discount", "1"),
+    ],
+    "order_headers": [
+        ("sqlserver", "ROUND", "freight", "2 - ship_via"),
+        ("sqlserver", "CEILING", "freight"),
+        ("postgres", "FLOOR", "freight"),
+        ("oracle", "SIGN", "freight"),
+        ("sqlite", "MAX", "freight", "ship_via"),
+        ("sqlite", "MIN", "freight", "ship_via"),
+        ("oracle", "TRUNC", "order_date"),
+        ("sqlserver", "DATEPART", "'week'", "order_date"),
+        ("sqlserver", "DATEADD", "'month'", "1", "order_date"),
+        ("sqlserver", "DATEDIFF", "'day'", "order_date", "shipped_date"),
+        *(("mysql", field, "order_date") for field in "YEAR MONTH DAY HOUR MINUTE SECOND DAYOFWEEK DAYOFYEAR".split()),
+        ("sqlserver", "EOMONTH", "order_date"),
+        ("postgres", "DATE_TRUNC", "'quarter'", "order_date"),
+        ("postgres", "AGE", "order_date"),
+        ("postgres", "MAKE_DATE", "year(order_date) + 1", "month(order_date)", "day(order_date)"),
+        ("postgres", "MAKE_TIME", "hour(order_date)", "minute(order_date)", "0"),
+        ("sqlite", "DATE", "order_date", "'+1 month'"),
+        ("sqlite", "TIME", "order_date"),
+        ("sqlite", "DATETIME", "order_date", "'start of day'", "'weekday 1'"),
+        ("sqlite", "JULIANDAY", "order_date"),
+        ("sqlite", "UNIXEPOCH", "order_date"),
+        ("mysql", "DATE_FORMAT", "order_date", "'%W, %M %D'"),
+        ("mysql", "TIMESTAMPDIFF", "'DAY'", "order_date", "shipped_date"),
+        ("oracle", "ADD_MONTHS", "order_date", "1"),
+        ("oracle", "MONTHS_BETWEEN", "required_date", "order_date"),
+        ("oracle", "NEXT_DAY", "order_date", "'MONDAY'"),
+        ("oracle", "TO_CHAR", "order_date", "'DD-MON-YYYY'"),
+        ("oracle", "TO_DATE", "concat_ws('/', month(order_date), year(order_date))", "'MM/YYYY'"),
+    ],
+}
 
-    spark_sql: str
-    calls: Mapping[str, tuple]
 
+def dialect_function_parity(
+    spark: SparkSession,
+    source: str,
+    dialect: str | None = None,
+    function: str | None = None,
+    arguments: Sequence[str] = (),
+    table: str = "customer_accounts",
+    as_of: datetime = datetime(2025, 1, 1),
+) -> DataFrame:
+    """Evaluate a function of a SQL dialect on every row of a table, as that dialect would.
 
-def dialect_function_parity(spark: SparkSession, source: str) -> DataFrame:
-    """Evaluate dialect functions on whole tables, and count the rows where Spark's namesake gives another value.
-
-    Where ``rows_differing`` is above 0, a migrated query needs ``functions.dialects`` to keep its results.
+    Arguments are constants, such as ``3`` or ``'text'``, or Spark expressions over the table's columns. Without a
+    function, one call of every kind is evaluated, on three tables. Clocks show ``as_of``. Returns ``table_name``,
+    ``row_key``, ``dialect``, ``call`` and the ``value`` as text.
     """
-    probes = _probes()
-    return union_all(compare_with_spark(table, load(spark, source, table), probes[table]) for table in probes)
-
+    if (dialect is None) != (function is None):
+        raise ValueError("give both a dialect and a function, or neither")
+    calls = {table: [(dialect, function, *arguments)]} if function else STANDARD_CALLS
+    return union_all(_evaluated(name, spread(load(spark, source, name)), own, as_of) for name, own in calls.items())
 
-def compare_with_spark(table: str, rows: DataFrame, probes: Sequence[Probe]) -> DataFrame:
-    """One row per probe and dialect, all from one pass."""
-    results, findings = {}, []
-    for number, probe in enumerate(probes):
-        results[f"spark_{number}"] = F.expr(probe.spark_sql)
-        for dialect, (name, *arguments) in probe.calls.items():
-            results[f"{dialect}_{number}"] = dialect_function(dialect, name)(*arguments)
-            findings.append(
-                {
-                    "table_name": sql_literal(table),
-                    "spark_sql": sql_literal(probe.spark_sql),
-                    "dialect": sql_literal(dialect),
-                    "function_name": sql_literal(name),
-                    "rows_checked": "count(1)",
-                    "null_results": f"count_if({dialect}_{number} IS NULL)",
-                    "rows_differing": f"count_if(NOT {dialect}_{number} <=> spark_{number})",
-                }
-            )
-    return summarize(rows.withColumns(results), findings)
 
+def _evaluated(table: str, rows: DataFrame, calls: Sequence[Call], as_of: datetime) -> DataFrame:
+    values = rows.withColumns(
+        {
+            f"_value_{number}": dialect_function(dialect, name, as_of)(*map(_argument, arguments))
+            for number, (dialect, name, *arguments) in enumerate(calls)
+        }
+    )
+    texts = [f"{'hex' if kind == 'binary' else 'string'}({name})" for name, kind in values.dtypes[-len(calls) :]]
+    row_key = f"concat_ws(':', {', '.join(PRIMARY_KEYS[table])}) AS row_key"
+    listed = values.selectExpr(row_key, f"array({', '.join(texts)}) AS texts")
+    return listed.selectExpr("row_key", "posexplode_outer(texts) AS (number, value)").select(
+        F.lit(table).alias("table_name"),
+        "row_key",
+        F.lit([dialect for dialect, *_ in calls])[F.col("number")].alias("dialect"),
+        F.lit([f"{name}({', '.join(arguments)})" for _, name, *arguments in calls])[F.col("number")].alias("call"),
+        "value",
+    )
 
-def _probes() -> dict[str, list[Probe]]:
-    def alike(dialects: str, *call) -> dict[str, tuple]:
-        return dict.fromkeys(dialects.split(), call)
 
-    name, region, country, fax = map(F.col, ("company_name", "region_name", "country", "fax"))
-    ordered, shipped, freight, carrier = map(F.col, ("order_date", "shipped_date", "freight", "ship_via"))
-    quantity, discount = F.col("quantity"), F.col("discount")
-    return {
-        "customer_accounts": [
-            Probe(
-                "length(country)", {"sqlserver": ("LEN", country)} | alike("postgres mysql oracle", "LENGTH", country)
-            ),
-            Probe("upper(company_name)", alike("postgres sqlite", "UPPER", name)),
-            Probe("initcap(company_name)", alike("postgres", "INITCAP", name)),
-            Probe("ascii(company_name)", {"sqlite": ("UNICODE", name), "mysql": ("ASCII", name)}),
-            Probe(
-                "substring(company_name, 0, 4)",
-                alike("sqlserver sqlite mysql", "SUBSTRING", name, 0, 4) | {"oracle": ("SUBSTR", name, 0, 4)},
-            ),
-            Probe("left(company_name, -3)", alike("postgres mysql", "LEFT", name, -3)),
-            Probe("concat(region_name, country)", alike("sqlserver postgres mysql oracle", "CONCAT", region, country)),
-            Probe("nvl(fax, 'none')", {"sqlserver": ("ISNULL", fax, "none"), "oracle": ("NVL", fax, "none")}),
-        ],
-        "order_headers": [
-            Probe(
-                "datediff(shipped_date, order_date)",
-                {
-                    "sqlserver": ("DATEDIFF", "day", ordered, shipped),
-                    "mysql": ("TIMESTAMPDIFF", "DAY", ordered, shipped),
-                },
-            ),
-            Probe(
-                "date_part('dow', order_date)",
-                {"sqlserver": ("DATEPART", "weekday", ordered), "postgres": ("DATE_PART", "dow", ordered)},
-            ),
-            Probe(
-                "add_months(order_date, 1)",
-                {"oracle": ("ADD_MONTHS", ordered.cast("date"), 1), "sqlite": ("DATE", ordered, "+1 month")},
-            ),
-            Probe("last_day(order_date)", {"sqlserver": ("EOMONTH", ordered), "oracle": ("LAST_DAY", ordered)}),
-            Probe("greatest(freight, ship_via)", {"sqlite": ("MAX", freight, carrier)}),
-        ],
-        "order_details": [
-            Probe("try_mod(12, quantity)", alike("postgres mysql oracle", "MOD", 12, quantity)),
-            Probe("sqrt(quantity)", alike("mysql", "SQRT", quantity)),
-            Probe("floor(discount, 1)", {"postgres": ("TRUNC", discount, 1), "mysql": ("TRUNCATE", discount, 1)}),
-            Probe("round(quantity, -1)", alike("sqlserver sqlite", "ROUND", quantity, -1)),
-        ],
-    }
+def _argument(text: str) -> Any:
+    try:
+        return ast.literal_eval(text)
+    except (ValueError, SyntaxError):
+        return F.expr(text)

@@ -2,7 +2,7 @@
 
 import sqlite3
 from contextlib import closing
-from datetime import date, datetime, timedelta
+from datetime import UTC, date, datetime, timedelta
 from decimal import Decimal
 from itertools import product
 
@@ -10,7 +10,9 @@ import pytest
 from pyspark.sql import functions as F
 
 from docloom.functions.dialects import DIALECTS, dialect_function
-from docloom.jobs.scalars.parity import dialect_function_parity
+from docloom.jobs.scalars.migration import dialect_migration_report
+from docloom.jobs.scalars.parity import STANDARD_CALLS, dialect_function_parity
+from docloom.operators.frames import constant_rows
 from tests.compare import table_rows
 
 # A Sunday, at a time that the test session's zone skips.
@@ -48,6 +50,10 @@ DOCUMENTED = {
         ("concat_ws", None, "a", None, "b", "ab"),
         ("replicate", "ab", 2, "abab"),
         ("replicate", "a", -1, None),
+        ("power", 2, -1, 0),
+        ("power", 2.0, -1, 0.5),
+        ("power", Decimal("2.0"), -2, 0.3),
+        ("power", 0, -1, None),
         ("isnull", None, "x", "x"),
         ("year", GAP, 2024),
         ("month", GAP, 3),
@@ -142,6 +148,10 @@ DOCUMENTED = {
         ("timestampdiff", "MONTH", GAP, JAN_31, -1),
         ("timestampdiff", "DAY", JAN_31, FEB_29, 28),
         ("date_format", GAP, "%W %e %b at %T o'clock", "Sunday 10 Mar at 02:30:45 o'clock"),
+        ("date_format", GAP, "%M%m %D 100%% %q", "March03 10th 100% q"),
+        ("date_format", datetime(1999, 1, 1), "%D %w %U %u %X-%V %x-%v", "1st 5 00 00 1998-52 1998-53"),
+        ("date_format", datetime(2008, 12, 31), "%U %u %X-%V %x-%v", "52 53 2008-52 2009-01"),
+        ("cast", -1, "UNSIGNED", 2**64 - 1),
         ("cast", "12.9abc", "SIGNED", 12),
         ("cast", 12.9, "SIGNED", 13),
         ("cast", "x", "DECIMAL(5, 2)", 0),
@@ -175,6 +185,9 @@ DOCUMENTED = {
         ("ceil", 0.5, 1),
         ("mod", 11, 0, 11),
         ("trunc", Decimal("15.79"), 15),
+        ("trunc", -1.5e-7, 0),
+        ("trunc", -(2**62) - 1, -(2**62) - 1),
+        ("trunc", GAP, datetime(2024, 3, 10)),
         ("trunc", GAP, "MM", datetime(2024, 3, 1)),
         ("trunc", FEB_29, "DAY", datetime(2024, 2, 25)),
         ("extract", "HOUR", GAP, 2),
@@ -189,31 +202,74 @@ DOCUMENTED = {
         ("to_char", Decimal("-12.345"), "9990.99", "  -12.35"),
         ("to_char", 1234, "FM9,999", "1,234"),
         ("to_date", "10/03/2024 02", "DD/MM/YYYY HH24", datetime(2024, 3, 10, 2)),
+        ("to_char", GAP, "DD-MON-YYYY", "10-MAR-2024"),
+        ("to_char", GAP, 'Day|fmmonth "in Q"Q, HH AM|fmHH.FF3', "Sunday   |march in Q1, 2 AM|02.123"),
+        ("to_char", GAP, "IYYY IW WW W DDD D J SSSSS", "2024 10 10 2 070 1 2460380 09045"),
+        ("to_date", "5/3/2024", "DD/MM/YYYY", datetime(2024, 3, 5)),
+        ("to_date", "20240305", "YYYY-MM-DD HH24:MI:SS", datetime(2024, 3, 5)),
+        ("to_date", "january 15, 1989, 11:05 pm", "Month dd, YYYY, HH:MI AM", datetime(1989, 1, 15, 23, 5)),
+        ("to_date", "27-OCT-98", "DD-MON-RR", datetime(1998, 10, 27)),
+        ("to_date", "2024 60", "YYYY DDD", datetime(2024, 2, 29)),
+        ("to_date", "2023 366", "YYYY DDD", None),
+        ("to_date", "5/3", "DD/MM/YYYY", None),
         ("to_date", "30/02/2024", "DD/MM/YYYY", None),
         ("to_number", "1.5", 1.5),
         ("to_number", "-1,200", "9,999", -1200),
     ],
 }
-CLOCKS_AND_DICE = {
-    "sqlserver": "getdate sysdatetime getutcdate sysutcdatetime",
-    "postgres": "now current_timestamp current_date current_time",
-    "sqlite": "random",
-    "mysql": "rand now sysdate current_timestamp curdate current_date curtime current_time",
-    "oracle": "sysdate current_date systimestamp current_timestamp",
+
+# What each clock shows when it is set to GAP. Python is handed an instant in the machine's own zone.
+_INSTANT = GAP.replace(tzinfo=UTC).astimezone().replace(tzinfo=None)
+_TODAY = {"current_date": GAP.date(), "current_time": GAP - datetime(2024, 3, 10)}
+CLOCKS = {
+    "sqlserver": dict.fromkeys(["getdate", "sysdatetime", "getutcdate", "sysutcdatetime"], GAP),
+    "postgres": {"now": _INSTANT, "current_timestamp": _INSTANT} | _TODAY,
+    "sqlite": {"datetime": "2024-03-10 02:30:45"},
+    "mysql": dict.fromkeys(["now", "sysdate", "current_timestamp"], GAP)
+    | {"curdate": _TODAY["current_date"], "curtime": _TODAY["current_time"]}
+    | _TODAY,
+    "oracle": dict.fromkeys(["sysdate", "current_date"], GAP.replace(microsecond=0))
+    | dict.fromkeys(["systimestamp", "current_timestamp"], _INSTANT),
 }
 
 _TEXTS = ["", " Crème É ", "it's🧀", None]
-_TIMES = ["2024-01-31", "2024-03-10 02:30:45", "1969-12-31T23:30:00-00:15", "soon", None]
-_MODIFIERS = ["+1 month", "-1 years", "+1.5 days", "-90 minutes", "start of month", "weekday 0", "weekday 3"]
+TIME_VALUES = [
+    *("2024-01-31", "2024-01-31 10:30", "2024-03-10 02:30:45", "2023-01-01T23:59:59.125", "2024-02-29T00:00Z"),
+    *("1969-12-31T23:30:00-00:15", "2024-12-30 01:00 +02:00", "10:30", "10:30:00", "10:30:00.5+14:00"),
+    *("2460000.5", "2460000.123456", "1700000000", "2024-13-01", "2024-1-1", "25:00", "soon", "", None),
+]
+_MODIFIERS = [
+    *("+1 month", "-1 years", "1.5 months", "-0.5 year", "+1.5 days", "3 hours", "-90 minutes", "0.25 seconds"),
+    *("+01:30", "-00:00:30.5", "start of day", "start of month", "START OF YEAR", "weekday 0", "weekday 3"),
+    *("unixepoch", "julianday", "auto", "some day"),
+]
+# Calls in which None stands for each of the time values.
+SQLITE_TIME_CALLS = [
+    *product(["date", "time", "datetime", "julianday", "unixepoch"], [None]),
+    *product(["julianday"], [None], _MODIFIERS),
+    ("datetime", None, "auto", "start of month", "+1 month", "-1 day"),
+    *product(["strftime"], ["%Y%m%d %j %H:%M:%S %f", "%s %J", "%Y-%W day %w, 100%%", "%!"], [None]),
+]
+# What later versions of SQLite have added or what depends on the zone, with the documented results.
+NEWER_SQLITE = [
+    ("strftime", "%G %g %V %U %u %e|%k|%l %I %p %P", "2023-01-01 13:05", "2022 22 52 01 7  1|13| 1 01 PM pm"),
+    ("strftime", "%F %T %R", "2023-01-01 13:05", "2023-01-01 13:05:00 13:05"),
+    ("date", "2024-01-31", "+1 month", "floor", "2024-02-29"),
+    ("date", "2024-01-31", "+1 month", "ceiling", "2024-03-02"),
+    ("datetime", "2024-01-15", "-0001-02-03 04:05", "2022-11-11 19:55:00"),
+    ("time", "10:30:00.25", "subsec", "10:30:00.250"),
+    ("unixepoch", "1970-01-01 00:00:01.5", "subsec", 1.5),
+    ("time", "2024-07-01 12:00", "localtime", "08:00:00"),
+    ("time", "2024-07-01 12:00", "utc", "16:00:00"),
+]
 SQLITE_CALLS = [
     *(case[:-1] for case in IN_EVERY_DIALECT if case[0] != "round"),
     *product(["length", "upper", "lower", "unicode"], _TEXTS),
     *product(["hex", "quote", "typeof"], [*_TEXTS, 12, 1.5, b"\0\xff"]),
     *product(["substr"], ["abcde"], [-7, -2, 0, 2, 9], [-3, 0, 2, 9]),
     *product(["substring"], ["abcde"], [-7, -2, 0, 9]),
-    *product(["date", "time", "julianday", "unixepoch"], _TIMES),
-    *product(["datetime"], _TIMES[:2], _MODIFIERS),
-    *product(["strftime"], ["%Y/%j %H:%M:%f", "%s", "%w"], _TIMES[1:3]),
+    ("date", 2460000.5),
+    ("datetime", 1700000000, "unixepoch"),
     *product(["min", "max", "ifnull"], [1, None], [2]),
     ("instr", "é🧀a", "a"),
     ("char", 129472),
@@ -224,11 +280,14 @@ SQLITE_CALLS = [
     ("printf", "%05d%%", 12),
     ("printf", "%.2f", 3),
     ("printf", "<%s>", None),
+    *product(["printf"], ["%i", "%+5d|", "%-5ld|", "%.4d", "%,d", "%#x", "%o", "%e", "%g", "%8.3G"], [1234, "2.5x"]),
+    *product(["printf"], ["%q", "%Q", "%w", "%-6s|", "%.2s"], ["it's", None]),
+    ("printf", "%c%u %s and %d", "xyz", -1, "three"),
 ]
 
 
-def evaluate(spark, dialect: str, calls) -> list:
-    columns = [dialect_function(dialect, name)(*arguments) for name, *arguments in calls]
+def evaluate(spark, dialect: str, calls, as_of: datetime | None = None) -> list:
+    columns = [dialect_function(dialect, name, as_of)(*arguments) for name, *arguments in calls]
     return list(spark.range(1).select(*columns).first())
 
 
@@ -250,23 +309,87 @@ def test_sqlite_functions_agree_with_sqlite(spark):
     assert [(call, got, want) for call, got, want in outcomes if got != want] == []
 
 
+def test_every_time_value_modifier_and_format_code_agrees_with_sqlite(spark):
+    def filled(arguments: list, value) -> list:
+        return [value if argument is None else argument for argument in arguments]
+
+    calls = (dialect_function("sqlite", name)(*filled(given, F.col("value"))) for name, *given in SQLITE_TIME_CALLS)
+    found = constant_rows(spark, zip(TIME_VALUES), "value string").select("value", *calls).collect()
+    with closing(sqlite3.connect(":memory:")) as library:
+        outcomes = [
+            (value, name, given, got, want)
+            for value, *results in found
+            for (name, *given), got in zip(SQLITE_TIME_CALLS, results, strict=True)
+            for (want,) in library.execute(f"SELECT {name}({', '.join('?' * len(given))})", filled(given, value))
+        ]
+    assert [outcome for outcome in outcomes if outcome[-2] != outcome[-1]] == []
+    assert evaluate(spark, "sqlite", [case[:-1] for case in NEWER_SQLITE]) == [case[-1] for case in NEWER_SQLITE]
+
+
+def test_numeric_settings_may_be_columns(spark):
+    rows = constant_rows(spark, [(2,), (-1,), (None,)], "n int")
+    calls = [
+        ("sqlserver", "ROUND", Decimal("995.125"), F.col("n")),
+        ("mysql", "TRUNCATE", -995.125, F.col("n")),
+        ("sqlite", "ROUND", 995.125, F.col("n")),
+        ("oracle", "INSTR", "abcabca", "a", F.col("n")),
+        ("oracle", "INSTR", "abcabca", "a", 1, F.col("n")),
+    ]
+    found = rows.select(*(dialect_function(dialect, name)(*given) for dialect, name, *given in calls)).collect()
+    assert found == [(Decimal("995.13"), -995.12, 995.13, 4, 4), (1000, -990, 995, 7, None), (None,) * 5]
+
+
+@pytest.mark.parametrize("dialect", CLOCKS)
+def test_clocks_show_the_time_that_they_are_set_to(spark, dialect):
+    assert evaluate(spark, dialect, zip(CLOCKS[dialect]), GAP) == list(CLOCKS[dialect].values())
+
+
+def test_a_clock_that_is_not_set_runs_in_the_zone_of_the_session(spark):
+    before = datetime.now(UTC).replace(tzinfo=None)
+    local, utc = evaluate(spark, "sqlserver", [("getdate",), ("getutcdate",)])
+    assert before <= utc <= datetime.now(UTC).replace(tzinfo=None) and (utc - local) / timedelta(hours=1) in (4, 5)
+
+
+def test_dice_differ_from_row_to_row(spark):
+    draws = spark.range(50).select(dialect_function("sqlite", "RANDOM")(), dialect_function("mysql", "RAND")())
+    wide, unit = map(set, zip(*draws.collect()))
+    assert len(wide) == len(unit) == 50 and min(wide) < -(2**32) and all(0 <= draw < 1 for draw in unit)
+
+
 @pytest.mark.parametrize("dialect", DIALECTS)
-def test_no_function_is_left_untested(spark, dialect):
-    changing = CLOCKS_AND_DICE[dialect].split()
-    assert None not in evaluate(spark, dialect, [(name,) for name in changing])
-    cases = SQLITE_CALLS if dialect == "sqlite" else [*IN_EVERY_DIALECT, *IN_EVERY_SERVER, *DOCUMENTED[dialect]]
-    assert {case[0] for case in cases} | set(changing) == set(DIALECTS[dialect])
+def test_no_function_is_left_untested(dialect):
+    own = SQLITE_CALLS + SQLITE_TIME_CALLS if dialect == "sqlite" else IN_EVERY_SERVER + DOCUMENTED[dialect]
+    tested = {case[0] for case in IN_EVERY_DIALECT + own} | set(CLOCKS[dialect])
+    assert tested == set(DIALECTS[dialect]) - {"rand", "random"}
 
 
 def test_what_has_no_counterpart_is_refused(spark):
     with pytest.raises(LookupError, match="postgres has no function LEN"):
         dialect_function("postgres", "LEN")
-    with pytest.raises(ValueError, match="%U"):
-        dialect_function("mysql", "DATE_FORMAT")(F.col("moment"), "%Y %U")
+    with pytest.raises(ValueError, match="TZR"):
+        dialect_function("oracle", "TO_CHAR")(F.col("moment"), "YYYY TZR")
+
+
+def test_a_chosen_function_is_evaluated_on_every_row(spark, odd_source):
+    found = dialect_function_parity(spark, odd_source, "postgres", "left", ["company_name", "-3"])
+    assert dict(found.select("row_key", "value").collect()) == {
+        row["customer_id"]: row["company_name"] and row["company_name"][:-3]
+        for row in table_rows(odd_source, "customer_accounts")
+    }
+
+
+def test_the_standard_calls_give_a_value_for_every_row(spark, odd_source):
+    found = {row[:4]: row.value for row in dialect_function_parity(spark, odd_source).collect()}
+    assert len(found) == sum(len(table_rows(odd_source, table)) * len(own) for table, own in STANDARD_CALLS.items())
+    assert {key[2:] for key in found} == {key[2:] for key, value in found.items() if value is not None}
+    assert {value for key, value in found.items() if key[3] == "GETDATE()"} == {"2025-01-01 00:00:00"}
+    for order in table_rows(odd_source, "order_headers"):
+        key = "order_headers", str(order["order_id"]), "oracle", "TRUNC(order_date)"
+        assert found[key] == (order["order_date"] and f"{order['order_date'].date()} 00:00:00")
 
 
-def test_the_parity_report_counts_the_rows_that_differ(spark, odd_source):
-    report = {(row.dialect, row.function_name): row for row in dialect_function_parity(spark, odd_source).collect()}
+def test_the_migration_report_counts_the_rows_that_differ(spark, odd_source):
+    report = {(row.dialect, row.function_name): row for row in dialect_migration_report(spark, odd_source).collect()}
     countries = [row["country"] for row in table_rows(odd_source, "customer_accounts") if row["country"] is not None]
     assert report["sqlserver", "LEN"].rows_differing == sum(country.endswith(" ") for country in countries) > 0
     assert report["mysql", "LENGTH"].rows_differing == sum(not country.isascii() for country in countries) > 0
