@@ -5,9 +5,10 @@ import importlib
 import inspect
 import logging
 import pkgutil
-from collections.abc import Callable, Sequence
+from collections.abc import Callable, Mapping, Sequence
 from datetime import date, datetime
 from decimal import Decimal
+from types import ModuleType
 
 from pyspark.sql import DataFrame
 
@@ -15,6 +16,8 @@ import docloom.jobs
 from docloom.session import build_session
 from docloom.sources.store import Store
 
+type Job = Callable[..., DataFrame]
+
 RESULT_TABLE = "result"
 
 # How a job's parameter of each type becomes an option. Parameters of other types are for Python callers only.
@@ -31,22 +34,28 @@ _OPTION_FORMS = {
 }
 
 
-def find_jobs() -> dict[str, Callable[..., DataFrame]]:
-    """Every public function in ``docloom.jobs`` whose parameters begin with ``spark`` and ``source``."""
-    jobs = {}
-    for found in pkgutil.walk_packages(docloom.jobs.__path__, "docloom.jobs."):
-        for name, function in inspect.getmembers(importlib.import_module(found.name), inspect.isfunction):
-            is_own = function.__module__ == found.name and not name.startswith("_")
-            if is_own and list(inspect.signature(function).parameters)[:2] == ["spark", "source"]:
-                jobs[name] = function
-    return jobs
+def find_jobs() -> dict[str, Job]:
+    """The jobs of all modules in ``docloom.jobs``."""
+    modules = pkgutil.walk_packages(docloom.jobs.__path__, "docloom.jobs.")
+    return {name: job for found in modules for name, job in jobs_in(importlib.import_module(found.name)).items()}
+
+
+def jobs_in(module: ModuleType) -> dict[str, Job]:
+    """A module's own public functions whose parameters begin with ``spark`` and ``source``."""
+    return {
+        name: function
+        for name, function in inspect.getmembers(module, inspect.isfunction)
+        if function.__module__ == module.__name__
+        and not name.startswith("_")
+        and list(inspect.signature(function).parameters)[:2] == ["spark", "source"]
+    }
 
 
-def build_parser() -> argparse.ArgumentParser:
+def build_parser(jobs: Mapping[str, Job] | None = None) -> argparse.ArgumentParser:
     """One subcommand per job, with the job's own parameters as its options."""
     parser = argparse.ArgumentParser(prog="docloom", description=docloom.__doc__)
     commands = parser.add_subparsers(title="jobs", metavar="JOB", required=True)
-    for name, job in find_jobs().items():
+    for name, job in (jobs or find_jobs()).items():
         description = inspect.getdoc(job)
         command = commands.add_parser(name, help=description.splitlines()[0], description=description)
         command.set_defaults(job=job)
@@ -64,9 +73,9 @@ def build_parser() -> argparse.ArgumentParser:
     return parser
 
 
-def main(arguments: Sequence[str] | None = None) -> int:
+def main(arguments: Sequence[str] | None = None, jobs: Mapping[str, Job] | None = None) -> int:
     """Run one job. The exit status is 0 if it succeeds and 1 if it fails."""
-    options = vars(build_parser().parse_args(arguments))
+    options = vars(build_parser(jobs).parse_args(arguments))
     job, rows_shown, result_location = options.pop("job"), options.pop("show"), options.pop("result_location", None)
     logging.basicConfig()
     logging.getLogger("docloom").setLevel(logging.INFO)

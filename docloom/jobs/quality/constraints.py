@@ -12,14 +12,19 @@ from docloom.operators.frames import union_all
 from docloom.operators.rules import ColumnRule
 from docloom.plans.relationships import many_to_one
 
+# The check constraints by table and column, as a database's catalog lists them.
+CHECK_CONSTRAINTS = (
+    ("order_details", "unit_price", "unit_price >= 0"),
+    ("order_details", "quantity", "quantity > 0"),
+    ("order_details", "discount", "discount >= 0 AND discount <= 1"),
+    ("products", "unit_price", "unit_price >= 0"),
+    ("products", "units_in_stock", "units_in_stock >= 0"),
+    ("products", "units_on_order", "units_on_order >= 0"),
+    ("products", "reorder_level", "reorder_level >= 0"),
+)
+
 COLUMN_RULES = (
-    ColumnRule("order_details", "unit_price", rules.NON_NEGATIVE),
-    ColumnRule("order_details", "quantity", rules.POSITIVE),
-    ColumnRule("order_details", "discount", rules.ZERO_TO_ONE),
-    ColumnRule("products", "unit_price", rules.NON_NEGATIVE),
-    ColumnRule("products", "units_in_stock", rules.NON_NEGATIVE),
-    ColumnRule("products", "units_on_order", rules.NON_NEGATIVE),
-    ColumnRule("products", "reorder_level", rules.NON_NEGATIVE),
+    *(rules.rule_for_check(*constraint) for constraint in CHECK_CONSTRAINTS),
     ColumnRule("products", "discontinued", rules.accepted_values("0", "1")),
     ColumnRule("customer_accounts", "customer_id", rules.NON_BLANK),
     ColumnRule("customer_accounts", "company_name", rules.REQUIRED),

@@ -7,21 +7,26 @@ from decimal import Decimal
 import pytest
 from pyspark.sql import functions as F
 
+from docloom.domain.orders import ORDER_LINE_TESTS, ORDER_LINES
 from docloom.functions.literals import sql_literal
 from docloom.functions.numbers import mean_to_cents
 from docloom.jobs import equivalent_sql
 from docloom.jobs.analytics.buckets import bucket_cardinality
+from docloom.jobs.bulk.validation import document_quality_suite
 from docloom.jobs.quality.columns import column_profile
 from docloom.jobs.quality.reconciliation import reconciliation_ledger
 from docloom.jobs.relational.orders import product_sales_for_year, register_status_text
 from docloom.jobs.relational.products import product_catalog_xml
-from docloom.jobs.scalars.columns import line_number_functions
+from docloom.jobs.scalars.columns import customer_text_functions, line_number_functions
+from docloom.jobs.table_changes.orders import delete_where
+from docloom.jobs.warehouse.tables import warehouse_flat_view, warehouse_import, warehouse_reconciliation
 from docloom.operators import rules
 from docloom.operators.buckets import cardinality_sql
 from docloom.operators.frames import constant_rows
 from docloom.operators.joins import where_not_in
 from docloom.operators.profiles import schema_changes
 from tests.compare import assert_same_rows, rows_of, sql_rows, table_rows
+from tests.odd_tables import write_tables
 
 
 def about(number: int):
@@ -140,6 +145,36 @@ def test_a_row_gets_every_reason_that_applies(spark):
     assert [row[0] for row in found] == [["non_empty_guid"], [], ["required", "non_empty_guid"]]
 
 
+def test_a_delete_reports_how_many_rows_went(spark, odd_source, store):
+    remaining = delete_where(spark, odd_source, store.root.location).count()
+    deleted = len(table_rows(odd_source, "order_headers")) - remaining
+    assert store.current().properties["changed_rows"]["deleted"] == deleted > 0
+
+
+def test_quality_results_are_stored_with_their_spec_hash(spark, odd_source, store):
+    results = rows_of(document_quality_suite(spark, odd_source, store.root.location))
+    assert len(results) == len(ORDER_LINE_TESTS)
+    assert_same_rows(store.read("results"), [row | {"spec_hash": ORDER_LINES.spec_hash} for row in results])
+
+
+def test_the_warehouse_reconciliation_adds_one_ledger_row_per_run(spark, odd_source, store):
+    for run_id in ("first", "first", "second"):
+        warehouse_reconciliation(spark, odd_source, store.root.location, run_id)
+    (figures,) = sql_rows(odd_source, equivalent_sql("warehouse_reconciliation"))
+    expected = [{"run_id": run_id} | figures for run_id in ("first", "second")]
+    assert_same_rows(store.read("ledger").drop("recorded_at"), expected)
+
+
+def test_an_import_serves_as_the_source_of_other_warehouse_jobs(spark, odd_source, output):
+    warehouse_import(spark, odd_source, output)
+    assert_same_rows(warehouse_flat_view(spark, output), sql_rows(odd_source, equivalent_sql("warehouse_flat_view")))
+
+
+def test_titles_begin_in_upper_case_and_not_in_title_case(spark, tmp_path):
+    source = write_tables(tmp_path, {"customer_accounts": [("A", None, None, "ǆep  ßa o'NEIL", *[None] * 7)]})
+    assert customer_text_functions(spark, source).first().title_caps == "Ǆep  SSa O'neil"
+
+
 def test_the_comparison_notices_differences():
     for other in ([{"a": 1}], [{"a": 1}, {"a": 2}], [{"a": 1}, {"b": 1}], [{"a": 1}, {"a": None}]):
         with pytest.raises(AssertionError):

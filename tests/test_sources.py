@@ -186,6 +186,8 @@ def database_url(spark, sample_source) -> str:
         rows = load(spark, sample_source, table)
         text_key = {"createTableColumnTypes": "CUSTOMER_ID VARCHAR(99)"} if table == "customer_accounts" else {}
         rows.toDF(*map(str.upper, rows.columns)).write.options(**text_key).jdbc(f"{url};create=true", table)
+    prefixed = spark.range(1000).selectExpr("format_string('ACCOUNT-%06d', id) AS CODE")
+    prefixed.write.option("createTableColumnTypes", "CODE VARCHAR(99)").jdbc(url, "prefixed")
     return url
 
 
@@ -197,7 +199,9 @@ def test_a_database_extract_equals_its_source_and_feeds_other_jobs(spark, sample
     assert {row.table_name: row.row_count for row in report.collect()} == counts
 
 
-@pytest.mark.parametrize(("table", "key"), [("order_details", "order_id"), ("customer_accounts", "customer_id")])
+@pytest.mark.parametrize(
+    ("table", "key"), [("order_details", "order_id"), ("customer_accounts", "customer_id"), ("prefixed", "code")]
+)
 def test_slices_are_of_about_equal_size(spark, database_url, table, key):
     rows = read_table(spark, Database(database_url), table, key, 4)
     sizes = [size for _, size in rows.selectExpr("spark_partition_id() AS slice").groupBy("slice").count().collect()]
