@@ -20,7 +20,7 @@ from docloom.llm.corpus import document_key
 from docloom.llm.similarity import Similarity, shared_buckets, similar_groups
 from docloom.llm.union_find import with_roots
 from docloom.operators.frames import large_expression
-from docloom.operators.joins import join_summary
+from docloom.operators.joins import join_summary, where_maybe_in
 from docloom.sources.scratch import materialize, working_tables
 
 # In UTF-32, a shingle can be cut out in constant time, wherever in the line it is.
@@ -59,10 +59,12 @@ class LineMinHash:
         # Only the lowest few hashes per bin can be minima, so the rest are discarded before the costly aggregate.
         # The opening shingles always compete, since a line that repeats itself has fewer than its length suggests.
         ceiling = F.expr(f"{_CONTENDERS_PER_BIN * bins * _CHARACTER_BYTES << 31} DIV length(encoded) AS ceiling")
+        # Adding a zero that Spark takes for unpredictable keeps it from hashing once more for the filter.
+        hashed = F.shiftrightunsigned(self._shingle(F.col("encoded"), F.col("start")), 33) + F.spark_partition_id() * 0
         contenders = (
             encoded.select("*", ceiling)
             .select("*", F.posexplode(self._starts(F.col("encoded"))).alias("place", "start"))
-            .withColumn("hash", F.shiftrightunsigned(self._shingle(F.col("encoded"), F.col("start")), 33))
+            .withColumn("hash", hashed)
             .where(f"place < {bins} OR hash <= ceiling")
             .selectExpr(*_LINE_KEY, "place", "int(hash) AS hash", f"int(hash % {bins}) AS bin")
         )
@@ -115,11 +117,18 @@ def repeated_lines(documents: DataFrame, method: LineMinHash = LineMinHash()) ->
     )
     with working_tables(documents.sparkSession) as keep:
         nodes = keep(method.sign(lines).withColumn("node", F.monotonically_increasing_id()))
-        members = keep(shared_buckets(nodes))
-        candidates = members.select("node", F.lit(True).alias("is_candidate")).distinct()
-        involved = nodes.drop("buckets").join(candidates, "node", "left").where("copies > 1 OR is_candidate")
+        members = shared_buckets(nodes, keep)
+        wanted = keep(
+            members.selectExpr("node", "TRUE AS is_candidate")
+            .union(nodes.where("copies > 1").selectExpr("node", "FALSE"))
+            .groupBy("node")
+            .agg(F.bool_or("is_candidate").alias("is_candidate"))
+        )
+        involved = keep(where_maybe_in(nodes.select("node", *_LINE_KEY), "node", wanted).join(wanted, "node"))
         occurrences = keep(
-            lines.join(involved.hint("shuffle_hash"), _LINE_KEY).selectExpr(
+            where_maybe_in(lines, "line_hash", involved)
+            .join(involved.hint("shuffle_hash"), _LINE_KEY)
+            .selectExpr(
                 "node",
                 "struct(document.doc_id IS NULL AS has_no_id, document, line_no) AS place",
                 "IF(is_candidate, line, NULL) AS text",

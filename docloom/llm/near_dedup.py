@@ -21,7 +21,7 @@ from docloom.llm.batches import text_slices
 from docloom.llm.corpus import WORD, document_key, texts_of
 from docloom.llm.similarity import Similarity, shared_buckets, similar_groups
 from docloom.llm.union_find import with_roots
-from docloom.operators.joins import join_summary
+from docloom.operators.joins import join_summary, where_maybe_in
 from docloom.sources.scratch import materialize, working_tables
 
 _SCRAMBLE = np.uint64(0x9E3779B97F4A7C15)
@@ -104,10 +104,11 @@ def _with_keepers(documents: DataFrame, method: TensoredMinHash) -> DataFrame:
             .agg(first.alias("document"))
             .withColumn("node", F.monotonically_increasing_id())
         )
-        members = keep(shared_buckets(nodes.withColumn("buckets", method.table_keys("half_keys"))))
-        candidates = nodes.join(members.select("node").distinct(), "node").select("node", "document")
-        fetched = texts.join(candidates.hint("shuffle_hash"), "document").select("node", "text").distinct()
-        roots = similar_groups(members, keep(fetched), Similarity(method.shingles, method.percent), keep)
+        members = shared_buckets(nodes.withColumn("buckets", method.table_keys("half_keys")), keep)
+        candidates = keep(nodes.join(members.select("node").distinct(), "node").select("node", "document"))
+        fetched = where_maybe_in(texts, "document", candidates).join(candidates.hint("shuffle_hash"), "document")
+        fetched = keep(fetched.select("node", "text").distinct())
+        roots = similar_groups(members, fetched, Similarity(method.shingles, method.percent), keep)
 
         grouped = keep(with_roots(nodes.drop("half_keys"), roots))
         keepers = join_summary(grouped, grouped.groupBy("root").agg(first.alias("keeper")), ["root"])

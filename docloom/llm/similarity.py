@@ -1,10 +1,14 @@
 """From MinHash buckets to groups of similar texts, with every link verified on the full shingle sets.
 
-No bucket is capped. A handful of texts in a bucket are simply compared. The texts of larger buckets go through
-the prefix and position filters of Xiao et al., "Efficient similarity joins for near duplicate detection" (2008),
-which lose no link: two sets can only be similar if they meet among their rarest shingles. Texts that merely share
-a passage drop out there. True copies are each compared with one central text, and after that only texts that are
-still in different groups are compared. So a group of a million copies takes about a million comparisons.
+No bucket is capped, and no link within a bucket is lost. Each text is first compared with one leading text, and
+after that only texts that are still in different groups are compared. So a million copies take about a million
+comparisons. Two exact filters keep unlike texts apart:
+
+* The texts of crowded buckets go through the prefix and position filters of Xiao et al., "Efficient similarity
+  joins for near duplicate detection" (2008): two sets can only be similar if they meet among their rarest shingles.
+  Texts that merely share a passage never become a pair.
+* Every set has a short sketch in which each of its shingles flips one bit. Two sets differ in at least as many
+  shingles as their sketches differ in bits, which settles most pairs before their texts are moved.
 
 All of this is built from DataFrame functions alone.
 """
@@ -16,11 +20,13 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from docloom.llm.union_find import component_roots, with_roots
-from docloom.operators.frames import evaluate_once
-from docloom.operators.joins import join_summary
+from docloom.operators.joins import join_summary, where_maybe_in
 from docloom.sources.scratch import Materialize
 
-HANDFUL = 6
+# A bucket with more members than this is crowded.
+CROWD = 48
+
+_SKETCH_WORDS = 16
 
 
 @dataclass(frozen=True)
@@ -30,15 +36,29 @@ class Similarity:
     shingles: Callable[[Column], Column]
     percent: int
 
-    def set_of(self, text: str) -> Column:
-        return F.array_distinct(self.shingles(F.col(text)))
+    def members_of(self, texts: DataFrame) -> DataFrame:
+        """For each member of each text's set: ``node``, the set's ``size``, and the ``shingle`` as a hash."""
+        # In this form Spark builds each set only once, and runs through it in generated code.
+        sets = texts.select("node", F.array_distinct(self.shingles(F.col("text"))).alias("shingles"))
+        members = sets.selectExpr("node", "size(shingles) AS size", "explode_outer(shingles) AS shingle")
+        return members.withColumn("shingle", F.xxhash64("shingle"))
+
+    def is_met(self, sizes: Column, differing: Column) -> Column:
+        """Whether two sets of these ``sizes`` together are similar, if so many shingles are in only one of them."""
+        return differing * (100 + self.percent) <= sizes * (100 - self.percent)
+
+    @property
+    def is_possible(self) -> Column:
+        """Whether the sketches of the sets ``a`` and ``b`` leave it open that they are similar."""
+        flipped = " + ".join(f"bit_count(a.bits_{at} ^ b.bits_{at})" for at in range(_SKETCH_WORDS))
+        return self.is_met(F.expr("a.size + b.size"), F.expr(flipped))
 
 
-def shared_buckets(signed: DataFrame) -> DataFrame:
+def shared_buckets(signed: DataFrame, keep: Materialize) -> DataFrame:
     """From rows of ``node`` and its ``buckets``: ``bucket``, ``node`` and ``members``, where these are two or more."""
     entries = signed.select("node", F.explode("buckets").alias("bucket"))
-    shared = entries.groupBy("bucket").agg(F.count("*").alias("members")).where("members > 1")
-    return join_summary(entries, shared.hint("shuffle_hash"), ["bucket"])
+    shared = keep(entries.groupBy("bucket").agg(F.count("*").alias("members")).where("members > 1"))
+    return keep(where_maybe_in(entries, "bucket", shared).join(shared.hint("shuffle_hash"), "bucket"))
 
 
 def similar_groups(members: DataFrame, texts: DataFrame, similarity: Similarity, keep: Materialize) -> DataFrame:
@@ -46,34 +66,59 @@ def similar_groups(members: DataFrame, texts: DataFrame, similarity: Similarity,
 
     Any two similar texts that share a bucket end up in one group.
     """
-    crowd = texts.join(members.where(f"members > {HANDFUL}").select("node").distinct(), "node")
-    entries = keep(_with_hubs(keep(_rare_shingles(crowd, similarity, keep))))
-    spokes = entries.where("node <> hub.node AND size <= hub.reach AND hub.size <= reach").select("node", "hub.node")
-    links = _verified(_pairs_in_handfuls(members).union(spokes), texts, similarity)
-    roots = component_roots(keep(links), keep)
+    sketches = keep(_sketches(texts, similarity))
+    uncrowded = members.where(f"members <= {CROWD}")
+    crowd = texts.join(members.where(f"members > {CROWD}").select("node").distinct(), "node")
+    entries = keep(_with_hubs(keep(_rare_shingles(keep(crowd), similarity))))
 
-    remaining = keep(_pairs_across_groups(keep(_with_groups(entries, roots))))
-    if remaining.isEmpty() or (further := keep(_verified(remaining, texts, similarity))).isEmpty():
-        return roots
-    return component_roots(roots.union(further), keep)
+    leading = uncrowded.select("node", F.min("node").over(Window.partitionBy("bucket"))).union(
+        entries.where("size <= hub.reach AND hub.size <= reach").select("node", "hub.node")
+    )
+    roots = component_roots(keep(_verified(_possible(leading, sketches, similarity), texts, similarity)), keep)
+
+    in_crowds = _possible(_pairs_across_groups(keep(_with_groups(entries, roots))), sketches, similarity)
+    in_others = _possible_across_groups(uncrowded, with_roots(sketches, roots), similarity)
+    further = keep(_verified(in_crowds.union(in_others).distinct(), texts, similarity))
+    return roots if further.isEmpty() else component_roots(roots.union(further), keep)
 
 
-def _pairs_in_handfuls(members: DataFrame) -> DataFrame:
-    nodes = F.sort_array(F.collect_list("node")).alias("nodes")
-    handfuls = members.where(f"members <= {HANDFUL}").groupBy("bucket").agg(nodes)
-    return handfuls.selectExpr("explode(nodes) AS a", "explode(nodes) AS b").where("a < b")
+def _sketches(texts: DataFrame, similarity: Similarity) -> DataFrame:
+    """Per ``node``, the ``size`` of its set and the words of its sketch."""
+    flips = similarity.members_of(texts).selectExpr(
+        "node", f"(shingle >> 6) & {_SKETCH_WORDS - 1} AS word", "shiftleft(1L, int(shingle & 63)) AS bit"
+    )
+    words = (f"coalesce(bit_xor(bit) FILTER (WHERE word = {at}), 0) AS bits_{at}" for at in range(_SKETCH_WORDS))
+    return flips.groupBy("node").agg(F.count("*").alias("size"), *map(F.expr, words))
 
 
-def _rare_shingles(texts: DataFrame, similarity: Similarity, keep: Materialize) -> DataFrame:
+def _possible(pairs: DataFrame, sketches: DataFrame, similarity: Similarity) -> DataFrame:
+    """The distinct pairs of nodes that their sketches don't rule out."""
+    ends = pairs.toDF("x", "y").where("x <> y").selectExpr("least(x, y) AS node_a", "greatest(x, y) AS node_b")
+    sketched = ends.distinct()
+    for end in ("a", "b"):
+        own = sketches.selectExpr(f"node AS node_{end}", f"struct(*) AS {end}")
+        sketched = join_summary(sketched, own, [f"node_{end}"])
+    return _without_sketches(sketched.where(similarity.is_possible))
+
+
+def _possible_across_groups(uncrowded: DataFrame, sketches: DataFrame, similarity: Similarity) -> DataFrame:
+    """Likewise for nodes with different roots in one bucket. Buckets of two were settled by their leading text."""
+    sketched = uncrowded.where("members > 2").join(sketches, "node")
+    is_open = F.expr("a.bucket = b.bucket AND a.node < b.node AND a.root <> b.root")
+    return _without_sketches(sketched.alias("a").join(sketched.alias("b"), is_open & similarity.is_possible))
+
+
+def _without_sketches(pairs: DataFrame) -> DataFrame:
+    return pairs.selectExpr("a.node AS node_a", "b.node AS node_b", "a.size + b.size AS sizes")
+
+
+def _rare_shingles(texts: DataFrame, similarity: Similarity) -> DataFrame:
     """The shingles of each text that could be the rarest one it has in common with a similar text.
 
     Two such texts can share at most the shingles from that one on. ``reach`` is the largest ``size`` that the other
     text may have for this to be enough.
     """
-    hashes = F.transform(similarity.set_of("text"), lambda shingle: F.xxhash64(shingle))
-    shingles = keep(texts.select("node", hashes.alias("hashes"))).selectExpr(
-        "node", "size(hashes) AS size", "explode(hashes) AS shingle"
-    )
+    shingles = similarity.members_of(texts)
     frequencies = shingles.groupBy("shingle").agg(F.count("*").alias("frequency")).where("frequency > 1")
     commonest_first = Window.partitionBy("node").orderBy(F.desc("frequency"), "shingle")
     return (
@@ -119,10 +164,8 @@ def _pairs_across_groups(entries: DataFrame) -> DataFrame:
 
 
 def _verified(pairs: DataFrame, texts: DataFrame, similarity: Similarity) -> DataFrame:
-    joined = pairs.toDF("a", "b").selectExpr("least(a, b) AS a", "greatest(a, b) AS b").distinct()
     for end in ("a", "b"):
-        joined = join_summary(joined, texts.selectExpr(f"node AS {end}", f"text AS text_{end}"), [end])
-    sets = evaluate_once(joined, set_a=similarity.set_of("text_a"), set_b=similarity.set_of("text_b"))
-    common, both = F.size(F.array_intersect("set_a", "set_b")), F.size("set_a") + F.size("set_b")
-    is_similar = common.cast("long") * (100 + similarity.percent) >= both.cast("long") * similarity.percent
-    return sets.where(is_similar).select("a", "b")
+        pairs = join_summary(pairs, texts.selectExpr(f"node AS node_{end}", f"text AS text_{end}"), [f"node_{end}"])
+    common = F.array_intersect(similarity.shingles(F.col("text_a")), similarity.shingles(F.col("text_b")))
+    differing = F.col("sizes") - 2 * F.size(common)
+    return pairs.where(similarity.is_met(F.col("sizes"), differing)).select("node_a", "node_b")

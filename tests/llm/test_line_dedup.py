@@ -50,7 +50,7 @@ def brute_force(rows: list[tuple]) -> Counter:
 @pytest.mark.parametrize("rows", [ROWS, []], ids=["odd rows", "no rows"])
 def test_the_first_line_of_each_component_stays_and_no_python_runs(spark, rows, monkeypatch):
     written, steps = scratch._written, []
-    monkeypatch.setattr(scratch, "_written", lambda step, location: steps.append(step) or written(step, location))
+    monkeypatch.setattr(scratch, "_written", lambda step, at, **how: steps.append(step) or written(step, at, **how))
 
     result = dedup_lines(documents(spark, rows))
     found = result.collect()

@@ -15,7 +15,7 @@ from tests.llm.texts import ODD_ROWS, brute_force_roots, by_id, documents, edite
 
 BASE, LONG, DRIFTING = prose(1, 200), prose(2, 20_000), prose(3, 400).split()
 TEXTS = [
-    *(edited(BASE, seed, 1 + seed % 7) for seed in range(40)),
+    *(edited(BASE, seed, 1 + seed % 7) for seed in range(120)),
     *(f"{prose(4, 150)} {prose(100 + seed, 5 * seed)}" for seed in range(15)),
     *(" ".join(DRIFTING[start : start + 150]) for start in range(0, 200, 10)),
     BASE.upper().replace(" ", "\t\n"),
@@ -59,21 +59,21 @@ def test_dropping_leaves_one_whole_row_per_component(spark):
 def test_few_minhashes_serve_many_tables(spark):
     method = TensoredMinHash(3, 85)
     halves = spark.range(1).select(F.lit(list(range(method.halves))).alias("halves"))
-    assert (method.halves * method.half_hashes, len(set(halves.select(method.table_keys("halves")).first()[0]))) == (
-        24,
-        66,
-    )
+    tables = set(halves.select(method.table_keys("halves")).first()[0])
+    assert (method.halves * method.half_hashes, len(tables)) == (24, 66)
 
 
 def groups_in_one_bucket(spark, sets: list[set]) -> list[int]:
     rows = [(node, " ".join(map(str, own))) for node, own in enumerate(sets)]
     texts = constant_rows(spark, rows, "node long, text string")
-    members = shared_buckets(texts.withColumn("buckets", F.lit([0])))
+    members = shared_buckets(texts.withColumn("buckets", F.lit([0])), materialize)
     roots = dict(similar_groups(members, texts, Similarity(lambda text: F.split(text, " "), 80), materialize).collect())
     return [roots.get(node, node) for node in range(len(sets))]
 
 
-def test_a_crowded_bucket_loses_no_link(spark):
+@pytest.mark.parametrize("crowd", [2, 1000], ids=["crowded", "not crowded"])
+def test_a_bucket_loses_no_link(spark, monkeypatch, crowd):
+    monkeypatch.setattr(similarity, "CROWD", crowd)
     dice = random.Random(1)
     sets = [set(dice.sample(range(16), dice.randint(4, 11))) for _ in range(300)]
     expected = brute_force_roots(sets, 80)
@@ -81,13 +81,13 @@ def test_a_crowded_bucket_loses_no_link(spark):
 
 
 def test_a_crowded_bucket_takes_about_one_comparison_per_text(spark, monkeypatch):
-    verified, compared = similarity._verified, []
+    possible, compared = similarity._possible, []
 
     def counting(pairs, *rest):
         compared.append(pairs.distinct().count())
-        return verified(pairs, *rest)
+        return possible(pairs, *rest)
 
-    monkeypatch.setattr(similarity, "_verified", counting)
+    monkeypatch.setattr(similarity, "_possible", counting)
     copies = [set(range(50)) - {node % 50} | {f"own{node}"} for node in range(1000)]
     quoting = [set(range(50)) | {f"own{node}-{word}" for word in range(15)} for node in range(1000)]
     assert groups_in_one_bucket(spark, copies + quoting) == [0] * 1000 + list(range(1000, 2000))
