@@ -3,11 +3,6 @@
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-SCHEMAS = {
-    "documents": "doc_id bigint, text string, lang string, source string, n_chars bigint",
-    "conversations": "conv_id bigint, turn bigint, role string, text string",
-}
-
 WORD = r"[^\x20\x09-\x0D]+"
 
 
