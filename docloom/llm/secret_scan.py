@@ -145,8 +145,8 @@ def scan_secrets(
         span_list = pa.list_(pa.struct({"kind": pa.string(), "start": pa.int64(), "end": pa.int64()}))
         for batch in text_slices(batches, 2**22):
             # One pass of an automaton clears most texts far faster than Python's backtracking matcher.
-            suspects = pc.if_else(pc.match_substring_regex(batch["text"], any_pattern), batch["text"], None)
-            spans = [spans_in(text) if text else [] for text in suspects.to_pylist()]
+            texts, suspects = batch["text"], pc.match_substring_regex(batch["text"], any_pattern).to_pylist()
+            spans = [spans_in(texts[row].as_py()) if is_suspect else [] for row, is_suspect in enumerate(suspects)]
             yield pa.record_batch({"doc_id": batch["doc_id"], "spans": pa.array(spans, span_list)})
 
     return texts_of(documents).mapInArrow(scan, "doc_id long, spans array<struct<kind string, start long, end long>>")
