@@ -18,7 +18,7 @@ from docloom.llm.batches import byte_set, cut_bytes, flat_bytes, joined_ranges,
 from docloom.llm.corpus import texts_of
 
 ID_TYPE = np.dtype("<u4")
-REMEMBERED_BYTES = 2**25
+REMEMBERED_BYTES = 2**23
 
 _ALPHANUMERIC = byte_set((string.ascii_letters + string.digits).encode())
 _ENDS_WORD = byte_set(b" \n.,;:!?")
@@ -45,7 +45,7 @@ def token_pieces(documents: DataFrame, tokenizer_file: str, *, longest: int, end
         if "encoder" not in shared.value:
             shared.value["encoder"] = FragmentEncoder(shared.value["definition"])
         encoder = shared.value["encoder"]
-        for batch in text_slices(batches, 2**22):
+        for batch in text_slices(batches, 2**21):
             ids, bounds = encoder.encode(batch["text"])
             ids, sizes = np.insert(ids, bounds[1:], end_id), np.diff(bounds) + 1
             counts = -(-sizes // longest)
@@ -111,6 +111,8 @@ class FragmentEncoder:
         bounds = np.searchsorted(np.cumsum(self._token_bytes[ids]), flat_bytes(new)[1], side="right")
         self._known = pa.concat_arrays([self._known, new])
         self._known_ids = pa.concat_arrays([self._known_ids, cut_bytes(ids.view(np.uint8), bounds * ID_TYPE.itemsize)])
+        # Arrays that keep growing never fit the blocks that the pool holds back for reuse.
+        pa.default_memory_pool().release_unused()
         return self._known_ids.take(places)
 
     def _tokenized(self, inputs: list, is_pretokenized: bool = False) -> tuple[np.ndarray, np.ndarray]:
