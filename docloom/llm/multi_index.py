@@ -17,36 +17,36 @@ class MultiIndex:
     """
 
     def __init__(self, codes: np.ndarray):
-        self.codes = codes
+        self.words = np.ascontiguousarray(codes.T)
         self.bits = 64 * codes.shape[1]
         # About one code per table entry balances empty probes against false candidates.
         self._width = int(np.clip(len(codes).bit_length() - 1, 4, 16))
         self.tables = -(-self.bits // self._width)
 
         entries = self.entries(codes).ravel()
-        self._rows = np.argsort(entries, kind="stable") // self.tables
-        self._sizes = np.bincount(entries, minlength=self.tables << self._width)
-        self._starts = np.cumsum(self._sizes) - self._sizes
+        sizes = np.bincount(entries, minlength=self.tables << self._width)
+        # Probes jump about, so they are as fast as these arrays are small.
+        self._rows, self._sizes, self._starts = (
+            numbers.astype(np.min_scalar_type(-numbers.max() - 1))
+            for numbers in (np.argsort(entries, kind="stable") // self.tables, sizes, np.cumsum(sizes) - sizes)
+        )
 
         masks = np.arange(2**self._width)
-        rings = [masks[np.bitwise_count(masks) == flips] for flips in range(self._width + 1)]
-        by_radius = [rings[radius // self.tables] for radius in range(self.bits + 1)]
-        self._probe_masks = np.concatenate(by_radius)
-        self._probe_tables = np.repeat(np.arange(self.bits + 1) % self.tables, list(map(len, by_radius)))
-        self._probes_before = np.cumsum([0, *map(len, by_radius)])
+        self._rings = [masks[np.bitwise_count(masks) == flips] for flips in range(self._width + 1)]
 
     def entries(self, codes: np.ndarray) -> np.ndarray:
         """For each code and table, the number of its entry among those of all tables."""
         bits = np.unpackbits(codes.view(np.uint8), axis=1, count=self.tables * self._width)
-        entries = np.tile(np.arange(self.tables), (len(codes), 1))
-        for column in range(0, bits.shape[1], self.tables):
-            entries = entries << 1 | bits[:, column : column + self.tables]
-        return entries
+        substrings = (1 << np.arange(self._width)) @ bits.reshape(len(codes), self._width, self.tables)
+        return np.arange(self.tables) << self._width | substrings
 
     def probe(self, entries: np.ndarray, covered: int, radius: int) -> np.ndarray:
         """The rows, with repeats, that probing adds when the radius grows from ``covered``."""
-        probes = slice(self._probes_before[covered + 1], self._probes_before[radius + 1])
-        probed = entries.take(self._probe_tables[probes]) ^ self._probe_masks[probes]
+        probes = []
+        for flips in range((covered + 1) // self.tables, radius // self.tables + 1):
+            done = flips * self.tables
+            probes.append(entries[max(covered + 1 - done, 0) : radius + 1 - done, None] ^ self._rings[flips])
+        probed = np.concatenate(probes, axis=None)
         return self._rows.take(joined_ranges(self._starts.take(probed), self._sizes.take(probed)))
 
 
@@ -57,15 +57,15 @@ class HammingSearch:
         self.radius = -1
         self._index, self._code = index, code
         self._entries = index.entries(code[None])[0]
-        self._is_found = np.zeros(len(index.codes), bool)
-        self._distances = np.full(len(index.codes), index.bits + 1, np.int16)
+        self._is_found = np.zeros(index.words.shape[1], bool)
+        self._distances = np.full(index.words.shape[1], index.bits + 1, np.int16)
 
     def widen(self, radius: int) -> np.ndarray:
         """All rows whose codes are within ``radius``, except those that were within the previous one."""
         was_found = self._is_found.copy()
         self._is_found[self._index.probe(self._entries, self.radius, radius)] = True
         new = np.flatnonzero(self._is_found ^ was_found)
-        differing = np.bitwise_count(self._index.codes.take(new, axis=0) ^ self._code)
-        self._distances[new] = sum(differing.T.astype(np.int16))
+        differing = np.bitwise_count(self._index.words.take(new, axis=1) ^ self._code[:, None])
+        self._distances[new] = differing.sum(axis=0, dtype=np.int16)
         covered, self.radius = self.radius, radius
         return np.flatnonzero((self._distances > covered) & (self._distances <= radius))

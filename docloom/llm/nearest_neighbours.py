@@ -24,6 +24,7 @@ from docloom.operators.sorting import desc
 from docloom.sources.scratch import materialize
 
 _ROTATION_STEPS = 20
+_SMALLEST_STEP = 8
 
 
 def nearest_neighbours(
@@ -123,9 +124,12 @@ def _search(shard: pa.Table, block: pa.Table, dimensions: int, k: int, deviation
         search, needed = HammingSearch(index, code), index.bits
         best, scores = ids[:0], np.zeros(0)
         while search.radius < needed:
-            rows = search.widen(min(needed, search.radius + index.tables))
-            rows = rows[ids[rows] != query_id]
-            best, scores = np.append(best, ids[rows]), np.append(scores, (vectors[rows] * query).sum(axis=1))
+            # The last bits of radius hold most of the rows, and better neighbours on the way may spare them.
+            step = min(index.tables, max((needed - search.radius) // 2, _SMALLEST_STEP))
+            rows = search.widen(min(needed, search.radius + step))
+            found, products = ids.take(rows), np.einsum("rd,d->r", vectors.take(rows, axis=0), query)
+            contends = (found != query_id) & (products >= (scores[-1] if len(best) == k else -np.inf))
+            best, scores = np.append(best, found[contends]), np.append(scores, products[contends])
             order = np.lexsort((best, -scores))[:k]
             best, scores = best[order], scores[order]
             if len(best) == k and scores[-1] > 0:
