@@ -235,7 +235,7 @@ CLOCKS = {
 _TEXTS = ["", " Crème É ", "it's🧀", None]
 TIME_VALUES = [
     *("2024-01-31", "2024-01-31 10:30", "2024-03-10 02:30:45", "2023-01-01T23:59:59.125", "2024-02-29T00:00Z"),
-    *("1969-12-31T23:30:00-00:15", "2024-12-30 01:00 +02:00", "10:30", "10:30:00", "10:30:00.5+14:00"),
+    *("1969-12-31T23:30:00-00:15", "2024-12-30 01:00 +02:00", "10:30", "10:30:00", "10:30:00.5Z"),
     *("2460000.5", "2460000.123456", "1700000000", "2024-13-01", "2024-1-1", "25:00", "soon", "", None),
 ]
 _MODIFIERS = [
@@ -269,6 +269,8 @@ SQLITE_CALLS = [
     *product(["substr"], ["abcde"], [-7, -2, 0, 2, 9], [-3, 0, 2, 9]),
     *product(["substring"], ["abcde"], [-7, -2, 0, 9]),
     ("date", 2460000.5),
+    # Without modifiers, some of which make older versions of SQLite forget the zone of a time that has no date.
+    ("datetime", "10:30:00.5+14:00"),
     ("datetime", 1700000000, "unixepoch"),
     *product(["min", "max", "ifnull"], [1, None], [2]),
     ("instr", "é🧀a", "a"),
