@@ -15,7 +15,7 @@ from docloom.sources.scratch import materialize
 PARTNERS_PER_SHARE = 10_000
 
 # The largest bitmap of keys that is broadcast, in words of 64 bits.
-BITMAP_WORDS = 2**22
+BITMAP_WORDS = 2**20
 
 
 def join_summary(
