@@ -4,9 +4,9 @@ Each operator is a function of DataFrames; ``jobs`` applies them to the tables o
 rows with an integer ``doc_id`` and a ``text``. Nothing else in the library imports this package.
 """
 
-import sys
-
 from pyspark import cloudpickle
 
-# Tasks carry their own code, so the package need not be installed on the executors.
-cloudpickle.register_pickle_by_value(sys.modules[__name__])
+import docloom
+
+# Tasks carry their own code, so the library need not be installed on the executors.
+cloudpickle.register_pickle_by_value(docloom)

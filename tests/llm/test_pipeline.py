@@ -56,8 +56,9 @@ def test_the_mix_takes_effect_and_all_of_it_is_packed(results):
         words[row.source] += len(words_of(row.text))
     unit = sum(len(words_of(row.text)) for row in results["near_dedup"]) / 13
     assert [words[f"source {number}"] for number in range(3)] == pytest.approx([5 * unit, 2 * unit, unit], abs=170)
-    assert ids([row for row in results["sequence_packing"] if row.piece == 0]) == ids(results["source_mix"])
-    assert all(row.offset + row.length <= 1024 and len(row.ids) == 4 * row.length for row in results["sequence_packing"])
+    pieces = results["sequence_packing"]
+    assert ids([row for row in pieces if row.piece == 0]) == ids(results["source_mix"])
+    assert all(row.offset + row.length <= 1024 and len(row.ids) == 4 * row.length for row in pieces)
 
 
 def test_no_documents_give_no_sequences(spark, tmp_path):
