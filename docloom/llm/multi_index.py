@@ -19,8 +19,8 @@ class MultiIndex:
     def __init__(self, codes: np.ndarray):
         self.words = np.ascontiguousarray(codes.T)
         self.bits = 64 * codes.shape[1]
-        # About one code per table entry balances empty probes against false candidates.
-        self._width = int(np.clip(len(codes).bit_length() - 1, 4, 16))
+        # A few codes per table entry balance the cost of probes against that of false candidates.
+        self._width = int(np.clip(len(codes).bit_length() - 3, 4, 16))
         self.tables = -(-self.bits // self._width)
 
         entries = self.entries(codes).ravel()
