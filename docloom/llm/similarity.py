@@ -24,7 +24,7 @@ from docloom.operators.joins import join_summary, where_maybe_in
 from docloom.sources.scratch import Materialize
 
 # A bucket with more members than this is crowded.
-CROWD = 48
+CROWD = 8
 
 _SKETCH_WORDS = 16
 
