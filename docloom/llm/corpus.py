@@ -16,9 +16,11 @@ def texts_of(documents: DataFrame, *more: Column | str) -> DataFrame:
     return documents.select(F.col("doc_id").cast("long"), F.coalesce("text", F.lit("")).alias("text"), *more)
 
 
-def document_key() -> Column:
+def document_key(*more: str) -> Column:
     """``document``: finds a row again in a later pass, also if its id is null or another text has the same id."""
-    return F.expr("struct(CAST(doc_id AS LONG) AS doc_id, xxhash64(text) AS text_hash) AS document")
+    # Nullable like a key that was read back from a table: a join would otherwise cast it and shuffle once more.
+    text_hash = F.when(F.isnotnull("text"), F.xxhash64("text")).alias("text_hash")
+    return F.struct(F.col("doc_id").cast("long").alias("doc_id"), text_hash, *more).alias("document")
 
 
 def bounded_sample(rows: DataFrame, size: int) -> DataFrame:

@@ -8,10 +8,10 @@ to the source that holds the ``i``-th van der Corput point, and a source's ``k``
 from collections.abc import Callable, Mapping, Sequence
 from dataclasses import dataclass
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from docloom.llm.corpus import WORD
+from docloom.llm.corpus import WORD, document_key
 from docloom.operators.frames import constant_rows
 from docloom.operators.joins import join_summary
 from docloom.operators.running import running
@@ -65,10 +65,10 @@ class Mix:
         The one document per source that the target cuts through is rounded to whole copies. Of rows with the same
         id, source and text, any one stands for all.
         """
-        copies = self._taken().where("taken > 0").selectExpr("content", "CAST(round(taken / size) AS INT) AS copies")
-        wanted = copies.selectExpr("explode(array_repeat(content, copies)) AS content")
-        distinct = documents.select(_content(), F.struct("*").alias("row")).dropDuplicates(["content"])
-        return distinct.join(wanted, "content").select("row.*")
+        copies = self._taken().where("taken > 0").selectExpr("document", "CAST(round(taken / size) AS INT) AS copies")
+        wanted = copies.selectExpr("explode(array_repeat(document, copies)) AS document")
+        distinct = documents.select(document_key("source"), F.struct("*").alias("row")).dropDuplicates(["document"])
+        return distinct.join(wanted, "document").select("row.*")
 
     def _taken(self) -> DataFrame:
         taken = self.schedule.groupBy("row_id").agg(F.sum("words").alias("taken"))
@@ -94,7 +94,7 @@ def mix_sources(
     ``seed`` and the rows' values alone, so reruns agree. Other columns are ignored; no rows give an empty mix.
     """
     size = F.coalesce(F.regexp_count("text", F.lit(WORD)), F.lit(0)).cast("long")
-    sized = documents.select("doc_id", "source", size.alias("size"), _content())
+    sized = documents.select("doc_id", "source", size.alias("size"), document_key("source"))
     sized = materialize(sized.withColumn("row_id", F.monotonically_increasing_id()))
     sources = materialize(sized.groupBy("source").agg(F.sum("size").alias("source_size")))
     quotas = (
@@ -104,7 +104,7 @@ def mix_sources(
     )
     quotas = materialize(running(quotas, ["source"], sums={"first_block": "blocks"}))
 
-    shuffled = sized.withColumn("draw", F.xxhash64(F.lit(seed), "content"))
+    shuffled = sized.withColumn("draw", F.xxhash64(F.lit(seed), "document"))
     laid_out = running(shuffled, ["draw", "row_id"], ["source"], sums={"words_before": "size"})
     rows = materialize(join_summary(laid_out, quotas, ["source"], nulls_match=True))
     schedule = _stretches(rows, max_epochs, block_words).join(_slots(quotas), "block")
@@ -112,10 +112,6 @@ def mix_sources(
     return Mix(rows, schedule.select(*columns))
 
 
-def _content() -> Column:
-    return F.expr("struct(doc_id, source, xxhash64(text) AS text_hash) AS content")
-
-
 def _with_targets(sources: DataFrame, share: float, max_epochs: int) -> DataFrame:
     """Raise the words per unit of weight until no further source reaches its ceiling."""
     ceiling, weight = F.col("source_size") * max_epochs, F.col("weight")
