@@ -12,6 +12,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from docloom.llm.corpus import WORD, document_key
+from docloom.llm.offsets import with_offsets
 from docloom.operators.frames import constant_rows
 from docloom.operators.joins import join_summary
 from docloom.operators.running import running
@@ -105,7 +106,7 @@ def mix_sources(
     quotas = materialize(running(quotas, ["source"], sums={"first_block": "blocks"}))
 
     shuffled = sized.withColumn("draw", F.xxhash64(F.lit(seed), "document"))
-    laid_out = running(shuffled, ["draw", "row_id"], ["source"], sums={"words_before": "size"})
+    laid_out = with_offsets(shuffled, "source", "draw", 64, "size", "words_before")
     rows = materialize(join_summary(laid_out, quotas, ["source"], nulls_match=True))
     schedule = _stretches(rows, max_epochs, block_words).join(_slots(quotas), "block")
     columns = ("slot", "slot_offset", "source", "doc_id", "epoch", "first_word", "words", "row_id")
@@ -140,9 +141,10 @@ def _slots(quotas: DataFrame) -> DataFrame:
     slots = (
         stripes.repartition("stripe")
         .withColumn("point", F.expr(f"explode(sequence(stripe, least(stripe + {_POINTS_PER_ROW - 1}, last_point)))"))
-        .selectExpr("first_block", f"CAST(conv(reverse(lpad(bin(point), {bits}, '0')), 2, 10) AS LONG) AS slot")
+        .withColumn("slot", F.expr(f"CAST(conv(reverse(lpad(bin(point), {bits}, '0')), 2, 10) AS LONG)"))
+        .selectExpr("first_block", "slot", "point AS row_id")
     )
-    ranked = running(materialize(slots), ["slot"], ["first_block"], sums={"rank": "1"})
+    ranked = with_offsets(slots, "first_block", "slot", bits, "1", "rank")
     return ranked.selectExpr("slot", "first_block + rank AS block")
 
 

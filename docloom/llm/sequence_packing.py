@@ -8,8 +8,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from docloom.llm.bin_plan import Run, plan_bins
+from docloom.llm.offsets import with_offsets
 from docloom.operators.frames import constant_rows
-from docloom.operators.running import running
 from docloom.sources.scratch import materialize
 
 
@@ -31,7 +31,7 @@ def pack_pieces(pieces: DataFrame, capacity: int) -> DataFrame:
     schema = ", ".join(f"{name} long" for name in Run._fields)
     runs = F.broadcast(constant_rows(pieces.sparkSession, plan_bins(histogram, capacity), schema))
     return (
-        running(rows, ["draw", "row_id"], ["length"], sums={"rank": "1"})
+        with_offsets(rows, "length", "draw", 64, "1", "rank")
         .join(runs, "length")
         .where("rank >= first_rank AND rank < first_rank + items")
         .selectExpr(
