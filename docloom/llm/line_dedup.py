@@ -20,7 +20,7 @@ from docloom.llm.corpus import document_key
 from docloom.llm.similarity import Similarity, shared_buckets, similar_groups
 from docloom.llm.union_find import with_roots
 from docloom.operators.frames import large_expression
-from docloom.operators.joins import join_summary, where_maybe_in
+from docloom.operators.joins import where_maybe_in
 from docloom.sources.scratch import materialize, working_tables
 
 # In UTF-32, a shingle can be cut out in constant time, wherever in the line it is.
@@ -60,23 +60,23 @@ class LineMinHash:
         # The opening shingles always compete, since a line that repeats itself has fewer than its length suggests.
         ceiling = F.expr(f"{_CONTENDERS_PER_BIN * bins * _CHARACTER_BYTES << 31} DIV length(encoded) AS ceiling")
         # Adding a zero that Spark takes for unpredictable keeps it from hashing once more for the filter.
-        hashed = F.shiftrightunsigned(self._shingle(F.col("encoded"), F.col("start")), 33) + F.spark_partition_id() * 0
+        hashed = F.shiftrightunsigned(self._shingle(F.col("encoded"), F.col("start")), 1) + F.spark_partition_id() * 0
         contenders = (
             encoded.select("*", ceiling)
             .select("*", F.posexplode(self._starts(F.col("encoded"))).alias("place", "start"))
             .withColumn("hash", hashed)
-            .where(f"place < {bins} OR hash <= ceiling")
-            .selectExpr(*_LINE_KEY, "place", "int(hash) AS hash", f"int(hash % {bins}) AS bin")
+            .where(f"place < {bins} OR hash >> 32 <= ceiling")
+            .selectExpr(*_LINE_KEY, "place", "hash", f"coalesce(int((hash >> 32) % {bins}), 0) AS bin")
         )
         minima = contenders.groupBy(*_LINE_KEY).agg(
-            F.expr("count_if(place = 0) AS copies"),
+            F.expr("count(1) FILTER (WHERE place = 0) AS copies"),
             *(F.expr(f"min(hash) FILTER (WHERE bin = {number}) AS bin_{number}") for number in range(bins)),
         )
         # An empty bin borrows from the others, in an order of its own that is the same for all lines.
         donors = ([number, *random.Random(number).sample(range(bins), bins)] for number in range(bins))
         filled = [f"coalesce({', '.join(f'bin_{donor}' for donor in order)})" for order in donors]
         bands = (f"xxhash64({band}, {', '.join(filled[band :: self.bands])})" for band in range(self.bands))
-        return minima.select(*_LINE_KEY, "copies", large_expression(f"array({', '.join(bands)})").alias("buckets"))
+        return minima.select(*_LINE_KEY, "copies", large_expression(f"struct({', '.join(bands)})").alias("buckets"))
 
     def _starts(self, encoded: Column) -> Column:
         last = F.greatest(F.length(encoded) - self.characters * _CHARACTER_BYTES + 1, F.lit(1))
@@ -117,7 +117,7 @@ def repeated_lines(documents: DataFrame, method: LineMinHash = LineMinHash()) ->
     )
     with working_tables(documents.sparkSession) as keep:
         nodes = keep(method.sign(lines).withColumn("node", F.monotonically_increasing_id()))
-        members = shared_buckets(nodes, keep)
+        members = shared_buckets(nodes.selectExpr("node", "array(buckets.*) AS buckets"), keep)
         wanted = keep(
             members.selectExpr("node", "TRUE AS is_candidate")
             .union(nodes.where("copies > 1").selectExpr("node", "FALSE"))
@@ -137,13 +137,11 @@ def repeated_lines(documents: DataFrame, method: LineMinHash = LineMinHash()) ->
         texts = keep(occurrences.select("node", "text").dropna().distinct())
         roots = similar_groups(members, texts, Similarity(method.shingles, method.percent), keep)
 
-        grouped = with_roots(occurrences.drop("text"), roots)
-        return materialize(
-            join_summary(grouped, grouped.groupBy("root").agg(F.min("place").alias("first_place")), ["root"])
-            .where("place <> first_place")
-            .groupBy("place.document")
-            .agg(F.collect_set("place.line_no").alias("repeats"))
-        )
+        first = F.min("place").alias("place")
+        staying = with_roots(occurrences.groupBy("node").agg(first), roots).groupBy("root").agg(first)
+        verdicts = occurrences.selectExpr("place.*", "FALSE AS stays").union(staying.selectExpr("place.*", "TRUE"))
+        repeats = F.expr("array_except(collect_set(line_no), collect_set(IF(stays, line_no, NULL))) AS repeats")
+        return materialize(verdicts.groupBy("document").agg(repeats).where("size(repeats) > 0"))
 
 
 def _without_repeats(lines: Column) -> Column:
