@@ -54,7 +54,7 @@ def joined_lines(
 
 
 def document_tables(spark: SparkSession, source: str) -> dict[str, DataFrame]:
-    """The six tables, for jobs that make a document of every line, many times as large as the line."""
+    """The six tables, for jobs whose work on a line costs far more than reading it."""
     tables = load_tables(spark, source)
     return tables | {"order_details": spread(tables["order_details"])}
 

@@ -6,12 +6,20 @@ from datetime import date
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from docloom.domain.orders import LINE_SALES, LINE_SALES_SOURCES, RELATIONSHIPS, country_totals, joined_lines
+from docloom.domain.orders import (
+    LINE_SALES,
+    LINE_SALES_SOURCES,
+    RELATIONSHIPS,
+    country_totals,
+    document_tables,
+    relationships_to,
+)
 from docloom.domain.tables import load, load_tables
 from docloom.functions.numbers import mean_to_cents
 from docloom.operators.running import ranks
 from docloom.operators.sorting import desc
 from docloom.plans.expressions import call, column, raw
+from docloom.plans.relationships import join_along
 from docloom.plans.semantic import SemanticModel
 from docloom.sources.scratch import materialize
 
@@ -96,7 +104,7 @@ def customer_analysis(spark: SparkSession, source: str, as_of: date = date(2025,
 
 def _customer_totals(spark: SparkSession, source: str) -> DataFrame:
     """Aggregates alone pick the top category and the latest order, so a large customer needs no window."""
-    lines = joined_lines(spark, source, required=["products", "categories"])
+    lines = join_along(document_tables(spark, source), "order_details", relationships_to(["products", "categories"]))
     employees = load(spark, source, "employees")
     handlers = employees.selectExpr("employee_id", "first_name || ' ' || last_name AS handled_by")
     orders = load(spark, source, "order_headers").join(handlers, "employee_id")
