@@ -15,9 +15,6 @@ from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
-from docloom.operators.running import running
-from docloom.operators.sorting import asc
-
 TURN_START = "<|im_start|>"
 TURN_END = "<|im_end|>\n"
 
@@ -30,19 +27,23 @@ def format_chats(
 ) -> DataFrame:
     """Format rows of ``conv_id``, ``turn``, ``role`` and ``text`` as ``conv_id``, ``part``, ``text``, ``loss_spans``.
 
-    A conversation is its parts, numbered from 0, end to end. None has more than ``turns_per_part`` turns, so an
-    endless conversation is spread over many rows and tasks. The spans, with ``start`` and ``end`` in code points of
-    the part, cover the texts of ``trained_roles`` and nothing else.
+    A conversation is its parts end to end, in the order of ``part``. None has more than ``turns_per_part`` turns,
+    and each such range of turn numbers goes to a task of its own. The spans, with ``start`` and ``end`` in code
+    points of the part, cover the texts of ``trained_roles`` and nothing else.
 
     A null role or text is empty, and no text is shortened. Turns without a number come last; those with the same
     number are all kept, ordered by role and then by the SHA-1 of their text. Rows with a null ``conv_id`` form one
     conversation. Other columns are ignored; no rows give no rows.
     """
     plain = turns.select("conv_id", "turn", "role", "text").fillna({"role": "", "text": ""})
-    order = [asc("turn", nulls_last=True), "role", "text_digest"]
-    placed = running(plain.withColumn("text_digest", F.sha1("text")), order, ["conv_id"], sums={"place": "1"})
-    in_order = F.expr("sort_array(collect_list(struct(place, role, text))) AS turns")
-    parts = placed.groupBy("conv_id", F.expr(f"place DIV {turns_per_part} AS part")).agg(in_order)
+    ranged = plain.selectExpr("*", f"turn DIV {turns_per_part} AS turn_range")
+    place = F.expr("row_number() OVER (PARTITION BY conv_id, turn_range ORDER BY turn, role, sha1(text)) - 1")
+    parts = (
+        ranged.withColumn("place", place)
+        .groupBy("conv_id", "turn_range", F.expr(f"place DIV {turns_per_part} AS overflow"))
+        .agg(F.expr("sort_array(collect_list(struct(place, role, text))) AS turns"))
+        .withColumn("part", F.expr("struct(turn_range IS NULL AS is_unnumbered, turn_range, overflow)"))
+    )
 
     def render(turn: Column) -> Column:
         role = F.replace(_escaped(turn["role"]), F.lit("\n"), F.lit(r"\n"))
