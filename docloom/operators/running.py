@@ -140,21 +140,26 @@ class Blocks:
             "*", *(f"{kind}({sql}) OVER ({inside}) AS _inside_{name}" for name, (kind, sql) in totals.items())
         )
         same_block = " AND ".join(f"{name} <=> _carried_to.{name}" for name in self._block_key)
-        # Only the first group of a block can have begun earlier, so at most one row per block is broadcast.
-        carried = F.broadcast(self._carried_totals(blocked, totals))
+        carried = self.carried_totals(blocked, totals).selectExpr(
+            f"struct({', '.join(self._block_key)}) AS _carried_to", *(f"{name} AS _carried_{name}" for name in totals)
+        )
         combined = (
             f"{_COMBINE[kind].format(f'_carried_{name}', f'_inside_{name}')} AS {name}"
             for name, (kind, _) in totals.items()
         )
-        joined = within_block.join(carried, F.expr(same_block), "left")
+        joined = within_block.join(F.broadcast(carried), F.expr(same_block), "left")
         return joined.selectExpr(*map(sql_name, rows.columns), BLOCK, *combined)
 
     @property
     def _block_key(self) -> list[str]:
         return [sql_name(name) for name in (BLOCK, *self.partition_by)]
 
-    def _carried_totals(self, blocked: DataFrame, totals: Mapping[str, tuple[str, str]]) -> DataFrame:
-        """For each block that continues a group, that group's totals over the earlier blocks."""
+    def carried_totals(self, blocked: DataFrame, totals: Mapping[str, tuple[str, str]]) -> DataFrame:
+        """For each ``BLOCK`` that continues a group: the group, and its totals over the earlier blocks.
+
+        ``totals`` gives each name its kind, ``sum`` or ``max``, and its SQL. Only the first group of a block can have
+        begun earlier, so there is at most one row per block, few enough to broadcast.
+        """
         if self.partition_by:
             # Only a group that one of the block's two cuts runs through can go on in another block.
             is_cut = (
@@ -167,11 +172,12 @@ class Blocks:
             blocked.groupBy(*self._block_key)
             .agg(*(F.expr(f"{kind}({sql}) AS _own_{name}") for name, (kind, sql) in totals.items()))
             .selectExpr(
-                f"struct({', '.join(self._block_key)}) AS _carried_to",
+                *self._block_key,
                 f"count(1) OVER ({earlier}) AS _earlier_blocks",
-                *(f"{kind}(_own_{name}) OVER ({earlier}) AS _carried_{name}" for name, (kind, _) in totals.items()),
+                *(f"{kind}(_own_{name}) OVER ({earlier}) AS {name}" for name, (kind, _) in totals.items()),
             )
             .where("_earlier_blocks > 0")
+            .drop("_earlier_blocks")
         )
 
 

@@ -13,7 +13,7 @@ from docloom.domain.tables import ORDER_TABLES, load
 from docloom.jobs.extract import tables as extract
 from docloom.jobs.warehouse.tables import warehouse_import
 from docloom.operators.frames import constant_rows
-from docloom.sources import delimited, tsv
+from docloom.sources import bulk_reader, delimited, tsv
 from docloom.sources.catalog import Selection
 from docloom.sources.column_types import spark_type
 from docloom.sources.database import Database, read_table
@@ -23,6 +23,19 @@ from docloom.sources.staging import StagingError, load_extract, write_extract
 from tests.compare import assert_same_rows, table_rows
 
 
+def test_bulk_lines_are_paired_across_blocks_and_long_runs_of_blank_lines(spark):
+    dice, lines, expected = random.Random(7), [], []
+    for name, length in {"a": 1, "b": 4000, "c": 2, "d": 301, "e": 0, "f": 3}.items():
+        is_filled = {number: dice.random() < 0.8 and not 1000 < number < 1800 for number in range(1, length + 1)}
+        lines += [(name, number, f"{name}{number}" if filled else " ") for number, filled in is_filled.items()]
+        numbers = [number for number, filled in is_filled.items() if filled]
+        paired = zip(numbers[::2], numbers[1::2], strict=False)
+        expected += [(name, document, f"{name}{action}", f"{name}{document}") for action, document in paired]
+    dice.shuffle(lines)
+    found = bulk_reader.pairs(constant_rows(spark, lines, "file_name string, line_no long, line_text string"))
+    assert sorted(found.collect()) == expected
+
+
 def test_any_text_survives_a_tab_separated_file(spark, output):
     # Made-up text from the pieces that a delimited format is most likely to misread.
     pieces = [*'\\NEBtn0\t\n\r\0 "#🧀\x85\N{ZERO WIDTH NO-BREAK SPACE}', "NULL"]
