@@ -137,6 +137,15 @@ def test_check_constraints_become_rules(check, rule):
     assert rules.rule_for_check("loans", "rate", check) == (rule and rules.ColumnRule("loans", "rate", rule))
 
 
+def test_a_check_against_the_empty_guid_lets_null_pass(spark):
+    # Made-up keys.
+    empty, filled = "00000000-0000-0000-0000-000000000000", "00000000-0000-0000-0000-000000000001"
+    loans = constant_rows(spark, [(empty,), (filled,), (None,)], "loan_id string")
+    declared = rules.rule_for_check("loans", "loan_id", f"([loan_id] <> '{empty}')")
+    (found,) = rules.check_rules({"loans": loans}, [declared]).collect()
+    assert (found.rule_name, found.checked, found.null_count, found.failed) == ("non_empty_guid", 3, 1, 1)
+
+
 def test_a_row_gets_every_reason_that_applies(spark):
     # Made-up keys.
     keys = [("00000000-0000-0000-0000-000000000000",), ("00000000-0000-0000-0000-000000000001",), (None,)]
