@@ -29,8 +29,6 @@ _ENCODING, _CHARACTER_BYTES = "UTF-32", 4
 # A line's 128-bit identity.
 _LINE_KEY = ["line_hash", "line_check"]
 
-_CONTENDERS_PER_BIN = 3
-
 
 @dataclass(frozen=True)
 class LineMinHash:
@@ -56,16 +54,9 @@ class LineMinHash:
         """One row per distinct ``line``: its key, the number of its ``copies``, and its ``buckets``, one per band."""
         bins = self.bands * self.bins_per_band
         encoded = lines.select(*_LINE_KEY, F.encode("line", _ENCODING).alias("encoded"))
-        # Only the lowest few hashes per bin can be minima, so the rest are discarded before the costly aggregate.
-        # The opening shingles always compete, since a line that repeats itself has fewer than its length suggests.
-        ceiling = F.expr(f"{_CONTENDERS_PER_BIN * bins * _CHARACTER_BYTES << 31} DIV length(encoded) AS ceiling")
-        # Adding a zero that Spark takes for unpredictable keeps it from hashing once more for the filter.
-        hashed = F.shiftrightunsigned(self._shingle(F.col("encoded"), F.col("start")), 1) + F.spark_partition_id() * 0
         contenders = (
-            encoded.select("*", ceiling)
-            .select("*", F.posexplode(self._starts(F.col("encoded"))).alias("place", "start"))
-            .withColumn("hash", hashed)
-            .where(f"place < {bins} OR hash >> 32 <= ceiling")
+            encoded.select("*", F.posexplode(self._starts(F.col("encoded"))).alias("place", "start"))
+            .withColumn("hash", F.shiftrightunsigned(self._shingle(F.col("encoded"), F.col("start")), 1))
             .selectExpr(*_LINE_KEY, "place", "hash", f"coalesce(int((hash >> 32) % {bins}), 0) AS bin")
         )
         minima = contenders.groupBy(*_LINE_KEY).agg(

@@ -77,3 +77,19 @@ def test_lines_just_above_the_threshold_share_a_band(spark):
     buckets = Counter((row.line_hash, bucket) for row in signed for bucket in row.buckets)
     found = {seed for (seed, _), count in buckets.items() if count == 2}
     assert len(pairs) > 600 and 2 * len(found) / len(pairs) > 0.97
+
+
+def test_lines_that_repeat_themselves_match_however_they_open(spark):
+    # Spam made up for the test: a phrase over and over, from its start, from its middle, and after other words.
+    spam = [f"{prose(seed, 100)} " * 100 for seed in range(4)]
+    lines = [copy for line in spam for copy in (line, line[250:], f"{prose(9, 7)} {line}")]
+    rows = list(enumerate(lines))
+
+    keyed = constant_rows(spark, rows, "line_hash long, line string").selectExpr("*", "0 AS line_check")
+    buckets = [row.buckets for row in sorted(LineMinHash().sign(keyed).collect())]
+    assert all(shingles(line) == shingles(line[250:]) for line in spam)
+    assert buckets[0::3] == buckets[1::3]
+
+    found = dedup_lines(documents(spark, rows)).collect()
+    assert Counter((row.doc_id, row.text, row.lines_removed) for row in found) == brute_force(rows)
+    assert sorted(row.doc_id for row in found if row.text) == [0, 3, 6, 9]
