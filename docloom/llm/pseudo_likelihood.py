@@ -2,6 +2,9 @@
 
 The vocabulary is counted over all documents, and the network is trained on all of them. In each epoch every task
 starts from the shared weights and learns from its own partition, and the results are averaged in a tree.
+
+The network tells the commonest tokens apart and sees the others as one class. Within that class, a token has the
+probability of its share of the uses. These counts grow with the corpus, so they stay in a table and are joined.
 """
 
 import string
@@ -17,7 +20,7 @@ from pyspark.sql import functions as F
 from docloom.llm.batches import byte_set, cut_bytes, flat_bytes, text_slices
 from docloom.llm.corpus import texts_of
 from docloom.llm.window_network import NetworkShape, gradients, initial_weights, log_probabilities
-from docloom.sources.scratch import working_tables
+from docloom.sources.scratch import materialize, working_tables
 
 RARE_ID = 0
 
@@ -25,22 +28,32 @@ _IN_WORD = byte_set([*(string.ascii_letters + string.digits).encode(), *range(12
 _IS_SPACE = byte_set(string.whitespace.encode())
 _TOKENS_PER_STEP = 1024
 
+# Logarithms are scaled to integers before Spark adds them, so that a sum doesn't depend on the order of its terms.
+_LOG_SCALE = 2**24
+
 
 @dataclass(frozen=True)
 class MaskedModel:
-    """``vocabulary`` holds the tokens with ids from 1. The ``rare_kinds`` others share ``RARE_ID`` in equal parts."""
+    """``vocabulary`` holds the tokens with ids from 1. The others share ``RARE_ID`` by their part of ``rare_uses``.
+
+    ``token_counts`` has the ``uses`` of every ``token`` of the corpus. Tasks get the model without this table.
+    """
 
     shape: NetworkShape
     vocabulary: pa.Array
-    rare_kinds: int
+    rare_uses: int
     weights: dict[str, np.ndarray]
+    token_counts: DataFrame | None = None
 
     def encode(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
         """The ids of all texts with edges between them; the place of each token there; and its text's number."""
-        tokens, counts = split_tokens(texts)
-        owners = np.repeat(np.arange(len(texts)), counts)
+        return self.encode_tokens(*split_tokens(texts))
+
+    def encode_tokens(self, tokens: pa.Array, counts: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+        """Like :meth:`encode`, for texts that are split already."""
+        owners = np.repeat(np.arange(len(counts)), counts)
         places = np.arange(len(tokens)) + (owners + 1) * self.shape.window
-        ids = np.full(len(tokens) + (len(texts) + 1) * self.shape.window, self.shape.edge_id)
+        ids = np.full(len(tokens) + (len(counts) + 1) * self.shape.window, self.shape.edge_id)
         ids[places] = pc.index_in(tokens, self.vocabulary).fill_null(RARE_ID - 1).to_numpy() + 1
         return ids, places, owners
 
@@ -77,10 +90,11 @@ def train_masked_model(
     The same input in the same partitions gives the same model, also if tasks are run again.
     """
     texts = texts_of(documents).select("text")
-    model = _counted_model(texts, shape)
+    token_counts = materialize(_token_counts(texts))
+    model = _counted_model(token_counts, shape)
     for epoch in range(epochs):
         model = _trained_once(model, texts, mask_rate, learning_rate, seed=epoch)
-    return model
+    return replace(model, token_counts=token_counts)
 
 
 def score_documents(documents: DataFrame, model: MaskedModel) -> DataFrame:
@@ -88,43 +102,68 @@ def score_documents(documents: DataFrame, model: MaskedModel) -> DataFrame:
 
     The likelihood is the sum over all tokens of the whole text, and the perplexity is per token: the lower, the more
     the text is like the corpus. A null or blank text has no tokens, the likelihood 0 and a null perplexity. Every
-    row is scored by itself, whatever its id. Other columns are ignored; no rows give no rows.
+    row is scored by itself, whatever its id. Other columns are ignored; no rows give no rows. A token that the corpus
+    doesn't have counts as used once.
     """
+    # A single use adds a logarithm of zero, as does a token that finds no partner.
+    log_uses = model.token_counts.where("uses > 1").selectExpr("token", f"bigint(ln(uses) * {_LOG_SCALE}) AS log_uses")
+    with working_tables(documents.sparkSession) as keep:
+        scored = _network_scores(texts_of(documents), replace(model, token_counts=None))
+        scored = keep(scored.withColumn("row", F.monotonically_increasing_id()))
+        of_rare_tokens = (
+            scored.select("row", F.explode("rare_tokens").alias("token"))
+            .join(log_uses.hint("shuffle_hash"), "token")
+            .groupBy("row")
+            .agg(F.sum("log_uses").alias("log_uses"))
+        )
+        whole = scored.join(of_rare_tokens, "row", "left").selectExpr(
+            "doc_id", "n_tokens", f"likelihood + coalesce(log_uses, 0) / {_LOG_SCALE} AS pseudo_log_likelihood"
+        )
+        perplexity = F.expr("exp(try_divide(-pseudo_log_likelihood, n_tokens))")
+        return materialize(whole.withColumn("pseudo_perplexity", perplexity))
+
+
+def _network_scores(texts: DataFrame, model: MaskedModel) -> DataFrame:
+    """For each text, its ``rare_tokens`` and the log ``likelihood`` that it would have if each had a single use."""
 
     def score(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in text_slices(batches):
-            ids, places, owners = model.encode(batch["text"])
+            tokens, counts = split_tokens(batch["text"])
+            ids, places, owners = model.encode_tokens(tokens, counts)
+            is_rare = ids[places] == RARE_ID
             of_ids = [log_probabilities(model.weights, *example) for example in model.examples(ids, places)]
-            of_tokens = np.concatenate([[], *of_ids]) - np.log(model.rare_kinds) * (ids[places] == RARE_ID)
+            of_tokens = np.concatenate([[], *of_ids]) - np.log(model.rare_uses) * is_rare
+            rare_bounds = np.searchsorted(owners[is_rare], np.arange(len(batch) + 1))
             yield pa.record_batch(
                 {
                     "doc_id": batch["doc_id"],
-                    "n_tokens": np.bincount(owners, minlength=len(batch)),
-                    "pseudo_log_likelihood": np.bincount(owners, of_tokens, len(batch)).astype(float),
+                    "n_tokens": counts,
+                    "likelihood": np.bincount(owners, of_tokens, len(batch)).astype(float),
+                    "rare_tokens": pa.ListArray.from_arrays(rare_bounds, tokens.filter(is_rare).cast(pa.binary())),
                 }
             )
 
-    scored = texts_of(documents).mapInArrow(score, "doc_id long, n_tokens long, pseudo_log_likelihood double")
-    return scored.selectExpr("*", "exp(try_divide(-pseudo_log_likelihood, n_tokens)) AS pseudo_perplexity")
+    return texts.mapInArrow(score, "doc_id long, n_tokens long, likelihood double, rare_tokens array<binary>")
 
 
-def _counted_model(texts: DataFrame, shape: NetworkShape) -> MaskedModel:
+def _token_counts(texts: DataFrame) -> DataFrame:
     def count(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in text_slices(batches, 2**22):
             tokens, counts = split_tokens(batch["text"])[0].value_counts().flatten()
             yield pa.record_batch({"token": tokens.cast(pa.binary()), "uses": counts})
 
-    with working_tables(texts.sparkSession) as keep:
-        counted = texts.mapInArrow(count, "token binary, uses long")
-        counted = keep(counted.groupBy("token").agg(F.sum("uses").alias("uses")))
-        common = counted.orderBy(F.desc("uses"), "token").limit(shape.edge_id - 1).toArrow()
-        kinds, total = counted.selectExpr("count(1)", "coalesce(sum(uses), 0)").first()
+    return texts.mapInArrow(count, "token binary, uses long").groupBy("token").agg(F.sum("uses").alias("uses"))
+
+
+def _counted_model(token_counts: DataFrame, shape: NetworkShape) -> MaskedModel:
+    common = token_counts.orderBy(F.desc("uses"), "token").limit(shape.edge_id - 1).toArrow()
+    (total,) = token_counts.selectExpr("coalesce(sum(uses), 0)").first()
     counts = np.zeros(shape.edge_id)
     counts[1 : len(common) + 1] = common["uses"].to_numpy()
-    # One more use of one more kind leaves room for tokens that the corpus doesn't have.
+    # One more use leaves room for tokens that the corpus doesn't have.
     counts[RARE_ID] = total - counts.sum() + 1
     vocabulary = common["token"].combine_chunks().cast(pa.large_binary())
-    return MaskedModel(shape, vocabulary, kinds - len(common) + 1, initial_weights(shape, counts))
+    return MaskedModel(shape, vocabulary, int(counts[RARE_ID]), initial_weights(shape, counts))
 
 
 def _trained_once(

@@ -28,10 +28,12 @@ def counting(seed: int) -> str:
     return " ".join(f"w{start + step}" for start in dice.choices(range(0, 30, 3), k=100) for step in range(3))
 
 
+CORPUS = [*ODD_ROWS, *((seed, counting(seed)) for seed in range(300))]
+
+
 @pytest.fixture(scope="module")
 def model(spark):
-    corpus = documents(spark, [*ODD_ROWS, *((seed, counting(seed)) for seed in range(300))])
-    return train_masked_model(corpus, SMALL, epochs=3, mask_rate=0.5)
+    return train_masked_model(documents(spark, CORPUS), SMALL, epochs=3, mask_rate=0.5)
 
 
 @pytest.fixture
@@ -79,13 +81,15 @@ def test_both_sides_of_a_token_inform_its_prediction(model):
 def test_scores_are_sums_over_every_token_of_odd_and_long_texts(spark, model):
     rows = [*ODD_ROWS, (1, " ".join(map(counting, range(10))))]
     numbers = {token.decode(): number for number, token in enumerate(model.vocabulary.to_pylist(), 1)}
+    rare = Counter(token for _, text in CORPUS for token in tokens_of(text) if token not in numbers)
 
     def one_by_one(text: str | None) -> float:
         ids, total = [36, 36, *(numbers.get(token, 0) for token in tokens_of(text)), 36, 36], 0.0
         for at in range(2, len(ids) - 2):
             neighbours = np.array([ids[at - 2 : at] + ids[at + 1 : at + 3]])
             total += log_probabilities(model.weights, neighbours, np.array([ids[at]])).item()
-        return total - ids.count(0) * math.log(model.rare_kinds)
+        shares = (rare.get(token, 1) / (rare.total() + 1) for token in tokens_of(text) if token not in numbers)
+        return total + sum(map(math.log, shares))
 
     found = score_documents(documents(spark, rows), model).collect()
     assert Counter(row[:2] for row in found) == Counter((doc_id, len(tokens_of(text))) for doc_id, text in rows)
@@ -94,6 +98,20 @@ def test_scores_are_sums_over_every_token_of_odd_and_long_texts(spark, model):
     assert all((row.pseudo_perplexity is None) == (row.n_tokens == 0) for row in found)
 
 
+def test_rare_tokens_are_scored_by_their_own_counts(spark):
+    # Words made up for the test. Those in ``common`` take all ids of the network.
+    common, uses = [f"w{number}" for number in range(35)], {"often": 90, "seldom": 3, "once": 1}
+    corpus = [" ".join(common * 100), *(f"{word} " * count for word, count in uses.items())]
+    trained = train_masked_model(documents(spark, enumerate(corpus)), SMALL)
+    assert {token.decode() for token in trained.vocabulary.to_pylist()} == set(common)
+
+    rows = list(enumerate(f"w1 {word} w2 {word}" for word in ["xqzzv", *uses]))
+    found = sorted(score_documents(documents(spark, rows * 2), trained).collect())
+    unseen, *seen = (row.pseudo_log_likelihood for row in found[::2])
+    assert [row.doc_id for row in found] == [0, 0, 1, 1, 2, 2, 3, 3]
+    assert np.subtract(seen, unseen) == pytest.approx(2 * np.log(list(uses.values())), abs=1e-4)
+
+
 def test_a_model_of_no_rows(spark):
     untrained = train_masked_model(documents(spark, []), SMALL)
     assert score_documents(documents(spark, []), untrained).collect() == []
