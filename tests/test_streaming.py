@@ -36,7 +36,12 @@ STREAMS = {
 
 
 def copy_without(source: str, table: str, folder: Path) -> str:
-    return str(shutil.copytree(source, folder / "source", ignore=shutil.ignore_patterns(f"{table}.parquet")))
+    """A writable copy of a source, whatever the modes of its files are."""
+    copy = folder / "source"
+    copy.mkdir()
+    for other in SCHEMAS.keys() - {table}:
+        shutil.copyfile(Path(source, f"{other}.parquet"), copy / f"{other}.parquet")
+    return str(copy)
 
 
 def deliver(source: str, table: str, number: int, rows) -> None:
