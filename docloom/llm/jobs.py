@@ -7,15 +7,19 @@ from docloom.llm.chat_format import chat_digests, format_chats
 from docloom.llm.chat_layouts import table_turns
 from docloom.llm.corpus import load
 from docloom.llm.exact_dedup import exact_duplicates
+from docloom.llm.html_extraction import extract_main_text
 from docloom.llm.language_id import train_language_model
 from docloom.llm.line_dedup import dedup_lines
+from docloom.llm.merkle import Manifest, build_manifest
 from docloom.llm.mixing import mix_sources, repeating_weights
 from docloom.llm.near_dedup import TensoredMinHash, near_duplicates
 from docloom.llm.nearest_neighbours import nearest_neighbours
+from docloom.llm.prefix_trie import prefix_trie
 from docloom.llm.pseudo_likelihood import score_documents, train_masked_model
 from docloom.llm.secret_scan import RANDOM, RULES, labelled_samples, scan_secrets, train_randomness_model
 from docloom.llm.sequence_packing import pack_pieces
 from docloom.llm.tokenizing import default_tokenizer_file, token_pieces
+from docloom.sources.store import Store
 
 SOURCE_WEIGHTS = (5, 2, 1)
 SEQUENCE_TOKENS = 1024
@@ -80,6 +84,36 @@ def secret_scan(spark: SparkSession, source: str) -> DataFrame:
     return found.select("doc_id", *counts, digest, _listed(F.col("spans")).alias("spans"))
 
 
+def html_extraction(spark: SparkSession, source: str) -> DataFrame:
+    """The article of every web page as plain text."""
+    return extract_main_text(load(spark, source, "pages").select("page_id", "url", "html"))
+
+
+def conversation_trie(spark: SparkSession, source: str) -> DataFrame:
+    """Every opening that conversations have, with how many share it and how many words sharing it would save."""
+    return prefix_trie(load(spark, source, "conversations")).with_end_digests()
+
+
+def dataset_manifest(spark: SparkSession, source: str, output: str | None = None) -> DataFrame:
+    """Publish a Merkle manifest of the documents. Returns each language's number of leaves and its subroot."""
+    store = Store(spark, output)
+    with store.publish() as draft:
+        build_manifest(load(spark, source, "documents")).write(draft)
+    return store.read("trees").withColumn("root", F.lit(draft.properties["root"]).cast("string"))
+
+
+def dataset_audit(spark: SparkSession, source: str, *, manifest: str) -> DataFrame:
+    """Check every document, of the whole dataset or of any part of it, against a published manifest."""
+    return proof_report(Manifest.read(Store(spark, manifest).current()), load(spark, source, "documents"))
+
+
+def proof_report(manifest: Manifest, documents: DataFrame) -> DataFrame:
+    """``Manifest.verify``, with the SHA-256 of each proof's siblings in place of the proof."""
+    siblings = F.expr("array_join(transform(proof, step -> step.before || step.after), '')")
+    digested = manifest.verify(documents).withColumn("proof", F.sha2(siblings, 256))
+    return digested.withColumnRenamed("proof", "proof_sha256")
+
+
 def chat_round_trip(conversations: DataFrame) -> DataFrame:
     """Format conversations of any known layout, and report for each what reads back from the formatted text."""
     return chat_digests(format_chats(table_turns(conversations)))
