@@ -76,7 +76,7 @@ BATCH_BYTES = 256 * 2**30
 def load(spark: SparkSession, source: str, table: str) -> DataFrame:
     """Read a table that another job has published at ``source``, or else ``<source>/<table>.parquet``."""
     published = Store(spark, source).current()
-    if published.parts(table):
+    if table in published.tables:
         return published.read(table).to(StructType.fromDDL(SCHEMAS[table]))
     return spark.read.schema(SCHEMAS[table]).parquet(f"{source}/{table}.parquet")
 

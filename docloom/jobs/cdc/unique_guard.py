@@ -5,11 +5,14 @@ from pyspark.sql import functions as F
 
 from docloom.domain.tables import load_stream
 from docloom.operators.joins import join_summary
+from docloom.session import run_concurrently
+from docloom.sources.bucketed import BucketedTable
 from docloom.sources.store import Draft, Store, Version
-from docloom.streaming.history import key_ranges, not_yet_in
+from docloom.streaming.history import not_yet_in
 from docloom.streaming.runner import run_stream
 
 _CLAIM = ("feed_no", "product_id", "barcode")
+_FIRST_CLAIMS = BucketedTable("first_claims", ("barcode",))
 
 
 def stream_unique_guard(
@@ -27,9 +30,8 @@ def stream_unique_guard(
 
 def _decide(claims: DataFrame, draft: Draft) -> None:
     rivals = claims.withColumn("is_stored", F.lit(False))
-    if draft.parts("first_claims"):
-        barcodes = claims.select("barcode").distinct()
-        stored = draft.read("first_claims").where(key_ranges(barcodes)).join(barcodes, "barcode", "left_semi")
+    if _FIRST_CLAIMS.exists(draft):
+        stored = _FIRST_CLAIMS.rows(draft, claims.select("barcode")).select(*_CLAIM)
         rivals = rivals.unionByName(stored.withColumn("is_stored", F.lit(True)))
     owners = rivals.groupBy("barcode").agg(
         F.expr("min(feed_no) AS feed_no"),
@@ -37,18 +39,18 @@ def _decide(claims: DataFrame, draft: Draft) -> None:
         F.expr("min(feed_no) FILTER (WHERE is_stored) AS stored_no"),
     )
     owners = draft.write("batch_owners", owners)
-    if draft.parts("first_claims") and not owners.where("feed_no < stored_no").isEmpty():
+    if _FIRST_CLAIMS.exists(draft) and not owners.where("feed_no < stored_no").isEmpty():
         draft.properties["needs_revision"] = True
 
     outcomes = _outcomes(claims.distinct(), owners)
     added = {table: not_yet_in(draft, table, rows, "feed_no") for table, rows in outcomes.items()}
-    first_claims = owners.where("NOT feed_no <=> stored_no").select(*_CLAIM).sortWithinPartitions("barcode")
-    draft.append_all(added | {"first_claims": first_claims})
+    first_claims = owners.where("NOT feed_no <=> stored_no").selectExpr(*_CLAIM, "FALSE AS deleted")
+    run_concurrently(draft.root.spark, lambda: draft.append_all(added), lambda: _FIRST_CLAIMS.add(draft, first_claims))
 
 
 def _revise(draft: Draft) -> None:
     if draft.properties.pop("needs_revision", False):
-        owners = draft.read("first_claims").groupBy("barcode").agg(F.expr("min_by(product_id, feed_no) AS product_id"))
+        owners = _FIRST_CLAIMS.rows(draft)
         draft.write_all(_outcomes(_decided(draft).select(*_CLAIM).distinct(), owners))
 
 

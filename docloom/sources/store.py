@@ -15,15 +15,14 @@ from uuid import uuid4
 from pyspark.sql import DataFrame, DataFrameWriter, SparkSession
 from pyspark.sql.types import StructType
 
+from docloom.operators.frames import constant_rows
 from docloom.session import map_concurrently
 from docloom.sources.files import Folder
 from docloom.sources.scratch import scratch_location
 
 PARTS_PER_MERGE = 16
 
-# A lookup in a sorted table reads one page per key.
-ROWS_PER_PAGE = 2000
-
+_RUN_FOLDERS = "v[0-9]*-*"
 _LOG = logging.getLogger(__name__)
 
 
@@ -46,10 +45,21 @@ class Version:
         return self.tables[table]["parts"] if table in self.tables else []
 
     def read_parts(self, table: str, parts: Sequence[str]) -> DataFrame:
+        if not parts:
+            return constant_rows(self.root.spark, [], self.schema(table).toNullable().toDDL())
+        return self.root.spark.read.schema(self.schema(table)).parquet(*map(self.root.path, parts))
+
+    def schema(self, table: str) -> StructType:
+        return StructType.fromJson(self._entry(table)["schema"])
+
+    def notes(self, table: str) -> dict[str, Any]:
+        """What the table's writer has noted about its parts."""
+        return self._entry(table).get("notes", {})
+
+    def _entry(self, table: str) -> dict[str, Any]:
         if table not in self.tables:
             raise LookupError(f"no table {table!r} is published in {self.root.location}")
-        schema = StructType.fromJson(self.tables[table]["schema"])
-        return self.root.spark.read.schema(schema).parquet(*map(self.root.path, parts))
+        return self.tables[table]
 
 
 class Draft(Version):
@@ -91,6 +101,22 @@ class Draft(Version):
             parts = [path for path in [f"{part}/table={table}"] if self.root.has(path)]
             self.tables[table] = {"schema": rows.select(*names).schema.jsonValue(), "parts": parts}
 
+    def write_parts(
+        self, table: str, rows: DataFrame, *, by: str | None = None, rows_per_page: int | None = None
+    ) -> list[str]:
+        """Write one part, or one per value of the column ``by``. They belong to a table only by :meth:`set_parts`."""
+        part = f"{self.folder}/{table}/{uuid4().hex[:12]}"
+        writer = rows.write.option("parquet.page.row.count.limit", rows_per_page) if rows_per_page else rows.write
+        writer.parquet(self.root.path(part), partitionBy=by)
+        return [f"{part}/{name}" for name in self.root.names(f"{part}/{by}=*")] if by else [part]
+
+    def set_parts(
+        self, table: str, parts: Sequence[str], schema: StructType | None = None, notes: Mapping | None = None
+    ) -> None:
+        """Say which parts make up a table. Its schema and notes stay as they are unless given."""
+        given = {"parts": list(parts), "schema": schema and schema.jsonValue(), "notes": notes}
+        self.tables[table] = self.tables.get(table, {}) | {name: new for name, new in given.items() if new is not None}
+
     def write_all(self, tables: Mapping[str, DataFrame]) -> dict[str, DataFrame]:
         """Replace several tables, writing them at the same time."""
         stored = map_concurrently(self.root.spark, lambda name: self.write(name, tables[name]), tables)
@@ -154,6 +180,14 @@ class Store:
         """Point readers at an earlier version again."""
         _commit(self.version(number), self._latest_number() + 1)
 
+    def run_folders(self) -> tuple[list[Folder], list[Folder]]:
+        """The folders of the runs that were committed, and of those that stopped before."""
+        latest, committed, stopped = self._latest_number(), [], []
+        for name in self.root.names(_RUN_FOLDERS):
+            is_committed = _run_number(name) <= latest and self.version(_run_number(name)).folder == name
+            (committed if is_committed else stopped).append(self.root.child(name))
+        return committed, stopped
+
     def superseded_folders(self, keep_versions: int = 2) -> list[str]:
         """Folders that none of the latest versions needs. Removing them is left to the location's owner."""
         latest = self._latest_number()
@@ -162,7 +196,7 @@ class Store:
             version = self.version(number)
             needed.add(version.folder)
             needed.update(part.split("/")[0] for table in version.tables for part in version.parts(table))
-        finished = (name for name in self.root.names("v[0-9]*-*") if int(name[1:].split("-")[0]) <= latest)
+        finished = (name for name in self.root.names(_RUN_FOLDERS) if _run_number(name) <= latest)
         return [self.root.path(name) for name in finished if name not in needed]
 
     def _latest_number(self) -> int:
@@ -177,8 +211,11 @@ class Store:
 
 
 def _writer(rows: DataFrame, rows_per_file: int | None) -> DataFrameWriter:
-    writer = rows.write.option("parquet.page.row.count.limit", ROWS_PER_PAGE)
-    return writer.option("maxRecordsPerFile", rows_per_file) if rows_per_file else writer
+    return rows.write.option("maxRecordsPerFile", rows_per_file) if rows_per_file else rows.write
+
+
+def _run_number(folder: str) -> int:
+    return int(folder[1:].split("-")[0])
 
 
 def _commit_name(number: int) -> str:

@@ -1,38 +1,17 @@
-"""Comparing a batch with stored rows without reading all of them."""
-
-from itertools import batched
+"""Comparing a batch with an append-only table without reading all of it."""
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from docloom.functions.literals import sql_literal, sql_name
 from docloom.sources.store import Version
 
-# A batch with more keys than this reads the whole table; fewer are described by so many ranges.
-LOOKUP_KEYS = 5000
-LOOKUP_RANGES = 64
-
-
-def key_ranges(keys: DataFrame) -> str:
-    """SQL that every value in the first column of ``keys`` meets, and that lets a scan skip what lies between them."""
-    column = sql_name(keys.columns[0])
-    values = sorted(value for (value,) in keys.select(column).dropna().distinct().take(LOOKUP_KEYS + 1))
-    if len(values) > LOOKUP_KEYS:
-        return "TRUE"
-    runs = batched(values, len(values) // LOOKUP_RANGES + 1)
-    return " OR ".join(f"{column} BETWEEN {sql_literal(run[0])} AND {sql_literal(run[-1])}" for run in runs) or "FALSE"
-
 
-def not_older_than(batch: DataFrame, stored: DataFrame, position: str) -> DataFrame:
-    """The stored rows whose ``position`` is at or after the batch's lowest.
+def not_yet_in(version: Version, table: str, batch: DataFrame, position: str) -> DataFrame:
+    """The rows of a batch that a table doesn't hold yet, told by their ``position`` in the stream.
 
     Positions rise with time, so Parquet's statistics skip all but the recent files, however large the table is.
     """
-    return stored.where(F.col(position) >= batch.agg(F.min(position)).scalar())
-
-
-def not_yet_in(version: Version, table: str, batch: DataFrame, position: str) -> DataFrame:
-    """The rows of a batch that a table doesn't hold yet, told by their ``position`` in the stream."""
     if not version.parts(table):
         return batch
-    return batch.join(not_older_than(batch, version.read(table), position), position, "left_anti")
+    recent = version.read(table).where(F.col(position) >= batch.agg(F.min(position)).scalar())
+    return batch.join(recent, position, "left_anti")
