@@ -13,7 +13,8 @@ from docloom.domain.tables import SNAPSHOT_COMMIT, load_stream, load_tables
 from docloom.functions.literals import sql_literal
 from docloom.session import run_concurrently
 from docloom.sources.store import Draft, Store, Version
-from docloom.streaming.replica import needs_snapshot, quarantine, snapshot_tables
+from docloom.streaming.expiring import ExpiringTable
+from docloom.streaming.replica import load_snapshot, needs_snapshot, quarantine
 from docloom.streaming.runner import run_stream
 
 
@@ -37,7 +38,7 @@ def cdc_snapshot_cutover(
     store = Store(spark, output)
     if needs_snapshot(store, commit_no):
         with store.publish() as draft:
-            draft.write_all(snapshot_tables(draft, [LINES], load_tables(spark, source, [LINES.name]), commit_no))
+            load_snapshot(draft, [LINES], load_tables(spark, source, [LINES.name]), commit_no)
     later = load_stream(spark, source, "change_log").where(f"commit_no > {commit_no}")
     run_stream(later, store, _merge_lines, every)
     return LINES.live_rows(store.current()).select(*LINES.key, "commit_no", *LINES.columns)
@@ -50,24 +51,24 @@ def cdc_tombstone_expiry(
 
     A change that took longer than that to arrive could undo a forgotten delete, so it is quarantined.
     """
-    retention = timedelta(hours=retention_hours)
+    table = ExpiringTable(LINES.name, LINES.key, timedelta(hours=retention_hours))
     too_late = f"arrived_at > committed_at + INTERVAL {retention_hours} HOURS"
 
     def apply_batch(log: DataFrame, draft: Draft) -> None:
         in_time = log.where(f"{LINES.is_change} AND {LINES.has_key} AND NOT {too_late}")
         run_concurrently(
             spark,
-            lambda: LINES.merge(draft, LINES.changes(in_time)),
+            lambda: table.merge(draft, LINES.changes(in_time)),
             lambda: quarantine(draft, LINES, log, too_late=too_late),
             lambda: _advance_clocks(draft, in_time),
         )
 
     store, log = Store(spark, output), load_stream(spark, source, "change_log")
-    run_stream(log, store, apply_batch, every, settle=lambda draft: _purge_tombstones(draft, retention))
+    run_stream(log, store, apply_batch, every, settle=lambda draft: _purge_tombstones(draft, table))
     state = store.current()
-    lines = LINES.rows(state)
+    lines = table.rows(state)
     if latest_commit := _clock(state, "committed_at"):
-        lines = lines.where(_outlives(latest_commit - retention))
+        lines = lines.where(f"NOT deleted OR committed_at >= {sql_literal(latest_commit - table.retention)}")
     return lines.select(*LINES.key, "commit_no", "committed_at", "deleted", "quantity")
 
 
@@ -85,20 +86,11 @@ def _advance_clocks(draft: Draft, changes: DataFrame) -> None:
             draft.properties[clock] = max(moment.isoformat(), draft.properties.get(clock, ""))
 
 
-def _purge_tombstones(draft: Draft, retention: timedelta) -> None:
-    """Rewrite the state without its expired tombstones: once per retention period, and not for every batch."""
-    if not _clock(draft, "committed_at"):
-        return
+def _purge_tombstones(draft: Draft, table: ExpiringTable) -> None:
     # A change may arrive just before its commit time, so only the slower clock proves a tombstone useless.
-    now = min(_clock(draft, "committed_at"), _clock(draft, "arrived_at"))
-    if now - (_clock(draft, "purged_at") or datetime.min) >= retention:
-        LINES.rewrite(draft, _outlives(now - retention))
-        draft.properties["purged_at"] = now.isoformat()
+    if _clock(draft, "committed_at"):
+        table.purge(draft, min(_clock(draft, "committed_at"), _clock(draft, "arrived_at")))
 
 
 def _clock(version: Version, name: str) -> datetime | None:
     return datetime.fromisoformat(version.properties[name]) if name in version.properties else None
-
-
-def _outlives(horizon: datetime) -> str:
-    return f"NOT deleted OR committed_at >= {sql_literal(horizon)}"

@@ -4,6 +4,7 @@ import os
 import shutil
 import time
 from concurrent.futures import ThreadPoolExecutor
+from datetime import datetime, timedelta
 from functools import partial
 from itertools import batched
 from pathlib import Path
@@ -12,14 +13,17 @@ import pytest
 from pyspark.errors import StreamingQueryException
 
 from docloom.cli import find_jobs
-from docloom.domain.replicas import LINES
-from docloom.domain.tables import SCHEMAS
+from docloom.domain.orders import RELATIONSHIPS
+from docloom.domain.replicas import LINES, REPLICAS
+from docloom.domain.tables import SCHEMAS, SNAPSHOT_COMMIT, load, load_tables
 from docloom.jobs import equivalent_sql
 from docloom.jobs.cdc.lines import cdc_snapshot_cutover, cdc_tombstone_expiry, cdc_versioned_upsert
 from docloom.jobs.cdc.views import DriftError, cdc_document_maintenance
 from docloom.operators.frames import constant_rows
+from docloom.sources import bucketed
 from docloom.sources.store import Draft
-from docloom.streaming import keyed_table
+from docloom.streaming import expiring
+from docloom.streaming.linked import LinkedReplicas
 from tests.compare import assert_same_rows, sql_rows
 from tests.odd_tables import line_change, odd_tables, write_table
 
@@ -104,14 +108,16 @@ def test_one_changed_line_reads_little_of_what_is_stored(spark, larger_source, s
     assert_same_rows(catch_up(), sql_rows(source, equivalent_sql(name)))
 
 
-@pytest.mark.parametrize("fold_into_base_at", [0.0, 100.0])
-def test_folding_bounds_the_parts_and_keeps_the_state(spark, odd_source, store, monkeypatch, fold_into_base_at):
-    monkeypatch.setattr(keyed_table, "MAX_PARTS", 3)
-    monkeypatch.setattr(keyed_table, "FOLD_INTO_BASE_AT", fold_into_base_at)
+@pytest.mark.parametrize("has_snapshot", [False, True])
+def test_folding_bounds_the_parts_and_keeps_the_state(spark, odd_source, store, monkeypatch, has_snapshot):
+    monkeypatch.setattr(bucketed, "MAX_BATCHES", 2)
     with store.publish() as draft:
+        if has_snapshot:
+            # Against so many rows, the batches are only merged with each other.
+            LINES.load(draft, LINES.changes(constant_rows(spark, [], SCHEMAS["change_log"])), expected_rows=10**6)
         for batch in batched(odd_tables()["change_log"], 90):
             LINES.merge(draft, LINES.changes(constant_rows(spark, batch, SCHEMAS["change_log"])))
-            assert len(draft.parts(LINES.name)) <= 3
+            assert len(draft.parts(LINES.name)) - len(LINES.buckets(draft)) <= 3
     state = LINES.rows(store.current()).select(*LINES.key, "commit_no", "deleted", *LINES.columns)
     assert_same_rows(state, sql_rows(odd_source, equivalent_sql("cdc_versioned_upsert")))
 
@@ -122,17 +128,54 @@ def test_a_tombstone_leaves_the_state_only_once_nothing_in_time_can_need_it(spar
     def after(number: int, *changes: tuple) -> tuple[list[int], list[int]]:
         deliver(source, "change_log", number, changes)
         visible = cdc_tombstone_expiry(spark, source, store.root.location, retention_hours=10)
-        return [sorted(row.order_id for row in rows.collect()) for rows in (visible, store.read(LINES.name))]
+        stored = store.read(LINES.name).select("order_id").union(store.read("order_details_tombstones").select("order_id"))
+        return [sorted(row.order_id for row in rows.collect()) for rows in (visible, stored)]
 
     # Order 2's change arrives before its commit time, which puts order 1's tombstone behind the horizon early.
     assert after(1, line_change(2, "d", 1, committed=0, arrived=0), line_change(3, "c", 2, 11, 9)) == [[2], [1, 2]]
     assert after(2, line_change(1, "c", 1, committed=0, arrived=10)) == [[2], [1, 2]]
-    # One retention period after the first batch, the next purge is due.
+    # By now the period in which the tombstone expired is over.
     assert after(3, line_change(4, "c", 3, committed=19, arrived=19)) == [[2, 3], [2, 3]]
     assert after(4, line_change(0, "u", 1, committed=0, arrived=20), line_change(5, "u", None, 20, 20)) == [[2, 3]] * 2
     assert dict(store.read("quarantine").select("change_id", "reason").collect()) == {0: "too_late", 5: "missing_key"}
 
 
+def test_a_purge_writes_nothing_and_brings_no_deleted_row_back(spark, store, monkeypatch):
+    monkeypatch.setattr(expiring, "PARTS_PER_PERIOD", 2)
+    table, draft = expiring.ExpiringTable(LINES.name, LINES.key, timedelta(hours=40)), store.begin()
+
+    def merge(*changes: tuple[int, str, int, int]) -> None:
+        log = constant_rows(spark, (line_change(*change, arrived=change[-1]) for change in changes), SCHEMAS["change_log"])
+        table.merge(draft, LINES.changes(log))
+
+    def state() -> dict[int, bool]:
+        return dict(table.rows(draft).select("order_id", "deleted").collect())
+
+    merge(*((10 + order, "c", order, 0) for order in range(1, 5)))
+    for order in (1, 2, 3):
+        merge((20 + order, "d", order, 1))
+    # Order 1's write is older than its tombstone, and order 2's is newer.
+    merge((15, "u", 1, 1), (30, "c", 2, 30), (31, "d", 4, 30))
+    assert state() == {1: True, 2: False, 3: True, 4: True} and len(draft.parts(table.tombstones)) == 2
+
+    files, live_parts = set(Path(store.root.location).rglob("*")), draft.parts(table.name)
+    table.purge(draft, datetime(2025, 1, 1) + timedelta(hours=55))
+    assert state() == {2: False, 4: True} and draft.read(table.tombstones).count() == 1
+    assert (set(Path(store.root.location).rglob("*")), draft.parts(table.name)) == (files, live_parts)
+
+
+def test_links_follow_their_rows_to_new_parents_and_go_with_them(spark, odd_source, store):
+    linked = LinkedReplicas(REPLICAS, RELATIONSHIPS)
+    with store.publish() as draft:
+        linked.start(draft, load_tables(spark, odd_source), SNAPSHOT_COMMIT)
+    linked.merge(draft := store.begin(), load(spark, odd_source, "change_log").where(f"commit_no > {SNAPSHOT_COMMIT}"))
+    for step in RELATIONSHIPS:
+        links = linked.links(step)
+        held = REPLICAS[step.child].live_rows(draft).select(*links.key).dropna()
+        assert_same_rows(links.live_rows(draft).select(*links.key), held)
+        assert not links.rows(draft).where("deleted").isEmpty()
+
+
 def test_a_job_keeps_following_the_log_until_it_is_stopped(spark, store, tmp_path):
     source = str(tmp_path / "source")
     deliver(source, "change_log", 1, [line_change(1, "c", 1, committed=0, arrived=0)])
