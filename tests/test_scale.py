@@ -21,7 +21,8 @@ from docloom.operators.joins import join_summary, left_join_many, where_maybe_in
 from docloom.operators.packing import pack_chunks
 from docloom.operators.running import row_numbers
 from docloom.search import predicates
-from docloom.sources.bulk_writer import MANIFEST, stage_entries, write_chunks
+from docloom.sources.bulk_recovery import MANIFEST
+from docloom.sources.bulk_writer import stage_entries, write_chunks
 from docloom.sources.staging import write_extract
 from docloom.sources.task_files import name_parts
 from tests.compare import assert_same_rows

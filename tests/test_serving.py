@@ -21,7 +21,7 @@ from docloom.jobs.serving.sync import order_index_sync, order_sync_rejects
 from docloom.plans.expressions import raw
 from docloom.plans.lineage import LineageError
 from docloom.plans.projection import Field, Kind
-from docloom.sources.bulk_writer import MANIFEST
+from docloom.sources.bulk_recovery import MANIFEST
 from docloom.sources.store import Draft, Store
 from tests.compare import assert_same_rows, rows_of, sql_rows, table_rows
 from tests.odd_tables import write_tables
