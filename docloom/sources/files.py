@@ -1,6 +1,7 @@
 """Small control files, such as manifests and schemas, on any file system that Spark can reach."""
 
 import json
+import posixpath
 from collections.abc import Iterator
 from contextlib import contextmanager
 from functools import cached_property
@@ -94,3 +95,8 @@ class Folder:
     @cached_property
     def _file_system(self):
         return self._path_class(self.location).getFileSystem(self.spark._jsc.hadoopConfiguration())
+
+
+def read_json(spark: SparkSession, path: str) -> Any:
+    folder, name = posixpath.split(path)
+    return Folder(spark, folder or ".").read_json(name)
