@@ -7,8 +7,25 @@ from docloom.domain.orders import LINE_SALES, joined_lines
 from docloom.domain.tables import load
 from docloom.functions.text import keyword
 from docloom.operators import buckets
+from docloom.operators.bucket_tree import TreeRequest, bucket_tree
 from docloom.operators.buckets import Facet, Terms, cardinality_sql
 from docloom.operators.sorting import desc
+from docloom.sources.files import read_json
+
+# The best customers, what they buy most often, and the weakest products in each such category.
+DRILLDOWN = {
+    "levels": [
+        {"field": "customer_id", "size": 500, "order": "revenue", "direction": "desc"},
+        {"field": "category_name", "size": 5, "order": "doc_count", "direction": "desc"},
+        {"field": "product_name", "size": 3, "order": "revenue", "direction": "asc"},
+    ],
+    "metrics": [
+        {"name": "revenue", "kind": "sum", "field": "line_sales"},
+        {"name": "avg_sales", "kind": "avg", "field": "line_sales"},
+        {"name": "max_sales", "kind": "max", "field": "line_sales"},
+        {"name": "last_order_date", "kind": "max", "field": "order_date"},
+    ],
+}
 
 
 def terms_buckets(spark: SparkSession, source: str) -> DataFrame:
@@ -49,6 +66,15 @@ def nested_terms_buckets(spark: SparkSession, source: str, countries: int = 10,
     )
 
 
+def bucket_drilldown_tree(spark: SparkSession, source: str, request_file: str | None = None) -> DataFrame:
+    """Drill down through the order lines by a declared request, with one row per kept bucket of every depth.
+
+    ``request_file`` is JSON like ``DRILLDOWN``, with any number of levels of any size.
+    """
+    request = TreeRequest.of(read_json(spark, request_file) if request_file else DRILLDOWN)
+    return bucket_tree(_served_lines(spark, source), request)
+
+
 def bucket_cardinality(spark: SparkSession, source: str) -> DataFrame:
     """Per category, its number of lines and estimates of its distinct customers and orders."""
     estimates = {"approx_customers": cardinality_sql("customer_id"), "approx_orders": cardinality_sql("order_id")}
@@ -69,5 +95,7 @@ def _served_lines(spark: SparkSession, source: str) -> DataFrame:
         "customer_accounts.customer_id",
         "customer_accounts.country",
         "categories.category_name",
+        "products.product_name",
+        "order_details.quantity",
         f"{LINE_SALES} AS line_sales",
     )
