@@ -1,4 +1,4 @@
-"""Two things that column expressions lack: naming a value, and casting to the type of another column."""
+"""Naming a value, which column expressions have no way to do."""
 
 from collections.abc import Callable
 
@@ -9,8 +9,3 @@ from pyspark.sql import functions as F
 def once(value: Column, use: Callable[[Column], Column]) -> Column:
     """``use(value)``, with ``value`` computed once, however often ``use`` or a lambda within it refers to it."""
     return F.transform(F.array(value), lambda bound: use(bound))[0]
-
-
-def cast_like(value: Column, model: Column) -> Column:
-    """``value`` in whatever type ``model`` turns out to have, or null if it doesn't fit. ``model`` isn't evaluated."""
-    return F.call_function("try_variant_get", value.cast("variant"), F.lit("$"), F.typeof(model))

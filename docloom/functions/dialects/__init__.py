@@ -2,7 +2,10 @@
 
 ``dialect_function("oracle", "INSTR")(F.col("name"), "e", 1, 2)`` gives an ordinary Column. As in SQL, a Python
 string is a constant and not a column name. Text always compares by code point, whatever collation the source
-has, and where a dialect would raise an error for one value, the result is null or empty.
+has. No value fails a job: where a dialect has a rule of its own for a bad value, such as MySQL's nearest number in
+range or SQLite's replacement character, it applies, and where the dialect would raise an error, the result is null
+or empty. Arguments must have the types that a function is declared with; SQLite's habit of taking any type anywhere,
+as in ``abs('x')``, is not copied.
 """
 
 import inspect

@@ -1,13 +1,15 @@
 """MySQL: ``LENGTH`` counts bytes, a null spoils a concatenation, and casts read as much of a text as they can."""
 
 import re
-from decimal import Decimal
+from decimal import ROUND_DOWN, ROUND_HALF_UP, Decimal
+from functools import reduce
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 from docloom.functions import dates, numbers
 from docloom.functions.dialects import shared
+from docloom.functions.dialects.mysql_casts import cast
 
 
 def _ordinal_day(moment: Column) -> Column:
@@ -55,38 +57,40 @@ _FORMAT_CODES = {
     "%r": "hh:mm:ss a",
 }
 
-# The targets of CAST as Spark types.
-_NUMBER_TYPES = {
-    "signed": "bigint",
-    "unsigned": "decimal(20,0)",
-    "decimal": "decimal(10,0)",
-    "double": "double",
-    "float": "float",
-}
-_OTHER_TYPES = {"char": "string", "nchar": "string", "binary": "binary", "date": "date", "datetime": "timestamp_ntz"}
-
-
-def _cast(value: Column, target: str) -> Column:
-    name = target.lower().removesuffix(" integer").replace(" ", "")
-    if name in _OTHER_TYPES:
-        return value.cast("string").try_cast(_OTHER_TYPES[name])
-    if name not in _NUMBER_TYPES and not re.fullmatch(r"decimal\(\d+(,\d+)?\)", name):
-        raise ValueError(f"cannot cast to {target!r}")
-    spark_type = _NUMBER_TYPES.get(name, name)
-    is_integer = name in ("signed", "unsigned")
-    fraction = "" if is_integer else r"(\.[0-9]+)?([eE][-+]?[0-9]+)?"
-    text = value.cast("string")
-    leading_number = F.regexp_extract(text, rf"^\s*[-+]?[0-9]*{fraction}", 0).try_cast(spark_type)
-    number = F.round(text.try_cast("decimal(38,10)")) if is_integer else text
-    from_text = F.when(F.isnotnull(text), F.coalesce(leading_number, F.lit(0).cast(spark_type)))
-    result = F.when(F.typeof(value) == "string", from_text).otherwise(number.try_cast(spark_type))
-    return F.pmod(result, F.lit(Decimal(2**64))) if name == "unsigned" else result
+# The fields that a compound unit such as DAY_MINUTE runs through, with their digits.
+_FIELD_DIGITS = {"year": 4, "month": 2, "day": 2, "hour": 2, "minute": 2, "second": 2, "microsecond": 6}
+_DATE_FIELDS = shared.DATE_FIELDS | {"microsecond": shared.microseconds, "week": dates.sundays_so_far}
+
+# The server's default for the largest packet, beyond which a text function gives null.
+_TEXT = shared.Lengthening(2**26)
+
+
+def _fields_of(unit: str) -> list[str]:
+    """The fields of a compound unit, or else just the unit."""
+    names, (first, _, last) = list(_FIELD_DIGITS), unit.lower().partition("_")
+    if not last:
+        return [first]
+    fields = names[names.index(first) : names.index(last) + 1] if {first, last} <= set(names) else []
+    if len(fields) < 2 or {"month", "day"} <= set(fields):
+        raise ValueError(f"unknown unit of time {unit!r}")
+    return fields
 
 
 def _shifted(moment: Column, interval: str, direction: int) -> Column:
-    if not (parts := re.fullmatch(r"(?:interval\s+)?([-+]?\d+)\s+([a-z]+)", interval.strip().lower())):
+    """Any punctuation parts the amounts of a compound unit, and those that are left out are the leading ones."""
+    parts = re.fullmatch(r"(?:interval\s+)?(['\"]?)\s*([-+]?)(\.?\d.*?)\s*\1\s+([a-z_]+)", interval.strip().lower())
+    amounts, fields = (re.findall(r"\d+", parts[3]), _fields_of(parts[4])) if parts else ([], [])
+    if not parts or len(amounts) > max(len(fields), 2) or (len(fields) == 1 and not re.fullmatch(r"[\d.]+", parts[3])):
         raise ValueError(f"unreadable interval {interval!r}")
-    return dates.add_units(parts[2], F.lit(direction * int(parts[1])), moment)
+    if fields == ["second"]:
+        unit, amount = "microsecond", int(Decimal(parts[3]) * 1_000_000)
+    elif len(fields) == 1:
+        unit, amount = fields[0], int(Decimal(parts[3]).to_integral_value(ROUND_DOWN if parts[1] else ROUND_HALF_UP))
+    else:
+        unit, lengths = ("month", dates.MONTHS_IN) if "month" in fields else ("microsecond", dates.MICROSECONDS_IN)
+        amounts[-1] = amounts[-1].ljust(6, "0") if fields[-1] == "microsecond" else amounts[-1]
+        amount = sum(int(part) * lengths[field] for part, field in zip(reversed(amounts), reversed(fields)))
+    return dates.try_add_units(unit, F.lit(Decimal(-amount if parts[2] == "-" else amount) * direction), moment)
 
 
 def _date_add(moment: Column, interval: str) -> Column:
@@ -98,7 +102,13 @@ def _date_sub(moment: Column, interval: str) -> Column:
 
 
 def _extract(field: str, moment: Column) -> Column:
-    return shared.date_field(shared.DATE_FIELDS | {"microsecond": shared.microseconds}, field, moment)
+    """A compound unit gives the digits of its fields side by side."""
+
+    def append(number: Column, name: str) -> Column:
+        return number.cast("long") * 10 ** _FIELD_DIGITS[name] + _DATE_FIELDS[name](moment)
+
+    first, *others = _fields_of(field)
+    return reduce(append, others, shared.date_field(_DATE_FIELDS, first, moment))
 
 
 def _timestampdiff(unit: str, start: Column, end: Column) -> Column:
@@ -121,25 +131,25 @@ FUNCTIONS = shared.EVERY_SERVER | {
     "substr": shared.substring_from_either_end,
     "mid": shared.substring_from_either_end,
     "instr": F.instr,
-    "locate": F.position,
+    "locate": shared.position,
     "position": F.position,
     "concat": F.concat,
     "concat_ws": shared.join_present,
-    "left": F.left,
-    "right": F.right,
-    "repeat": F.repeat,
-    "lpad": lambda text, length, pad: F.when(length >= 0, F.lpad(text, length, pad)),
-    "rpad": lambda text, length, pad: F.when(length >= 0, F.rpad(text, length, pad)),
-    "space": lambda count: F.repeat(F.lit(" "), count),
+    "left": shared.left,
+    "right": shared.right,
+    "repeat": _TEXT.repeat,
+    "lpad": lambda text, length, pad: F.when(length >= 0, _TEXT.lpad(text, length, pad)),
+    "rpad": lambda text, length, pad: F.when(length >= 0, _TEXT.rpad(text, length, pad)),
+    "space": lambda count: _TEXT.repeat(F.lit(" "), count),
     "ascii": _first_byte,
-    "char": lambda code: F.unhex(F.hex(code)).cast("string"),
+    "char": lambda code: F.try_validate_utf8(F.unhex(F.hex(code)).cast("string")),
     "ifnull": F.ifnull,
     "if": shared.choose,
     "ceil": F.ceil,
     "ceiling": F.ceil,
     "pow": F.pow,
     "mod": F.try_mod,
-    "truncate": numbers.truncate,
+    "truncate": numbers.round_toward_zero,
     "rand": lambda seed=None: F.rand() if seed is None else numbers.uniform_draw(0, seed),
     "now": shared.local_now,
     "sysdate": shared.local_now,
@@ -158,6 +168,6 @@ FUNCTIONS = shared.EVERY_SERVER | {
     "timestampdiff": _timestampdiff,
     "date_format": _date_format,
     "last_day": F.last_day,
-    "cast": _cast,
-    "convert": _cast,
+    "cast": cast,
+    "convert": cast,
 }

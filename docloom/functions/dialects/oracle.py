@@ -1,17 +1,20 @@
 """Oracle: empty text is null, dates always carry a time, and the end of a month stays the end of a month."""
 
-import re
 from collections.abc import Callable
-from functools import wraps
+from contextlib import suppress
+from decimal import Decimal, InvalidOperation
+from functools import partial, wraps
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 from docloom.functions import dates, numbers, strings
-from docloom.functions.binding import cast_like
+from docloom.functions.binding import once
 from docloom.functions.dialects import oracle_dates, shared
+from docloom.functions.dialects.oracle_numbers import number_model
+from docloom.functions.typed import by_type, cast_to
 
-_NUMBER = "decimal(38,10)"
+_TEXT = shared.Lengthening(32_767)
 
 
 def _stored(value: Column) -> Column:
@@ -37,6 +40,8 @@ def _replace(text: Column, search: Column, replacement: Column) -> Column:
 
 def _instr(text: Column, part: Column, start: Column | int = 1, occurrence: Column | int = 1) -> Column:
     """A negative start counts from the end and searches backward."""
+    start = numbers.as_count(start)
+    occurrence = occurrence if isinstance(occurrence, int) else numbers.as_count(occurrence)
     mirrored_start = F.greatest(1 - start - F.char_length(part), F.lit(1))
     mirrored = strings.nth_position(F.reverse(text), F.reverse(part), occurrence, mirrored_start)
     backward = F.when(mirrored > 0, F.char_length(text) - F.char_length(part) - mirrored + 2).otherwise(mirrored)
@@ -51,31 +56,43 @@ def _decode(value: Column, *choices: Column) -> Column:
     return result
 
 
-# The format models of TRUNC for each unit of time.
-_TRUNC_MODELS = {
-    "year": "YEAR YYYY YY Y",
-    "quarter": "Q",
-    "month": "MONTH MON MM",
-    "week": "IW",
-    "day": "DDD DD J",
-    "hour": "HH HH12 HH24",
-    "minute": "MI",
+def _days_back(days: Callable[[Column], Column], moment: Column) -> Column:
+    return dates.add_units("day", -days(moment), dates.date_of(moment))
+
+
+# The format models of TRUNC, with the start of the period that they name.
+_PERIOD_STARTS = {
+    "CC SCC": lambda moment: dates.first_of_year(F.year(moment) - (F.year(moment) - 1) % 100),
+    "SYYYY YYYY SYEAR YEAR YYY YY Y": partial(dates.start_of, "year"),
+    "IYYY IYY IY I": partial(_days_back, lambda moment: 7 * (F.weekofyear(moment) - 1) + F.weekday(moment)),
+    "Q": partial(dates.start_of, "quarter"),
+    "MONTH MON MM RM": partial(dates.start_of, "month"),
+    "WW": partial(_days_back, lambda moment: (F.dayofyear(moment) - 1) % 7),
+    "IW": partial(dates.start_of, "week"),
+    "W": partial(_days_back, lambda moment: (F.dayofmonth(moment) - 1) % 7),
+    "DAY DY D": partial(_days_back, lambda moment: F.dayofweek(moment) - 1),
+    "DDD DD J": partial(dates.start_of, "day"),
+    "HH HH12 HH24": partial(dates.start_of, "hour"),
+    "MI": partial(dates.start_of, "minute"),
 }
-_TRUNC_UNITS = {model: unit for unit, models in _TRUNC_MODELS.items() for model in models.split()}
+_TRUNC_MODELS = {model: start for models, start in _PERIOD_STARTS.items() for model in models.split()}
 
 
 def _trunc(value: Column, to: Column | int | str | None = None) -> Column:
     """A number to so many decimals, or a date to a format model; by default to a whole number or a whole day."""
     if to is None:
-        # Which of the two the value is shows only once the query is resolved, so it takes the way through text.
-        text, approximate = value.cast("string"), value.cast("string").try_cast("double")
-        whole = F.when(text.contains("E"), (approximate - approximate % 1).cast("string"))
-        return cast_like(whole.otherwise(F.regexp_extract(text, "^[^. ]*", 0)), value)
+        cut = by_type(
+            value,
+            exact=lambda number: numbers.truncate(number).cast("variant"),
+            approximate=lambda number: F.nanvl(number - number % 1, number).cast("variant"),
+            moment=lambda moment: dates.date_of(moment).cast("variant"),
+        )
+        return cast_to(cut, F.replace(F.typeof(value), F.lit("void"), F.lit("double")))
     if not isinstance(to, str):
-        return numbers.truncate(value, to)
-    if to.upper() in ("DAY", "DY", "D"):
-        return dates.add_units("day", 1 - F.dayofweek(value), dates.date_of(value))
-    return dates.start_of(_TRUNC_UNITS.get(to.upper(), to), value)
+        return numbers.round_toward_zero(value, to)
+    if to.upper() not in _TRUNC_MODELS:
+        raise ValueError(f"a date cannot be truncated to {to!r}")
+    return _TRUNC_MODELS[to.upper()](value)
 
 
 def _is_last_day(moment: Column) -> Column:
@@ -83,7 +100,7 @@ def _is_last_day(moment: Column) -> Column:
 
 
 def _add_months(moment: Column, months: Column) -> Column:
-    moved = F.add_months(moment, months)
+    moved = dates.date_of(dates.try_add_units("month", months, moment))
     return dates.on_date(F.when(_is_last_day(moment), F.last_day(moved)).otherwise(moved), moment)
 
 
@@ -95,6 +112,13 @@ def _months_between(later: Column, earlier: Column) -> Column:
     return dates.boundaries_crossed("month", earlier, later) + fraction
 
 
+def _next_day(moment: Column, weekday: Column) -> Column:
+    """Only the first three letters of the weekday count."""
+    name = F.upper(F.substring(weekday, 1, 3))
+    known = F.when(name.isin("MON", "TUE", "WED", "THU", "FRI", "SAT", "SUN"), name)
+    return dates.on_date(F.call_function("next_day", moment, known), moment)
+
+
 def _sysdate(*, clock: shared.Clock) -> Column:
     return dates.start_of("second", shared.local_now(clock=clock))
 
@@ -104,22 +128,31 @@ def _extract(field: str, moment: Column) -> Column:
 
 
 def _to_char(value: Column, model: str | None = None) -> Column:
-    if model is None:
+    """A number takes a number model and a date a date model. Text is read as the model asks; a mismatch is null."""
+    if model is None or model.upper() in ("TM", "TM9"):
         # Numbers lose their trailing zeros and the zero before the point.
-        text = value.cast("string")
+        text = value.try_cast("string")
         shortest = F.regexp_replace(F.regexp_replace(text, r"(\.\d*[1-9])0*$|\.0*$", "$1"), r"^(-?)0\.", "$1.")
-        return F.when(F.typeof(value).rlike("^(decimal|double|float)"), shortest).otherwise(text)
-    if not (number := re.fullmatch(r"(FM)?([09,.GD$]+)", model.upper())):
-        return oracle_dates.to_text(value, model)
-    digits = F.trim(F.to_char(F.round(value, len(re.split("[.D]", number[2] + ".")[1])), F.lit("MI" + number[2])))
-    return digits if number[1] else F.lpad(digits, len(number[2]) + 1, " ")
+        return _stored(F.when(F.typeof(value).rlike("^(decimal|double|float)"), shortest).otherwise(text))
+    if of_numbers := number_model(model):
+        return of_numbers.write(value)
+    moment = by_type(value, **dict.fromkeys(("moment", "text"), lambda given: given.try_cast("timestamp_ntz")))
+    return once(moment, lambda known: _stored(oracle_dates.to_text(known, model)))
+
 
+def _to_number(text: Column | int | str | None, model: str | None = None, scale: int = numbers.USUAL_SCALE) -> Column:
+    """With a model, the result has its decimals. A constant keeps its own, and a column gets ``scale`` of them.
 
-def _to_number(text: Column, model: str | None = None) -> Column:
-    if model is None:
-        return text.try_cast(_NUMBER)
-    signed = model if re.search("S|MI|PR", model.upper()) else f"S{model}"
-    return F.try_to_number(text, F.lit(signed)).cast(_NUMBER)
+    Nothing is ever rounded: a value that needs more decimals is null, like any that cannot be read.
+    """
+    if model is not None:
+        if not (of_numbers := number_model(model)):
+            raise ValueError(f"{model!r} is no number format model")
+        return of_numbers.read(F.lit(text).cast("string"))
+    if isinstance(text, str | int):
+        with suppress(InvalidOperation, TypeError):
+            scale = min(max(-Decimal(text).as_tuple().exponent, 0), numbers.MOST_DIGITS)
+    return numbers.exact_decimal(F.lit(text), scale)
 
 
 _ON_TEXT = {
@@ -129,8 +162,8 @@ _ON_TEXT = {
     "replace": _replace,
     "instr": _instr,
     "concat": strings.concat_present,
-    "lpad": lambda text, length, pad=" ": F.lpad(text, length, pad),
-    "rpad": lambda text, length, pad=" ": F.rpad(text, length, pad),
+    "lpad": _TEXT.lpad,
+    "rpad": _TEXT.rpad,
     "initcap": strings.capitalize_words,
     "translate": lambda text, old, new: F.call_function("translate", text, old, new),
     "ascii": strings.first_code_point,
@@ -139,7 +172,6 @@ _ON_TEXT = {
     "coalesce": F.coalesce,
     "nullif": F.nullif,
     "decode": _decode,
-    "to_char": _to_char,
 }
 
 FUNCTIONS = shared.EVERY_SERVER | {
@@ -155,8 +187,9 @@ FUNCTIONS = shared.EVERY_SERVER | {
     "extract": _extract,
     "add_months": _add_months,
     "months_between": _months_between,
-    "next_day": lambda moment, weekday: dates.on_date(F.call_function("next_day", moment, weekday), moment),
+    "next_day": _next_day,
     "last_day": lambda moment: dates.on_date(F.last_day(moment), moment),
+    "to_char": _to_char,
     "to_date": oracle_dates.to_date,
     "to_number": _to_number,
 }

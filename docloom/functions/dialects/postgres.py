@@ -12,6 +12,7 @@ def _seconds(moment: Column) -> Column:
 
 
 _DATE_FIELDS = shared.DATE_FIELDS | {
+    "millennium": lambda moment: F.ceil(F.year(moment) / 1000),
     "century": lambda moment: F.ceil(F.year(moment) / 100),
     "decade": lambda moment: F.floor(F.year(moment) / 10),
     "isoyear": lambda moment: F.date_part(F.lit("yearofweek"), moment),
@@ -23,11 +24,17 @@ _DATE_FIELDS = shared.DATE_FIELDS | {
     "milliseconds": lambda moment: _seconds(moment) * 1_000,
     "microseconds": lambda moment: _seconds(moment) * 1_000_000,
     "epoch": dates.epoch_seconds,
+    "julian": lambda moment: dates.julian_day(dates.epoch_seconds(moment)) + 0.5,
 }
 
+# The units above a year, with their years and the last digit of the years that begin one.
+_SPANS_OF_YEARS = {"decade": (10, 0), "century": (100, 1), "millennium": (1000, 1)}
+
+_TEXT = shared.Lengthening(10**9)
+
 
 def _kept_length(text: Column, count: Column) -> Column:
-    return F.when(count < 0, F.char_length(text) + count).otherwise(count)
+    return F.when(count < 0, F.char_length(text)).otherwise(0) + numbers.as_count(count)
 
 
 def _date_part(field: str, moment: Column) -> Column:
@@ -35,7 +42,22 @@ def _date_part(field: str, moment: Column) -> Column:
 
 
 def _date_trunc(field: str, moment: Column) -> Column:
-    return dates.start_of(field.lower().removesuffix("s"), moment)
+    if (unit := field.lower().removesuffix("s")) not in _SPANS_OF_YEARS:
+        return dates.start_of(unit, moment)
+    years, first = _SPANS_OF_YEARS[unit]
+    return dates.first_of_year(F.year(moment) - F.pmod(F.year(moment) - first, F.lit(years)))
+
+
+def _make_date(year: Column, month: Column, day: Column) -> Column:
+    parts = (F.nullif(year.try_cast("int"), F.lit(0)), month.try_cast("int"), day.try_cast("int"))
+    return dates.date_of(F.when(F.abs(parts[0].cast("long")) < 290_000, F.try_make_timestamp_ntz(*parts, *[F.lit(0)] * 3)))
+
+
+def _make_time(hours: Column, minutes: Column, seconds: Column) -> Column:
+    """From midnight up to and including 24:00:00. A minute may have a leap second."""
+    in_range = hours.between(0, 24) & minutes.between(0, 59) & seconds.between(0, 60)
+    time = F.when(in_range, F.make_dt_interval(F.lit(0), hours, minutes, seconds))
+    return F.when(time <= F.expr("INTERVAL 24 HOURS"), time)
 
 
 def _age(moment: Column, since: Column | None = None, *, clock: shared.Clock) -> Column:
@@ -67,14 +89,14 @@ FUNCTIONS = shared.EVERY_SERVER | {
     "concat_ws": shared.join_present,
     "left": lambda text, count: F.left(text, _kept_length(text, count)),
     "right": lambda text, count: F.right(text, _kept_length(text, count)),
-    "repeat": F.repeat,
-    "lpad": F.lpad,
-    "rpad": F.rpad,
+    "repeat": _TEXT.repeat,
+    "lpad": _TEXT.lpad,
+    "rpad": _TEXT.rpad,
     "initcap": strings.capitalize_words,
     "ceil": F.ceil,
     "ceiling": F.ceil,
     "mod": F.try_mod,
-    "trunc": numbers.truncate,
+    "trunc": numbers.round_toward_zero,
     "now": shared.instant,
     "current_timestamp": shared.instant,
     "current_date": shared.current_date,
@@ -83,6 +105,6 @@ FUNCTIONS = shared.EVERY_SERVER | {
     "date_part": _date_part,
     "extract": _date_part,
     "age": _age,
-    "make_date": lambda year, month, day: dates.date_of(F.try_make_timestamp_ntz(year, month, day, *[F.lit(0)] * 3)),
-    "make_time": lambda hours, minutes, seconds: F.make_dt_interval(F.lit(0), hours, minutes, seconds),
+    "make_date": _make_date,
+    "make_time": _make_time,
 }

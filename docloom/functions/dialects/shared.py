@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from docloom.functions import dates, numbers, strings
 from docloom.functions.literals import literal
+from docloom.functions.numbers import as_count
 
 DATE_FIELDS = {
     "year": F.year,
@@ -62,15 +63,45 @@ def microseconds(moment: Column) -> Column:
 
 def standard_substring(text: Column, start: Column, length: Column) -> Column:
     """Positions before the first count against the length instead of counting from the end."""
-    return strings.between_positions(text, start, start + length)
+    return strings.between_positions(text, as_count(start), as_count(start) + as_count(length))
 
 
 def substring_from_either_end(text: Column, start: Column, length: Column | None = None) -> Column:
     """A negative start counts from the end; one outside the text gives empty text."""
+    start, length = as_count(start), None if length is None else as_count(length)
     outside = (start == 0) | (start < -F.char_length(text))
     return F.substr(text, F.when(outside, F.char_length(text) + 1).otherwise(start), length)
 
 
+def left(text: Column, count: Column) -> Column:
+    return F.left(text, as_count(count))
+
+
+def right(text: Column, count: Column) -> Column:
+    return F.right(text, as_count(count))
+
+
+def position(part: Column, text: Column, start: Column | None = None) -> Column:
+    return F.position(part, text, None if start is None else as_count(start))
+
+
+@dataclass(frozen=True)
+class Lengthening:
+    """The functions that make text longer, in a dialect that has no text of more than ``most_bytes``."""
+
+    most_bytes: int
+
+    def repeat(self, text: Column, times: Column) -> Column:
+        fits = F.octet_length(text).cast("long") * as_count(times) <= self.most_bytes
+        return F.when(fits, F.repeat(text, as_count(times)))
+
+    def lpad(self, text: Column, length: Column, pad: Column | None = None) -> Column:
+        return F.when(length <= self.most_bytes, F.lpad(text, as_count(length), " " if pad is None else pad))
+
+    def rpad(self, text: Column, length: Column, pad: Column | None = None) -> Column:
+        return F.when(length <= self.most_bytes, F.rpad(text, as_count(length), " " if pad is None else pad))
+
+
 def join_present(separator: Column, *parts: Column) -> Column:
     """Join the parts that aren't null. The separator may differ from row to row."""
     return F.call_function("concat_ws", separator, *parts)
@@ -89,9 +120,14 @@ EVERY_DIALECT = {
     "replace": F.replace,
     "coalesce": F.coalesce,
     "nullif": F.nullif,
-    "abs": F.abs,
+    "abs": numbers.absolute,
     "round": numbers.round_half_away,
     "sign": numbers.sign,
 }
 
-EVERY_SERVER = EVERY_DIALECT | {"reverse": F.reverse, "floor": F.floor, "power": F.pow, "sqrt": numbers.square_root}
+EVERY_SERVER = EVERY_DIALECT | {
+    "reverse": F.reverse,
+    "floor": F.floor,
+    "power": numbers.real_power,
+    "sqrt": numbers.square_root,
+}

@@ -15,6 +15,7 @@ _CONVERSION = re.compile(r"%([-+ 0#,]*)(\d*)(?:\.(\d+))?l*(.)|([^%]+)", re.DOTAL
 
 def _substr(text: Column, start: Column, length: Column | None = None) -> Column:
     """A negative start counts from the end; a negative length takes the characters before the start."""
+    start, length = numbers.as_count(start), None if length is None else numbers.as_count(length)
     behind_end = F.char_length(text) + 1
     first = F.when(start < 0, behind_end + start).otherwise(start)
     if length is None:
@@ -23,6 +24,12 @@ def _substr(text: Column, start: Column, length: Column | None = None) -> Column
     return strings.between_positions(text, low, low + F.abs(length))
 
 
+def _char(*codes: Column) -> Column:
+    """Null counts as 0, and a number that is no character gives the replacement character."""
+    known = (strings.from_code_point(F.coalesce(code, F.lit(0))) for code in codes)
+    return F.concat(*(F.coalesce(character, F.lit("\N{REPLACEMENT CHARACTER}")) for character in known))
+
+
 def _typeof(value: Column) -> Column:
     spark_type = F.typeof(value)
     return (
@@ -101,11 +108,11 @@ FUNCTIONS = shared.EVERY_DIALECT | {
     "substring": _substr,
     "instr": F.instr,
     "printf": _printf,
-    "char": strings.from_code_point,
+    "char": _char,
     "unicode": strings.first_code_point,
     "hex": _hex,
     "quote": _quote,
-    "zeroblob": lambda count: F.unhex(F.repeat(F.lit("00"), count)),
+    "zeroblob": lambda count: shared.Lengthening(10**9).repeat(F.lit("\0"), count).cast("binary"),
     "typeof": _typeof,
     "ifnull": F.ifnull,
     "iif": shared.choose,

@@ -44,7 +44,7 @@ def _unit(name: str) -> str:
 
 def _charindex(part: Column, text: Column, start: Column | None = None) -> Column:
     first = None if start is None else F.when(start < 1, 1).otherwise(start)
-    return F.position(part, text, first) * (part != "").cast("int")
+    return shared.position(part, text, first) * (part != "").cast("int")
 
 
 def _power(base: Column, exponent: Column) -> Column:
@@ -60,7 +60,7 @@ def _datepart(part: str, moment: Column) -> Column:
 
 
 def _dateadd(part: str, amount: Column, moment: Column) -> Column:
-    return dates.add_units(_unit(part), amount, moment)
+    return dates.try_add_units(_unit(part), amount, moment)
 
 
 def _datediff(part: str, start: Column, end: Column) -> Column:
@@ -68,7 +68,7 @@ def _datediff(part: str, start: Column, end: Column) -> Column:
 
 
 def _eomonth(moment: Column, months: Column | int = 0) -> Column:
-    return F.last_day(F.add_months(moment, months))
+    return F.last_day(dates.try_add_units("month", F.lit(months), moment))
 
 
 FUNCTIONS = shared.EVERY_SERVER | {
@@ -78,9 +78,9 @@ FUNCTIONS = shared.EVERY_SERVER | {
     "charindex": _charindex,
     "concat": strings.concat_present,
     "concat_ws": lambda separator, *parts: shared.join_present(F.coalesce(separator, F.lit("")), *parts),
-    "left": F.left,
-    "right": F.right,
-    "replicate": lambda text, times: F.when(times >= 0, F.repeat(text, times)),
+    "left": shared.left,
+    "right": shared.right,
+    "replicate": lambda text, times: F.when(times >= 0, shared.Lengthening(10**9).repeat(text, times)),
     "isnull": F.ifnull,
     "power": _power,
     "ceiling": F.ceil,

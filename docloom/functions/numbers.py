@@ -1,30 +1,100 @@
 """Numeric functions that Spark has no single call for."""
 
-from collections.abc import Callable
-
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from docloom.functions.binding import cast_like
+from docloom.functions.binding import once
+from docloom.functions.typed import cast_to, is_kind
+
+MOST_DIGITS = 38
+# The decimals of a number that is read from text, where nothing says how many it has.
+USUAL_SCALE = 18
 
-_MOST_DECIMALS = 18
+NUMBER_TEXT = r"\A[-+]?(?:\d+\.?\d*|\.\d+)(?:[eE][-+]?\d{1,3})?\z"
 
+# Counts and positions beyond this act like it, since no text or number is as long. Two still add up to an int.
+_FARTHEST = 2**30 - 1
 
-def truncate(number: Column, decimals: Column | int = 0) -> Column:
-    """Cut toward zero, exactly."""
-    if isinstance(decimals, Column):
-        return _to_varying_decimals(truncate, number, decimals)
+
+def truncate(number: Column, decimals: int = 0) -> Column:
+    """Cut a decimal toward zero, exactly."""
     return F.when(number < 0, F.ceil(number, decimals)).otherwise(F.floor(number, decimals))
 
 
 def round_half_away(number: Column, decimals: Column | int = 0) -> Column:
-    if isinstance(decimals, Column):
-        return _to_varying_decimals(F.round, number, decimals)
-    return F.round(number, decimals)
+    """Round a number of any type to any decimals, which may differ from row to row; null if its type overflows."""
+    if isinstance(decimals, int) and 0 <= decimals <= MOST_DIGITS:
+        return F.round(number, decimals)
+    return _to_decimals(number, decimals, toward_zero=False)
+
+
+def round_toward_zero(number: Column, decimals: Column | int = 0) -> Column:
+    """Likewise, but cutting the further digits off."""
+    return _to_decimals(number, decimals, toward_zero=True)
+
+
+def as_count(number: Column | int) -> Column:
+    """A position, length or number of places as the ``int`` that Spark's functions take. A fraction is dropped."""
+    given = F.lit(number).try_cast("double")
+    return F.when(F.abs(given) > _FARTHEST, F.signum(given) * _FARTHEST).otherwise(given).try_cast("int")
+
+
+def decimal_text(number: Column) -> Column:
+    """The digits of a number, with ``E`` before an exponent. A double has the fewest that tell it from any other."""
+    text = number.try_cast("string")
+    return F.when(is_kind(number, "number"), text).otherwise(F.upper(F.trim(text)))
+
+
+def scaled_digits(text: Column, decimals: Column, *, toward_zero: bool = False) -> Column:
+    """The whole number nearest to a ``decimal_text`` times ``10 ** decimals``, without sign or leading zeros."""
+
+    def cut(parts: Column) -> Column:
+        digits, kept = parts["digits"], parts["point"] + decimals
+        front = F.rpad(digits, F.when(kept < 0, 0).otherwise(kept), "0")
+        if toward_zero:
+            return front
+        # Adding one turns the nines at the end into zeros, and raises the digit before them.
+        stem = F.rtrim(F.concat(F.lit("0"), front), F.lit("9"))
+        raised = F.overlay(stem, F.translate(F.substring(stem, -1, 1), "012345678", "123456789"), F.length(stem))
+        rounds_up = (kept >= 0) & (F.substr(digits, kept + 1, F.lit(1)) >= "5")
+        return F.when(rounds_up, F.rpad(raised, kept + 1, "0")).otherwise(front)
+
+    return F.ltrim(once(_digits_and_point(text), cut), F.lit("0"))
+
+
+def magnitude(text: Column) -> Column:
+    """The power of ten of the first digit of a ``decimal_text`` that isn't zero."""
+    parts = _digits_and_point(text)
+    return parts["point"] - 1 - F.length(parts["digits"]) + F.length(F.ltrim(parts["digits"], F.lit("0")))
+
+
+def exact_decimal(number: Column, scale: int) -> Column:
+    """A number, or text that is one, with ``scale`` decimals. It is never rounded: what doesn't fit is null."""
+
+    def read(text: Column) -> Column:
+        parts = _digits_and_point(text)
+        needed = F.length(F.rtrim(parts["digits"], F.lit("0")))
+        fits = text.rlike(NUMBER_TEXT) & ((needed == 0) | (needed <= parts["point"] + scale))
+        return F.when(fits, text.try_cast(f"decimal({MOST_DIGITS}, {scale})"))
+
+    return once(decimal_text(number), read)
+
+
+def absolute(number: Column) -> Column:
+    """Null for the smallest integer of a type, which has no opposite."""
+    usual = F.when(F.isnotnull(F.try_multiply(number, F.lit(-1).cast("tinyint"))), F.abs(number))
+    # Spark negates a decimal to 34 digits only.
+    is_wide = F.typeof(number).rlike(r"^decimal\(3[5-8]")
+    return F.when(is_wide, cast_to(F.ltrim(decimal_text(number), F.lit("-")), F.typeof(usual))).otherwise(usual)
+
+
+def real_power(base: Column, exponent: Column) -> Column:
+    """Null where the power is complex, or too large."""
+    return F.when(F.abs(power := F.pow(base, exponent)) < float("inf"), power)
 
 
 def sign(number: Column) -> Column:
-    return F.signum(number).cast("int")
+    return F.signum(number).try_cast("int")
 
 
 def square_root(number: Column) -> Column:
@@ -46,11 +116,32 @@ def uniform_draw(seed: int, *key: Column | str) -> Column:
     return F.shiftrightunsigned(F.xxhash64(F.lit(seed), *key), 11) / float(2**53)
 
 
-def _to_varying_decimals(rounding: Callable[[Column, int], Column], number: Column, decimals: Column) -> Column:
-    """Spark rounds only to a constant number of decimals, and each such number gives another type."""
-    wanted = F.when(decimals < -_MOST_DECIMALS, -_MOST_DECIMALS).otherwise(decimals.cast("int"))
-    result = F.when(wanted > _MOST_DECIMALS, number.cast("variant"))
-    for places in sorted(range(-_MOST_DECIMALS, _MOST_DECIMALS + 1), key=abs):
-        result = result.when(wanted == places, rounding(number, places).cast("variant"))
-    # Rounding up can take one more digit, like a sum.
-    return cast_like(result, number + number)
+def _digits_and_point(text: Column) -> Column:
+    """The ``digits`` of a ``decimal_text``, and how many of them come before its ``point``."""
+    mantissa = F.ltrim(F.substring_index(text, "E", 1), F.lit("+-"))
+    exponent = F.when(text.contains("E"), F.substring_index(text, "E", -1).try_cast("smallint")).otherwise(0)
+    point = F.length(F.substring_index(mantissa, ".", 1)) + exponent
+    return F.struct(F.replace(mantissa, F.lit(".")).alias("digits"), point.alias("point"))
+
+
+def _to_decimals(number: Column, decimals: Column | int, toward_zero: bool) -> Column:
+    """Spark rounds only to constant decimals, and fails on overflow, so this works on the number's digits."""
+    places = as_count(decimals)
+
+    def rounded(text: Column) -> Column:
+        def written(digits: Column) -> Column:
+            shift = F.when(places > 0, F.concat(F.lit("E-"), places)).otherwise(F.repeat(F.lit("0"), -places))
+            return F.when(digits == "", "0").otherwise(F.concat(F.regexp_extract(text, "^-?", 0), digits, shift))
+
+        parts = _digits_and_point(text)
+        stays = (parts["point"] + places >= F.length(parts["digits"])) | (F.isnotnull(places) & ~text.rlike(NUMBER_TEXT))
+        return F.when(stays, text).otherwise(once(scaled_digits(text, places, toward_zero=toward_zero), written))
+
+    own_scale = F.regexp_extract(F.typeof(number), r"^decimal\(\d+,(\d+)", 1).try_cast("int")
+    scale = F.least(own_scale, F.lit(max(decimals, 0))) if isinstance(decimals, int) else own_scale
+    result_type = (
+        F.when(F.isnotnull(own_scale), F.concat(F.lit(f"decimal({MOST_DIGITS},"), scale, F.lit(")")))
+        .when(is_kind(number, "number"), F.typeof(number))
+        .otherwise("double")
+    )
+    return cast_to(once(decimal_text(number), rounded), result_type)

@@ -1,6 +1,7 @@
 """String functions that Spark has no single call for. Positions count code points from 1."""
 
 import string
+import sys
 from functools import reduce
 
 from pyspark.sql import Column
@@ -23,8 +24,9 @@ def first_code_point(text: Column) -> Column:
 
 
 def from_code_point(code: Column) -> Column:
-    """Any Unicode character. Spark's ``char`` wraps around at 256."""
-    return F.when(F.isnotnull(code), F.format_string("%c", code.cast("int")))
+    """Any Unicode character, or null for a number that is none. Spark's ``char`` wraps around at 256."""
+    point = code.try_cast("int")
+    return F.when(point.between(0, sys.maxunicode) & ~point.between(0xD800, 0xDFFF), F.format_string("%c", point))
 
 
 def ascii_upper(text: Column) -> Column:
