@@ -1,32 +1,39 @@
 """Scoring documents by masked pseudo-likelihood: how well each token is predicted from those on both sides.
 
-The vocabulary is counted over all documents, and the network is trained on all of them. In each epoch every task
-starts from the shared weights and learns from its own partition, and the results are averaged in a tree.
+The vocabulary is counted over all documents, and the network is trained on all of them. A document's hash decides in
+which synchronous step it is learned, by which learner and in which order. All learners of a step start from the same
+weights, and their results are averaged in a tree. So the model depends on the corpus alone, not on its files.
 
-The network tells the commonest tokens apart and sees the others as one class. Within that class, a token has the
-probability of its share of the uses. These counts grow with the corpus, so they stay in a table and are joined.
+Half of the network's ids are the commonest tokens. Every other token is hashed to one of the other half, a class with
+its own embedding and its own prediction, within which it has the probability of its share of the uses. These counts
+grow with the corpus, so they stay in a table and are joined.
 """
 
+import math
 import string
 from collections.abc import Iterable, Iterator
+from copy import deepcopy
 from dataclasses import dataclass, replace
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
+from pyspark import TaskContext
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from docloom.llm.batches import byte_set, cut_bytes, flat_bytes, text_slices
+from docloom.llm.batches import byte_set, cut_bytes, flat_bytes, joined_ranges, text_slices
 from docloom.llm.corpus import texts_of
-from docloom.llm.window_network import NetworkShape, gradients, initial_weights, log_probabilities
+from docloom.llm.window_network import NetworkShape, Weights, gradients, initial_weights, log_probabilities
 from docloom.sources.scratch import materialize, working_tables
 
-RARE_ID = 0
-
 _IN_WORD = byte_set([*(string.ascii_letters + string.digits).encode(), *range(128, 256)])
 _IS_SPACE = byte_set(string.whitespace.encode())
 _TOKENS_PER_STEP = 1024
+_BYTE_WEIGHTS = np.random.default_rng(0).integers(2**64, size=64, dtype=np.uint64)
+
+# A step of so many tokens has one learner. With four times the tokens there are two, each with twice as many.
+_TOKENS_FOR_ONE = 2**16
 
 # Logarithms are scaled to integers before Spark adds them, so that a sum doesn't depend on the order of its terms.
 _LOG_SCALE = 2**24
@@ -34,17 +41,27 @@ _LOG_SCALE = 2**24
 
 @dataclass(frozen=True)
 class MaskedModel:
-    """``vocabulary`` holds the tokens with ids from 1. The others share ``RARE_ID`` by their part of ``rare_uses``.
+    """``vocabulary`` holds the tokens that have an id of their own, from 0, and ``id_uses`` the uses of every id.
 
     ``token_counts`` has the ``uses`` of every ``token`` of the corpus. Tasks get the model without this table.
     """
 
     shape: NetworkShape
     vocabulary: pa.Array
-    rare_uses: int
+    id_uses: np.ndarray
     weights: dict[str, np.ndarray]
     token_counts: DataFrame | None = None
 
+    def ids_of(self, tokens: pa.Array) -> np.ndarray:
+        """A token's own id, or else that of its class."""
+        ids = pc.index_in(tokens, self.vocabulary).fill_null(-1).to_numpy().astype(np.int64)
+        if (is_classed := ids < 0).any():
+            data, bounds = flat_bytes(tokens.filter(is_classed))
+            places = joined_ranges(np.zeros(len(bounds) - 1, np.int64), np.diff(bounds))
+            hashes = np.add.reduceat(_BYTE_WEIGHTS.take(places & 63) * data, bounds[:-1]) >> np.uint64(32)
+            ids[is_classed] = len(self.vocabulary) + hashes % np.uint64(self.shape.edge_id - len(self.vocabulary))
+        return ids
+
     def encode(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
         """The ids of all texts with edges between them; the place of each token there; and its text's number."""
         return self.encode_tokens(*split_tokens(texts))
@@ -54,7 +71,7 @@ class MaskedModel:
         owners = np.repeat(np.arange(len(counts)), counts)
         places = np.arange(len(tokens)) + (owners + 1) * self.shape.window
         ids = np.full(len(tokens) + (len(counts) + 1) * self.shape.window, self.shape.edge_id)
-        ids[places] = pc.index_in(tokens, self.vocabulary).fill_null(RARE_ID - 1).to_numpy() + 1
+        ids[places] = self.ids_of(tokens)
         return ids, places, owners
 
     def examples(self, ids: np.ndarray, places: np.ndarray) -> Iterator[tuple[np.ndarray, np.ndarray]]:
@@ -81,19 +98,26 @@ def train_masked_model(
     documents: DataFrame,
     shape: NetworkShape = NetworkShape(),
     *,
-    epochs: int = 2,
-    mask_rate: float = 0.1,
+    epochs: int = 1,
+    steps: int = 4,
+    mask_rate: float = 0.2,
     learning_rate: float = 0.1,
 ) -> MaskedModel:
-    """Learn from every document. In each epoch, the share ``mask_rate`` of its tokens is hidden and predicted.
+    """Learn from every document. An epoch has ``steps``, and hides and predicts the share ``mask_rate`` of the tokens.
 
-    The same input in the same partitions gives the same model, also if tasks are run again.
+    The same rows give the same model, however they are partitioned, and also if tasks are run again.
     """
-    texts = texts_of(documents).select("text")
-    token_counts = materialize(_token_counts(texts))
+    texts = texts_of(documents)
+    token_counts = materialize(_token_counts(texts.select("text")))
     model = _counted_model(token_counts, shape)
-    for epoch in range(epochs):
-        model = _trained_once(model, texts, mask_rate, learning_rate, seed=epoch)
+    squares = {name: np.ones_like(values) for name, values in model.weights.items()}
+    learners = max(math.isqrt(int(model.id_uses.sum()) // steps // _TOKENS_FOR_ONE), 1)
+    for number in range(epochs * steps):
+        drawn = texts.withColumn("draw", F.xxhash64(F.lit(number // steps), "doc_id", "text"))
+        batch = drawn.where(f"pmod(draw, {steps}) = {number % steps}")
+        dealt = batch.repartitionById(learners, F.expr(f"int(pmod(draw >> 16, {learners}))"))
+        ordered = dealt.sortWithinPartitions("draw").select("text")
+        model, squares = _trained_once(model, squares, ordered, mask_rate, learning_rate, seed=number)
     return replace(model, token_counts=token_counts)
 
 
@@ -130,9 +154,9 @@ def _network_scores(texts: DataFrame, model: MaskedModel) -> DataFrame:
         for batch in text_slices(batches):
             tokens, counts = split_tokens(batch["text"])
             ids, places, owners = model.encode_tokens(tokens, counts)
-            is_rare = ids[places] == RARE_ID
+            is_rare = ids[places] >= len(model.vocabulary)
             of_ids = [log_probabilities(model.weights, *example) for example in model.examples(ids, places)]
-            of_tokens = np.concatenate([[], *of_ids]) - np.log(model.rare_uses) * is_rare
+            of_tokens = np.concatenate([[], *of_ids]) - np.log(model.id_uses).take(ids[places]) * is_rare
             rare_bounds = np.searchsorted(owners[is_rare], np.arange(len(batch) + 1))
             yield pa.record_batch(
                 {
@@ -156,25 +180,28 @@ def _token_counts(texts: DataFrame) -> DataFrame:
 
 
 def _counted_model(token_counts: DataFrame, shape: NetworkShape) -> MaskedModel:
-    common = token_counts.orderBy(F.desc("uses"), "token").limit(shape.edge_id - 1).toArrow()
-    (total,) = token_counts.selectExpr("coalesce(sum(uses), 0)").first()
-    counts = np.zeros(shape.edge_id)
-    counts[1 : len(common) + 1] = common["uses"].to_numpy()
-    # One more use leaves room for tokens that the corpus doesn't have.
-    counts[RARE_ID] = total - counts.sum() + 1
-    vocabulary = common["token"].combine_chunks().cast(pa.large_binary())
-    return MaskedModel(shape, vocabulary, int(counts[RARE_ID]), initial_weights(shape, counts))
+    common = token_counts.orderBy(F.desc("uses"), "token").limit(shape.edge_id // 2).toArrow()
+    unfilled = MaskedModel(shape, common["token"].combine_chunks().cast(pa.large_binary()), np.zeros(0), {})
+
+    def with_ids(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            yield pa.record_batch({"id": unfilled.ids_of(batch["token"].cast(pa.large_binary())), "uses": batch["uses"]})
+
+    totals = token_counts.mapInArrow(with_ids, "id long, uses long").groupBy("id").agg(F.sum("uses")).toArrow()
+    # One more use in every class leaves room for tokens that the corpus doesn't have.
+    id_uses = (np.arange(shape.edge_id) >= len(common)).astype(np.int64)
+    id_uses[totals[0].to_numpy()] += totals[1].to_numpy()
+    return replace(unfilled, id_uses=id_uses, weights=initial_weights(shape, id_uses))
 
 
 def _trained_once(
-    model: MaskedModel, texts: DataFrame, mask_rate: float, learning_rate: float, seed: int
-) -> MaskedModel:
-    """One epoch of Adagrad in every partition; then the mean of the weights, by the examples behind them."""
+    model: MaskedModel, squares_so_far: Weights, texts: DataFrame, mask_rate: float, learning_rate: float, seed: int
+) -> tuple[MaskedModel, Weights]:
+    """Adagrad in every partition; then the means of the weights and squared gradients, by the examples behind them."""
 
     def learn(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        generator, examples = np.random.default_rng(seed), 0
-        weights = {name: values.copy() for name, values in model.weights.items()}
-        squares = {name: np.ones_like(values) for name, values in weights.items()}
+        generator, examples = np.random.default_rng([seed, TaskContext.get().partitionId()]), 0
+        weights, squares = deepcopy((model.weights, squares_so_far))
         for batch in text_slices(batches, 2**20):
             ids, places, _ = model.encode(batch["text"])
             masked = generator.permutation(places[generator.random(len(places)) < mask_rate])
@@ -184,13 +211,18 @@ def _trained_once(
                     squares[name] += gradient**2
                     weights[name] -= learning_rate * gradient / np.sqrt(squares[name])
         if examples:
-            sums = examples * np.concatenate([[1.0], *(values.ravel() for values in weights.values())])
+            sums = examples * np.concatenate([[1.0], *weights.values(), *squares.values()], axis=None)
             yield pa.record_batch({"sums": [sums.tobytes()]})
 
     by_partition = texts.mapInArrow(learn, "sums binary").rdd.map(lambda row: np.frombuffer(row.sums))
     sums = by_partition.treeAggregate(np.zeros(1), np.add, np.add, depth=3)
     if not sums[0]:
-        return model
-    means = np.split(sums[1:] / sums[0], np.cumsum([values.size for values in model.weights.values()])[:-1])
-    pairs = zip(model.weights.items(), means, strict=True)
-    return replace(model, weights={name: mean.reshape(old.shape).astype(old.dtype) for (name, old), mean in pairs})
+        return model, squares_so_far
+
+    def unflattened(means: np.ndarray) -> Weights:
+        parts = np.split(means, np.cumsum([values.size for values in model.weights.values()])[:-1])
+        pairs = zip(model.weights.items(), parts, strict=True)
+        return {name: part.reshape(old.shape).astype(old.dtype) for (name, old), part in pairs}
+
+    weights, squares = map(unflattened, np.split(sums[1:] / sums[0], 2))
+    return replace(model, weights=weights), squares

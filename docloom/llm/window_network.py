@@ -17,7 +17,7 @@ Weights = dict[str, np.ndarray]
 class NetworkShape:
     """``side ** 2`` token ids, ``window`` neighbours on either side, and the widths of the two layers."""
 
-    side: int = 64
+    side: int = 96
     window: int = 2
     embedding: int = 16
     hidden: int = 32

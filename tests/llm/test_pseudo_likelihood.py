@@ -15,13 +15,18 @@ from docloom.llm.window_network import NetworkShape, gradients, initial_weights,
 from tests.compare import table_rows
 from tests.llm.texts import ODD_ROWS, documents, prose
 
-SMALL = NetworkShape(side=6, window=2, embedding=8, hidden=16)
+SMALL = NetworkShape(side=9, window=2, embedding=8, hidden=16)
+EDGE = SMALL.edge_id
 
 
 def tokens_of(text: str | None) -> list[str]:
     return re.findall(r"[a-z0-9\x80-\U0010ffff]+|[^ \t-\r]", (text or "").lower())
 
 
+def ids_of(model, tokens: list[str]) -> list[int]:
+    return model.ids_of(pa.array([token.encode() for token in tokens], pa.large_binary())).tolist()
+
+
 def counting(seed: int) -> str:
     """A made-up language whose words come in runs, so that either neighbour gives a word away."""
     dice = random.Random(seed)
@@ -39,7 +44,7 @@ def model(spark):
 @pytest.fixture
 def weights():
     dice = np.random.default_rng(0)
-    return {name: dice.normal(0, 0.5, old.shape) for name, old in initial_weights(SMALL, np.ones(36)).items()}
+    return {name: dice.normal(0, 0.5, old.shape) for name, old in initial_weights(SMALL, np.ones(EDGE)).items()}
 
 
 @given(st.lists(st.text("aB3 \n,'é🧀\0", max_size=12), min_size=1, max_size=4))
@@ -50,13 +55,13 @@ def test_tokens_are_words_and_single_marks(texts):
 
 
 def test_the_probabilities_of_all_ids_add_up_to_one(weights):
-    neighbours = np.tile([36, 4, 0, 17], (36, 1))
-    assert np.exp(log_probabilities(weights, neighbours, np.arange(36))).sum() == pytest.approx(1)
+    neighbours = np.tile([EDGE, 4, 0, 17], (EDGE, 1))
+    assert np.exp(log_probabilities(weights, neighbours, np.arange(EDGE))).sum() == pytest.approx(1)
 
 
 def test_gradients_equal_finite_differences(weights):
     dice = np.random.default_rng(1)
-    example = dice.integers(37, size=(50, 4)), dice.integers(36, size=50)
+    example = dice.integers(EDGE + 1, size=(50, 4)), dice.integers(EDGE, size=50)
     for name, gradient in gradients(weights, *example).items():
         step = 1e-6 * dice.standard_normal(gradient.shape)
         ahead, behind = (log_probabilities(weights | {name: weights[name] + move}, *example) for move in (step, -step))
@@ -80,16 +85,22 @@ def test_both_sides_of_a_token_inform_its_prediction(model):
 
 def test_scores_are_sums_over_every_token_of_odd_and_long_texts(spark, model):
     rows = [*ODD_ROWS, (1, " ".join(map(counting, range(10))))]
-    numbers = {token.decode(): number for number, token in enumerate(model.vocabulary.to_pylist(), 1)}
-    rare = Counter(token for _, text in CORPUS for token in tokens_of(text) if token not in numbers)
+    uses, weights = Counter(token for _, text in CORPUS for token in tokens_of(text)), model.weights
+    id_uses = Counter(number for _, text in CORPUS for number in ids_of(model, tokens_of(text)))
+
+    def log_softmax(logits: np.ndarray, chosen: int) -> float:
+        return logits[chosen] - math.log(sum(map(math.exp, logits)))
 
     def one_by_one(text: str | None) -> float:
-        ids, total = [36, 36, *(numbers.get(token, 0) for token in tokens_of(text)), 36, 36], 0.0
-        for at in range(2, len(ids) - 2):
-            neighbours = np.array([ids[at - 2 : at] + ids[at + 1 : at + 3]])
-            total += log_probabilities(model.weights, neighbours, np.array([ids[at]])).item()
-        shares = (rare.get(token, 1) / (rare.total() + 1) for token in tokens_of(text) if token not in numbers)
-        return total + sum(map(math.log, shares))
+        ids, total = [EDGE, EDGE, *ids_of(model, tokens_of(text)), EDGE, EDGE], 0.0
+        for at, token in enumerate(tokens_of(text), 2):
+            inputs = np.concatenate([weights["embeddings"][ids[at + step]] for step in (-2, -1, 1, 2)])
+            hidden, (row, column) = np.tanh(inputs @ weights["to_hidden"]), divmod(ids[at], SMALL.side)
+            total += log_softmax(hidden @ weights["to_rows"] + weights["row_bias"], row)
+            gated = hidden * weights["gates"][row]
+            total += log_softmax(gated @ weights["to_columns"] + weights["column_bias"][row], column)
+            total += math.log(uses.get(token, 1) / (id_uses[ids[at]] + 1)) if ids[at] >= len(model.vocabulary) else 0
+        return total
 
     found = score_documents(documents(spark, rows), model).collect()
     assert Counter(row[:2] for row in found) == Counter((doc_id, len(tokens_of(text))) for doc_id, text in rows)
@@ -98,18 +109,36 @@ def test_scores_are_sums_over_every_token_of_odd_and_long_texts(spark, model):
     assert all((row.pseudo_perplexity is None) == (row.n_tokens == 0) for row in found)
 
 
-def test_rare_tokens_are_scored_by_their_own_counts(spark):
-    # Words made up for the test. Those in ``common`` take all ids of the network.
-    common, uses = [f"w{number}" for number in range(35)], {"often": 90, "seldom": 3, "once": 1}
+def test_tokens_of_one_class_are_scored_by_their_own_counts(spark, model):
+    # Words made up for the test. Those in ``common`` take all ids that aren't classes.
+    common, others = [f"w{number}" for number in range(EDGE // 2)], [f"x{number}" for number in range(1000)]
+    unseen, *seen = [word for word, number in zip(others, ids_of(model, others)) if number == EDGE - 1][:4]
+    uses = dict(zip(seen, (90, 3, 1), strict=True))
     corpus = [" ".join(common * 100), *(f"{word} " * count for word, count in uses.items())]
     trained = train_masked_model(documents(spark, enumerate(corpus)), SMALL)
     assert {token.decode() for token in trained.vocabulary.to_pylist()} == set(common)
 
-    rows = list(enumerate(f"w1 {word} w2 {word}" for word in ["xqzzv", *uses]))
+    rows = list(enumerate(f"w1 {word} w2 {word}" for word in [unseen, *uses]))
     found = sorted(score_documents(documents(spark, rows * 2), trained).collect())
-    unseen, *seen = (row.pseudo_log_likelihood for row in found[::2])
+    of_unseen, *of_seen = (row.pseudo_log_likelihood for row in found[::2])
     assert [row.doc_id for row in found] == [0, 0, 1, 1, 2, 2, 3, 3]
-    assert np.subtract(seen, unseen) == pytest.approx(2 * np.log(list(uses.values())), abs=1e-4)
+    assert np.subtract(of_seen, of_unseen) == pytest.approx(2 * np.log(list(uses.values())), abs=1e-4)
+
+
+def test_the_context_tells_tokens_without_an_id_of_their_own_apart(spark):
+    filler = [(500 + number, f"f{number} " * 3500) for number in range(EDGE // 2)]
+    trained = train_masked_model(documents(spark, CORPUS + filler), SMALL, epochs=2, steps=2, mask_rate=0.5)
+    assert not any(token.startswith(b"w") for token in trained.vocabulary.to_pylist())
+    text = counting(1000)
+    texts = [text, " ".join(random.Random(0).sample(text.split(), 300))]
+    fluent, scrambled = sorted(score_documents(documents(spark, enumerate(texts)), trained).collect())
+    assert 10 * fluent.pseudo_perplexity < scrambled.pseudo_perplexity
+
+
+def test_the_model_does_not_depend_on_the_partitions(spark, monkeypatch):
+    monkeypatch.setattr("docloom.llm.pseudo_likelihood._TOKENS_FOR_ONE", 4000)
+    first, *others = (train_masked_model(documents(spark, CORPUS).repartition(n), SMALL, steps=2) for n in (1, 4, 32))
+    assert all(np.allclose(other.weights[name], values) for other in others for name, values in first.weights.items())
 
 
 def test_a_model_of_no_rows(spark):
