@@ -1,8 +1,13 @@
-"""Language identification by multinomial naive Bayes over hashed character n-grams."""
+"""Language identification by multinomial naive Bayes over hashed character n-grams.
+
+A posterior only says which of the learned languages fits best. To tell that a text is in none of them, the likelihood
+of its longest n-grams is held against what the language's own training text gets.
+"""
 
 from collections import defaultdict
-from collections.abc import Iterable, Iterator
+from collections.abc import Callable, Iterable, Iterator
 from dataclasses import dataclass
+from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
@@ -14,11 +19,11 @@ from docloom.llm.batches import text_slices
 
 UNDETERMINED = "und"
 
-# The most log-probabilities that are ever collected and broadcast: 64 MB.
-MODEL_CELLS = 2**23
-
 _SCRAMBLE = 0x9E3779B1
 
+# A short text gets the benefit of so many standard errors.
+_DOUBT = 3
+
 
 @dataclass(frozen=True)
 class NgramHasher:
@@ -44,92 +49,147 @@ class NgramHasher:
             yield (hashes >> np.uint32(32 - self.bits)).astype(np.intp), starts
 
 
+class Calibration(NamedTuple):
+    """Per language, log-probabilities of a longest n-gram.
+
+    ``own`` and ``spread`` are their mean and deviation in the training text, each n-gram left out of its own count.
+    ``foreign`` is the mean over all buckets, which is what unrelated text gets, and ``unseen`` that of an empty one.
+    """
+
+    own: np.ndarray
+    spread: np.ndarray
+    foreign: np.ndarray
+    unseen: np.ndarray
+
+
+class _Verdicts(NamedTuple):
+    language: np.ndarray
+    score: np.ndarray
+    fit: np.ndarray
+
+
 @dataclass(frozen=True)
 class LanguageModel:
     languages: list[str]
     log_priors: np.ndarray
     log_probabilities: np.ndarray
     hasher: NgramHasher
+    calibration: Calibration
 
     def prediction(self, spark: SparkSession, text: Column | str) -> Column:
         """A struct of ``lang_pred``, the likeliest language of the whole text, and ``score``, its probability.
 
         A text that is null or has no letter is ``und`` with score 0, as is every text if nothing was learned.
-        Of equally likely languages, the first by name wins.
+        Of equally likely languages, the first by name wins. No other column is read.
         """
-        names, log_priors, hasher = pa.array([*self.languages, UNDETERMINED]), self.log_priors, self.hasher
+        names = pa.array([*self.languages, UNDETERMINED])
+
+        def as_struct(found: _Verdicts) -> pa.Array:
+            return pa.StructArray.from_arrays([names.take(found.language), pa.array(found.score)], ["lang_pred", "score"])
+
+        return self._judged(spark, text, as_struct, "lang_pred string, score double")
+
+    def accepts(self, spark: SparkSession, text: Column | str, min_score: float, min_fit: float) -> Column:
+        """Whether a text has a language with this score and fit: 1 is like the training text, 0 like unrelated text."""
+        count = len(self.languages)
+
+        def is_accepted(found: _Verdicts) -> pa.Array:
+            return pa.array((found.language < count) & (found.score >= min_score) & (found.fit >= min_fit))
+
+        return self._judged(spark, text, is_accepted, "boolean")
+
+    def _judged(self, spark: SparkSession, text: Column | str, report: Callable[[_Verdicts], pa.Array], kind: str) -> Column:
+        log_priors, hasher, calibration = self.log_priors, self.hasher, self.calibration
         matrix = spark.sparkContext.broadcast(self.log_probabilities)
 
-        def predict(texts: pa.Array) -> pa.Array:
+        def judge(texts: pa.Array) -> pa.Array:
             slices = text_slices([pa.record_batch({"text": texts})])
-            scored = [_likeliest(part["text"], hasher, log_priors, matrix.value) for part in slices]
-            best, scores = map(np.concatenate, zip(*scored, strict=True))
-            return pa.StructArray.from_arrays([names.take(best), pa.array(scores)], ["lang_pred", "score"])
+            scored = [_likeliest(part["text"], hasher, log_priors, matrix.value, calibration) for part in slices]
+            return report(_Verdicts(*map(np.concatenate, zip(*scored, strict=True))))
 
-        return F.arrow_udf(predict, "lang_pred string, score double")(F.coalesce(text, F.lit("")))
+        return F.arrow_udf(judge, kind)(F.coalesce(text, F.lit("")))
 
 
 def train_language_model(
-    labelled: DataFrame, *, longest_ngram: int = 4, hash_bits: int = 16, smoothing: float = 0.1
+    labelled: DataFrame, *, longest_ngram: int = 4, hash_bits: int = 16, smoothing: float = 0.1, max_bytes: int = 2**30
 ) -> LanguageModel:
     """Count the n-grams in all rows that have a ``text`` and a ``lang``. Repeated rows count again.
 
-    Tasks add up their own counts, so only counts are shuffled. If there are so many languages that the model would
-    exceed ``MODEL_CELLS``, each gets fewer buckets.
+    Tasks add up their own counts, so only counts are shuffled. The model takes 8 bytes for each language and each of
+    ``2 ** hash_bits`` buckets. It is broadcast, so one of more than ``max_bytes`` is refused; it is never made coarser.
+    Other columns are ignored, and without labelled rows nothing is learned.
     """
-    rows = labelled.select("text", "lang").dropna()
-    sizes = dict(labelled.select("lang").dropna().groupBy("lang").count().limit(MODEL_CELLS // 256 + 1).collect())
-    if len(sizes) > MODEL_CELLS // 256:
-        raise ValueError("lang has too many distinct values to be a language label")
+    rows, most = labelled.select("text", "lang").dropna(), min(max_bytes >> hash_bits + 3, 2**30)
+    sizes = dict(labelled.select("lang").dropna().groupBy("lang").count().limit(most + 1).collect())
+    if len(sizes) > most:
+        raise ValueError(f"there are more than {most} languages: raise max_bytes, or lower hash_bits")
     languages = sorted(sizes)
     numbers = {language: number for number, language in enumerate(languages)}
-    hasher = NgramHasher(longest_ngram, min(hash_bits, (MODEL_CELLS // max(len(sizes), 1)).bit_length() - 1))
-
-    counted = (
-        rows.mapInArrow(lambda batches: _count(batches, hasher, numbers), "language long, bucket long, count long")
-        .groupBy("language", "bucket")
-        .agg(F.sum("count"))
-        .toArrow()
-    )
-    language, bucket, count = (column.to_numpy() for column in counted.columns)
-    counts = np.full((len(languages), 2**hasher.bits), smoothing)
-    counts[language, bucket] += count
+    hasher = NgramHasher(longest_ngram, hash_bits)
+
+    schema = "language long, bucket long, count long, of_longest long"
+    counted = rows.mapInArrow(lambda batches: _count(batches, hasher, numbers), schema).groupBy("language", "bucket")
+    language, bucket, *found = (column.to_numpy() for column in counted.sum("count", "of_longest").toArrow().columns)
+    counts, of_longest = np.zeros((2, len(languages), 2**hasher.bits))
+    counts[language, bucket], of_longest[language, bucket] = found
+    counts += smoothing
     log_probabilities = np.log(counts / counts[:, 1:].sum(axis=1, keepdims=True))
     # An n-gram that no language has shown would otherwise speak for the language with the least text.
     log_probabilities[:, np.setdiff1d(np.arange(2**hasher.bits), bucket[bucket > 0])] = 0
     documents = np.array([sizes[name] for name in languages])
-    return LanguageModel(languages, np.log(documents / documents.sum()), log_probabilities, hasher)
+    calibration = _calibrated(counts[:, 1:], of_longest[:, 1:], smoothing)
+    return LanguageModel(languages, np.log(documents / documents.sum()), log_probabilities, hasher, calibration)
+
 
+def keep_identified(
+    documents: DataFrame, model: LanguageModel, *, min_score: float = 0.6, min_fit: float = 0.5
+) -> DataFrame:
+    """The rows, with all their columns, whose text is clearly in one learned language, and not just nearest to it."""
+    return documents.where(model.accepts(documents.sparkSession, "text", min_score, min_fit))
 
-def keep_identified(documents: DataFrame, model: LanguageModel, *, min_score: float = 0.6) -> DataFrame:
-    """The rows, unchanged, whose text is in a learned language with a probability of at least ``min_score``."""
-    prediction = model.prediction(documents.sparkSession, "text")
-    return documents.where((prediction["lang_pred"] != UNDETERMINED) & (prediction["score"] >= min_score))
+
+def _calibrated(counts: np.ndarray, of_longest: np.ndarray, smoothing: float) -> Calibration:
+    totals = counts.sum(axis=1, keepdims=True)
+    shares = of_longest / np.maximum(of_longest.sum(axis=1, keepdims=True), 1)
+    left_out = np.log(np.maximum(counts - 1, smoothing) / totals)
+    own = (shares * left_out).sum(axis=1)
+    spread = np.sqrt((shares * (left_out - own[:, None]) ** 2).sum(axis=1))
+    # A language of which little was seen is hardly told from chance, and must not refuse its own texts for that.
+    foreign = np.minimum(np.log(counts / totals).mean(axis=1), own - 2)
+    return Calibration(own, spread, foreign, np.log(smoothing / totals[:, 0]))
 
 
 def _count(batches: Iterable[pa.RecordBatch], hasher: NgramHasher, numbers: dict[str, int]) -> Iterator[pa.RecordBatch]:
-    totals = defaultdict(lambda: np.zeros(2**hasher.bits, np.int64))
+    totals = defaultdict(lambda: np.zeros((2, 2**hasher.bits), np.int64))
     for batch in batches:
         for language in batch["lang"].unique():
+            own = totals[numbers[language.as_py()]]
             for part in text_slices([batch.filter(pc.equal(batch["lang"], language))]):
-                for buckets, _ in hasher.sparse_rows(part["text"]):
-                    totals[numbers[language.as_py()]] += np.bincount(buckets, minlength=2**hasher.bits)
-    for number, counts in totals.items():
-        seen = np.flatnonzero(counts)
-        yield pa.record_batch({"language": np.full(len(seen), number), "bucket": seen, "count": counts[seen]})
+                for length, (buckets, _) in enumerate(hasher.sparse_rows(part["text"]), 1):
+                    own[length // hasher.longest] += np.bincount(buckets, minlength=2**hasher.bits)
+    for number, (shorter, longest) in totals.items():
+        seen = np.flatnonzero(shorter + longest)
+        counts = {"count": shorter[seen] + longest[seen], "of_longest": longest[seen]}
+        yield pa.record_batch({"language": np.full(len(seen), number), "bucket": seen} | counts)
 
 
 def _likeliest(
-    texts: pa.Array, hasher: NgramHasher, log_priors: np.ndarray, log_probabilities: np.ndarray
-) -> tuple[np.ndarray, np.ndarray]:
-    """Each text's language number and posterior. The number after the last language means undetermined."""
+    texts: pa.Array, hasher: NgramHasher, log_priors: np.ndarray, log_probabilities: np.ndarray, calibration: Calibration
+) -> _Verdicts:
+    """The number after the last language means undetermined."""
     if not len(log_priors):
-        return np.zeros(len(texts), np.int64), np.zeros(len(texts))
+        return _Verdicts(np.zeros(len(texts), np.int64), *np.zeros((2, len(texts))))
     evidence = np.zeros((len(log_priors), len(texts)))
     for buckets, starts in hasher.sparse_rows(texts):
-        evidence += [np.add.reduceat(of_language.take(buckets), starts) for of_language in log_probabilities]
+        of_length = np.array([np.add.reduceat(of_language.take(buckets), starts) for of_language in log_probabilities])
+        evidence += of_length
     # Every character was seen once per n-gram length, which is no new evidence.
     joint = evidence / hasher.longest + log_priors[:, None]
-    posterior = 1 / np.exp(joint - joint.max(axis=0)).sum(axis=0)
+    best, posterior = joint.argmax(axis=0), 1 / np.exp(joint - joint.max(axis=0)).sum(axis=0)
+
+    own, spread, foreign, unseen = (figures[best] for figures in calibration)
+    ngrams, known = (np.add.reduceat(marks, starts) for marks in (buckets > 0, log_probabilities[0].take(buckets) < 0))
+    likelihood = of_length[best, np.arange(len(texts))] + (ngrams - known) * unseen + _DOUBT * spread * np.sqrt(ngrams)
+    fit = (likelihood / np.maximum(ngrams, 1) - foreign) / (own - foreign)
     has_letter = pc.match_substring_regex(texts, r"\pL").to_numpy(zero_copy_only=False)
-    return np.where(has_letter, joint.argmax(axis=0), len(log_priors)), posterior * has_letter
+    return _Verdicts(np.where(has_letter, best, len(log_priors)), posterior * has_letter, fit)

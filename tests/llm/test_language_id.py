@@ -1,3 +1,4 @@
+import math
 import zlib
 from collections import Counter
 
@@ -6,6 +7,7 @@ import pyarrow as pa
 import pytest
 
 from docloom.llm import jobs
+from docloom.llm.corpus import load
 from docloom.llm.language_id import NgramHasher, keep_identified, train_language_model
 from tests.compare import table_rows
 from tests.llm.texts import ODD_ROWS, documents, prose
@@ -65,9 +67,58 @@ def test_without_labels_nothing_is_identified(spark):
     assert predictions(spark, untrained, ["words"]) == [("und", 0.0)] and predictions(spark, untrained, []) == []
 
 
-def test_many_languages_share_a_model_of_bounded_size(spark, monkeypatch):
-    monkeypatch.setattr("docloom.llm.language_id.MODEL_CELLS", 4096)
-    assert train_language_model(documents(spark, ROWS, SCHEMA)).log_probabilities.shape == (3, 1024)
+def test_many_languages_get_the_buckets_asked_for_within_a_stated_size(spark):
+    labelled = documents(spark, [(number, prose(number, 3), f"l{number}") for number in range(130)], SCHEMA)
+    assert train_language_model(labelled).log_probabilities.shape == (130, 2**16)
+    with pytest.raises(ValueError, match="raise max_bytes"):
+        train_language_model(labelled, max_bytes=2**26)
+
+
+def test_predictions_equal_those_of_a_plain_naive_bayes(spark, model):
+    def buckets(text: str) -> list[int]:
+        points = [0] * 4 + [ord(sign) if "a" <= sign <= "z" or sign > "\x7f" else 0 for sign in text.lower()] + [0] * 4
+        found = []
+        for end in range(4, len(points)):
+            state = 0
+            for point in reversed(points[end - 3 : end + 1]):
+                state = (state + point) * 0x9E3779B1 % 2**32
+                found.append(state >> 16)
+        return list(filter(None, found))
+
+    counts = {lang: Counter(b for _, text, own in ROWS if own == lang for b in buckets(text or "")) for lang in LETTERS}
+    sizes, seen = Counter(lang for *_, lang in ROWS), set().union(*counts.values())
+
+    def plainly(text: str) -> tuple:
+        weights = {
+            lang: sizes[lang] * math.prod(((own[b] + 0.1) / (own.total() + 6553.5)) ** 0.25 for b in buckets(text) if b in seen)
+            for lang, own in counts.items()
+        }
+        return max(weights, key=weights.get), pytest.approx(max(weights.values()) / sum(weights.values()))
+
+    texts = [*(prose(seed, 1 + seed % 3, "efghefghefghdi") for seed in range(30)), "Ef, zz β!"]
+    assert predictions(spark, model, texts) == list(map(plainly, texts))
+
+
+def test_the_filter_drops_other_languages_and_junk_and_keeps_the_corpus(spark, larger_source):
+    # Sentences made up for the test, in Russian, Chinese, Arabic and Finnish, and random letters.
+    foreign = [
+        "Вчера вечером мы долго гуляли по старому городу и разговаривали о книгах, которые прочитали летом.",
+        "昨天晚上我们在老城区散步了很久，一边走一边谈论夏天读过的那些书，后来又去河边的小店喝了茶。",
+        "مشينا مساء أمس طويلا في المدينة القديمة وتحدثنا عن الكتب التي قرأناها في الصيف الماضي.",
+        "Eilen illalla kävelimme pitkään vanhassa kaupungissa ja puhuimme kirjoista, jotka olimme lukeneet kesällä.",
+        prose(0, 30),
+    ]
+    corpus = load(spark, larger_source, "documents")
+    trained = train_language_model(corpus)
+    assert keep_identified(documents(spark, enumerate(foreign)), trained).collect() == []
+    assert keep_identified(corpus, trained).count() >= 0.99 * corpus.count()
+
+
+def test_the_job_on_odd_rows_with_clashing_columns(spark, tmp_path):
+    documents(spark, ROWS, SCHEMA).write.parquet(str(tmp_path / "documents.parquet"))
+    found = jobs.language_id(spark, str(tmp_path)).collect()
+    assert Counter(row.doc_id for row in found) == Counter(row[0] for row in ROWS)
+    assert {row[2:] for row in found if row.doc_id in (900, 901, 902)} == {("und", 0)}
 
 
 def test_the_filter_keeps_clear_rows_as_they_are(spark, model):
