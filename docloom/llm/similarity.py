@@ -8,7 +8,9 @@ comparisons. Two exact filters keep unlike texts apart:
   joins for near duplicate detection" (2008): two sets can only be similar if they meet among their rarest shingles.
   Texts that merely share a passage never become a pair.
 * Every set has a short sketch in which each of its shingles flips one bit. Two sets differ in at least as many
-  shingles as their sketches differ in bits, which settles most pairs before their texts are moved.
+  shingles as their sketches differ in bits, which settles most pairs before their texts are moved. Where many texts
+  meet even among their rarest shingles, as those of one template do, the sketches are part of the join's condition,
+  so a pair that they rule out never becomes a row.
 
 All of this is built from DataFrame functions alone.
 """
@@ -26,6 +28,9 @@ from docloom.sources.scratch import Materialize
 # A bucket with more members than this is crowded.
 CROWD = 8
 
+# The texts that meet in one shingle are dealt out to tasks in shares of about this many.
+SHARE_ROWS = 16_384
+
 _SKETCH_WORDS = 16
 
 
@@ -76,7 +81,7 @@ def similar_groups(members: DataFrame, texts: DataFrame, similarity: Similarity,
     )
     roots = component_roots(keep(_verified(_possible(leading, sketches, similarity), texts, similarity)), keep)
 
-    in_crowds = _possible(_pairs_across_groups(keep(_with_groups(entries, roots))), sketches, similarity)
+    in_crowds = _possible_in_crowds(keep(_rivals(_with_groups(entries, roots))), sketches, similarity)
     in_others = _possible_across_groups(uncrowded, with_roots(sketches, roots), similarity)
     further = keep(_verified(in_crowds.union(in_others).distinct(), texts, similarity))
     return roots if further.isEmpty() else component_roots(roots.union(further), keep)
@@ -149,17 +154,35 @@ def _with_groups(entries: DataFrame, roots: DataFrame) -> DataFrame:
     )
 
 
-def _pairs_across_groups(entries: DataFrame) -> DataFrame:
-    """The pairs that could still unite two groups. One of the two must be apart from their shingle's hub."""
-    apart = entries.where("is_apart").selectExpr(
-        "*", "explode(IF(reach >= size, array(TRUE, FALSE), array(TRUE))) AS reaches_itself"
+def _rivals(entries: DataFrame) -> DataFrame:
+    """The entries that could still unite two groups, for which one of two must be apart from their shingle's hub."""
+    contested = entries.groupBy("shingle").agg(
+        F.expr("count_if(is_apart) AS aparts"),
+        F.expr(f"int(ceil(count(1) / {SHARE_ROWS})) AS shares"),
+        F.expr("min(size) FILTER (WHERE is_apart) AS apart_size"),
+        F.expr("max(reach) FILTER (WHERE is_apart) AS apart_reach"),
     )
-    partners = entries.selectExpr("shingle", "reach >= size AS reaches_itself", "struct(*) AS other")
-    return (
-        apart.join(partners, ["shingle", "reaches_itself"])
-        .where("root <> other.root AND size <= other.reach AND other.size <= reach")
-        .selectExpr("node AS a", "other.node AS b")
-        .distinct()
+    found = join_summary(entries, contested.where("aparts > 0"), ["shingle"])
+    return found.where("is_apart OR size <= apart_reach AND apart_size <= reach").drop("apart_size", "apart_reach")
+
+
+def _possible_in_crowds(rivals: DataFrame, sketches: DataFrame, similarity: Similarity) -> DataFrame:
+    """An entry costs either a few pairs of ids or one sketch, whichever is less, so the shuffle stays linear."""
+    few = _meetings(rivals.where(f"aparts <= {CROWD}")).select("a.node", "b.node")
+    many = _meetings(join_summary(rivals.where(f"aparts > {CROWD}"), sketches.drop("size"), ["node"]))
+    return _possible(few, sketches, similarity).union(_without_sketches(many.where(similarity.is_possible)))
+
+
+def _meetings(rivals: DataFrame) -> DataFrame:
+    """Entries ``a`` and ``b`` of different groups that meet in a shingle and reach each other."""
+    apart = (
+        rivals.where("is_apart")
+        .selectExpr("*", "explode(IF(reach >= size, array(TRUE, FALSE), array(TRUE))) AS reaches_itself")
+        .selectExpr("*", "explode(sequence(0, shares - 1)) AS share")
+    )
+    partners = rivals.selectExpr("*", "reach >= size AS reaches_itself", "pmod(hash(node), shares) AS share")
+    return apart.alias("a").join(partners.alias("b"), ["shingle", "reaches_itself", "share"]).where(
+        "(a.node < b.node OR NOT b.is_apart) AND a.root <> b.root AND a.size <= b.reach AND b.size <= a.reach"
     )
 
 

@@ -74,6 +74,7 @@ def groups_in_one_bucket(spark, sets: list[set]) -> list[int]:
 @pytest.mark.parametrize("crowd", [2, 1000], ids=["crowded", "not crowded"])
 def test_a_bucket_loses_no_link(spark, monkeypatch, crowd):
     monkeypatch.setattr(similarity, "CROWD", crowd)
+    monkeypatch.setattr(similarity, "SHARE_ROWS", 20)
     dice = random.Random(1)
     sets = [set(dice.sample(range(16), dice.randint(4, 11))) for _ in range(300)]
     expected = brute_force_roots(sets, 80)
@@ -94,6 +95,20 @@ def test_a_crowded_bucket_takes_about_one_comparison_per_text(spark, monkeypatch
     assert sum(compared) < 3000
 
 
+def test_texts_of_one_template_give_few_pairs(spark, monkeypatch):
+    without_sketches, possible, pairs = similarity._without_sketches, similarity._possible, []
+    monkeypatch.setattr(similarity, "_without_sketches", lambda rows: pairs.append(rows) or without_sketches(rows))
+    monkeypatch.setattr(similarity, "_possible", lambda rows, *rest: pairs.append(rows) or possible(rows, *rest))
+
+    # Nine slots of twelve values each, so no text has a shingle of its own.
+    dice = random.Random(3)
+    fillings = [dice.choices(range(12), k=9) for _ in range(1500)]
+    fillings += [[0, *filling[1:]] for filling in fillings[:20]]
+    sets = [{*range(10), *(f"{slot}-{value}-{part}" for slot, value in enumerate(own) for part in range(8))} for own in fillings]
+    assert groups_in_one_bucket(spark, sets) == brute_force_roots(sets, 80)
+    assert sum(rows.count() for rows in pairs) < 20 * len(sets)
+
+
 def test_a_long_chain_is_united_in_few_passes(spark):
     nodes, passes = random.Random(2).sample(range(600), 600), []
 
