@@ -14,21 +14,25 @@ class MultiIndex:
     If two codes differ in at most ``tables * s + t`` bits, then one of the first ``t + 1`` substrings differs in at
     most ``s``, or one of the others in fewer. So each further bit of radius takes one more ring of probes in one
     table, and the probes for all radii form a single list.
+
+    The tables are ``rows``, in the order of their entries, and the entries' ``sizes``. They are built unless given.
     """
 
-    def __init__(self, codes: np.ndarray):
+    def __init__(self, codes: np.ndarray, rows: np.ndarray | None = None, sizes: np.ndarray | None = None):
         self.words = np.ascontiguousarray(codes.T)
         self.bits = 64 * codes.shape[1]
         # A few codes per table entry balance the cost of probes against that of false candidates.
         self._width = int(np.clip(len(codes).bit_length() - 3, 4, 16))
         self.tables = -(-self.bits // self._width)
 
-        entries = self.entries(codes).ravel()
-        sizes = np.bincount(entries, minlength=self.tables << self._width)
+        if rows is None:
+            entries = self.entries(codes).ravel()
+            rows = np.argsort(entries, kind="stable") // self.tables
+            sizes = np.bincount(entries, minlength=self.tables << self._width)
         # Probes jump about, so they are as fast as these arrays are small.
-        self._rows, self._sizes, self._starts = (
-            numbers.astype(np.min_scalar_type(-numbers.max() - 1))
-            for numbers in (np.argsort(entries, kind="stable") // self.tables, sizes, np.cumsum(sizes) - sizes)
+        self.rows, self.sizes, self._starts = (
+            numbers.astype(np.min_scalar_type(-int(numbers.max()) - 1))
+            for numbers in (rows, sizes, np.cumsum(sizes) - sizes)
         )
 
         masks = np.arange(2**self._width)
@@ -40,32 +44,37 @@ class MultiIndex:
         substrings = (1 << np.arange(self._width)) @ bits.reshape(len(codes), self._width, self.tables)
         return np.arange(self.tables) << self._width | substrings
 
-    def probe(self, entries: np.ndarray, covered: int, radius: int) -> np.ndarray:
-        """The rows, with repeats, that probing adds when the radius grows from ``covered``."""
-        probes = []
-        for flips in range((covered + 1) // self.tables, radius // self.tables + 1):
-            done = flips * self.tables
-            probes.append(entries[max(covered + 1 - done, 0) : radius + 1 - done, None] ^ self._rings[flips])
-        probed = np.concatenate(probes, axis=None)
-        return self._rows.take(joined_ranges(self._starts.take(probed), self._sizes.take(probed)))
+    def probe(self, entries: np.ndarray, covered: np.ndarray, radii: np.ndarray) -> np.ndarray:
+        """The pairs, with repeats, that probing adds as the radii grow from ``covered``: query * codes + row."""
+        found = [np.zeros(0, np.intp)]
+        for flips in range((covered.min() + 1) // self.tables, radii.max() // self.tables + 1):
+            due_at = flips * self.tables + np.arange(self.tables)
+            queries, tables = np.nonzero((covered[:, None] < due_at) & (due_at <= radii[:, None]))
+            probed = entries[queries, tables, None] ^ self._rings[flips]
+            sizes = self.sizes.take(probed)
+            rows = self.rows.take(joined_ranges(self._starts.take(probed).ravel(), sizes.ravel()))
+            found.append(np.repeat(queries * self.words.shape[1], sizes.sum(axis=1)) + rows)
+        return np.concatenate(found)
 
 
 class HammingSearch:
-    """A search around one code, whose radius can be widened without probing any entry twice."""
-
-    def __init__(self, index: MultiIndex, code: np.ndarray):
-        self.radius = -1
-        self._index, self._code = index, code
-        self._entries = index.entries(code[None])[0]
-        self._is_found = np.zeros(index.words.shape[1], bool)
-        self._distances = np.full(index.words.shape[1], index.bits + 1, np.int16)
-
-    def widen(self, radius: int) -> np.ndarray:
-        """All rows whose codes are within ``radius``, except those that were within the previous one."""
-        was_found = self._is_found.copy()
-        self._is_found[self._index.probe(self._entries, self.radius, radius)] = True
-        new = np.flatnonzero(self._is_found ^ was_found)
-        differing = np.bitwise_count(self._index.words.take(new, axis=1) ^ self._code[:, None])
-        self._distances[new] = differing.sum(axis=0, dtype=np.int16)
-        covered, self.radius = self.radius, radius
-        return np.flatnonzero((self._distances > covered) & (self._distances <= radius))
+    """A search around many codes at once, whose radii can be widened without probing any entry twice."""
+
+    def __init__(self, index: MultiIndex, codes: np.ndarray):
+        self.radii = np.full(len(codes), -1)
+        self.is_touched = np.zeros((len(codes), index.words.shape[1]), bool)
+        self._index, self._words = index, np.ascontiguousarray(codes.T)
+        self._entries = index.entries(codes)
+        self._distances = np.full(self.is_touched.shape, index.bits + 1, np.int16)
+
+    def widen(self, radii: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """The queries and rows of all codes within ``radii``, except those that were within the previous ones."""
+        was_touched, size = self.is_touched.copy(), self.is_touched.shape[1]
+        self.is_touched.ravel()[self._index.probe(self._entries, self.radii, radii)] = True
+        new = np.flatnonzero(self.is_touched ^ was_touched)
+        queries, rows = np.divmod(new, size)
+        differing = np.bitwise_count(self._index.words.take(rows, axis=1) ^ self._words.take(queries, axis=1))
+        self._distances.ravel()[new] = differing.sum(axis=0, dtype=np.int16)
+        inner, outer = (bounds.astype(np.int16)[:, None] for bounds in (self.radii, radii))
+        self.radii = radii
+        return np.divmod(np.flatnonzero((self._distances > inner) & (self._distances <= outer)), size)

@@ -1,30 +1,107 @@
 """Approximate search for the largest inner products, by multi-index hashing of learned binary codes.
 
 A code holds the signs of a vector under several rotations, learned by iterative quantization (Gong and Lazebnik,
-2011). The share of bits in which two codes differ estimates the angle between their vectors. All rows are dealt
-into shards of bounded size, and a task indexes one shard for one block of queries. It widens each query's Hamming
-radius until a better neighbour is unlikely to lie beyond it, and ranks what it retrieves by exact inner product.
+2011). The share of bits in which two codes differ estimates the angle between their vectors. A search widens each
+query's Hamming radius until a better neighbour is unlikely to lie beyond it, and ranks what it retrieves by exact
+inner product.
+
+The index is built once, in shards of bounded size that each hold vectors of one *cell* of similar directions. A query
+first searches a shard of its own cell. The score that it reaches there is its floor: it goes on only to the cells that
+can hold a vector as good, and probes them only to the radius of that score.
 """
 
 import math
 from collections.abc import Iterable, Iterator
+from dataclasses import dataclass
 from statistics import NormalDist
+from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import DataFrame
+from pyspark import Broadcast
+from pyspark.sql import DataFrame, GroupedData
 from pyspark.sql import functions as F
 
 from docloom.llm.batches import cut_bytes, flat_bytes
 from docloom.llm.corpus import bounded_sample
-from docloom.llm.multi_index import HammingSearch, MultiIndex
+from docloom.llm.multi_index import MultiIndex
+from docloom.llm.vector_shard import Shard
 from docloom.operators.running import top_rows_per_group
 from docloom.operators.sorting import desc
 from docloom.sources.scratch import materialize
 
 _ROTATION_STEPS = 20
-_SMALLEST_STEP = 8
+_CENTRE_STEPS = 5
+_ROWS_AT_ONCE = 1024
+
+# More than rounding can take off an angle.
+_ANGLE_MARGIN = 1e-6
+
+
+class _Geometry(NamedTuple):
+    rotations: np.ndarray
+    centres: np.ndarray
+
+
+@dataclass(frozen=True)
+class VectorIndex:
+    """``cells`` has one row per used centre, with its ``shards``, ``widest`` angle and ``longest`` vector."""
+
+    geometry: Broadcast
+    cells: DataFrame
+    shards: DataFrame
+
+    def search(self, queries: DataFrame, k: int, recall: float, block_rows: int) -> DataFrame:
+        located = materialize(_located(queries, self.geometry).drop("angle", "length"))
+        at_home = located.selectExpr("*", "0 AS shard", "double('-inf') AS floor")
+        first = materialize(self._visit(at_home, k, recall, block_rows))
+        last_score = F.expr(f"IF(count(1) = {k}, min(score), NULL) AS floor")
+        floors = first.groupBy(F.col("query_id").alias("vec_id")).agg(last_score)
+        routed = materialize(self._routed(located.join(floors, "vec_id", "left").fillna({"floor": -math.inf})))
+        onward = (
+            routed.withColumnRenamed("cell", "home")
+            .withColumn("cell", F.explode("cells"))
+            .join(self.cells.selectExpr("cell", "shards"), "cell")
+            .withColumn("shard", F.expr("explode(sequence(0, shards - 1))"))
+            .where("cell <> home OR shard > 0")
+        )
+        found = first.union(self._visit(onward.select(at_home.columns), k, recall, block_rows))
+        best = top_rows_per_group(found, ["query_id"], [desc("score"), "vec_id"], k, place="rank")
+        return best.select("query_id", "rank", "vec_id", "score")
+
+    def _routed(self, queries: DataFrame) -> DataFrame:
+        """Add the ``cells`` in which a vector could reach a query's floor. This exact bound costs no recall."""
+        geometry, figures = self.geometry, self.cells.toArrow()
+        cells, widest, longest = (figures[name].to_numpy() for name in ("cell", "widest", "longest"))
+
+        def route(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+            for batch, _, lengths, angles in _measured(batches, geometry.value):
+                nearest = np.clip(angles[:, cells] - widest - _ANGLE_MARGIN, 0, np.pi / 2)
+                highest = np.cos(nearest) * longest * lengths[:, None] * (1 + _ANGLE_MARGIN)
+                rows, chosen = np.nonzero(~(highest < batch["floor"].to_numpy()[:, None]))
+                bounds = np.searchsorted(rows, np.arange(len(batch) + 1))
+                yield batch.append_column("cells", pa.ListArray.from_arrays(bounds, cells[chosen]))
+
+        return queries.mapInArrow(route, queries.withColumn("cells", F.lit(None).cast("array<int>")).schema)
+
+    def _visit(self, visits: DataFrame, k: int, recall: float, block_rows: int) -> DataFrame:
+        """Search each query's ``cell`` and ``shard``. A shard that many visit is sent to one task per block of them."""
+        place, deviations = ["cell", "shard"], NormalDist().inv_cdf(recall)
+        loads = materialize(visits.groupBy(*place).agg(F.expr(f"int(ceil(count(1) / {block_rows})) AS blocks")))
+        asking = visits.join(loads, place).withColumn("block", F.expr("pmod(hash(vec_id), blocks)"))
+        asked = self.shards.join(loads, place).selectExpr(*place, "packed", "explode(sequence(0, blocks - 1)) AS block")
+
+        def search(stored: pa.Table, block: pa.Table) -> pa.Table:
+            schema = pa.schema({"query_id": "int64", "vec_id": "int64", "score": "float64"})
+            if not len(stored) or not len(block):
+                return schema.empty_table()
+            shard = Shard.unpacked(stored["packed"][0].as_py())
+            queries = _arrays(block, shard.vectors.shape[1])
+            return pa.table(shard.search(*queries, block["floor"].to_numpy(), k, deviations), schema=schema)
+
+        both = _in_tasks(asked, *place, "block").cogroup(_in_tasks(asking, *place, "block"))
+        return both.applyInArrow(search, "query_id long, vec_id long, score double")
 
 
 def nearest_neighbours(
@@ -35,50 +112,48 @@ def nearest_neighbours(
     recall: float = 0.97,
     code_words: int = 4,
     training_rows: int = 4096,
+    cell_rows: int = 1024,
     shard_rows: int = 16384,
-    block_rows: int = 4096,
+    block_rows: int = 16384,
 ) -> DataFrame:
     """Each query's ``k`` best rows with another id: ``query_id``, ``rank`` from 1, ``vec_id`` and ``score``.
 
     Both inputs have ``vec_id`` and ``embedding``. The score is the inner product of the original vectors in double
     precision, and ties go to the smaller id. ``recall`` is the chance aimed at for the last of the true neighbours.
-    The rotations are fitted on at most ``training_rows`` vectors; all rows are indexed.
+    Rotations and centres are fitted on at most ``training_rows`` vectors; all rows are indexed. There is a cell for
+    every ``cell_rows`` rows, as long as each gets four of the training rows.
 
     Rows without an id, and vectors that are null, empty or zero or hold a null or non-finite value, take no part.
     Shorter vectors are padded with zeros. Rows with the same id count once, with the smallest of their vectors.
     Other columns are ignored; no rows give no rows.
     """
     vectors, queries = materialize(_usable(vectors)), materialize(_usable(queries))
-    (rows, width), (query_rows, query_width) = (
+    (rows, width), (_, query_width) = (
         side.selectExpr("count(1)", "coalesce(max(size(embedding)), 1)").first() for side in (vectors, queries)
     )
-    dimensions = max(width, query_width)
     sample = bounded_sample(vectors, training_rows).toArrow()["embedding"].combine_chunks()
-    learned = learn_rotations(_matrix(sample, dimensions), 64 * code_words)
-    rotations = vectors.sparkSession.sparkContext.broadcast(learned)
-
-    def encode(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            codes = np.packbits(_matrix(batch["embedding"], dimensions) @ rotations.value > 0)
-            bounds = np.arange(len(batch) + 1) * 8 * code_words
-            yield batch.append_column("code", cut_bytes(codes, bounds).cast(pa.binary()))
-
-    def search(shard: pa.Table, block: pa.Table) -> pa.Table:
-        return _search(shard, block, dimensions, k, NormalDist().inv_cdf(recall))
-
-    parts = {"shard": max(math.ceil(rows / shard_rows), 1), "block": max(math.ceil(query_rows / block_rows), 1)}
-    shards, blocks = (
-        side.mapInArrow(encode, side.withColumn("code", F.lit(b"")).schema)
-        .withColumn(own, F.pmod(F.xxhash64("vec_id"), F.lit(parts[own])).cast("int"))
-        .withColumn(other, F.explode(F.sequence(F.lit(0), F.lit(parts[other] - 1))))
-        # Searching takes long for the few bytes involved, so Spark must not merge these partitions.
-        .repartition(int(side.sparkSession.conf.get("spark.sql.shuffle.partitions")), "shard", "block")
-        .groupBy("shard", "block")
-        for side, own, other in ((vectors, "shard", "block"), (queries, "block", "shard"))
-    )
-    found = shards.cogroup(blocks).applyInArrow(search, "query_id long, vec_id long, score double")
-    best = top_rows_per_group(found, ["query_id"], [desc("score"), "vec_id"], k, place="rank")
-    return best.selectExpr("query_id", "int(rank) AS rank", "vec_id", "score")
+    sample = _matrix(sample, max(width, query_width))
+    centres = learn_centres(sample, min(rows // cell_rows, len(sample) // 4))
+    geometry = vectors.sparkSession.sparkContext.broadcast(_Geometry(learn_rotations(sample, 64 * code_words), centres))
+    return _indexed(vectors, geometry, shard_rows).search(queries, k, recall, block_rows)
+
+
+def learn_centres(sample: np.ndarray, count: int) -> np.ndarray:
+    """At least one unit vector, by spherical k-means. Each start is the direction farthest from those before it."""
+    if count < 2:
+        return np.eye(1, sample.shape[1])
+    directions = sample / np.linalg.norm(sample, axis=1, keepdims=True)
+    chosen, nearness = [], np.full(len(sample), -np.inf)
+    for _ in range(count):
+        chosen.append(nearness.argmin())
+        nearness = np.maximum(nearness, directions @ directions[chosen[-1]])
+    centres = directions[chosen]
+    for _ in range(_CENTRE_STEPS):
+        # The old centre counts a little, so that one without members stays where it is.
+        sums = 1e-3 * centres
+        np.add.at(sums, (directions @ centres.T).argmax(axis=1), directions)
+        centres = sums / np.linalg.norm(sums, axis=1, keepdims=True)
+    return centres
 
 
 def learn_rotations(sample: np.ndarray, bits: int) -> np.ndarray:
@@ -113,32 +188,47 @@ def _arrays(rows: pa.Table, dimensions: int) -> tuple[np.ndarray, np.ndarray, np
     return rows["vec_id"].to_numpy(), _matrix(rows["embedding"].combine_chunks(), dimensions), codes
 
 
-def _search(shard: pa.Table, block: pa.Table, dimensions: int, k: int, deviations: float) -> pa.Table:
-    """The ``k`` best rows of one shard for each query of one block."""
-    schema, answers = pa.schema({"query_id": "int64", "vec_id": "int64", "score": "float64"}), []
-    if not len(shard) or not len(block):
-        return schema.empty_table()
-    ids, vectors, codes = _arrays(shard, dimensions)
-    index, longest = MultiIndex(codes), np.linalg.norm(vectors, axis=1).max()
-    for query_id, query, code in zip(*_arrays(block, dimensions), strict=True):
-        search, needed = HammingSearch(index, code), index.bits
-        best, scores = ids[:0], np.zeros(0)
-        while search.radius < needed:
-            # The last bits of radius hold most of the rows, and better neighbours on the way may spare them.
-            step = min(index.tables, max((needed - search.radius) // 2, _SMALLEST_STEP))
-            rows = search.widen(min(needed, search.radius + step))
-            found, products = ids.take(rows), np.einsum("rd,d->r", vectors.take(rows, axis=0), query)
-            contends = (found != query_id) & (products >= (scores[-1] if len(best) == k else -np.inf))
-            best, scores = np.append(best, found[contends]), np.append(scores, products[contends])
-            order = np.lexsort((best, -scores))[:k]
-            best, scores = best[order], scores[order]
-            if len(best) == k and scores[-1] > 0:
-                needed = _radius(scores[-1] / (longest * np.linalg.norm(query)), index.bits, deviations)
-        answers.append((np.full(len(best), query_id), best, scores))
-    return pa.table(list(map(np.concatenate, zip(*answers, strict=True))), schema=schema)
-
-
-def _radius(cosine: float, bits: int, deviations: float) -> int:
-    """The Hamming distance that vectors at this angle rarely exceed."""
-    flip = math.acos(min(cosine, 1.0)) / math.pi
-    return min(math.ceil(bits * flip + deviations * math.sqrt(bits * flip * (1 - flip))), bits)
+def _measured(batches: Iterable[pa.RecordBatch], geometry: _Geometry) -> Iterator[tuple]:
+    """A bounded number of rows at a time, with their vectors, lengths and angles to all centres."""
+    for batch in batches:
+        for start in range(0, len(batch), _ROWS_AT_ONCE):
+            some = batch.slice(start, _ROWS_AT_ONCE)
+            vectors = _matrix(some["embedding"], len(geometry.rotations))
+            lengths = np.linalg.norm(vectors, axis=1)
+            yield some, vectors, lengths, np.arccos(np.clip(vectors @ geometry.centres.T / lengths[:, None], -1, 1))
+
+
+def _located(rows: DataFrame, geometry: Broadcast) -> DataFrame:
+    """Add each vector's ``code``, its ``cell``, its ``angle`` to the cell's centre and its ``length``."""
+
+    def locate(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch, vectors, lengths, angles in _measured(batches, geometry.value):
+            codes = np.packbits(vectors @ geometry.value.rotations > 0, axis=1)
+            code = cut_bytes(codes.ravel(), np.arange(len(batch) + 1) * codes.shape[1]).cast(pa.binary())
+            added = {"code": code, "cell": angles.argmin(axis=1).astype(np.int32), "angle": angles.min(axis=1)}
+            given = dict(zip(batch.schema.names, batch.columns, strict=True))
+            yield pa.record_batch(given | added | {"length": lengths})
+
+    return rows.mapInArrow(locate, f"{rows.schema.toDDL()}, code binary, cell int, angle double, length double")
+
+
+def _indexed(vectors: DataFrame, geometry: Broadcast, shard_rows: int) -> VectorIndex:
+    """A cell with more than ``shard_rows`` rows, such as that of a much copied vector, is dealt out by id."""
+    located = materialize(_located(vectors, geometry))
+    figures = f"int(ceil(count(1) / {shard_rows})) AS shards", "max(angle) AS widest", "max(length) AS longest"
+    cells = materialize(located.groupBy("cell").agg(*map(F.expr, figures)))
+
+    def build(rows: pa.Table) -> pa.Table:
+        ids, matrix, codes = _arrays(rows, len(geometry.value.rotations))
+        stored = matrix.astype(np.float32) if rows["embedding"].type.value_type == pa.float32() else matrix
+        packed = pa.array([Shard(ids, stored, MultiIndex(codes)).packed()])
+        return rows.select(["cell", "shard"]).slice(0, 1).append_column("packed", packed)
+
+    dealt = located.join(cells, "cell").withColumn("shard", F.expr("int(pmod(xxhash64(vec_id), shards))"))
+    shards = _in_tasks(dealt, "cell", "shard").applyInArrow(build, "cell int, shard int, packed binary")
+    return VectorIndex(geometry, cells, materialize(shards))
+
+
+def _in_tasks(rows: DataFrame, *key: str) -> GroupedData:
+    """These groups take long for the few bytes involved, so Spark must not merge their partitions."""
+    return rows.repartition(int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions")), *key).groupBy(*key)

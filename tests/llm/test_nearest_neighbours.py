@@ -5,17 +5,17 @@ import pytest
 
 from docloom.llm import jobs
 from docloom.llm.multi_index import HammingSearch, MultiIndex
-from docloom.llm.nearest_neighbours import learn_rotations, nearest_neighbours
+from docloom.llm.nearest_neighbours import VectorIndex, learn_rotations, nearest_neighbours
 from tests.compare import table_rows
 from tests.llm.texts import documents
 
 SCHEMA = "vec_id long, embedding array<double>"
 
 
-def clustered(rows: int, dimensions: int) -> np.ndarray:
+def clustered(rows: int, dimensions: int, clusters: int = 12) -> np.ndarray:
     dice = np.random.default_rng(0)
-    centres = dice.standard_normal((12, dimensions))
-    return centres[dice.integers(12, size=rows)] + 0.5 * dice.standard_normal((rows, dimensions))
+    centres = dice.standard_normal((clusters, dimensions))
+    return centres[dice.integers(clusters, size=rows)] + 0.5 * dice.standard_normal((rows, dimensions))
 
 
 def recall(found: list, vectors: np.ndarray, queries: range, k: int) -> float:
@@ -35,16 +35,19 @@ def recall(found: list, vectors: np.ndarray, queries: range, k: int) -> float:
 def test_probing_retrieves_exactly_the_codes_within_the_radius(rows):
     bits = clustered(rows, 128) > 0
     codes = np.packbits(bits, axis=1).view(np.uint64)
-    search, distances, found = HammingSearch(MultiIndex(codes), codes[0]), (bits != bits[0]).sum(axis=1), []
+    queries = [0, rows // 2]
+    search, found = HammingSearch(MultiIndex(codes), codes[queries]), []
+    distances = (bits != bits[queries, None]).sum(axis=2)
     for radius in range(129):
-        found += search.widen(radius).tolist()
-        assert sorted(found) == np.flatnonzero(distances <= radius).tolist()
+        radii = np.array([radius, min(3 * radius, 128)])
+        found += zip(*search.widen(radii), strict=True)
+        assert sorted(found) == list(zip(*np.nonzero(distances <= radii[:, None]), strict=True))
 
 
 def test_a_small_radius_touches_few_codes():
     codes = np.random.default_rng(0).integers(2**64, size=(5000, 2), dtype=np.uint64)
     index = MultiIndex(codes)
-    assert len(index.probe(index.entries(codes[:1])[0], -1, 15)) < 250
+    assert len(index.probe(index.entries(codes[:1]), np.array([-1]), np.array([15]))) < 250
 
 
 def test_learning_brings_the_vectors_nearer_to_their_codes():
@@ -58,10 +61,23 @@ def test_learning_brings_the_vectors_nearer_to_their_codes():
 def test_recall_across_shards_and_blocks(spark, spread):
     vectors = clustered(2000, 48) * np.random.default_rng(1).lognormal(0, spread, (2000, 1))
     frame = documents(spark, enumerate(vectors.tolist()), SCHEMA)
-    found = nearest_neighbours(frame, frame.where("vec_id % 50 = 0"), 10, shard_rows=700, block_rows=15).collect()
+    sizes = {"cell_rows": 400, "shard_rows": 300, "block_rows": 15}
+    found = nearest_neighbours(frame, frame.where("vec_id % 50 = 0"), 10, **sizes).collect()
     assert recall(found, vectors, range(0, 2000, 50), 10) >= 0.95
 
 
+def test_on_clustered_vectors_a_query_visits_a_small_and_falling_share_of_the_cells(spark, monkeypatch):
+    visit, visits = VectorIndex._visit, {}
+    for rows in (2000, 8000):
+        counts, vectors = visits.setdefault(rows, []), clustered(rows, 48, rows // 200)
+        monkeypatch.setattr(VectorIndex, "_visit", lambda *given: counts.append(given[1].count()) or visit(*given))
+        frame = documents(spark, enumerate(vectors.tolist()), SCHEMA)
+        found = nearest_neighbours(frame, frame.where("vec_id % 50 = 0"), 10, cell_rows=128).collect()
+        assert recall(found, vectors, range(0, rows, 50), 10) >= 0.95
+    shares = {rows: sum(counts) / (rows // 50 * (rows // 128)) for rows, counts in visits.items()}
+    assert shares[8000] < 1 / 8 < shares[2000] < 1 / 4
+
+
 def test_recall_of_the_job(spark, sample_source):
     rows = sorted(table_rows(sample_source, "embeddings"), key=lambda row: row["vec_id"])
     vectors = np.array([row["embedding"] for row in rows])
