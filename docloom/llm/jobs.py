@@ -4,7 +4,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from docloom.llm.chat_format import chat_digests, format_chats
-from docloom.llm.chat_layouts import table_turns
+from docloom.llm.chat_layouts import json_turns, table_turns
 from docloom.llm.corpus import load
 from docloom.llm.exact_dedup import exact_duplicates
 from docloom.llm.html_extraction import extract_main_text
@@ -84,6 +84,18 @@ def secret_scan(spark: SparkSession, source: str) -> DataFrame:
     return found.select("doc_id", *counts, digest, _listed(F.col("spans")).alias("spans"))
 
 
+def mixed_chat_formatting(spark: SparkSession, source: str, output: str | None = None) -> DataFrame:
+    """Format the chats in a folder of JSON lines, whose layout may change from line to line, as training text.
+
+    A chat's id is the SHA-256 of its line, so repeated lines count once. Lines that fit no layout are published as
+    ``unknown``, with the fingerprint of their fields.
+    """
+    lines = spark.read.text(source).toDF("record").where("trim(record) <> ''").distinct()
+    turns, unknown = json_turns(lines.withColumn("conv_id", F.sha2("record", 256)))
+    with Store(spark, output).publish() as draft:
+        return draft.write_all({"formatted": format_chats(turns), "unknown": unknown})["formatted"]
+
+
 def html_extraction(spark: SparkSession, source: str) -> DataFrame:
     """The article of every web page as plain text."""
     return extract_main_text(load(spark, source, "pages").select("page_id", "url", "html"))
