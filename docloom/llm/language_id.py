@@ -85,7 +85,8 @@ class LanguageModel:
         names = pa.array([*self.languages, UNDETERMINED])
 
         def as_struct(found: _Verdicts) -> pa.Array:
-            return pa.StructArray.from_arrays([names.take(found.language), pa.array(found.score)], ["lang_pred", "score"])
+            fields = [names.take(found.language), pa.array(found.score)]
+            return pa.StructArray.from_arrays(fields, ["lang_pred", "score"])
 
         return self._judged(spark, text, as_struct, "lang_pred string, score double")
 
@@ -98,7 +99,9 @@ class LanguageModel:
 
         return self._judged(spark, text, is_accepted, "boolean")
 
-    def _judged(self, spark: SparkSession, text: Column | str, report: Callable[[_Verdicts], pa.Array], kind: str) -> Column:
+    def _judged(
+        self, spark: SparkSession, text: Column | str, report: Callable[[_Verdicts], pa.Array], kind: str
+    ) -> Column:
         log_priors, hasher, calibration = self.log_priors, self.hasher, self.calibration
         matrix = spark.sparkContext.broadcast(self.log_probabilities)
 
@@ -174,7 +177,11 @@ def _count(batches: Iterable[pa.RecordBatch], hasher: NgramHasher, numbers: dict
 
 
 def _likeliest(
-    texts: pa.Array, hasher: NgramHasher, log_priors: np.ndarray, log_probabilities: np.ndarray, calibration: Calibration
+    texts: pa.Array,
+    hasher: NgramHasher,
+    log_priors: np.ndarray,
+    log_probabilities: np.ndarray,
+    calibration: Calibration,
 ) -> _Verdicts:
     """The number after the last language means undetermined."""
     if not len(log_priors):

@@ -185,7 +185,8 @@ def _counted_model(token_counts: DataFrame, shape: NetworkShape) -> MaskedModel:
 
     def with_ids(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            yield pa.record_batch({"id": unfilled.ids_of(batch["token"].cast(pa.large_binary())), "uses": batch["uses"]})
+            ids = unfilled.ids_of(batch["token"].cast(pa.large_binary()))
+            yield pa.record_batch({"id": ids, "uses": batch["uses"]})
 
     totals = token_counts.mapInArrow(with_ids, "id long, uses long").groupBy("id").agg(F.sum("uses")).toArrow()
     # One more use in every class leaves room for tokens that the corpus doesn't have.

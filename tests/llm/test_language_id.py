@@ -89,8 +89,9 @@ def test_predictions_equal_those_of_a_plain_naive_bayes(spark, model):
     sizes, seen = Counter(lang for *_, lang in ROWS), set().union(*counts.values())
 
     def plainly(text: str) -> tuple:
+        known = [bucket for bucket in buckets(text) if bucket in seen]
         weights = {
-            lang: sizes[lang] * math.prod(((own[b] + 0.1) / (own.total() + 6553.5)) ** 0.25 for b in buckets(text) if b in seen)
+            lang: sizes[lang] * math.prod(((own[b] + 0.1) / (own.total() + 6553.5)) ** 0.25 for b in known)
             for lang, own in counts.items()
         }
         return max(weights, key=weights.get), pytest.approx(max(weights.values()) / sum(weights.values()))

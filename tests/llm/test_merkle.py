@@ -113,5 +113,6 @@ def test_a_lone_leaf_is_the_root_and_no_rows_have_none(spark):
 def test_a_published_manifest_audits_the_sample(spark, sample_source, output):
     rows = [tuple(row[name] for name in FIELDS) for row in table_rows(sample_source, "documents")]
     expected = plain_report(rows)
-    assert {tree.root for tree in jobs.dataset_manifest(spark, sample_source, output).collect()} == {expected[0]["root"]}
+    trees = jobs.dataset_manifest(spark, sample_source, output).collect()
+    assert {tree.root for tree in trees} == {expected[0]["root"]}
     assert_same_rows(jobs.dataset_audit(spark, sample_source, manifest=output), expected)

@@ -104,7 +104,10 @@ def test_texts_of_one_template_give_few_pairs(spark, monkeypatch):
     dice = random.Random(3)
     fillings = [dice.choices(range(12), k=9) for _ in range(1500)]
     fillings += [[0, *filling[1:]] for filling in fillings[:20]]
-    sets = [{*range(10), *(f"{slot}-{value}-{part}" for slot, value in enumerate(own) for part in range(8))} for own in fillings]
+    sets = [
+        {*range(10), *(f"{slot}-{value}-{part}" for slot, value in enumerate(own) for part in range(8))}
+        for own in fillings
+    ]
     assert groups_in_one_bucket(spark, sets) == brute_force_roots(sets, 80)
     assert sum(rows.count() for rows in pairs) < 20 * len(sets)
 

@@ -64,3 +64,13 @@ def test_the_mix_takes_effect_and_all_of_it_is_packed(results):
 def test_no_documents_give_no_sequences(spark, tmp_path):
     documents(spark, [], SCHEMA).write.parquet(str(tmp_path / "documents.parquet"))
     assert corpus_pipeline.run(spark, str(tmp_path)).collect() == []
+
+
+def test_the_later_stages_take_the_odd_rows_that_the_first_would_drop(spark):
+    odd = documents(spark, [(*row, None, None, None) for row in ODD_ROWS], SCHEMA)
+    stages = {name: stage(spark, odd, "").collect() for name, stage in corpus_pipeline.STAGES[1:]}
+    with_words = ids([row for row in ODD_ROWS if words_of(row[1])])
+    assert ids(stages["line_dedup"]) == ids(stages["source_mix"]) == with_words
+    assert ids(ODD_ROWS) - ids(stages["near_dedup"]) == Counter([903])
+    assert ids(stages.pop("sequence_packing")) == ids(ODD_ROWS)
+    assert all(row[name] == "mine" for rows in stages.values() for row in rows for name in CLASHING_NAMES)

@@ -59,9 +59,9 @@ def crowded_chats(seed: int, count: int) -> list[tuple]:
     ]
 
 
-@pytest.mark.parametrize(("block_rows", "blocks_per_merge", "turns_per_key"), [(16384, 256, 1024), (7, 4, 3), (1, 20, 8)])
-def test_the_trie_equals_all_prefixes_whatever_the_blocks(spark, monkeypatch, block_rows, blocks_per_merge, turns_per_key):
-    monkeypatch.setattr(lcp_forest, "BLOCKS_PER_MERGE", blocks_per_merge)
+@pytest.mark.parametrize(("block_rows", "per_merge", "turns_per_key"), [(16384, 256, 1024), (7, 4, 3), (1, 20, 8)])
+def test_the_trie_equals_all_prefixes_whatever_the_blocks(spark, monkeypatch, block_rows, per_merge, turns_per_key):
+    monkeypatch.setattr(lcp_forest, "BLOCKS_PER_MERGE", per_merge)
     monkeypatch.setattr(module, "_IDS_PER_PIECE", 5)
     rows = crowded_chats(block_rows, 300)
     trie = prefix_trie(documents(spark, rows, SCHEMA), block_rows=block_rows, turns_per_key=turns_per_key)
