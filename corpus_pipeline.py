@@ -24,29 +24,49 @@ from docloom.sources.scratch import materialize
 def identify_language(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Learn the languages from the labelled documents, and drop those that are clearly in none of them.
 
-    Texts that are null or have no letter go, and without any labels all do. Other rows stay as they are.
+    A text goes if no language is likely enough, or if it fits even the likeliest one less like that language's own
+    texts than like unrelated ones. Texts that are null or have no letter go, and without any labels all do. Long texts
+    are judged whole, and each repeat of a row alike. Rows stay with all their columns; no rows give no rows.
     """
     return keep_identified(docs, train_language_model(docs))
 
 
 def remove_repeated_lines(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Keep one of each group of nearly equal lines, recount ``n_chars``, and drop documents with no word left."""
+    """Keep one of each group of nearly equal lines, recount ``n_chars``, and drop documents with no word left.
+
+    The first line of the smallest id stays, and a null id comes last. Null and empty texts go, and long lines are
+    compared whole. Rows that repeat id and text get the same result. Other columns pass through, whatever their
+    names; no rows give no rows.
+    """
     shortened = dedup_lines(docs, count_column=None).withColumn("n_chars", F.char_length("text").cast("long"))
     return shortened.where(F.col("text").rlike(WORD))
 
 
 def remove_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Keep one row, with the smallest id, of each group whose five-word shingles are at least 80 % alike."""
+    """Keep one row, with the smallest id, of each group whose five-word shingles are at least 80 % alike.
+
+    A null id comes last. Null and blank texts are like no other and stay, and long texts are compared whole. Of rows
+    that repeat id and text, one stays. Other columns pass through, whatever their names; no rows give no rows.
+    """
     return drop_near_duplicates(docs)
 
 
 def mix(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Bring the sources to their weights. A document comes out up to three times, under its own id, or not at all."""
+    """Bring the sources to their weights. A document comes out up to three times, under its own id, or not at all.
+
+    Null is a source like any other. Null and blank texts are never taken, and long ones count with all their words.
+    Each row is a document, also with a null or repeated id. Other columns pass through, whatever their names; no rows
+    give no rows.
+    """
     return mix_sources(docs, repeating_weights(SOURCE_WEIGHTS)).repeat(docs)
 
 
 def pack(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """One row per piece of every row, repeats included: its token ``ids``, ``sequence_id`` and ``offset``."""
+    """One row per piece of every row, repeats included: its token ``ids``, ``sequence_id`` and ``offset``.
+
+    A null or empty text is the end token alone, and a long one is cut into pieces, all of which are packed. Pieces of
+    equal length are placed by a hash of their values. Other columns are ignored; no rows give no rows.
+    """
     pieces = token_pieces(docs, default_tokenizer_file(), longest=SEQUENCE_TOKENS, end_id=END_OF_DOCUMENT)
     return pack_pieces(pieces, SEQUENCE_TOKENS)
 
