@@ -79,7 +79,7 @@ def add_units(unit: str, amount: Column, moment: Column | str) -> Column:
 
 def try_add_units(unit: str, amount: Column, moment: Column | str) -> Column:
     """Like :func:`add_units`, but null if the result lies outside the years 1 to 9999. A fraction is dropped."""
-    in_a_year = 12 / MONTHS_IN[unit] if _checked(unit) in MONTHS_IN else 366 * MICROSECONDS_IN["day"] / MICROSECONDS_IN[unit]
+    in_a_year = 12 / MONTHS_IN[unit] if _checked(unit) in MONTHS_IN else 366 * 86_400e6 / MICROSECONDS_IN[unit]
     whole, most = amount.try_cast("long"), int(10_000 * in_a_year)
     moved = add_units(unit, F.when(whole.between(-most, most), whole), moment)
     return F.when(F.year(moved).between(1, 9999), moved)

@@ -80,7 +80,9 @@ def _as_number(value: Column, convert: Callable[[Column], Column], is_integer: b
     )
 
 
-def _decimal(value: Column, precision: int, scale: int, low: Decimal, high: Decimal, is_integer: bool = False) -> Column:
+def _decimal(
+    value: Column, precision: int, scale: int, low: Decimal, high: Decimal, is_integer: bool = False
+) -> Column:
     kind = f"decimal({precision}, {scale})"
     least, most = (F.lit(bound).cast(kind) for bound in (low, high))
 
@@ -121,8 +123,10 @@ def _written_time(given: Column) -> Column:
     def by(pattern: str) -> Column:
         sign, *parts = (F.regexp_extract(text, pattern, group) for group in range(1, 6))
         days, hours, minutes, seconds = (F.coalesce(part.try_cast("decimal(15, 6)"), F.lit(0)) for part in parts)
-        total = F.least(((days * 24 + hours) * 60 + minutes) * 60 + seconds, F.lit(_MOST_SECONDS)).cast("decimal(18, 6)")
-        return F.when(text.rlike(pattern) & (minutes < 60) & (seconds < 60), F.when(sign == "-", -total).otherwise(total))
+        counted = ((days * 24 + hours) * 60 + minutes) * 60 + seconds
+        total = F.least(counted, F.lit(_MOST_SECONDS)).cast("decimal(18, 6)")
+        is_time = text.rlike(pattern) & (minutes < 60) & (seconds < 60)
+        return F.when(is_time, F.when(sign == "-", -total).otherwise(total))
 
     return F.coalesce(
         by(r"\A(-?)(?:(\d\d?) )?(\d{1,9}):(\d\d?)(?::(\d\d?(?:\.\d*)?))?\z"),

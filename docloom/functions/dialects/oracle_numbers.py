@@ -189,7 +189,8 @@ class _HexModel(NumberModel):
 
         def laid_out(digits: Column) -> Column:
             fewest = F.lit(len(self.elements) if self.elements.startswith("0") else 1)
-            shown = F.when(F.length(digits) <= len(self.elements), F.lpad(digits, F.greatest(F.length(digits), fewest), "0"))
+            filled = F.lpad(digits, F.greatest(F.length(digits), fewest), "0")
+            shown = F.when(F.length(digits) <= len(self.elements), filled)
             return F.lower(shown) if "x" in self.elements else shown
 
         rounded = F.when(~text.startswith("-"), text.try_cast(f"decimal({numbers.MOST_DIGITS}, 0)"))
@@ -201,7 +202,8 @@ class _HexModel(NumberModel):
         number = F.lit(0)
         for limb in range(3):
             part = F.conv(F.substring(F.lpad(digits, 3 * _HEX_LIMB, "0"), 1 + limb * _HEX_LIMB, _HEX_LIMB), 16, 10)
-            number = F.try_add(F.try_multiply(number, F.lit(16**_HEX_LIMB)), part.cast(f"decimal({numbers.MOST_DIGITS}, 0)"))
+            shifted = F.try_multiply(number, F.lit(16**_HEX_LIMB))
+            number = F.try_add(shifted, part.cast(f"decimal({numbers.MOST_DIGITS}, 0)"))
         return F.when(fits, number)
 
 

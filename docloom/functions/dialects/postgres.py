@@ -50,7 +50,8 @@ def _date_trunc(field: str, moment: Column) -> Column:
 
 def _make_date(year: Column, month: Column, day: Column) -> Column:
     parts = (F.nullif(year.try_cast("int"), F.lit(0)), month.try_cast("int"), day.try_cast("int"))
-    return dates.date_of(F.when(F.abs(parts[0].cast("long")) < 290_000, F.try_make_timestamp_ntz(*parts, *[F.lit(0)] * 3)))
+    midnight = F.try_make_timestamp_ntz(*parts, *[F.lit(0)] * 3)
+    return F.when(parts[0].between(-290_000, 290_000), dates.date_of(midnight))
 
 
 def _make_time(hours: Column, minutes: Column, seconds: Column) -> Column:

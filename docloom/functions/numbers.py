@@ -134,7 +134,8 @@ def _to_decimals(number: Column, decimals: Column | int, toward_zero: bool) -> C
             return F.when(digits == "", "0").otherwise(F.concat(F.regexp_extract(text, "^-?", 0), digits, shift))
 
         parts = _digits_and_point(text)
-        stays = (parts["point"] + places >= F.length(parts["digits"])) | (F.isnotnull(places) & ~text.rlike(NUMBER_TEXT))
+        is_not_finite = F.isnotnull(places) & ~text.rlike(NUMBER_TEXT)
+        stays = (parts["point"] + places >= F.length(parts["digits"])) | is_not_finite
         return F.when(stays, text).otherwise(once(scaled_digits(text, places, toward_zero=toward_zero), written))
 
     own_scale = F.regexp_extract(F.typeof(number), r"^decimal\(\d+,(\d+)", 1).try_cast("int")

@@ -15,7 +15,8 @@ WITH cells AS (
     WHERE c.left_out = 1 AND c.category_name IS NOT NULL
 ), goods AS (
     SELECT c.*, above.parent || '.' || above.place AS parent,
-           row_number() OVER (PARTITION BY above.parent, above.place ORDER BY c.figures.revenue, c.product_name) AS place
+           row_number() OVER (
+               PARTITION BY above.parent, above.place ORDER BY c.figures.revenue, c.product_name) AS place
     FROM cells c JOIN kinds above USING (customer_id, category_name)
     WHERE c.left_out = 0 AND c.product_name IS NOT NULL AND above.place <= 5
 )

@@ -47,11 +47,15 @@ def order_time_documents(
             existing = histories[table].where("NOT deleted")
             return join_as_of(rows, existing, REPLICAS[table].key, "order_date", **_TAKEN[table])
 
-        orders, lines = (REPLICAS[name].replay(snapshot[name], commit_no, log) for name in ("order_headers", "order_details"))
-        orders = at_order_time(orders.select("order_id", "customer_id", "employee_id", "order_date"), "customer_accounts")
-        sold = lines.alias("order_details").selectExpr("order_id", "product_id", f"{LINE_ID} AS id", f"{LINE_SALES} AS line_sales")
-        joined = sold.join(orders, "order_id")
+        def current(table: str) -> DataFrame:
+            return REPLICAS[table].replay(snapshot[table], commit_no, log).alias(table)
+
+        orders = current("order_headers").select("order_id", "customer_id", "employee_id", "order_date")
+        sales = f"{LINE_SALES} AS line_sales"
+        lines = current("order_details").selectExpr("order_id", "product_id", f"{LINE_ID} AS id", sales)
+        joined = lines.join(at_order_time(orders, "customer_accounts"), "order_id")
         for table in ("products", "categories", "employees"):
             joined = at_order_time(joined, table)
         product = "IF(listed IS NULL, NULL, struct(listed.product_id, listed.product_name, category_name)) AS product"
-        return draft.write("documents", joined.selectExpr("id", "order_date", "customer", "employee", product, "line_sales"))
+        documents = joined.selectExpr("id", "order_date", "customer", "employee", product, "line_sales")
+        return draft.write("documents", documents)

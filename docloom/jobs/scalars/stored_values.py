@@ -40,7 +40,8 @@ def number_format_models(
         "money_text": ("sales", money),
     }
     texts = (to_char(F.col(column), model).alias(name) for name, (column, model) in written.items())
-    return lines.select("order_id", "product_id", *texts).withColumn("ledger_value", to_number(F.col("ledger_text"), ledger))
+    formatted = lines.select("order_id", "product_id", *texts)
+    return formatted.withColumn("ledger_value", to_number(F.col("ledger_text"), ledger))
 
 
 def stored_time_values(

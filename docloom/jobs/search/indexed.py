@@ -53,7 +53,10 @@ def indexed_text_search(
     asked = {inverted.match: match, inverted.phrase: phrase, inverted.prefix: prefix}
     asked |= {inverted.wildcard: wildcard, inverted.fuzzy: fuzzy}
     searches = {
-        f"{kind.__name__} {field}: {text}": kind(field, text) for kind in asked for text in asked[kind] for field in fields
+        f"{kind.__name__} {field}: {text}": kind(field, text)
+        for kind, texts in asked.items()
+        for text in texts
+        for field in fields
     }
     hits = inverted.search_index(_indexed(spark, source, index, fields).current(), searches)
     return hits.toDF("query_name", "product_id", "terms_matched", "positions")

@@ -35,7 +35,8 @@ def index_partial_reindex(
     in_period = f"order_date >= {sql_literal(since)} AND order_date < {sql_literal(before)}"
 
     def build(in_chunk: Column, indexed: DataFrame) -> DataFrame:
-        orders = tables["order_headers"].where(in_chunk).join(indexed.selectExpr("*", "TRUE AS is_indexed"), "order_id", "left")
+        known = indexed.withColumn("is_indexed", F.lit(True))
+        orders = tables["order_headers"].where(in_chunk).join(known, "order_id", "left")
         chunk = {
             "order_headers": orders.where(f"is_indexed OR {in_period}"),
             "order_details": tables["order_details"].where(in_chunk),

@@ -96,7 +96,8 @@ def bucket_tree(documents: DataFrame, request: TreeRequest) -> DataFrame:
         cells = keyed.groupBy("_parent", "_key").agg(*aggregates)
         leading = top_rows_per_group(cells, ["_parent"], order, level.size, place="_place")
         kept = materialize(leading.selectExpr("*", "_parent || _place AS bucket_path"))
-        tiers.append(kept.selectExpr("bucket_path", f"{depth} AS depth", "string(_key) AS bucket_key", *map(sql_name, figures)))
+        own = "bucket_path", f"{depth} AS depth", "string(_key) AS bucket_key"
+        tiers.append(kept.selectExpr(*own, *map(sql_name, figures)))
         paths = kept.selectExpr("_parent", "_key", "bucket_path || '.' AS _path")
         remaining = join_summary(keyed, paths, ["_parent", "_key"]).withColumn("_parent", F.col("_path"))
     return union_all(tiers)

@@ -64,14 +64,14 @@ class Harvest:
 
     def with_breaches(self, table: str, rows: DataFrame) -> DataFrame:
         """Add ``broken_rules``: the column, the rule and the value as text, for every rule that a row breaks."""
-        breaches = (
-            f"IF({found.rule.broken_by(value)},"
-            f" array(struct({sql_literal(found.column)}, {sql_literal(found.rule.name)}, string({value}) AS value)), array())"
-            for found in self.rules
-            if found.table == table
-            for value in [sql_name(found.column)]
-        )
-        return rows.selectExpr("*", f"CAST(concat({', '.join([*breaches, 'array()'])}) AS {_BREACHES}) AS {BROKEN_RULES}")
+
+        def breach(found: ColumnRule) -> str:
+            value = sql_name(found.column)
+            entry = f"struct({sql_literal(found.column)}, {sql_literal(found.rule.name)}, string({value}) AS value)"
+            return f"IF({found.rule.broken_by(value)}, array({entry}), array())"
+
+        lists = ", ".join([*(breach(found) for found in self.rules if found.table == table), "array()"])
+        return rows.selectExpr("*", f"CAST(concat({lists}) AS {_BREACHES}) AS {BROKEN_RULES}")
 
 
 def harvest_rules(

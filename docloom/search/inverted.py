@@ -7,6 +7,7 @@ what has changed and what must be withdrawn then. The texts themselves are not s
 
 from collections.abc import Mapping, Sequence
 from dataclasses import dataclass
+from functools import reduce
 from typing import Literal
 
 from pyspark.sql import Column, DataFrame
@@ -14,7 +15,7 @@ from pyspark.sql import functions as F
 
 from docloom.functions.literals import sql_name
 from docloom.functions.text import query_tokens, tokens
-from docloom.operators.frames import constant_rows, evaluate_once, spread, union_all
+from docloom.operators.frames import constant_rows, evaluate_once, spread
 from docloom.operators.joins import join_summary
 from docloom.search import fulltext
 from docloom.search.multi_search import multi_search
@@ -110,8 +111,8 @@ def refresh_index(draft: Draft, listing: DataFrame, id_column: str, *, is_comple
             return False
 
         withdrawn = stale.selectExpr("explode(terms) AS term", *TEXTS.key, "1 AS was_held")
-        entries = _postings(analysed).join(withdrawn, list(POSTINGS.key), "full").fillna({"deleted": True, "was_held": 0})
-        entries = keep(entries)
+        compared = _postings(analysed).join(withdrawn, list(POSTINGS.key), "full")
+        entries = keep(compared.fillna({"deleted": True, "was_held": 0}))
         gains = entries.groupBy(*TERMS.key).agg(F.expr("sum(int(NOT deleted) - was_held) AS gain")).where("gain <> 0")
 
         def recount() -> None:
@@ -147,8 +148,8 @@ def search_index(version: Version, searches: Mapping[str, Search]) -> DataFrame:
     hits = gathered.where("clauses_met >= required").selectExpr("query_name", "doc_id", "clauses_met", positions)
     everyone = TEXTS.live_rows(version).select("doc_id").distinct()
     unconditional = (name for name, search in searches.items() if not search.required)
-    all_hits = (everyone.select(F.lit(name), "doc_id", F.lit(0), F.array()).toDF(*hits.columns) for name in unconditional)
-    return union_all([hits.where("size(positions) > 0"), *all_hits])
+    all_hits = (everyone.select(F.lit(name), "doc_id", F.lit(0), F.array()) for name in unconditional)
+    return reduce(lambda some, more: some.union(more), all_hits, hits.where("size(positions) > 0"))
 
 
 def _near(term: str, edits: fulltext.Edits) -> str | Column:
@@ -174,7 +175,8 @@ def _wanted_terms(version: Version, searches: Mapping[str, Search]) -> DataFrame
 
 def _texts(documents: DataFrame, id_column: str, fields: Sequence[str]) -> DataFrame:
     texts = F.array(*(F.struct(F.lit(name), F.col(sql_name(name)).cast("string").alias("text")) for name in fields))
-    rows = documents.select(F.col(id_column).alias("doc_id"), F.inline(texts.cast("array<struct<field_name string, text string>>")))
+    typed = texts.cast("array<struct<field_name string, text string>>")
+    rows = documents.select(F.col(id_column).alias("doc_id"), F.inline(typed))
     return rows.withColumn("text_hash", F.xxhash64("text"))
 
 
@@ -182,11 +184,8 @@ def _analysed(texts: DataFrame) -> DataFrame:
     """Each text's ``entries``, a term and its positions. Sorting its tokens within the row spares a shuffle of them."""
     placed = "sort_array(transform(words, (term, at) -> struct(term, at + 1 AS place)))"
     pairs = evaluate_once(evaluate_once(texts, words=tokens("text")), pairs=F.expr(placed))
-    runs = evaluate_once(
-        pairs,
-        places=F.col("pairs.place"),
-        starts=F.expr("array_compact(transform(pairs, (own, at) -> IF(own.term <=> get(pairs, at - 1).term, NULL, at)))"),
-    )
+    firsts = F.expr("transform(pairs, (own, at) -> IF(own.term = get(pairs, at - 1).term, NULL, at))")
+    runs = evaluate_once(pairs, places=F.col("pairs.place"), starts=F.array_compact(firsts))
     positions = "slice(places, start + 1, coalesce(get(starts, at + 1), size(places)) - start)"
     entries = f"transform(starts, (start, at) -> struct(pairs[start].term AS term, {positions} AS positions))"
     return runs.selectExpr(*TEXTS.key, "text_hash", "size(places) AS field_length", f"{entries} AS entries")

@@ -57,9 +57,10 @@ class DocumentIndex:
         return self.table.live_rows(version or self.store.current()).select(self.id_column, "document.*")
 
     def outcomes(self, version: Version) -> DataFrame:
-        """Every document after the repair that made ``version``, and the ids that it deleted, with their ``outcome``."""
+        """The documents after the repair that made ``version``, and the ids that it deleted, with their outcome."""
         rows = self.table.rows(version).where(f"NOT deleted OR version = {version.number}")
-        return rows.selectExpr(self.id_column, f"IF(version = {version.number}, outcome, '{KEPT}') AS outcome", "document.*")
+        outcome = f"IF(version = {version.number}, outcome, '{KEPT}') AS outcome"
+        return rows.selectExpr(self.id_column, outcome, "document.*")
 
     def repair(
         self, build: Build, plan: Mapping[str, Any], chunks: int, run_id: str | None = None, max_deleted: float = 1.0
@@ -81,7 +82,7 @@ class DocumentIndex:
             reports = map_concurrently(spark, chunk, range(chunks))
         self.table.attach(draft, {part: rows for report in reports for part, rows in report["batch"].items()})
 
-        counts, fields = (sum((Counter(report[name]) for report in reports), Counter()) for name in ("counts", "fields"))
+        counts, fields = (sum((Counter(one[name]) for one in reports), Counter()) for name in ("counts", "fields"))
         try:
             self._verify(draft, counts, sum(report["checksum"] for report in reports), max_deleted)
         except RepairError:
@@ -125,7 +126,8 @@ class DocumentIndex:
             self.id_column, "document", "outcome", f"outcome = '{DELETED}' AS deleted", f"{draft.number} AS version"
         )
         report = {"batch": self.table.write_batch(draft, changes), "counts": {}, "fields": {}, "checksum": 0}
-        tallied = decided.selectExpr("outcome", "hash", "explode(array_prepend(coalesce(changed, array()), '')) AS path")
+        # Each document counts once under the empty path, and once more for each field that has changed.
+        tallied = decided.withColumn("path", F.expr("explode(array_prepend(coalesce(changed, array()), ''))"))
         for outcome, path, count, checksum in tallied.groupBy("outcome", "path").agg(*_totals("hash")).collect():
             report["fields" if path else "counts"][path or outcome] = count
             report["checksum"] += 0 if path else int(checksum)

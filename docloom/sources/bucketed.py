@@ -162,7 +162,9 @@ class BucketedTable:
             return version.read_parts(self.name, buckets).where(condition)
         changed = version.read_parts(self.name, batches).where(condition)
         changed = latest(changed, self.key, "_write").select(changed.columns) if len(batches) > 1 else changed
-        return overlay(version.read_parts(self.name, buckets).where(condition), changed, self.key) if buckets else changed
+        if not buckets:
+            return changed
+        return overlay(version.read_parts(self.name, buckets).where(condition), changed, self.key)
 
     def _lookup(self, version: Version, keys: DataFrame) -> tuple[list[str], str]:
         """The buckets that hold the keys, and SQL that lets a scan skip the pages that don't."""
@@ -171,7 +173,8 @@ class BucketedTable:
         most = min(LOOKUP_KEYS, 2 * layout.all_rows // ROWS_PER_PAGE)
         if most <= 2**layout.bits:
             return buckets, "TRUE"
-        slots = keys.select(slot_of(F.col(sql_name(first)).cast(version.schema(self.name)[first].dataType)).alias("_slot"))
+        as_stored = F.col(sql_name(first)).cast(version.schema(self.name)[first].dataType)
+        slots = keys.select(slot_of(as_stored).alias("_slot"))
         known = sorted(slot for (slot,) in slots.distinct().take(most + 1))
         finest = max(layout.bits, layout.next_bits)
         numbers = {(slot | 1 << SLOT_BITS) >> SLOT_BITS - finest for slot in known}
@@ -205,8 +208,8 @@ class BucketedTable:
 
     def _merge_newest(self, draft: Draft, layout: _Layout) -> None:
         """Merge the newer half of the batches, and older ones while they are no larger, so a row is seldom merged."""
-        older, chosen = list(layout.batches)[layout.sealed :], []
-        while older and (len(chosen) <= len(older) or layout.batches[older[-1]] <= sum(map(layout.batches.get, chosen))):
+        older, chosen, size = list(layout.batches)[layout.sealed :], [], layout.batches.get
+        while older and (len(chosen) <= len(older) or size(older[-1]) <= sum(map(size, chosen))):
             chosen.append(older.pop())
         merged = self._arranged(self._overlaid(draft, [], chosen, "TRUE"), layout.bits).drop("_bucket")
         (part,) = draft.write_parts(self.name, merged, rows_per_page=ROWS_PER_PAGE)

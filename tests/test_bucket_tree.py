@@ -35,7 +35,13 @@ def plain_tree(rows: list[dict], levels: list[Terms], parent: str = "", depth: i
     "levels",
     [
         [Terms("many", 1200, "total", descending=False), Terms("colour", 2**40)],
-        [Terms("colour", 3), Terms("odd name", 2, "known"), Terms("colour", 1), Terms("many", 4, "mean"), Terms("amount", 0)],
+        [
+            Terms("colour", 3),
+            Terms("odd name", 2, "known"),
+            Terms("colour", 1),
+            Terms("many", 4, "mean"),
+            Terms("amount", 0),
+        ],
     ],
 )
 def test_any_levels_of_any_size_equal_a_recursion(spark, levels):
@@ -47,14 +53,17 @@ def test_any_levels_of_any_size_equal_a_recursion(spark, levels):
 
 
 def test_all_errors_of_a_request_are_reported_at_once(spark):
-    request = TreeRequest([Terms("shade", -1, "price")], [Metric("depth", "sum", "colour"), Metric("m", "mode", "many")])
+    metrics = [Metric("depth", "sum", "colour"), Metric("usual", "mode", "many")]
+    request = TreeRequest([Terms("shade", -1, "price")], metrics)
     with pytest.raises(ValueError) as refusal:
         bucket_tree(constant_rows(spark, [], SCHEMA), request)
     assert len(str(refusal.value).split("; ")) == 6
 
 
 def test_the_job_takes_its_request_from_a_file(spark, odd_source, tmp_path):
-    request = {"levels": [{"field": "country", "size": 2}], "metrics": [{"name": "n", "kind": "cardinality", "field": "order_id"}]}
+    orders = {"name": "orders", "kind": "cardinality", "field": "order_id"}
+    request = {"levels": [{"field": "country", "size": 2}], "metrics": [orders]}
     (tmp_path / "request.json").write_text(json.dumps(request))
     buckets = bucket_drilldown_tree(spark, odd_source, str(tmp_path / "request.json")).collect()
-    assert sorted(row.bucket_path for row in buckets) == ["1", "2"] and all(0 < row.n <= row.doc_count for row in buckets)
+    assert sorted(row.bucket_path for row in buckets) == ["1", "2"]
+    assert all(0 < row.orders <= row.doc_count for row in buckets)

@@ -35,7 +35,8 @@ def test_sweeps_merges_and_splits_keep_the_rows_and_rewrite_a_quarter_at_most(sp
         wanted = constant_rows(spark, zip(range(batch, 170, 17)), "id int")
         assert sorted(table.live_rows(draft, wanted).collect()) == [row for row in live if row[0] % 17 == batch]
     assert len(table.buckets(draft)) == 8
-    assert sorted(row for slots in slot_ranges(3) for row in table.rows_in(draft, slots).collect() if not row[2]) == live
+    by_ranges = (row for slots in slot_ranges(3) for row in table.rows_in(draft, slots).collect())
+    assert sorted(row for row in by_ranges if not row.deleted) == live
     assert draft.read_parts(table.name, table.buckets(draft)).where("deleted").isEmpty() != keeps_deletes
 
 
@@ -46,7 +47,8 @@ def test_scattered_keys_read_a_smaller_share_of_a_larger_table(spark, store, row
         for count in (200, 5001):
             found = []
             keys = spark.range(count).selectExpr(f"id * {size // count} AS id")
-            shares[size, count] = rows_scanned(lambda: found.extend(TABLE.rows(draft, keys).collect()), "/numbers") / size
+            read = rows_scanned(lambda: found.extend(TABLE.rows(draft, keys).collect()), "/numbers")
+            shares[size, count] = read / size
             assert len(found) == count
     assert shares[100_000, 200] < 0.3 and shares[1_600_000, 200] < 0.02
     assert shares[1_600_000, 5001] < 0.4 < shares[100_000, 5001]

@@ -12,7 +12,7 @@ from tests.compare import assert_same_rows, table_rows
 
 # What each column must meet, in plain Python.
 LIMITS = {
-    "order_details": {"discount": lambda rate: 0 <= rate <= 1, "quantity": lambda n: n > 0, "unit_price": lambda n: n >= 0},
+    "order_details": {"discount": lambda n: 0 <= n <= 1, "quantity": lambda n: n > 0, "unit_price": lambda n: n >= 0},
     "products": dict.fromkeys(("unit_price", "reorder_level", "units_in_stock", "units_on_order"), lambda n: n >= 0),
 }
 
@@ -42,8 +42,9 @@ def test_every_row_passes_or_is_quarantined_once_with_all_that_it_breaks(spark,
     harvested_rule_load(spark, any_source, store.root.location)
     for table, limits in LIMITS.items():
         rows = table_rows(any_source, table)
-        broken = [[name for name, holds in limits.items() if row[name] is not None and not holds(row[name])] for row in rows]
-        assert_same_rows(load(spark, store.root.location, table), [row for row, names in zip(rows, broken) if not names])
+        broken = [[name for name in limits if row[name] is not None and not limits[name](row[name])] for row in rows]
+        passing = [row for row, names in zip(rows, broken) if not names]
+        assert_same_rows(load(spark, store.root.location, table), passing)
         quarantine = store.read(f"{table}_quarantine").selectExpr("* EXCEPT (broken_rules)", "broken_rules.column_name")
         assert_same_rows(quarantine, [row | {"column_name": names} for row, names in zip(rows, broken) if names])
     harvested = store.read("harvested_rules").select("table_name", "column_name").collect()
@@ -54,7 +55,7 @@ def test_every_row_passes_or_is_quarantined_once_with_all_that_it_breaks(spark,
 def test_definitions_and_patterns_come_from_files(spark, odd_source, store, tmp_path):
     files = {
         "definitions_file": {"products": "CHECK ([discontinued] IN ('0','1'))", "employees": "no constraints"},
-        "patterns_file": [{"column": "discontinued", "text": "IN ('0','1')", "rule": "flag", "condition": "{value} < '2'"}],
+        "patterns_file": [{"column": "discontinued", "text": "'0','1'", "rule": "flag", "condition": "{value} < '2'"}],
     }
     for name, content in files.items():
         (tmp_path / name).write_text(json.dumps(content))

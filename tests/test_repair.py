@@ -33,9 +33,14 @@ def files_in(folder: str, pattern: str = "*") -> dict[Path, int]:
 
 
 def test_lists_are_compared_as_multisets_at_every_depth(spark):
-    schema = "id int, who struct<name string, tags array<string>>, lines array<struct<parts array<int>>>, notes map<int, int>"
+    schema = """id int, who struct<name string, tags array<string>>, lines array<struct<parts array<int>>>,
+        notes map<int, int>"""
     cases = [
-        ((("a", ["x", "y"]), [([1, 2],), None, ([3],)], [(1, 1), (2, 2)]), (("a", ["y", "x"]), [([3],), ([2, 1],), None], [(2, 2), (1, 1)]), None),
+        (
+            (("a", ["x", "y"]), [([1, 2],), None, ([3],)], [(1, 1), (2, 2)]),
+            (("a", ["y", "x"]), [([3],), ([2, 1],), None], [(2, 2), (1, 1)]),
+            None,
+        ),
         ((None, [([1],), ([1],), ([2],)], None), (None, [([1],), ([2],), ([2],)], None), ["lines"]),
         ((None, None, []), (None, [], None), ["lines", "notes"]),
         ((None, [None], None), ((None, None), [(None,)], None), ["who", "lines"]),
@@ -45,7 +50,8 @@ def test_lists_are_compared_as_multisets_at_every_depth(spark):
     new = constant_rows(spark, [*((at, *case[1]) for at, case in enumerate(cases)), (9, None, None, None)], schema)
     diff = diff_documents(old, new, ["id"])
     shape = diff.schema["new"].dataType
-    found = diff.select("id", "outcome", "changed", document_hash(F.col("old"), shape) == document_hash(F.col("new"), shape))
+    hashes_agree = document_hash(F.col("old"), shape) == document_hash(F.col("new"), shape)
+    found = diff.select("id", "outcome", "changed", hashes_agree)
     assert sorted(found.collect()) == [
         *((at, "rewritten" if paths else "kept", paths, not paths) for at, (*_, paths) in enumerate(cases)),
         (8, "deleted", None, False),
@@ -56,7 +62,8 @@ def test_lists_are_compared_as_multisets_at_every_depth(spark):
 def test_a_repair_writes_only_differences_changes_nothing_twice_and_rolls_back(spark, sample_source, store):
     index, expected = DocumentIndex(store, "order_id"), sql_rows(sample_source, equivalent_sql("index_partial_reindex"))
     counts, untouched = Counter(row["outcome"] for row in expected), files_in(sample_source)
-    assert_same_rows(index_partial_reindex(spark, sample_source, store.root.location, chunks=2, run_id="first"), expected)
+    result = index_partial_reindex(spark, sample_source, store.root.location, chunks=2, run_id="first")
+    assert_same_rows(result, expected)
     first, repaired = store.version(1), store.current()
     new_parts = [part for part in repaired.parts("documents") if part not in first.parts("documents")]
     assert index.table.buckets(repaired) == first.parts("documents")
@@ -71,7 +78,7 @@ def test_a_repair_writes_only_differences_changes_nothing_twice_and_rolls_back(s
     with pytest.raises(LookupError, match="no repair"):
         index_rollback(spark, store.root.location)
     entries = {entry.run_id: entry for entry in store.read("ledger").collect()}
-    assert {run: entry.action for run, entry in entries.items()} == {"first": "repair", "second": "repair", "undo": "rollback"}
+    assert [entries[run].action for run in sorted(entries)] == ["repair", "repair", "rollback"]
     assert {outcome: entries["first"][outcome] for outcome in counts} == counts
     assert sum(entries["first"].changed_fields.values()) >= counts["rewritten"] and not entries["second"].changed_fields
     assert files_in(sample_source) == untouched
@@ -102,14 +109,14 @@ def test_a_repair_stopped_within_a_chunk_does_only_the_rest(spark, store, tmp_pa
 def test_a_repair_that_does_not_verify_is_not_published(spark, odd_source, store, monkeypatch):
     write_batch, location = BucketedTable.write_batch, store.root.location
     with monkeypatch.context() as patch, pytest.raises(RepairError, match="reads back"):
-        patch.setattr(BucketedTable, "write_batch", lambda *given: write_batch(*given[:2], given[2].where("order_id <> 30")))
+        patch.setattr(BucketedTable, "write_batch", lambda *on: write_batch(*on[:2], on[2].where("order_id <> 30")))
         index_partial_reindex(spark, odd_source, location, chunks=1)
     with pytest.raises(RepairError, match="would be deleted"):
         index_partial_reindex(spark, odd_source, location, chunks=1, max_deleted_percent=5)
     assert store.current().tables["documents"] == store.version(1).tables["documents"]
 
     added = index_partial_reindex(spark, odd_source, location, datetime(1969, 1, 1), datetime(1970, 1, 1), chunks=1)
-    old = (row["order_id"] for row in table_rows(odd_source, "order_headers") if str(row["order_date"]).startswith("1969"))
+    old = (row["order_id"] for row in table_rows(odd_source, "order_headers") if str(row["order_date"]) < "1970")
     assert {row.order_id for row in added.where("outcome = 'added'").collect()} == {key for key in old if key < 20}
 
 
@@ -149,7 +156,8 @@ def test_damaged_and_outdated_chunks_are_written_anew_and_none_is_removed(spark,
     # Deliberately corrupted: one file has a wrong letter and another is empty. The last orders leave the source.
     left[0].write_bytes(contents[0].replace(b"index", b"indeX", 1))
     left[1].write_bytes(b"")
-    write_tables(Path(source), {"order_details": [line for line in tables["order_details"] if line[0] < 75]}, ["order_details"])
+    remaining = [line for line in tables["order_details"] if line[0] < 75]
+    write_tables(Path(source), {"order_details": remaining}, ["order_details"])
 
     documents = bulk_export(spark, source, store.root.location, 12_000).count()
     chunks = listed_chunks(store)

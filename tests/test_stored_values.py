@@ -109,9 +109,11 @@ def plainly_written(number: Decimal, model: str) -> str:
 
 def plainly_read(value: str | None) -> datetime | None:
     date, clock = r"(\d{4})-(0[1-9]|1[0-2])-(0[1-9]|[12]\d|3[01])", r"([01]\d|2[0-3]):([0-5]\d)"
-    if not (parts := re.fullmatch(rf"{date}(?:[ T]{clock}(?::([0-5]\d)(?:\.\d+)?)?(?:Z|([+-]){clock})?)?", value or "")):
+    time = rf"{clock}(?::([0-5]\d)(?:\.\d+)?)?(?:Z|([+-]){clock})?"
+    if not (found := re.fullmatch(rf"{date}(?:[ T]{time})?", value or "")):
         return None
-    year, month, day, hour, minute, second, sign, *zone = (part if part in "+-" else int(part) for part in parts.groups("0"))
+    parts = (part if part in "+-" else int(part) for part in found.groups("0"))
+    year, month, day, hour, minute, second, sign, *zone = parts
     east = timedelta(hours=zone[0], minutes=zone[1]) * (-1 if sign == "-" else 1)
     return datetime(year, month, 1, hour, minute, second) + timedelta(day - 1) - east
 
@@ -197,14 +199,20 @@ def test_every_stored_time_is_read(spark, any_source):
 
     # Python has no year 0.
     feed = {row["feed_no"]: row["updated_text"] for row in table_rows(any_source, "product_feed")}
-    year_zero = dict(moment="0000-01-01 00:00:00", epoch_seconds=-62167219200, due_date="0000-01-31", week_label="0000-00-6")
+    year_zero = {"moment": "0000-01-01 00:00:00", "epoch_seconds": -62167219200}
+    year_zero |= {"due_date": "0000-01-31", "week_label": "0000-00-6"}
     rows = [
         expected("feed", key, None) | year_zero if text == "0000-01-01" else expected("feed", key, plainly_read(text))
         for key, text in feed.items()
     ]
-    lost = {"minute": {"second": 0}, "clock": dict(year=2000, month=1, day=1), "julian": dict(hour=0, minute=0, second=0)}
+    lost = {
+        "minute": {"second": 0},
+        "clock": {"year": 2000, "month": 1, "day": 1},
+        "julian": {"hour": 0, "minute": 0, "second": 0},
+        "epoch": {},
+    }
     for order in table_rows(any_source, "order_headers"):
-        for form, parts in (lost | {"epoch": {}}).items():
+        for form, parts in lost.items():
             placed = order["order_date"] and order["order_date"].replace(microsecond=0, **parts)
             rows.append(expected(form, order["order_id"], placed))
     assert_same_rows(stored_time_values(spark, any_source), rows)

@@ -128,7 +128,7 @@ def test_a_tombstone_leaves_the_state_only_once_nothing_in_time_can_need_it(spar
     def after(number: int, *changes: tuple) -> tuple[list[int], list[int]]:
         deliver(source, "change_log", number, changes)
         visible = cdc_tombstone_expiry(spark, source, store.root.location, retention_hours=10)
-        stored = store.read(LINES.name).select("order_id").union(store.read("order_details_tombstones").select("order_id"))
+        stored = store.read(LINES.name).unionByName(store.read(f"{LINES.name}_tombstones"), allowMissingColumns=True)
         return [sorted(row.order_id for row in rows.collect()) for rows in (visible, stored)]
 
     # Order 2's change arrives before its commit time, which puts order 1's tombstone behind the horizon early.
@@ -145,7 +145,7 @@ def test_a_purge_writes_nothing_and_brings_no_deleted_row_back(spark, store, mon
     table, draft = expiring.ExpiringTable(LINES.name, LINES.key, timedelta(hours=40)), store.begin()
 
     def merge(*changes: tuple[int, str, int, int]) -> None:
-        log = constant_rows(spark, (line_change(*change, arrived=change[-1]) for change in changes), SCHEMAS["change_log"])
+        log = constant_rows(spark, (line_change(*one, arrived=one[-1]) for one in changes), SCHEMAS["change_log"])
         table.merge(draft, LINES.changes(log))
 
     def state() -> dict[int, bool]:

@@ -25,7 +25,8 @@ def test_each_row_meets_the_version_that_held_however_often_its_key_changes(spar
         assert last.valid_to is None and all(one.valid_to == other.valid_from for one, other in pairwise(versions))
 
     def held(key: int | None, moment: int | None) -> int | None:
-        taken = [n for own, at, n in initial + changes if own == key and (at is None or moment is not None and at <= moment)]
+        past = [change for change in changes if moment is not None and change[1] <= moment]
+        taken = [number for own, _, number in initial + past if own == key]
         return max(taken) if taken and max(taken) % 5 != 1 else None
 
     events = [(key, moment) for key in (*range(5), None) for moment in (*range(-5, 310), None)]
@@ -34,7 +35,7 @@ def test_each_row_meets_the_version_that_held_however_often_its_key_changes(spar
     assert_same_rows(found, [{"id": key, "moment": moment, "held": held(key, moment)} for key, moment in events])
 
 
-def test_orders_placed_amid_the_changes_see_their_own_time_and_a_rerun_replaces_them(spark, odd_source, store, tmp_path):
+def test_orders_amid_the_changes_see_their_own_time_and_a_rerun_replaces_them(spark, odd_source, store, tmp_path):
     tables, dice = odd_tables(), random.Random(1)
     commit_times = [change[2] for change in tables["change_log"]]
     tables["order_headers"] = [(*order[:3], dice.choice(commit_times), *order[4:]) for order in tables["order_headers"]]

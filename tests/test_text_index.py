@@ -57,7 +57,8 @@ def test_refreshes_equal_a_fresh_index_and_write_only_what_changed(spark, store)
     def texts(rows: dict[int, str | None]):
         return constant_rows(spark, rows.items(), "id long, text string")
 
-    state, draft = {1: "red red wine", 2: "white wine", 3: None, 4: "stays as it is", 5: "long " * 50_000}, store.begin()
+    state = {1: "red red wine", 2: "white wine", 3: None, 4: "stays as it is", 5: "long " * 50_000}
+    draft = store.begin()
     inverted.build_index(draft, texts(state), "id", ["text"])
     for listing, is_complete, analysed in [
         ({1: "red wine", 3: "now red", 4: "stays as it is", 6: "new"}, True, {1, 3, 6}),
@@ -66,10 +67,12 @@ def test_refreshes_equal_a_fresh_index_and_write_only_what_changed(spark, store)
         before = draft.parts("texts")
         assert inverted.refresh_index(draft, texts(listing), "id", is_complete=is_complete)
         assert draft.parts("texts")[-1] not in before
-        assert {row.doc_id for row in draft.read_parts("texts", draft.parts("texts")[-1:]).collect() if not row.deleted} == analysed
+        written = draft.read_parts("texts", draft.parts("texts")[-1:]).collect()
+        assert {row.doc_id for row in written if not row.deleted} == analysed
         state = listing if is_complete else state | listing
     inverted.build_index(fresh := store.begin(), texts(state), "id", ["text"])
-    assert_same_rows(inverted.index_entries(draft).select(inverted.index_entries(fresh).columns), inverted.index_entries(fresh))
+    expected = inverted.index_entries(fresh)
+    assert_same_rows(inverted.index_entries(draft).select(expected.columns), expected)
     assert inverted.TERMS.live_rows(draft).count() == inverted.TERMS.live_rows(fresh).count()
 
 
@@ -84,7 +87,8 @@ def test_a_stopped_refresh_leaves_the_index_and_the_same_feed_changes_it_once(sp
     with monkeypatch.context() as patch, pytest.raises(RuntimeError, match="stopped"):
         patch.setattr(Draft, "commit", stop_the_refresh)
         text_index_maintenance(spark, odd_source, location)
-    assert_same_rows(indexed_text_search(spark, "no source", location), sql_rows(odd_source, equivalent_sql("indexed_text_search")))
+    hits = indexed_text_search(spark, "no source", location)
+    assert_same_rows(hits, sql_rows(odd_source, equivalent_sql("indexed_text_search")))
     for _ in range(2):
         entries = text_index_maintenance(spark, "no source", location, feed=odd_source)
         assert_same_rows(entries, sql_rows(odd_source, equivalent_sql("text_index_maintenance")))
