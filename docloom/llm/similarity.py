@@ -26,7 +26,7 @@ from docloom.operators.joins import join_summary, where_maybe_in
 from docloom.sources.scratch import Materialize
 
 # A bucket with more members than this is crowded.
-CROWD = 8
+CROWD = 16
 
 # The texts that meet in one shingle are dealt out to tasks in shares of about this many.
 SHARE_ROWS = 16_384
@@ -81,7 +81,7 @@ def similar_groups(members: DataFrame, texts: DataFrame, similarity: Similarity,
     )
     roots = component_roots(keep(_verified(_possible(leading, sketches, similarity), texts, similarity)), keep)
 
-    in_crowds = _possible_in_crowds(keep(_rivals(_with_groups(entries, roots))), sketches, similarity)
+    in_crowds = _possible_in_crowds(keep(_rivals(keep(_with_groups(entries, roots)))), sketches, similarity)
     in_others = _possible_across_groups(uncrowded, with_roots(sketches, roots), similarity)
     further = keep(_verified(in_crowds.union(in_others).distinct(), texts, similarity))
     return roots if further.isEmpty() else component_roots(roots.union(further), keep)
@@ -157,33 +157,26 @@ def _with_groups(entries: DataFrame, roots: DataFrame) -> DataFrame:
 def _rivals(entries: DataFrame) -> DataFrame:
     """The entries that could still unite two groups, for which one of two must be apart from their shingle's hub."""
     contested = entries.groupBy("shingle").agg(
-        F.expr("count_if(is_apart) AS aparts"),
         F.expr(f"int(ceil(count(1) / {SHARE_ROWS})) AS shares"),
         F.expr("min(size) FILTER (WHERE is_apart) AS apart_size"),
         F.expr("max(reach) FILTER (WHERE is_apart) AS apart_reach"),
     )
-    found = join_summary(entries, contested.where("aparts > 0"), ["shingle"])
+    found = join_summary(entries, contested.dropna(), ["shingle"])
     return found.where("is_apart OR size <= apart_reach AND apart_size <= reach").drop("apart_size", "apart_reach")
 
 
 def _possible_in_crowds(rivals: DataFrame, sketches: DataFrame, similarity: Similarity) -> DataFrame:
-    """An entry costs either a few pairs of ids or one sketch, whichever is less, so the shuffle stays linear."""
-    few = _meetings(rivals.where(f"aparts <= {CROWD}")).select("a.node", "b.node")
-    many = _meetings(join_summary(rivals.where(f"aparts > {CROWD}"), sketches.drop("size"), ["node"]))
-    return _possible(few, sketches, similarity).union(_without_sketches(many.where(similarity.is_possible)))
-
-
-def _meetings(rivals: DataFrame) -> DataFrame:
-    """Entries ``a`` and ``b`` of different groups that meet in a shingle and reach each other."""
+    """The pairs of different groups that meet in a shingle, reach each other and aren't ruled out by their sketches."""
+    sketched = join_summary(rivals, sketches.drop("size"), ["node"])
     apart = (
-        rivals.where("is_apart")
+        sketched.where("is_apart")
         .selectExpr("*", "explode(IF(reach >= size, array(TRUE, FALSE), array(TRUE))) AS reaches_itself")
         .selectExpr("*", "explode(sequence(0, shares - 1)) AS share")
     )
-    partners = rivals.selectExpr("*", "reach >= size AS reaches_itself", "pmod(hash(node), shares) AS share")
-    return apart.alias("a").join(partners.alias("b"), ["shingle", "reaches_itself", "share"]).where(
-        "(a.node < b.node OR NOT b.is_apart) AND a.root <> b.root AND a.size <= b.reach AND b.size <= a.reach"
-    )
+    partners = sketched.selectExpr("*", "reach >= size AS reaches_itself", "pmod(hash(node), shares) AS share")
+    is_open = "(a.node < b.node OR NOT b.is_apart) AND a.root <> b.root AND a.size <= b.reach AND b.size <= a.reach"
+    met = apart.alias("a").join(partners.alias("b"), ["shingle", "reaches_itself", "share"])
+    return _without_sketches(met.where(F.expr(is_open) & similarity.is_possible))
 
 
 def _verified(pairs: DataFrame, texts: DataFrame, similarity: Similarity) -> DataFrame:
