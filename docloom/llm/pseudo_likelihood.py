@@ -10,7 +10,6 @@ grow with the corpus, so they stay in a table and are joined.
 """
 
 import math
-import string
 from collections.abc import Iterable, Iterator
 from copy import deepcopy
 from dataclasses import dataclass, replace
@@ -22,13 +21,11 @@ from pyspark import TaskContext
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from docloom.llm.batches import byte_set, cut_bytes, flat_bytes, joined_ranges, text_slices
+from docloom.llm.batches import cut_bytes, flat_bytes, joined_ranges, text_slices
 from docloom.llm.corpus import texts_of
 from docloom.llm.window_network import NetworkShape, Weights, gradients, initial_weights, log_probabilities
 from docloom.sources.scratch import materialize, working_tables
 
-_IN_WORD = byte_set([*(string.ascii_letters + string.digits).encode(), *range(128, 256)])
-_IS_SPACE = byte_set(string.whitespace.encode())
 _TOKENS_PER_STEP = 1024
 _BYTE_WEIGHTS = np.random.default_rng(0).integers(2**64, size=64, dtype=np.uint64)
 
@@ -85,13 +82,15 @@ class MaskedModel:
 def split_tokens(texts: pa.Array) -> tuple[pa.Array, np.ndarray]:
     """The lower-cased words and single ASCII punctuation marks of all texts, and how many each text has."""
     data, bounds = flat_bytes(pc.utf8_lower(texts))
-    in_word, is_visible = _IN_WORD.take(data), ~_IS_SPACE.take(data)
+    in_word = (data - np.uint8(ord("a")) < 26) | (data - np.uint8(ord("0")) < 10) | (data > 127)
+    is_visible = (data != ord(" ")) & (data - np.uint8(ord("\t")) > 4)
     continues = np.zeros(len(data) + 1, bool)
     continues[1:-1] = in_word[1:] & in_word[:-1]
     continues[bounds] = False
-    begins = is_visible & ~continues[:-1]
-    tokens = cut_bytes(data[is_visible], np.flatnonzero(np.append(begins[is_visible], True)))
-    return tokens, np.diff(np.searchsorted(np.flatnonzero(begins), bounds))
+    starts, stops = np.flatnonzero(is_visible & ~continues[:-1]), np.flatnonzero(is_visible & ~continues[1:]) + 1
+    # Tokens and the gaps after them take turns.
+    pieces = cut_bytes(data, np.append(np.column_stack([starts, stops]), len(data)))
+    return pieces.take(np.arange(0, len(pieces), 2)), np.diff(np.searchsorted(starts, bounds))
 
 
 def train_masked_model(
@@ -210,7 +209,9 @@ def _trained_once(
             for example in model.examples(ids, masked):
                 for name, gradient in gradients(weights, *example).items():
                     squares[name] += gradient**2
-                    weights[name] -= learning_rate * gradient / np.sqrt(squares[name])
+                    gradient *= learning_rate
+                    gradient /= np.sqrt(squares[name])
+                    weights[name] -= gradient
         if examples:
             sums = examples * np.concatenate([[1.0], *weights.values(), *squares.values()], axis=None)
             yield pa.record_batch({"sums": [sums.tobytes()]})

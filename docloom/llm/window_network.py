@@ -12,6 +12,8 @@ import numpy as np
 
 Weights = dict[str, np.ndarray]
 
+_LARGEST_LOGIT = 35
+
 
 @dataclass(frozen=True)
 class NetworkShape:
@@ -55,16 +57,28 @@ def initial_weights(shape: NetworkShape, counts: np.ndarray, seed: int = 0) -> W
 def log_probabilities(weights: Weights, neighbours: np.ndarray, targets: np.ndarray) -> np.ndarray:
     """``log P(target | neighbours)`` for each row of ``neighbours``."""
     rows, columns = np.divmod(targets, len(weights["row_bias"]))
-    seen, each = _forward(weights, neighbours, rows), np.arange(len(targets))
-    return np.log(seen.of_rows[each, rows]) + np.log(seen.of_columns[each, columns])
+    hidden = _hidden(weights, neighbours)[1]
+    gated, column_bias = hidden * weights["gates"].take(rows, axis=0), weights["column_bias"]
+    of_rows = _log_share(hidden @ weights["to_rows"], np.exp(weights["row_bias"]), rows)
+    of_columns = _log_share(gated @ weights["to_columns"], np.exp(column_bias).take(rows, axis=0), columns)
+    return of_rows + weights["row_bias"].take(rows) + of_columns + column_bias.take(targets)
 
 
 def gradients(weights: Weights, neighbours: np.ndarray, targets: np.ndarray) -> Weights:
     """The gradient of minus the sum of :func:`log_probabilities`."""
-    one_hot = np.eye(len(weights["row_bias"]), dtype=weights["row_bias"].dtype)
-    rows, columns = np.divmod(targets, len(one_hot))
-    seen, in_row = _forward(weights, neighbours, rows), one_hot.take(rows, axis=0)
-    row_errors, column_errors = seen.of_rows - in_row, seen.of_columns - one_hot.take(columns, axis=0)
+    # In the order of their targets, the examples of each row of the square lie together.
+    order, each = np.argsort(targets), np.arange(len(targets))
+    neighbours, (rows, columns) = neighbours[order], np.divmod(targets[order], len(weights["row_bias"]))
+    seen, (used, firsts) = _forward(weights, neighbours, rows), np.unique(rows, return_index=True)
+    row_errors, column_errors = seen.of_rows, seen.of_columns
+    row_errors[each, rows] -= 1
+    column_errors[each, columns] -= 1
+
+    def by_row(values: np.ndarray) -> np.ndarray:
+        sums = np.zeros((len(weights["row_bias"]), values.shape[1]), values.dtype)
+        sums[used] = np.add.reduceat(values, firsts)
+        return sums
+
     at_gates = column_errors @ weights["to_columns"].T
     at_hidden = (row_errors @ weights["to_rows"].T + at_gates * seen.gates) * (1 - seen.hidden**2)
 
@@ -75,24 +89,42 @@ def gradients(weights: Weights, neighbours: np.ndarray, targets: np.ndarray) ->
         "embeddings": at_embeddings,
         "to_hidden": seen.inputs.T @ at_hidden,
         "to_rows": seen.hidden.T @ row_errors,
-        "row_bias": row_errors.sum(axis=0),
-        "gates": in_row.T @ (at_gates * seen.hidden),
+        "row_bias": np.ones(len(each), row_errors.dtype) @ row_errors,
+        "gates": by_row(at_gates * seen.hidden),
         "to_columns": (seen.hidden * seen.gates).T @ column_errors,
-        "column_bias": in_row.T @ column_errors,
+        "column_bias": by_row(column_errors),
     }
 
 
-def _forward(weights: Weights, neighbours: np.ndarray, rows: np.ndarray) -> _Activations:
+def _hidden(weights: Weights, neighbours: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     inputs = weights["embeddings"].take(neighbours, axis=0).reshape(len(neighbours), -1)
-    hidden, gates = np.tanh(inputs @ weights["to_hidden"]), weights["gates"].take(rows, axis=0)
+    return inputs, np.tanh(inputs @ weights["to_hidden"])
+
+
+def _forward(weights: Weights, neighbours: np.ndarray, rows: np.ndarray) -> _Activations:
+    (inputs, hidden), gates = _hidden(weights, neighbours), weights["gates"].take(rows, axis=0)
     of_rows = _softmax(hidden @ weights["to_rows"], weights["row_bias"])
     of_columns = _softmax((hidden * gates) @ weights["to_columns"], weights["column_bias"].take(rows, axis=0))
     return _Activations(inputs, hidden, gates, of_rows, of_columns)
 
 
+def _exponentiated(logits: np.ndarray) -> np.ndarray:
+    """In place. Clipping keeps single precision in range, and finding that it isn't needed is cheaper still."""
+    if logits.max() > _LARGEST_LOGIT or logits.min() < -_LARGEST_LOGIT:
+        np.clip(logits, -_LARGEST_LOGIT, _LARGEST_LOGIT, out=logits)
+    return np.exp(logits, out=logits)
+
+
 def _softmax(logits: np.ndarray, bias: np.ndarray) -> np.ndarray:
-    """In place. Clipping keeps single precision in range, at a fraction of the cost of a maximum per row."""
+    """In place."""
     logits += bias
-    np.exp(np.clip(logits, -35, 35, out=logits), out=logits)
-    logits /= logits @ np.ones((logits.shape[1], 1), logits.dtype)
+    _exponentiated(logits)
+    logits *= 1 / (logits @ np.ones((logits.shape[1], 1), logits.dtype))
     return logits
+
+
+def _log_share(logits: np.ndarray, priors: np.ndarray, chosen: np.ndarray) -> np.ndarray:
+    """One entry per row of a log softmax, less its bias. With the biases as ``priors``, it takes two passes."""
+    odds = _exponentiated(logits)
+    totals = odds @ priors if priors.ndim == 1 else np.vecdot(odds, priors)
+    return np.log(odds[np.arange(len(chosen)), chosen] / totals)
