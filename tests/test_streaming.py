@@ -122,6 +122,14 @@ def test_folding_bounds_the_parts_and_keeps_the_state(spark, odd_source, store,
     assert_same_rows(state, sql_rows(odd_source, equivalent_sql("cdc_versioned_upsert")))
 
 
+def test_rows_that_were_loaded_directly_are_guarded_too(spark, store):
+    def change(number: int):
+        return LINES.changes(constant_rows(spark, [line_change(number, "u", 1, 0, 0)], SCHEMAS["change_log"]))
+
+    LINES.load(draft := store.begin(), change(5))
+    assert [LINES.merge(draft, change(number)) is not None for number in (1, 2, 6)] == [False, False, True]
+
+
 def test_a_tombstone_leaves_the_state_only_once_nothing_in_time_can_need_it(spark, store, tmp_path):
     source = str(tmp_path / "source")
 
