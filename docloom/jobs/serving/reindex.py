@@ -31,7 +31,8 @@ def index_partial_reindex(
     a finished one. Returns every document with its outcome: added, rewritten, kept or deleted.
     """
     tables, index = load_tables(spark, source), DocumentIndex(Store(spark, output), "order_id")
-    index.start(load(spark, source, "order_documents"))
+    if not index.exists():
+        index.start(load(spark, source, "order_documents"))
     in_period = f"order_date >= {sql_literal(since)} AND order_date < {sql_literal(before)}"
 
     def build(in_chunk: Column, indexed: DataFrame) -> DataFrame:

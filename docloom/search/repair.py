@@ -45,13 +45,14 @@ class DocumentIndex:
     def table(self) -> BucketedTable:
         return BucketedTable("documents", (self.id_column,))
 
+    def exists(self) -> bool:
+        return self.table.exists(self.store.current())
+
     def start(self, documents: DataFrame) -> None:
-        """Copy existing documents into the store, unless it has an index already."""
-        if not self.table.exists(self.store.current()):
-            document = F.struct(*documents.drop(self.id_column).columns).alias("document")
-            rows = documents.select(self.id_column, document)
-            with self.store.publish() as draft:
-                self.table.load(draft, rows.selectExpr("*", f"'{KEPT}' AS outcome", "FALSE AS deleted", "0 AS version"))
+        """Publish a copy of existing documents as the index."""
+        rows = documents.select(self.id_column, F.struct(*documents.drop(self.id_column).columns).alias("document"))
+        with self.store.publish() as draft:
+            self.table.load(draft, rows.selectExpr("*", f"'{KEPT}' AS outcome", "FALSE AS deleted", "0 AS version"))
 
     def documents(self, version: Version | None = None) -> DataFrame:
         return self.table.live_rows(version or self.store.current()).select(self.id_column, "document.*")
