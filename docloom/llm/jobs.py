@@ -10,7 +10,7 @@ from docloom.llm.exact_dedup import exact_duplicates
 from docloom.llm.html_extraction import extract_main_text
 from docloom.llm.language_id import train_language_model
 from docloom.llm.line_dedup import dedup_lines
-from docloom.llm.merkle import Manifest, build_manifest
+from docloom.llm.merkle import Manifest, build_manifest, update_manifest
 from docloom.llm.mixing import mix_sources, repeating_weights
 from docloom.llm.near_dedup import TensoredMinHash, near_duplicates
 from docloom.llm.nearest_neighbours import nearest_neighbours
@@ -19,7 +19,7 @@ from docloom.llm.pseudo_likelihood import score_documents, train_masked_model
 from docloom.llm.secret_scan import RANDOM, RULES, labelled_samples, scan_secrets, train_randomness_model
 from docloom.llm.sequence_packing import pack_pieces
 from docloom.llm.tokenizing import default_tokenizer_file, token_pieces
-from docloom.sources.store import Store
+from docloom.sources.store import Store, Version
 
 SOURCE_WEIGHTS = (5, 2, 1)
 SEQUENCE_TOKENS = 1024
@@ -108,10 +108,26 @@ def conversation_trie(spark: SparkSession, source: str) -> DataFrame:
 
 def dataset_manifest(spark: SparkSession, source: str, output: str | None = None) -> DataFrame:
     """Publish a Merkle manifest of the documents. Returns each language's number of leaves and its subroot."""
-    store = Store(spark, output)
-    with store.publish() as draft:
+    with Store(spark, output).publish() as draft:
         build_manifest(load(spark, source, "documents")).write(draft)
-    return store.read("trees").withColumn("root", F.lit(draft.properties["root"]).cast("string"))
+    return _subroots(draft)
+
+
+def dataset_manifest_update(
+    spark: SparkSession, source: str, output: str, *, withdrawn: str | None = None
+) -> DataFrame:
+    """Take a delivery of documents into the manifest at ``output``, without reading the earlier documents.
+
+    Delivered documents replace those with their ids, so a delivery that is taken twice gives the same root.
+    ``withdrawn`` is a Parquet table with the ``doc_id`` of further documents to take out.
+    """
+    documents = load(spark, source, "documents")
+    removed = documents.select("doc_id")
+    if withdrawn:
+        removed = removed.union(spark.read.parquet(withdrawn).select("doc_id"))
+    with Store(spark, output).publish() as draft:
+        update_manifest(Manifest.read(draft.base), documents, removed).write(draft)
+    return _subroots(draft)
 
 
 def dataset_audit(spark: SparkSession, source: str, *, manifest: str) -> DataFrame:
@@ -131,5 +147,9 @@ def chat_round_trip(conversations: DataFrame) -> DataFrame:
     return chat_digests(format_chats(table_turns(conversations)))
 
 
+def _subroots(published: Version) -> DataFrame:
+    return published.read("trees").withColumn("root", F.lit(published.properties["root"]).cast("string"))
+
+
 def _listed(spans: Column) -> Column:
     return F.array_join(F.transform(spans, lambda s: F.concat_ws(":", s["kind"], s["start"], s["end"])), ",")

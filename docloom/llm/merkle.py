@@ -5,9 +5,12 @@ tree, the crown. All nodes lie in a postorder log. A builder takes an aligned bl
 siblings is ever split, and appends the nodes above it as they are completed; the tops of the blocks go to the next
 tier of builders. Since a node's position has a closed form (``postorder``), builders need nothing from each other,
 and a proof names its siblings by position without walking the tree. No task sees more than a block.
+
+What the log holds before a leaf depends on earlier leaves alone. So an update keeps each tree's log up to the block of
+its first change, and appends from there.
 """
 
-from collections.abc import Iterable, Iterator, Sequence
+from collections.abc import Callable, Iterable, Iterator, Sequence
 from dataclasses import asdict, dataclass
 from functools import cache, partial
 
@@ -147,19 +150,64 @@ def build_manifest(documents: DataFrame, layout: ManifestLayout = ManifestLayout
     and a repeated row is a leaf each time. A null field differs from an empty one, and texts are hashed whole.
     Other columns are ignored; no rows give a manifest without nodes.
     """
-    hashed = materialize(layout.leaves_of(documents, "leaf", F.col(sql_name(layout.group_by)).alias("group")))
-    sizes = materialize(hashed.groupBy("group").agg(F.count("*").alias("leaves")))
-    groups, largest = sizes.selectExpr("count(1)", "coalesce(max(leaves), 0)").first()
-    trees = materialize(running(sizes, ["group"], sums={"tree": "1"}))
+    hashed = _hashed(documents, layout)
+    trees, groups, tallest = _numbered(hashed.groupBy("group").agg(F.count("*").alias("leaves")), layout)
     indexed = running(hashed, ["doc_id", "leaf"], ["group"], sums={"index": "1"})
     entries = materialize(join_summary(indexed, trees, ["group"], nulls_match=True).drop("group"))
 
-    log, subroots = _build(entries.withColumnRenamed("leaf", "digest"), TreeShape(largest, layout.fanout), layout)
-    crown_leaves = subroots.selectExpr(f"{CROWN}L AS tree", f"{groups}L AS leaves", "tree AS index", "digest")
-    crown, top = _build(crown_leaves, TreeShape(groups, layout.fanout), layout)
-    root = next((row.digest for row in top.collect()), None)
-    trees = trees.join(subroots.withColumnRenamed("digest", "subroot"), "tree")
-    return Manifest(layout, root, entries.drop("leaves"), trees, log.union(crown))
+    log, subroots = _build(entries.withColumnRenamed("leaf", "digest"), tallest, layout)
+    return _crowned(layout, entries.drop("leaves"), trees, groups, log, subroots)
+
+
+def update_manifest(manifest: Manifest, added: DataFrame, removed: DataFrame | None = None) -> Manifest:
+    """The manifest of the dataset without the rows whose ``doc_id`` is in ``removed``, and with the ``added`` ones.
+
+    It equals what :func:`build_manifest` would give, odd rows included, but needs none of the earlier documents. Rows
+    that are appended to their group cost their own nodes and one block more; a change in the middle shifts the leaves
+    after it, whose nodes are built again from their digests. A null id removes the rows without one, an unknown or
+    repeated id has no further effect, and to replace a document is to remove and add it.
+    """
+    layout, new = manifest.layout, _hashed(added, manifest.layout)
+    staying = join_summary(manifest.entries, manifest.trees.select("tree", "group"), ["tree"])
+    changed = new
+    if removed is not None:
+        ids = removed.select(F.col("doc_id").cast("long")).distinct()
+        changed = new.union(join_summary(staying, ids, ["doc_id"], "left_semi", nulls_match=True).select(new.columns))
+        staying = join_summary(staying, ids, ["doc_id"], "left_anti", nulls_match=True)
+
+    # The whole blocks before a tree's last unmoved leaf are settled, so every tree has a leaf to go on from.
+    firsts = changed.groupBy("group").agg(F.expr("min(struct(doc_id, leaf)) AS first_change"))
+    settled = materialize(
+        join_summary(staying, firsts, ["group"], "left", nulls_match=True)
+        .where("first_change IS NULL OR struct(doc_id, leaf) < first_change")
+        .groupBy("group", F.col("tree").alias("former"))
+        .agg(F.expr(f"max(index) DIV {layout.block_nodes} * {layout.block_nodes} AS settled"))
+    )
+    moved = join_summary(staying, settled, ["group"], "left", nulls_match=True).where("index >= coalesce(settled, 0)")
+    tail = materialize(new.union(moved.select(new.columns)))
+    sizes = join_summary(tail.groupBy("group").count(), settled, ["group"], "left", nulls_match=True)
+    sizes = sizes.fillna({"settled": 0}).selectExpr("group", "former", "settled", "settled + count AS leaves")
+    trees, groups, tallest = _numbered(sizes, layout)
+    indexed = running(tail, ["doc_id", "leaf"], ["group"], sums={"index": "1"})
+    placed = join_summary(indexed, trees, ["group"], nulls_match=True)
+    appended = materialize(placed.selectExpr("doc_id", "leaf", "settled + index AS index", "tree", "leaves"))
+
+    def carried(table: DataFrame, condition: str) -> DataFrame:
+        return join_summary(table.withColumnRenamed("tree", "former"), trees, ["former"]).where(condition)
+
+    full_subtrees = " + ".join(f"settled DIV {layout.fanout**level}" for level in range(tallest.height + 1))
+    kept = carried(manifest.log, f"position < {full_subtrees}")
+
+    def left_neighbours(level: int) -> DataFrame:
+        reopened = f"block DIV {layout.block_nodes} = settled DIV {layout.fanout**level} DIV {layout.block_nodes}"
+        return kept.where(f"level = {level} AND {reopened}").selectExpr("tree", "leaves", "block AS index", "digest")
+
+    built, subroots = _build(appended.withColumnRenamed("leaf", "digest"), tallest, layout, left_neighbours)
+    later = join_summary(built, trees, ["tree"]).where(f"position >= {full_subtrees}")
+    log = kept.select(built.columns).union(later.select(built.columns))
+    entries = appended.drop("leaves")
+    entries = carried(manifest.entries, "index < settled").select(entries.columns).union(entries)
+    return _crowned(layout, entries, trees.drop("former", "settled"), groups, log, subroots)
 
 
 def fold_proof(leaf: Column, proof: Column) -> Column:
@@ -173,10 +221,38 @@ def _repeated(rows: DataFrame, times: str) -> DataFrame:
     return lots.selectExpr("*", "explode(array_repeat(0, int(least(_left, 65536)))) AS _copy")
 
 
-def _build(leaves: DataFrame, tallest: TreeShape, layout: ManifestLayout) -> tuple[DataFrame, DataFrame]:
-    """The log of some trees and the ``digest`` of each ``tree``, from their leaves by ``index``."""
+def _hashed(documents: DataFrame, layout: ManifestLayout) -> DataFrame:
+    return materialize(layout.leaves_of(documents, "leaf", F.col(sql_name(layout.group_by)).alias("group")))
+
+
+def _numbered(sizes: DataFrame, layout: ManifestLayout) -> tuple[DataFrame, int, TreeShape]:
+    """Rows of ``group`` and ``leaves`` with the number of their ``tree``, how many they are, and the tallest tree."""
+    sizes = materialize(sizes)
+    groups, largest = sizes.selectExpr("count(1)", "coalesce(max(leaves), 0)").first()
+    return materialize(running(sizes, ["group"], sums={"tree": "1"})), groups, TreeShape(largest, layout.fanout)
+
+
+def _crowned(
+    layout: ManifestLayout, entries: DataFrame, trees: DataFrame, groups: int, log: DataFrame, subroots: DataFrame
+) -> Manifest:
+    crown_leaves = subroots.selectExpr(f"{CROWN}L AS tree", f"{groups}L AS leaves", "tree AS index", "digest")
+    crown, top = _build(crown_leaves, TreeShape(groups, layout.fanout), layout)
+    root = next((row.digest for row in top.collect()), None)
+    trees = trees.join(subroots.withColumnRenamed("digest", "subroot"), "tree")
+    return Manifest(layout, root, entries, trees, log.union(crown))
+
+
+def _build(
+    leaves: DataFrame, tallest: TreeShape, layout: ManifestLayout, earlier: Callable[[int], DataFrame] | None = None
+) -> tuple[DataFrame, DataFrame]:
+    """The log of some trees and the ``digest`` of each ``tree``, from their leaves by ``index``.
+
+    If the leaves begin with a later block, ``earlier`` gives the nodes that fill up the first block of a higher level.
+    """
     tiers, nodes = [], leaves
     for level in range(0, max(tallest.height, 1), layout.block_levels):
+        if earlier and level:
+            nodes = nodes.unionByName(earlier(level), allowMissingColumns=True)
         blocks = nodes.selectExpr("tree", "leaves", f"index DIV {layout.block_nodes} AS block", "index", "digest")
         tiers.append(materialize(blocks.groupBy(*_BLOCK).applyInArrow(lambda one: _builder(layout, level, one), _LOG)))
         top = level + layout.block_levels

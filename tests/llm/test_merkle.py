@@ -6,8 +6,9 @@ from itertools import batched
 import pytest
 
 from docloom.llm import jobs
-from docloom.llm.merkle import CROWN, ManifestLayout, build_manifest
+from docloom.llm.merkle import CROWN, ManifestLayout, build_manifest, update_manifest
 from docloom.llm.postorder import TreeShape
+from docloom.operators.frames import constant_rows
 from tests.compare import assert_same_rows, table_rows
 from tests.llm.texts import ODD_ROWS, documents, prose
 
@@ -116,3 +117,51 @@ def test_a_published_manifest_audits_the_sample(spark, sample_source, output):
     trees = jobs.dataset_manifest(spark, sample_source, output).collect()
     assert {tree.root for tree in trees} == {expected[0]["root"]}
     assert_same_rows(jobs.dataset_audit(spark, sample_source, manifest=output), expected)
+
+
+def plain_log(rows: list[tuple], fanout: int) -> list[tuple]:
+    """Every node's tree, position, level and digest."""
+
+    def logged(tree: int, leaves: list[str]) -> list[tuple]:
+        levels = [leaves]
+        while len(levels[-1]) > 1:
+            levels.append([digest(*run) for run in batched(levels[-1], fanout)])
+        walk = enumerate(postorder(len(leaves), fanout))
+        return [(tree, position, level, levels[level][index]) for position, (level, index) in walk]
+
+    languages = sorted({row[2] for row in rows}, key=lambda name: (name is not None, name or ""))
+    in_order = sorted(rows, key=lambda row: (row[0] is not None, row[0] or 0, leaf_of(row)))
+    trees = [logged(at, [leaf_of(row) for row in in_order if row[2] == name]) for at, name in enumerate(languages)]
+    return [node for tree in (logged(CROWN, [tree[-1][3] for tree in trees]), *trees) for node in tree]
+
+
+def numbered(language: str | None, ids) -> list[tuple]:
+    return [(doc_id, "web", language, 5, f"text {doc_id}") for doc_id in ids]
+
+
+def test_an_update_gives_the_log_and_the_proofs_of_a_new_build(spark):
+    # One tree grows taller, one loses a leaf in its middle, one stays, one goes and two appear, which renumbers all.
+    layout, ids = ManifestLayout(fanout=2, block_levels=2), [111, 111, 300, None, 999]
+    old = numbered("en", range(23)) + numbered("es", range(100, 120)) + numbered("fr", range(200, 208))
+    old += numbered("it", [300, None])
+    new = numbered("en", [22, *range(23, 41)]) + numbered(None, [None, 400]) + [(500, None, "de", None, None)]
+    before = build_manifest(constant_rows(spark, old, SCHEMA), layout)
+    after = update_manifest(before, constant_rows(spark, new, SCHEMA), constant_rows(spark, [*zip(ids)], "doc_id int"))
+
+    rows = [row for row in old if row[0] not in ids] + new
+    assert sorted(after.log.select("tree", "position", "level", "digest").collect()) == plain_log(rows, 2)
+    assert_same_rows(jobs.proof_report(after, constant_rows(spark, rows, SCHEMA)), plain_report(rows, fanout=2))
+
+
+def test_deliveries_replace_their_ids_in_a_published_manifest(spark, tmp_path, output):
+    def delivered(name: str, rows: list[tuple]) -> str:
+        constant_rows(spark, rows, SCHEMA).write.parquet(str(tmp_path / name / "documents.parquet"))
+        return str(tmp_path / name)
+
+    first, second = numbered("en", range(12)), numbered("de", [11, 12])
+    assert jobs.dataset_manifest(spark, delivered("none", []), output).isEmpty()
+    jobs.dataset_manifest_update(spark, delivered("first", first), output)
+    withdrawn = f"{delivered('withdrawn', first[:1])}/documents.parquet"
+    trees = jobs.dataset_manifest_update(spark, delivered("second", second), output, withdrawn=withdrawn)
+    root = plain_report(first[1:11] + second)[0]["root"]
+    assert sorted(trees.select("group", "leaves", "root").collect()) == [("de", 2, root), ("en", 10, root)]
