@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 
 from docloom.domain.tables import load
 from docloom.jobs import equivalent_sql
-from docloom.jobs.serving.projection import bulk_export
+from docloom.jobs.serving.projection import bulk_export, bulk_export_audit
 from docloom.jobs.serving.reindex import index_partial_reindex, index_rollback
 from docloom.operators.frames import constant_rows
 from docloom.operators.nested_diff import diff_documents, document_hash
@@ -165,3 +165,24 @@ def test_damaged_and_outdated_chunks_are_written_anew_and_none_is_removed(spark,
     assert [path.stat().st_ino in files for path in chunks] == [False, False, *[True] * (len(chunks) - 3), False]
     assert sum(path.read_bytes().count(b"\n") for path in chunks) == 2 * documents
     assert set(files) <= {path.stat().st_ino for path in Path(store.root.location).rglob("*.ndjson*")}
+
+
+def test_an_audit_names_what_a_transfer_did_to_each_chunk(spark, odd_source, store, tmp_path):
+    documents = bulk_export(spark, odd_source, store.root.location, 12_000).count()
+    audited = bulk_export_audit(spark, odd_source, store.root.location).collect()
+    assert {chunk.status for chunk in audited} == {"intact"} and sum(chunk.documents for chunk in audited) == documents
+
+    # A deliberately corrupted copy.
+    copy, chunks = tmp_path / "copy", listed_chunks(store)
+    contents = [path.read_bytes() for path in chunks]
+    contents[1:4] = b"", contents[2][:-1], contents[3].replace(b"index", b"indeX", 1)
+    (copy / "bulk").mkdir(parents=True)
+    (copy / MANIFEST).write_bytes(Path(store.current().files.path(MANIFEST)).read_bytes())
+    for name, content in zip(["stray.ndjson", *(path.name for path in chunks[1:])], contents, strict=True):
+        (copy / "bulk" / name).write_bytes(content)
+    statuses = [chunk.status for chunk in sorted(bulk_export_audit(spark, odd_source, str(copy)).collect())]
+    assert statuses == ["missing", "missing", "resized", "altered", *["intact"] * (len(chunks) - 4), "unlisted"]
+
+
+def test_an_export_without_documents_has_nothing_to_audit(spark, empty_source):
+    assert bulk_export_audit(spark, empty_source).isEmpty()
