@@ -6,20 +6,26 @@ from datetime import datetime
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from docloom.domain.tables import load, load_tables
+from docloom.domain.tables import SNAPSHOT_COMMIT, load, load_tables
 from docloom.functions.literals import sql_literal
-from docloom.operators.joins import join_summary
-from docloom.search.repair import DocumentIndex
+from docloom.operators.frames import union_all
+from docloom.operators.joins import join_summary, where_in, where_maybe_in
+from docloom.operators.nested_diff import value_changes
+from docloom.search.repair import Build, DocumentIndex
 from docloom.sources.journal import files_stamp
+from docloom.sources.scratch import materialize
 from docloom.sources.store import Store
 
+# The index holds the orders of this period.
+SINCE, BEFORE = datetime(2024, 1, 1), datetime(2025, 1, 1)
+
 
 def index_partial_reindex(
     spark: SparkSession,
     source: str,
     output: str | None = None,
-    since: datetime = datetime(2024, 1, 1),
-    before: datetime = datetime(2025, 1, 1),
+    since: datetime = SINCE,
+    before: datetime = BEFORE,
     chunks: int = 4,
     max_deleted_percent: int = 100,
     run_id: str | None = None,
@@ -30,22 +36,58 @@ def index_partial_reindex(
     lines, are written again. A run that was stopped resumes with its unfinished chunks, and ``index_rollback`` undoes
     a finished one. Returns every document with its outcome: added, rewritten, kept or deleted.
     """
-    tables, index = load_tables(spark, source), DocumentIndex(Store(spark, output), "order_id")
-    if not index.exists():
-        index.start(load(spark, source, "order_documents"))
-    in_period = f"order_date >= {sql_literal(since)} AND order_date < {sql_literal(before)}"
+    tables, index = load_tables(spark, source), _opened_index(spark, source, output)
+    plan = {"source": files_stamp(spark, tables.values()), "period": (since, before)}
+    repaired = index.repair(_builder(tables, since, before), plan, chunks, run_id, max_deleted_percent / 100)
+    return index.outcomes(repaired)
+
+
+def index_targeted_repair(
+    spark: SparkSession,
+    source: str,
+    output: str | None = None,
+    after_commit: int = 0,
+    through_commit: int = SNAPSHOT_COMMIT,
+    since: datetime = SINCE,
+    before: datetime = BEFORE,
+    chunks: int = 1,
+    max_deleted_percent: int = 100,
+    run_id: str | None = None,
+) -> DataFrame:
+    """Repair just the order documents that a stretch of the change log touches, as after an outage of its stream.
+
+    The log only names the suspects: changed orders, and those of changed lines, customers, employees, products and
+    categories. Their contents come from the source, which must be as new as ``through_commit``, so repeated, late and
+    imageless changes do no harm. Returns the suspects as ``index_partial_reindex`` does, and resumes and rolls back
+    like it. No other document is built or compared.
+    """
+    tables, log = load_tables(spark, source), load(spark, source, "change_log")
+    missed = log.where(f"op IN ('c', 'u', 'd') AND commit_no > {after_commit:d} AND commit_no <= {through_commit:d}")
+    suspects, index = materialize(dependent_orders(tables, missed)), _opened_index(spark, source, output)
+    plan = {
+        "source": files_stamp(spark, [log, *tables.values()]),
+        "period": (since, before),
+        "commits": (after_commit, through_commit),
+    }
+    thinned = {name: where_maybe_in(tables[name], "order_id", suspects) for name in ("order_headers", "order_details")}
+    build = _builder(tables | thinned, since, before)
+    return index.outcomes(index.repair(build, plan, chunks, run_id, max_deleted_percent / 100, suspects), suspects)
 
-    def build(in_chunk: Column, indexed: DataFrame) -> DataFrame:
-        known = indexed.withColumn("is_indexed", F.lit(True))
-        orders = tables["order_headers"].where(in_chunk).join(known, "order_id", "left")
-        chunk = {
-            "order_headers": orders.where(f"is_indexed OR {in_period}"),
-            "order_details": tables["order_details"].where(in_chunk),
-        }
-        return order_documents(tables | chunk)
 
-    plan = {"source": files_stamp(spark, tables.values()), "period": in_period}
-    return index.outcomes(index.repair(build, plan, chunks, run_id, max_deleted_percent / 100))
+def index_repair_preview(
+    spark: SparkSession, source: str, index: str | None = None, since: datetime = SINCE, before: datetime = BEFORE
+) -> DataFrame:
+    """Show value by value what ``index_partial_reindex`` would change, and write nothing.
+
+    It looks at the stored ``index``, or else at ``order_documents``. One row per order, ``path`` and ``value`` (as
+    JSON) that the indexed and the fresh document hold a different number of times. A line is a value of its own.
+    """
+    if index:
+        indexed = DocumentIndex(Store(spark, index), "order_id").documents()
+    else:
+        indexed = load(spark, source, "order_documents")
+    fresh = _builder(load_tables(spark, source), since, before)(F.lit(True), indexed.select("order_id"))
+    return value_changes(indexed, fresh, ["order_id"])
 
 
 def index_rollback(spark: SparkSession, source: str, run_id: str | None = None) -> DataFrame:
@@ -53,6 +95,26 @@ def index_rollback(spark: SparkSession, source: str, run_id: str | None = None)
     return DocumentIndex(Store(spark, source), "order_id").roll_back(run_id)
 
 
+def dependent_orders(tables: Mapping[str, DataFrame], changes: DataFrame) -> DataFrame:
+    """The distinct ids of the orders whose documents show, or showed, a row that one of the ``changes`` names.
+
+    The present references suffice: a row that has moved to another parent is among the changes itself.
+    """
+
+    def changed(key: str, *sources: str) -> DataFrame:
+        return changes.where(F.col("source_table").isin(*sources)).select(key)
+
+    recategorised = where_in(tables["products"], "category_id", changed("category_id", "categories"))
+    products = changed("product_id", "products").union(recategorised.select("product_id"))
+    reached = (
+        changed("order_id", "order_headers", "order_details"),
+        where_in(tables["order_headers"], "customer_id", changed("customer_id", "customer_accounts")),
+        where_in(tables["order_headers"], "employee_id", changed("employee_id", "employees")),
+        where_in(tables["order_details"], "product_id", products),
+    )
+    return union_all(rows.select("order_id") for rows in reached).dropna().distinct()
+
+
 def order_documents(tables: Mapping[str, DataFrame]) -> DataFrame:
     """One document per order, with its lines by product id. A customer, employee or product that is gone is null."""
     customers = tables["customer_accounts"].selectExpr(
@@ -77,3 +139,26 @@ def order_documents(tables: Mapping[str, DataFrame]) -> DataFrame:
         .join(lines, "order_id", "left")
         .selectExpr("order_id", "order_date", "customer", "employee", "coalesce(order_lines, array()) AS order_lines")
     )
+
+
+def _opened_index(spark: SparkSession, source: str, output: str | None) -> DocumentIndex:
+    index = DocumentIndex(Store(spark, output), "order_id")
+    if not index.exists():
+        index.start(load(spark, source, "order_documents"))
+    return index
+
+
+def _builder(tables: Mapping[str, DataFrame], since: datetime, before: datetime) -> Build:
+    """Builds the documents of the orders that are indexed or fall into the period."""
+    in_period = f"order_date >= {sql_literal(since)} AND order_date < {sql_literal(before)}"
+
+    def build(is_wanted: Column, indexed: DataFrame) -> DataFrame:
+        known = indexed.withColumn("is_indexed", F.lit(True))
+        orders = tables["order_headers"].where(is_wanted).join(known, "order_id", "left")
+        wanted = {
+            "order_headers": orders.where(f"is_indexed OR {in_period}"),
+            "order_details": tables["order_details"].where(is_wanted),
+        }
+        return order_documents(tables | wanted)
+
+    return build

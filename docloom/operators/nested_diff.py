@@ -10,6 +10,13 @@ from docloom.functions.literals import sql_name
 
 ADDED, REWRITTEN, KEPT, DELETED = OUTCOMES = ("added", "rewritten", "kept", "deleted")
 
+_EXACT_JSON = {
+    "ignoreNullFields": "false",
+    "timeZone": "UTC",
+    "timestampFormat": "yyyy-MM-dd'T'HH:mm:ss.SSSSSSXXX",
+    "timestampNTZFormat": "yyyy-MM-dd'T'HH:mm:ss.SSSSSS",
+}
+
 
 def canonical(value: Column, kind: DataType) -> Column:
     """A value with every list sorted and every map as its sorted entries, from the innermost outward.
@@ -30,8 +37,7 @@ def canonical(value: Column, kind: DataType) -> Column:
 
 def document_hash(document: Column, kind: StructType) -> Column:
     """Equal for equal documents. It is taken of their JSON, since Spark's own hash skips nulls and empty lists."""
-    exact = {"ignoreNullFields": "false", "timestampNTZFormat": "yyyy-MM-dd'T'HH:mm:ss.SSSSSS"}
-    return F.xxhash64(F.to_json(canonical(document, kind), exact))
+    return F.xxhash64(F.to_json(canonical(document, kind), _EXACT_JSON))
 
 
 def changed_paths(old: Column, new: Column, kind: StructType) -> Column:
@@ -71,6 +77,44 @@ def diff_documents(stored: DataFrame, fresh: DataFrame, key: Sequence[str]) -> D
     return decided.withColumn("changed", F.when(F.col("outcome") == REWRITTEN, changed_paths(was, now, compared)))
 
 
+def value_changes(stored: DataFrame, fresh: DataFrame, key: Sequence[str]) -> DataFrame:
+    """What :func:`diff_documents` finds, value by value: each ``value``, as JSON, that a ``path`` gains or loses.
+
+    ``old_copies`` and ``new_copies`` say how often either document holds it there. Each element of a list is a value of
+    the path ``list[]``, so of a long list only the elements that differ are shown. A list or struct that is null is the
+    value ``null`` of its own path. An added or deleted document shows all its values, and a kept one none.
+    """
+    differing = diff_documents(stored, fresh, key).where(F.col("outcome") != KEPT)
+    compared = differing.schema["new"].dataType
+    sides = (F.when(F.isnotnull(side), _values(F.col(side), compared, "")) for side in ("old", "new"))
+    return (
+        differing.select(*key, "outcome", F.posexplode(F.array(*sides)).alias("side", "values"))
+        .select(*key, "outcome", "side", F.inline("values"))
+        .groupBy(*key, "outcome", "path", "value")
+        .agg(F.expr("count_if(side = 0) AS old_copies"), F.expr("count_if(side = 1) AS new_copies"))
+        .where("old_copies <> new_copies")
+    )
+
+
+def _values(value: Column, kind: DataType, path: str) -> Column:
+    """A value taken apart into a list of ``path`` and ``value``."""
+
+    def entry(at: str, one: Column, own: DataType) -> Column:
+        # Spark writes no JSON for a bare scalar, so it is cut out of a list.
+        listed = F.to_json(F.array(canonical(one, own)), _EXACT_JSON)
+        return F.struct(F.lit(at).alias("path"), F.regexp_extract(listed, r"(?s)\[(.*)\]", 1).alias("value"))
+
+    if isinstance(kind, StructType):
+        prefix = f"{path}." if path else ""
+        inner = F.concat(*(_values(value[field.name], field.dataType, prefix + field.name) for field in kind))
+    elif isinstance(kind, ArrayType):
+        inner = F.transform(value, lambda one: entry(f"{path}[]", one, kind.elementType))
+    else:
+        return F.array(entry(path, value, kind))
+    absent = F.array(F.struct(F.lit(path).alias("path"), F.lit("null").alias("value")))
+    return F.when(value.isNull(), absent).otherwise(inner)
+
+
 def _has_lists(kind: DataType) -> bool:
     if isinstance(kind, StructType):
         return any(_has_lists(field.dataType) for field in kind)

@@ -1,13 +1,17 @@
 """Repairing a stored index of nested documents from their source, by writing only what differs.
 
-The ids are split into chunks by their hash. A chunk reads its own buckets of the index, builds its fresh documents,
-and writes the added and rewritten ones and tombstones for the deleted. A journal records each finished chunk, so a
+The ids are split into chunks by their hash. The fresh documents of all unfinished chunks are built in one pass over
+the source, into one scratch folder per chunk. A chunk compares its folder with its own buckets of the index, and
+writes the added and rewritten documents and tombstones for the deleted. A journal records each finished chunk, so a
 run that was stopped does only the others. Readers see nothing until the index, read back, has the checksum that the
 fresh documents have.
+
+A repair can be confined to suspect ids. It then reads of the index, and verifies, only the pages that hold these.
 """
 
 from collections import Counter
-from collections.abc import Callable, Mapping
+from collections.abc import Callable, Iterator, Mapping, Sequence
+from contextlib import contextmanager
 from dataclasses import dataclass
 from typing import Any
 
@@ -19,12 +23,13 @@ from docloom.operators.frames import constant_rows
 from docloom.operators.nested_diff import DELETED, KEPT, OUTCOMES, diff_documents, document_hash
 from docloom.session import map_concurrently
 from docloom.sources import ledger
-from docloom.sources.bucketed import BucketedTable, slot_of, slot_ranges
+from docloom.sources.bucketed import BucketedTable, slot_of, slot_range_of, slot_ranges
+from docloom.sources.files import Folder
 from docloom.sources.journal import Journal
-from docloom.sources.scratch import Materialize, working_tables
+from docloom.sources.scratch import Materialize, scratch_location, working_tables
 from docloom.sources.store import Draft, Store, Version
 
-# Builds the fresh documents of a chunk, given the condition on the id that selects it and the ids that are indexed.
+# Builds fresh documents, given a condition on their id and the indexed ids that meet it.
 type Build = Callable[[Column, DataFrame], DataFrame]
 
 _ENTRY = ", ".join(f"{outcome} long" for outcome in OUTCOMES) + ", resumed_chunks int, changed_fields map<string, long>"
@@ -57,41 +62,56 @@ class DocumentIndex:
     def documents(self, version: Version | None = None) -> DataFrame:
         return self.table.live_rows(version or self.store.current()).select(self.id_column, "document.*")
 
-    def outcomes(self, version: Version) -> DataFrame:
+    def outcomes(self, version: Version, suspects: DataFrame | None = None) -> DataFrame:
         """The documents after the repair that made ``version``, and the ids that it deleted, with their outcome."""
-        rows = self.table.rows(version).where(f"NOT deleted OR version = {version.number}")
+        rows = self.table.rows(version, suspects).where(f"NOT deleted OR version = {version.number}")
         outcome = f"IF(version = {version.number}, outcome, '{KEPT}') AS outcome"
         return rows.selectExpr(self.id_column, outcome, "document.*")
 
     def repair(
-        self, build: Build, plan: Mapping[str, Any], chunks: int, run_id: str | None = None, max_deleted: float = 1.0
+        self,
+        build: Build,
+        plan: Mapping[str, Any],
+        chunks: int,
+        run_id: str | None = None,
+        max_deleted: float = 1.0,
+        suspects: DataFrame | None = None,
     ) -> Version:
         """Bring the index in line with what ``build`` gives, and add the run to the ledger.
 
         ``plan`` names all that the fresh documents depend on. Nothing is published if the result doesn't verify, or if
-        more than the share ``max_deleted`` of the index would go, as it would against a source that is cut short.
+        more than the share ``max_deleted`` of the examined documents would go, as against a source that is cut short.
+
+        Given a stored table of ``suspects``, ids that the plan determines, all other documents stay as they are.
         """
         if chunks < 1:
             raise ValueError("a repair needs at least one chunk")
         draft, spark, slots = self.store.begin(), self.store.spark, slot_ranges(chunks)
         journal = Journal(draft, {**plan, "chunks": chunks})
-        with working_tables(spark, release_shuffles=False) as keep:
+        finished = journal.finished()
+        pending = [number for number in range(chunks) if f"chunk-{number}" not in finished]
+        with (
+            self._fresh_documents(draft.base, build, suspects, chunks, pending) as fresh,
+            working_tables(spark, release_shuffles=False) as keep,
+        ):
 
             def chunk(number: int) -> dict:
-                return journal.step(f"chunk-{number}", lambda: self._repair_chunk(draft, slots[number], build, keep))
+                return journal.step(
+                    f"chunk-{number}", lambda: self._repair_chunk(draft, slots[number], fresh(number), suspects, keep)
+                )
 
             reports = map_concurrently(spark, chunk, range(chunks))
         self.table.attach(draft, {part: rows for report in reports for part, rows in report["batch"].items()})
 
         counts, fields = (sum((Counter(one[name]) for one in reports), Counter()) for name in ("counts", "fields"))
         try:
-            self._verify(draft, counts, sum(report["checksum"] for report in reports), max_deleted)
+            self._verify(draft, counts, sum(report["checksum"] for report in reports), max_deleted, suspects)
         except RepairError:
             # The refusal is a commit of its own, so the next run starts a new journal instead of the same chunks.
             with self.store.publish() as refusal:
                 self._record(refusal, None, "refused", counts, len(journal.resumed), fields)
             raise
-        self._record(draft, run_id, "repair", counts, len(journal.resumed), fields)
+        self._record(draft, run_id, "repair" if suspects is None else "targeted", counts, len(journal.resumed), fields)
         if counts.total() > counts[KEPT]:
             draft.properties["before_repair"] = draft.base.number
         draft.commit()
@@ -107,10 +127,35 @@ class DocumentIndex:
             draft.properties["before_repair"] = earlier.properties.get("before_repair")
             return self._record(draft, run_id, "rollback", Counter(), 0, {})
 
-    def _repair_chunk(self, draft: Draft, slots: range, build: Build, keep: Materialize) -> dict:
-        shape = self._shape(draft)
-        indexed = self.table.rows_in(draft.base, slots).where("NOT deleted").select(self.id_column, "document.*")
-        fresh = build(slot_of(self.id_column).between(slots.start, slots.stop - 1), indexed.select(self.id_column))
+    @contextmanager
+    def _fresh_documents(
+        self, base: Version, build: Build, suspects: DataFrame | None, chunks: int, pending: Sequence[int]
+    ) -> Iterator[Callable[[int], DataFrame]]:
+        """Build the ``pending`` chunks at once, and give a function that reads one of them by its number."""
+        spark, chunk = self.store.spark, slot_range_of(self.id_column, chunks)
+        with Folder(spark, scratch_location(spark)).temporary("fresh") as location:
+            staged = Store(spark, location).begin()
+            if pending:
+                is_pending = chunk.isin(pending) if len(pending) < chunks else F.lit(True)
+                fresh = build(is_pending, self.table.live_rows(base, suspects).select(self.id_column).where(is_pending))
+                if suspects is not None:
+                    fresh = fresh.join(suspects, self.id_column, "left_semi")
+                dealt = fresh.withColumn("_chunk", chunk).hint("rebalance", F.col("_chunk"))
+                staged.set_parts("fresh", staged.write_parts("fresh", dealt, by="_chunk"), fresh.schema)
+            parts = {int(part.rpartition("=")[2]): [part] for part in staged.parts("fresh")}
+            yield lambda number: staged.read_parts("fresh", parts.get(number, []))
+
+    def _indexed(self, version: Version, slots: range, suspects: DataFrame | None) -> DataFrame:
+        if suspects is None:
+            rows = self.table.rows_in(version, slots)
+        else:
+            rows = self.table.rows(version, suspects.where(slot_of(self.id_column).between(slots[0], slots[-1])))
+        return rows.where("NOT deleted").select(self.id_column, "document.*")
+
+    def _repair_chunk(
+        self, draft: Draft, slots: range, fresh: DataFrame, suspects: DataFrame | None, keep: Materialize
+    ) -> dict:
+        shape, indexed = self._shape(draft), self._indexed(draft.base, slots, suspects)
         values = (F.col("new" if name in fresh.columns else "old")[name].alias(name) for name in shape.names)
         wanted = F.when(F.col("outcome") != DELETED, F.struct(*values).cast(shape))
         # Of the documents that stay as they are, only the hash is written down.
@@ -134,11 +179,14 @@ class DocumentIndex:
             report["checksum"] += 0 if path else int(checksum)
         return report
 
-    def _verify(self, draft: Draft, counts: Counter, checksum: int, max_deleted: float) -> None:
+    def _verify(
+        self, draft: Draft, counts: Counter, checksum: int, max_deleted: float, suspects: DataFrame | None
+    ) -> None:
         indexed = sum(counts[outcome] for outcome in OUTCOMES[1:])
         if counts[DELETED] > max_deleted * indexed:
             raise RepairError(f"{counts[DELETED]} of {indexed} documents would be deleted")
-        hashes = self.table.live_rows(draft).select(document_hash(F.col("document"), self._shape(draft)).alias("hash"))
+        stored = self.table.live_rows(draft, suspects)
+        hashes = stored.select(document_hash(F.col("document"), self._shape(draft)).alias("hash"))
         found, expected = tuple(hashes.agg(*_totals("hash")).first()), (counts.total() - counts[DELETED], checksum)
         if found != expected:
             raise RepairError(f"the index reads back with the count and checksum {found}, not {expected}")
@@ -151,7 +199,7 @@ class DocumentIndex:
         return ledger.record(draft, run_id, rows, action=action, version=draft.number)
 
     def _shape(self, version: Version) -> StructType:
-        return version.schema(self.table.name)["document"].dataType
+        return version.schema(self.table.name)["document"].dataType.toNullable()
 
 
 def _totals(hashes: str) -> tuple[Column, Column]:

@@ -47,6 +47,11 @@ def slot_ranges(count: int) -> list[range]:
     return [range((part << SLOT_BITS) // count, (part + 1 << SLOT_BITS) // count) for part in range(count)]
 
 
+def slot_range_of(value: Column | str, count: int) -> Column:
+    """The number of the one of the :func:`slot_ranges` that holds a value."""
+    return F.shiftright((slot_of(value).cast("long") + 1) * count - 1, SLOT_BITS).cast("int")
+
+
 def overlay(base: DataFrame, newer: DataFrame, key: Sequence[str]) -> DataFrame:
     """``base`` with the rows of ``newer``, one per key, in place of its own."""
     return join_summary(base, newer.select(*key), key, "left_anti").unionByName(newer)

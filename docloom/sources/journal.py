@@ -25,6 +25,10 @@ class Journal:
         self._folder = draft.root.child(f"journals/{draft.number:06d}-{digest[:16]}")
         self.resumed: list[str] = []
 
+    def finished(self) -> set[str]:
+        """The names of the steps that need not be done again."""
+        return {entry.removesuffix(".json") for entry in self._folder.names("*.json")}
+
     def step[Result](self, name: str, work: Callable[[], Result]) -> Result:
         """What ``work`` returns, as JSON, or returned in an earlier run.
 
