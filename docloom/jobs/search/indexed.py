@@ -3,9 +3,12 @@
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from docloom.domain.tables import load
 from docloom.operators.frames import latest
+from docloom.operators.running import top_rows_per_group
+from docloom.operators.sorting import desc
 from docloom.search import inverted
 from docloom.sources.store import Store
 
@@ -62,6 +65,26 @@ def indexed_text_search(
     return hits.toDF("query_name", "product_id", "terms_matched", "positions")
 
 
+def indexed_relevance_ranking(
+    spark: SparkSession,
+    source: str,
+    index: str | None = None,
+    fields: Sequence[str] = ("product_name^2", "description"),
+    queries: Sequence[str] = ("smoked herring pepper", "sea salt", "honey cheese"),
+    take: int = 50,
+) -> DataFrame:
+    """Rank the products for each query by the BM25 relevance of their best field, from the stored ``index`` alone.
+
+    A field may have a boost after a caret. The products are read only if there is no index yet.
+    """
+    boosts = {name: float(boost or 1) for name, _, boost in (field.partition("^") for field in fields)}
+    scores = inverted.score_index(_indexed(spark, source, index, list(boosts)).current(), queries, boosts)
+    # Rounding lets scores that differ only by floating-point noise tie.
+    rounded = scores.withColumn("rounded", F.round("score", 6))
+    best = top_rows_per_group(rounded, ["query_text"], [desc("rounded"), "doc_id"], take)
+    return best.selectExpr("query_text", "hit_no", "doc_id AS product_id", "score")
+
+
 def _indexed(spark: SparkSession, source: str, location: str | None, fields: Sequence[str]) -> Store:
     store = Store(spark, location)
     if (indexed := store.current().properties.get("fields")) is None:

@@ -2,10 +2,11 @@
 
 The index is three bucketed tables. ``postings`` has the positions of each term in each text, and ``terms`` how many
 documents hold it; both are found by term. ``texts`` has each text's hash and terms, found by document, which tells
-what has changed and what must be withdrawn then. The texts themselves are not stored.
+what has changed and what must be withdrawn then. The texts themselves are not stored. Every commit notes how many
+texts and tokens each field has, so ranking needs no pass over the corpus either.
 """
 
-from collections.abc import Mapping, Sequence
+from collections.abc import Iterable, Mapping, Sequence
 from dataclasses import dataclass
 from functools import reduce
 from typing import Literal
@@ -30,6 +31,7 @@ TERMS = BucketedTable("terms", ("term", "field_name"))
 TEXTS = BucketedTable("texts", ("doc_id", "field_name"))
 
 _CLAUSES = "clause_no int, query_name string, field_name string, term string, offset int, required int"
+_SCORED_TERMS = "query_text string, term string, field_name string, boost double, texts long, tokens long"
 
 
 @dataclass(frozen=True)
@@ -87,6 +89,7 @@ def build_index(draft: Draft, documents: DataFrame, id_column: str, fields: Sequ
             lambda: POSTINGS.load(draft, _postings(analysed)),
             lambda: TERMS.load(draft, keep(counts)),
             lambda: TEXTS.load(draft, _text_rows(analysed)),
+            lambda: _note_sizes(draft, dict.fromkeys(fields, (0, 0)), analysed, analysed.limit(0)),
         )
     draft.properties["fields"] = list(fields)
 
@@ -120,7 +123,12 @@ def refresh_index(draft: Draft, listing: DataFrame, id_column: str, *, is_comple
             total = "coalesce(doc_count, 0) + gain"
             TERMS.add(draft, counted.selectExpr(*TERMS.key, f"{total} = 0 AS deleted", f"{total} AS doc_count"))
 
-        run_concurrently(spark, lambda: POSTINGS.add(draft, entries.drop("was_held")), recount)
+        run_concurrently(
+            spark,
+            lambda: POSTINGS.add(draft, entries.drop("was_held")),
+            recount,
+            lambda: _note_sizes(draft, draft.properties["sizes"], analysed, stale),
+        )
     return True
 
 
@@ -135,8 +143,7 @@ def search_index(version: Version, searches: Mapping[str, Search]) -> DataFrame:
 
     These are where a phrase starts, or else where the matching tokens stand.
     """
-    if unknown := {search.field for search in searches.values()} - set(version.properties["fields"]):
-        raise LookupError(f"the index has no field {', '.join(sorted(unknown))}")
+    _require_fields(version, {search.field for search in searches.values()})
     wanted = _wanted_terms(version, searches)
     found = POSTINGS.live_rows(version, wanted.select(*TERMS.key)).join(wanted, list(TERMS.key))
     gathered = found.groupBy("query_name", "doc_id", "required", F.isnotnull("offset").alias("in_a_row")).agg(
@@ -152,6 +159,48 @@ def search_index(version: Version, searches: Mapping[str, Search]) -> DataFrame:
     return reduce(lambda some, more: some.union(more), all_hits, hits.where("size(positions) > 0"))
 
 
+def score_index(
+    version: Version, queries: Iterable[str], boosts: Mapping[str, float], *, k1: float = 1.2, b: float = 0.75
+) -> DataFrame:
+    """The ``score`` of every ``query_text`` and ``doc_id`` with a token in common, in one lookup for all queries.
+
+    Each field scores as in ``scoring.bm25``, times its boost, and the best field counts.
+    """
+    _require_fields(version, set(boosts))
+    sizes = version.properties["sizes"]
+    rows = [
+        (query, term, field, float(boost), *sizes[field])
+        for query in dict.fromkeys(queries)
+        for term in dict.fromkeys(query_tokens(query))
+        for field, boost in boosts.items()
+    ]
+    asked = constant_rows(version.root.spark, rows, _SCORED_TERMS)
+    key = list(TERMS.key)
+    terms = asked.join(TERMS.live_rows(version, asked.select(key)), key)
+    rarity = "ln(1 + (texts - doc_count + 0.5D) / (doc_count + 0.5D))"
+    saturation = f"{k1}D * ({1 - b}D + {b}D * field_length * texts / tokens)"
+    score = f"sum(boost * {rarity} * size(positions) * {k1 + 1}D / (size(positions) + {saturation})) AS score"
+    found = POSTINGS.live_rows(version, asked.select(key)).join(terms, key)
+    by_field = found.groupBy("query_text", "doc_id", "field_name").agg(F.expr(score))
+    return by_field.groupBy("query_text", "doc_id").agg(F.max("score").alias("score"))
+
+
+def _require_fields(version: Version, fields: set[str]) -> None:
+    if unknown := fields - set(version.properties["fields"]):
+        raise LookupError(f"the index has no field {', '.join(sorted(unknown))}")
+
+
+def _note_sizes(draft: Draft, before: Mapping[str, Sequence[int]], added: DataFrame, withdrawn: DataFrame) -> None:
+    """Note per field how many texts have a token, and how many tokens these are."""
+    gained, lost = (
+        texts.where("field_length > 0").selectExpr("field_name", f"{sign} AS texts", f"{sign} * field_length AS tokens")
+        for sign, texts in ((1, added), (-1, withdrawn))
+    )
+    gains = gained.union(lost).groupBy("field_name").sum("texts", "tokens").collect()
+    changed = {field: (before[field][0] + texts, before[field][1] + length) for field, texts, length in gains}
+    draft.properties["sizes"] = {**before, **changed}
+
+
 def _near(term: str, edits: fulltext.Edits) -> str | Column:
     limit = fulltext.edit_limit(term, edits)
     return F.levenshtein("term", F.lit(term), limit) >= 0 if limit else term
@@ -196,4 +245,4 @@ def _postings(analysed: DataFrame) -> DataFrame:
 
 
 def _text_rows(analysed: DataFrame) -> DataFrame:
-    return analysed.selectExpr(*TEXTS.key, "text_hash", "entries.term AS terms", "FALSE AS deleted")
+    return analysed.selectExpr(*TEXTS.key, "text_hash", "field_length", "entries.term AS terms", "FALSE AS deleted")

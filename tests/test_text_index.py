@@ -9,7 +9,7 @@ from docloom.functions.text import tokens
 from docloom.jobs import equivalent_sql
 from docloom.jobs.search.indexed import TEXT_FIELDS, indexed_text_search, text_index_maintenance
 from docloom.operators.frames import constant_rows
-from docloom.search import fulltext, inverted
+from docloom.search import fulltext, inverted, scoring
 from docloom.search.multi_search import multi_search
 from docloom.sources.store import Draft
 from tests.compare import assert_same_rows, sql_rows
@@ -93,3 +93,16 @@ def test_a_stopped_refresh_leaves_the_index_and_the_same_feed_changes_it_once(sp
         entries = text_index_maintenance(spark, "no source", location, feed=odd_source)
         assert_same_rows(entries, sql_rows(odd_source, equivalent_sql("text_index_maintenance")))
         assert len(list(Path(location, "commits").glob("*.json"))) == 2
+
+
+def test_scores_after_a_refresh_equal_those_of_a_scan(spark, store):
+    schema = "id long, text string"
+    first = constant_rows(spark, [(1, "red red wine"), (2, "dry wine"), (3, None), (4, "red tea"), (5, "ale")], schema)
+    later = constant_rows(spark, [(1, "red red wine"), (2, "--"), (3, "a dry red one"), (5, "ale"), (6, None)], schema)
+    with store.publish() as draft:
+        inverted.build_index(draft, first, "id", ["text"])
+    with store.publish() as draft:
+        inverted.refresh_index(draft, later, "id")
+    found = inverted.score_index(store.current(), ["Red wine red", "Red wine red", "tea", ""], {"text": 3})
+    scanned = scoring.bm25(later, "text", "red wine")
+    assert_same_rows(found, scanned.selectExpr("'Red wine red' AS query_text", "id AS doc_id", "3 * score AS score"))
