@@ -1,13 +1,28 @@
 """Loading the source's tables under the rules that their own definitions state."""
 
+from collections.abc import Mapping, Sequence
+
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from docloom.domain.tables import PRIMARY_KEYS, load_tables
+from docloom.domain.replicas import LINES
+from docloom.domain.tables import PRIMARY_KEYS, SNAPSHOT_COMMIT, load, load_tables
 from docloom.functions.literals import sql_literal
-from docloom.operators.frames import union_all
-from docloom.operators.harvest import BROKEN_RULES, CheckPattern, harvest_rules, load_under_rules, quarantine_of
+from docloom.operators.frames import latest, union_all
+from docloom.operators.harvest import (
+    BROKEN_RULES,
+    REVIEW_OUTCOMES,
+    CheckPattern,
+    Harvest,
+    harvest_rules,
+    load_under_rules,
+    quarantine_of,
+    review_quarantine,
+)
+from docloom.session import map_concurrently
+from docloom.sources import ledger
 from docloom.sources.files import read_json
-from docloom.sources.store import Store
+from docloom.sources.store import Store, Version
 
 # The constraints in the definitions of the tables, as the source's catalog spells them.
 DEFINITIONS = {
@@ -46,17 +61,68 @@ def harvested_rule_load(
     that are not enforced. Returns one row per source row and rule that it breaks, with the value if it is a number.
     """
     definitions = read_json(spark, definitions_file) if definitions_file else DEFINITIONS
-    patterns = list(map(CheckPattern.of, read_json(spark, patterns_file) if patterns_file else PATTERNS))
+    patterns = read_json(spark, patterns_file) if patterns_file else PATTERNS
     tables = load_tables(spark, source, definitions)
-    harvest = harvest_rules(definitions, patterns, {table: rows.columns for table, rows in tables.items()})
-    with Store(spark, output).publish() as draft:
-        load_under_rules(draft, tables, harvest)
+    with Store(spark, output).publish(definitions=definitions, patterns=patterns) as draft:
+        load_under_rules(draft, tables, _harvest(draft, tables))
     breaches = union_all(
-        draft.read(quarantine_of(table)).selectExpr(
-            f"{sql_literal(table)} AS table_name",
-            f"concat_ws(':', {', '.join(PRIMARY_KEYS.get(table, rows.columns[:1]))}) AS row_key",
-            f"inline({BROKEN_RULES})",
-        )
+        draft.read(quarantine_of(table)).selectExpr(*_row_name(table, rows.columns), f"inline({BROKEN_RULES})")
         for table, rows in tables.items()
     )
     return breaches.withColumn("bad_value", breaches["bad_value"].try_cast("decimal(38,2)"))
+
+
+def quarantine_review(
+    spark: SparkSession,
+    source: str,
+    output: str | None = None,
+    after_commit: int = SNAPSHOT_COMMIT,
+    run_id: str | None = None,
+) -> DataFrame:
+    """Release the quarantined order lines and products that the source has corrected since they were loaded.
+
+    ``output`` is that of ``harvested_rule_load``, which runs first if there is none, and its rules apply again. A line
+    is corrected or withdrawn by its latest change after ``after_commit``, and a product corrected by its latest feed
+    entry, unless these lack a required value. Returns every reviewed row with its outcome and the columns that still
+    fail; the ledger gets the counts. A second review of the same corrections releases nothing.
+    """
+    store = Store(spark, output)
+    if "definitions" not in store.current().properties:
+        harvested_rule_load(spark, source, store.root.location)
+    changes = LINES.changes(load(spark, source, "change_log")).where(F.col("commit_no") > after_commit)
+    entries = latest(load(spark, source, "product_feed"), ["product_id"], "feed_no")
+    corrections = {
+        "order_details": LINES.winners(changes).where(f"deleted OR {' AND '.join(map(_is_given, LINES.columns))}"),
+        "products": entries.dropna(subset=["product_name", "discontinued"]).withColumn("deleted", F.lit(False)),
+    }
+    with store.publish() as draft:
+        tables = {table: draft.read(table) for table in draft.properties["definitions"]}
+        harvest = _harvest(draft, tables)
+
+        def review(table: str) -> DataFrame:
+            rows = review_quarantine(draft, table, PRIMARY_KEYS[table], corrections[table], harvest)
+            failing = f"sort_array(array_distinct({BROKEN_RULES}.column_name)) AS failing_columns"
+            return rows.selectExpr(*_row_name(table, rows.columns), "outcome", failing)
+
+        if not (correctable := [table for table in corrections if table in tables]):
+            raise LookupError(f"{store.root.location} has loaded neither {' nor '.join(corrections)}")
+        reviewed = union_all(map_concurrently(spark, review, correctable))
+        counts = (F.count_if(F.col("outcome") == outcome).alias(outcome) for outcome in REVIEW_OUTCOMES)
+        ledger.record(draft, run_id, reviewed.groupBy("table_name").agg(*counts))
+    return reviewed
+
+
+def _harvest(loaded: Version, tables: Mapping[str, DataFrame]) -> Harvest:
+    """The rules of a load. Its commit keeps what they were harvested from."""
+    patterns = list(map(CheckPattern.of, loaded.properties["patterns"]))
+    columns = {table: rows.columns for table, rows in tables.items()}
+    return harvest_rules(loaded.properties["definitions"], patterns, columns)
+
+
+def _is_given(column: str) -> str:
+    return f"{column} IS NOT NULL"
+
+
+def _row_name(table: str, columns: Sequence[str]) -> tuple[str, str]:
+    key = ", ".join(PRIMARY_KEYS.get(table, columns[:1]))
+    return f"{sql_literal(table)} AS table_name", f"concat_ws(':', {key}) AS row_key"

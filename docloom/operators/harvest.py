@@ -9,15 +9,19 @@ from dataclasses import dataclass
 from typing import NamedTuple
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from docloom.functions.literals import sql_literal, sql_name
 from docloom.operators import rules
 from docloom.operators.frames import constant_rows, union_all
+from docloom.operators.joins import join_summary
 from docloom.operators.rules import ColumnRule, Rule
 from docloom.session import map_concurrently
+from docloom.sources.scratch import materialize
 from docloom.sources.store import Draft
 
 BROKEN_RULES = "broken_rules"
+RELEASED, HELD, WITHDRAWN = REVIEW_OUTCOMES = ("released", "held", "withdrawn")
 
 # The rules that a pattern can name. As in a check constraint, null passes all of them.
 NAMED_RULES = {
@@ -124,3 +128,31 @@ def load_under_rules(draft: Draft, tables: Mapping[str, DataFrame], harvest: Har
         "load_counts": (counts, "table_name string, source_rows long, passing_rows long, quarantined_rows long"),
     }
     draft.write_all({name: constant_rows(spark, *report).coalesce(1) for name, report in reports.items()})
+
+
+def review_quarantine(
+    draft: Draft, table: str, key: Sequence[str], corrections: DataFrame, harvest: Harvest
+) -> DataFrame:
+    """Correct a table's quarantined rows and check them again. The rows that passed are neither read nor rewritten.
+
+    ``corrections`` have one row per key, with new values for some columns and the flag ``deleted``; those of other rows
+    are ignored. Returns each reviewed row with its ``outcome``: ``released`` into the table, ``withdrawn`` because the
+    source has deleted it, or ``held``, with its corrected values and the rules that these break.
+    """
+    held = draft.read(quarantine_of(table)).drop(BROKEN_RULES)
+    offered = corrections.select(*key, F.struct("*").alias("_new"))
+    values = {
+        field.name: F.when(F.isnull("_new"), F.col(sql_name(field.name))).otherwise(
+            F.col("_new")[field.name].cast(field.dataType)
+        )
+        for field in held.schema
+        if field.name in corrections.columns
+    }
+    checked = harvest.with_breaches(table, join_summary(held, offered, key, "left").withColumns(values))
+    outcome = F.when(F.col("_new.deleted"), WITHDRAWN).when(F.size(BROKEN_RULES) == 0, RELEASED).otherwise(HELD)
+    reviewed = materialize(checked.withColumn("outcome", outcome).drop("_new"))
+    released = reviewed.where(F.col("outcome") == RELEASED).drop("outcome", BROKEN_RULES)
+    if not released.isEmpty():
+        draft.append(table, released)
+    draft.write(quarantine_of(table), reviewed.where(F.col("outcome") == HELD).drop("outcome"))
+    return reviewed

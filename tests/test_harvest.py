@@ -5,8 +5,9 @@ import json
 import pytest
 
 from docloom.domain.tables import load
-from docloom.jobs.quality.harvested import PATTERNS, harvested_rule_load
-from docloom.operators.harvest import CheckPattern, LoadError, harvest_rules
+from docloom.jobs.quality.harvested import PATTERNS, harvested_rule_load, quarantine_review
+from docloom.operators.frames import constant_rows
+from docloom.operators.harvest import CheckPattern, LoadError, harvest_rules, load_under_rules, review_quarantine
 from docloom.sources.store import Draft
 from tests.compare import assert_same_rows, table_rows
 
@@ -71,3 +72,28 @@ def test_a_load_that_loses_rows_is_not_published(spark, odd_source, store, monke
     with pytest.raises(LoadError):
         harvested_rule_load(spark, odd_source, store.root.location)
     assert store.current().number == 0
+
+
+def test_corrections_release_hold_or_withdraw_and_leave_passing_rows_alone(spark, store):
+    rows = constant_rows(spark, [(key, 1 - key, "note") for key in range(5)], "id long, quantity long, note string")
+    harvest = harvest_rules({"stock": "CHECK (quantity>(0))"}, [CheckPattern.of(PATTERNS[1])], {"stock": rows.columns})
+    load_under_rules(draft := store.begin(), {"stock": rows}, harvest)
+    (passing,) = draft.parts("stock")
+    offered = [(0, -9, False), (1, 7, False), (2, -8, False), (3, None, True), (9, 1, False)]
+    corrections = constant_rows(spark, offered, "id long, quantity int, deleted boolean")
+    reviewed = review_quarantine(draft, "stock", ["id"], corrections, harvest)
+    assert [row.outcome for row in sorted(reviewed.collect())] == ["released", "held", "withdrawn", "held"]
+    assert sorted(draft.read("stock").collect()) == [(0, 1, "note"), (1, 7, "note")] and passing in draft.parts("stock")
+    still_held = draft.read("stock_quarantine").select("id", "broken_rules.bad_value")
+    assert sorted(still_held.collect()) == [(2, ["-8"]), (4, ["-3"])]
+
+
+def test_reviews_account_for_every_row_and_release_none_twice(spark, larger_source, store):
+    for run in ("first", "second"):
+        quarantine_review(spark, larger_source, store.root.location, run_id=run)
+    entries = {(entry.run_id, entry.table_name): entry for entry in store.read("ledger").collect()}
+    for table in LIMITS:
+        first, second = entries["first", table], entries["second", table]
+        assert (second.released, second.withdrawn, second.held) == (0, 0, first.held)
+        assert store.read(table).count() + first.held + first.withdrawn == len(table_rows(larger_source, table))
+    assert sum(entry.released for entry in entries.values()) > 0
