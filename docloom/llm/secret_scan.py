@@ -25,6 +25,20 @@ _SYMBOL_NUMBERS = np.array([max(_SYMBOLS.find(chr(code)), 0) for code in range(1
 
 RANDOM = "random"
 
+# Words that names in programs are commonly made of, and that prose seldom has.
+_CODE_WORDS = """
+    abstract access adapter argument array async attribute backend base batch binary block boolean buffer builder byte
+    cache callback channel check child class client column command compare config connection context control convert
+    copy count create data debug decimal decode default delete descriptor device dictionary dispatch dynamic element
+    enable encoding error event exception execute export expression extension factory field file filter fixed flag float
+    format frame function generic get global graph group handler hash header helper http image import index info input
+    instance int32 int64 interface invalid item iterator job json key layout length list load local lock logger lookup
+    manager map matrix max memory message method model module name network node null number object offset operation
+    option output package parameter parser path pool process property provider proxy query queue range reader record
+    registry request resource response result runtime schema server service session set size socket source state storage
+    stream string struct syntax system table task test thread timeout type unicode unknown update url user utf8 utility
+    value vector version view warning widget window worker wrapper writer zone""".split()
+
 
 @dataclass(frozen=True)
 class Rule:
@@ -88,8 +102,8 @@ def train_randomness_model(samples: DataFrame, *, floor: float = 0.05) -> Random
 def labelled_samples(documents: DataFrame, *, sample_size: int = 500) -> DataFrame:
     """Training rows for a corpus that has no reviewed findings yet, from at most ``sample_size`` of its documents.
 
-    Ordinary are its words, also joined to their neighbours in the usual styles of identifiers and paths.
-    Random are digests of these, in the usual alphabets of keys.
+    Ordinary are its words, also joined to their neighbours in the usual styles of identifiers and paths, and as many
+    names of three words from programs. Random are digests of these, in the usual alphabets of keys.
     """
     word = F.lit(r"(?<![A-Za-z0-9+/=])[A-Za-z][a-z]{1,30}(?![A-Za-z0-9+/=])")
     words = bounded_sample(texts_of(documents), sample_size).select(F.regexp_extract_all("text", word, 0).alias("word"))
@@ -101,8 +115,14 @@ def labelled_samples(documents: DataFrame, *, sample_size: int = 500) -> DataFra
     key = """elt(1 + pmod(hash(digest), 6),
         left(digest, 32), upper(left(digest, 32)), encoded, translate(encoded, '+/', '-_'),
         lower(translate(encoded, '+/', '')), upper(translate(encoded, '+/', '')))"""
-    return seeded.withColumn("encoded", F.expr("left(base64(unhex(digest)), 32)")).selectExpr(
-        f"stack(2, {identifier}, FALSE, {key}, TRUE) AS (token, is_random)"
+    name = """elt(1 + pmod(hash(digest), 8),
+        camel, camel, camel, camel, camel, concat(word, camel), replace(terms, ' ', '_'),
+        upper(replace(terms, ' ', '_')))"""
+    drawn = (F.lit(_CODE_WORDS)[F.pmod(F.hash("digest", F.lit(place)), F.lit(len(_CODE_WORDS)))] for place in range(3))
+    return (
+        seeded.withColumn("terms", F.concat_ws(" ", *drawn))
+        .selectExpr("*", "replace(initcap(terms), ' ') AS camel", "left(base64(unhex(digest)), 32) AS encoded")
+        .selectExpr(f"stack(3, {identifier}, FALSE, {name}, FALSE, {key}, TRUE) AS (token, is_random)")
     )
 
 
