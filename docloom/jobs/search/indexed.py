@@ -9,7 +9,7 @@ from docloom.domain.tables import load
 from docloom.operators.frames import latest
 from docloom.operators.running import top_rows_per_group
 from docloom.operators.sorting import desc
-from docloom.search import inverted
+from docloom.search import inverted, spelling
 from docloom.sources.store import Store
 
 TEXT_FIELDS = ("product_name", "description")
@@ -85,6 +85,34 @@ def indexed_relevance_ranking(
     return best.selectExpr("query_text", "hit_no", "doc_id AS product_id", "score")
 
 
+def indexed_suggestions(
+    spark: SparkSession,
+    source: str,
+    index: str | None = None,
+    field: str = "product_name",
+    typed: Sequence[str] = ("c", "Smoked HER", "choclate", "tee", "crè", "?"),
+    take: int = 10,
+) -> DataFrame:
+    """Complete or correct the last word of each typed text, from the list of terms in the stored ``index`` alone.
+
+    Completions come before corrections, and common terms before rare ones. The products are read only if there is no
+    index yet.
+    """
+    return spelling.suggestions(_indexed(spark, source, index, [field]).current(), field, typed, take)
+
+
+def indexed_misspellings(
+    spark: SparkSession, source: str, index: str | None = None, fields: Sequence[str] = TEXT_FIELDS, ratio: int = 5
+) -> DataFrame:
+    """List the likely typing errors that hide products from exact searches, for an editor to review.
+
+    A word is suspect if one edit makes it a word that ``ratio`` times as many products have in that field. Returns each
+    product that has it, with the word's positions and that correction. Only the suspects' postings are read.
+    """
+    found = spelling.misspellings(_indexed(spark, source, index, fields).current(), fields, ratio)
+    return found.withColumnRenamed("doc_id", "product_id")
+
+
 def _indexed(spark: SparkSession, source: str, location: str | None, fields: Sequence[str]) -> Store:
     store = Store(spark, location)
     if (indexed := store.current().properties.get("fields")) is None:

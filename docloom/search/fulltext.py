@@ -88,9 +88,14 @@ def edit_limit(term: str, edits: Edits) -> int:
     return 0 if len(term) <= 2 else 1 if len(term) <= 5 else 2
 
 
+def is_near(token: Column | str, term: str, edits: Edits = "auto") -> Column:
+    """This one token is within so many insertions, deletions and substitutions of ``term``."""
+    return _distance(token, term, edits) >= 0
+
+
 def fuzzy(token_list: Column | str, term: str, edits: Edits = "auto") -> Column:
     """Some token is within so many insertions, deletions and substitutions of ``term``."""
-    return nested(token_list, lambda token: _distance(token, term, edits) >= 0)
+    return nested(token_list, lambda token: is_near(token, term, edits))
 
 
 def closest_token(token_list: Column | str, term: str, edits: Edits = "auto") -> Column:
@@ -102,6 +107,6 @@ def closest_token(token_list: Column | str, term: str, edits: Edits = "auto") ->
     return F.array_min(F.filter(F.transform(token_list, measured), lambda near: near["distance"] >= 0))
 
 
-def _distance(token: Column, term: str, edits: Edits) -> Column:
+def _distance(token: Column | str, term: str, edits: Edits) -> Column:
     """The edit distance, or -1 as soon as it is known to exceed the limit."""
     return F.levenshtein(token, F.lit(term.lower()), edit_limit(term, edits))

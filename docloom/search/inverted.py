@@ -138,6 +138,12 @@ def index_entries(version: Version) -> DataFrame:
     return join_summary(POSTINGS.live_rows(version).drop("deleted"), counts, TERMS.key)
 
 
+def field_terms(version: Version, fields: Iterable[str]) -> DataFrame:
+    """Every ``term`` of these fields, with its ``field_name`` and ``doc_count``."""
+    _require_fields(version, wanted := set(fields))
+    return TERMS.live_rows(version).where(F.col("field_name").isin(wanted)).drop("deleted")
+
+
 def search_index(version: Version, searches: Mapping[str, Search]) -> DataFrame:
     """Answer named searches in one lookup: ``query_name``, ``doc_id``, ``clauses_met`` and ascending ``positions``.
 
