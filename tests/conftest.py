@@ -81,6 +81,28 @@ def configure(spark) -> Iterator[Callable[[dict[str, str]], None]]:
         spark.conf.set(name, value)
 
 
+@pytest.fixture
+def shuffles_of(spark, configure) -> Callable[[Callable[[], object]], list[tuple[set[str], str]]]:
+    """Run an action without automatic broadcasts, and list its shuffles: their columns and their partitioning."""
+    configure({"spark.sql.autoBroadcastJoinThreshold": "-1"})
+    history, listeners = spark._jsparkSession.sharedState().statusStore(), spark.sparkContext._jsc.sc().listenerBus()
+
+    def latest_query() -> int:
+        spark.range(1).collect()
+        listeners.waitUntilEmpty()
+        return history.executionsList().last().executionId()
+
+    def watch(action: Callable[[], object]) -> list[tuple[set[str], str]]:
+        before = latest_query()
+        action()
+        queries = map(history.execution, range(before + 1, latest_query()))
+        plans = "\n".join(query.get().physicalPlanDescription() for query in queries if query.isDefined())
+        found = re.findall(r"\) Exchange\nInput \[\d+\]: (.*)\nArguments: (.*)", plans)
+        return [(set(re.findall(r"(\w+)#", columns)), partitioning) for columns, partitioning in found]
+
+    return watch
+
+
 @pytest.fixture
 def rows_scanned(spark, configure) -> Callable[[Callable[[], object], str], int]:
     """Run an action, and add up the rows that its queries read from Parquet paths that contain a text."""
