@@ -6,14 +6,7 @@ from datetime import date
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from docloom.domain.orders import (
-    LINE_SALES,
-    LINE_SALES_SOURCES,
-    RELATIONSHIPS,
-    country_totals,
-    document_tables,
-    relationships_to,
-)
+from docloom.domain.orders import LINE_SALES, LINE_SALES_SOURCES, RELATIONSHIPS, country_totals, relationships_to
 from docloom.domain.tables import load, load_tables
 from docloom.functions.numbers import mean_to_cents
 from docloom.operators.running import ranks
@@ -48,6 +41,9 @@ SALES_MODEL = SemanticModel(
     },
 )
 
+# The lines of about so many orders are added up in one task, however many orders there are.
+ORDERS_PER_TASK = 50_000
+
 # A customer's segment by total sales, and status by the days since the last order.
 SEGMENT = """
     CASE
@@ -104,13 +100,17 @@ def customer_analysis(spark: SparkSession, source: str, as_of: date = date(2025,
 
 def _customer_totals(spark: SparkSession, source: str) -> DataFrame:
     """Aggregates alone pick the top category and the latest order, so a large customer needs no window."""
-    lines = join_along(document_tables(spark, source), "order_details", relationships_to(["products", "categories"]))
-    employees = load(spark, source, "employees")
-    handlers = employees.selectExpr("employee_id", "first_name || ' ' || last_name AS handled_by")
-    orders = load(spark, source, "order_headers").join(handlers, "employee_id")
+    tables = load_tables(spark, source)
+    tasks = max(tables["order_headers"].count() // ORDERS_PER_TASK, spark.sparkContext.defaultParallelism)
+    # In a hash join the lines stream past their products, so no task has to sort those of a best seller.
+    tables["products"] = tables["products"].hint("shuffle_hash")
+    lines = join_along(tables, "order_details", relationships_to(["products", "categories"]))
+    handlers = tables["employees"].selectExpr("employee_id", "first_name || ' ' || last_name AS handled_by")
+    orders = tables["order_headers"].join(handlers, "employee_id").repartition(tasks, "order_id")
     # An order counts with the first of its categories, of which it has no more than there are categories.
     by_category = (
-        lines.groupBy("order_id", "category_name")
+        lines.repartition(tasks, "order_id")
+        .groupBy("order_id", "category_name")
         .agg(F.expr(f"sum(CAST({LINE_SALES} AS DECIMAL(38, 2))) AS sales"))
         .withColumn("is_first", F.expr("row_number() OVER (PARTITION BY order_id ORDER BY category_name) = 1"))
     )

@@ -168,3 +168,12 @@ def test_tasks_that_die_halfway_lose_and_double_nothing(spark, store, configure)
     chunks = store.root.read_json(MANIFEST)["chunks"]
     written = "".join(Path(store.root.path(chunk["path"])).read_text() for chunk in chunks)
     assert written.split() == list(map(str, range(400)))
+
+
+def test_more_orders_are_added_up_in_more_tasks(spark, larger_source, shuffles_of, monkeypatch):
+    tasks = spark.sparkContext.defaultParallelism + 11
+    per_task = (orders := load(spark, larger_source, "order_headers").count()) // tasks
+    monkeypatch.setattr("docloom.jobs.analytics.sales.ORDERS_PER_TASK", per_task)
+    shuffles = shuffles_of(lambda: customer_analysis(spark, larger_source))
+    by_order = [dealt for _, dealt in shuffles if dealt.startswith("hashpartitioning(order_id")]
+    assert by_order and all(f", {orders // per_task}), REPARTITION_BY_NUM" in dealt for dealt in by_order)
