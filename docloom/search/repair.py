@@ -48,7 +48,7 @@ class DocumentIndex:
 
     @property
     def table(self) -> BucketedTable:
-        return BucketedTable("documents", (self.id_column,))
+        return BucketedTable("documents", (self.id_column,), bulky=True)
 
     def exists(self) -> bool:
         return self.table.exists(self.store.current())
@@ -140,7 +140,9 @@ class DocumentIndex:
                 fresh = build(is_pending, self.table.live_rows(base, suspects).select(self.id_column).where(is_pending))
                 if suspects is not None:
                     fresh = fresh.join(suspects, self.id_column, "left_semi")
-                dealt = fresh.withColumn("_chunk", chunk).hint("rebalance", F.col("_chunk"))
+                dealt = fresh.withColumn("_chunk", chunk if len(pending) > 1 else F.lit(pending[0]))
+                if len(pending) > 1:
+                    dealt = dealt.hint("rebalance", F.col("_chunk"))
                 staged.set_parts("fresh", staged.write_parts("fresh", dealt, by="_chunk"), fresh.schema)
             parts = {int(part.rpartition("=")[2]): [part] for part in staged.parts("fresh")}
             yield lambda number: staged.read_parts("fresh", parts.get(number, []))

@@ -3,6 +3,8 @@
 from docloom.domain.tables import SNAPSHOT_COMMIT, load, load_tables
 from docloom.jobs.cdc.views import LIVE_ORDER_LINES
 from docloom.operators.joins import where_chosen
+from docloom.search.repair import DocumentIndex
+from docloom.sources.scratch import materialize
 
 
 def test_a_choice_by_position_is_exact_across_files_splits_and_repeated_keys(spark, configure, output):
@@ -22,3 +24,12 @@ def test_reading_maintained_documents_shuffles_only_their_keys(spark, sample_sou
         LIVE_ORDER_LINES.apply(load(spark, sample_source, "change_log").where(f"commit_no > {SNAPSHOT_COMMIT}"), draft)
     shuffles = shuffles_of(lambda: LIVE_ORDER_LINES.read(store.current()).collect())
     assert shuffles and not any("document" in columns for columns, _ in shuffles)
+
+
+def test_many_suspects_are_found_without_shuffling_the_index(spark, store, shuffles_of):
+    index, found = DocumentIndex(store, "id"), []
+    index.start(spark.range(5000).selectExpr("id", "id * 2 AS price"))
+    suspects = materialize(spark.range(0, 6000, 2))
+    shuffles = shuffles_of(lambda: found.extend(index.table.rows(store.current(), suspects).collect()))
+    assert sorted(row.document.price for row in found) == list(range(0, 10_000, 4))
+    assert shuffles and not any("document" in columns for columns, _ in shuffles)
