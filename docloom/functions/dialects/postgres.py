@@ -4,6 +4,7 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 from docloom.functions import dates, numbers, strings
+from docloom.functions.binding import once
 from docloom.functions.dialects import shared
 
 
@@ -66,16 +67,20 @@ def _age(moment: Column, since: Column | None = None, *, clock: shared.Clock) ->
     if since is None:
         moment, since = shared.current_date(clock=clock).cast("timestamp_ntz"), moment
     earlier, later = F.least(moment, since), F.greatest(moment, since)
-    # An unfinished month is as long as the earlier moment's.
-    ahead = dates.seconds_into_month(later) - dates.seconds_into_month(earlier)
-    rest = F.when(ahead < 0, ahead + F.dayofmonth(F.last_day(earlier)) * 86_400).otherwise(ahead)
     direction = F.when(moment < since, -1).when(moment >= since, 1)
-    parts = F.struct(
-        (direction * dates.whole_units("month", earlier, later)).cast("int").alias("months"),
-        (direction * F.floor(rest / 86_400)).cast("int").alias("days"),
-        (direction * (rest % 86_400)).cast("decimal(11, 6)").alias("seconds"),
-    )
-    return F.when(F.isnotnull(direction), parts)
+
+    def parts(ahead: Column) -> Column:
+        months = dates.boundaries_crossed("month", earlier, later) - (ahead < 0).cast("int")
+        # An unfinished month is as long as the earlier moment's.
+        rest = F.when(ahead < 0, ahead + F.dayofmonth(F.last_day(earlier)) * 86_400).otherwise(ahead)
+        return F.struct(
+            (direction * months).cast("int").alias("months"),
+            (direction * F.floor(rest.cast("long") / 86_400)).cast("int").alias("days"),
+            (direction * (rest - F.floor(rest.cast("long") / 86_400) * 86_400)).cast("decimal(11, 6)").alias("seconds"),
+        )
+
+    ahead = dates.seconds_into_month(later) - dates.seconds_into_month(earlier)
+    return F.when(F.isnotnull(direction), once(ahead, parts))
 
 
 FUNCTIONS = shared.EVERY_SERVER | {

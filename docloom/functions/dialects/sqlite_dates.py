@@ -11,6 +11,7 @@ from docloom.functions import dates
 from docloom.functions.binding import once
 from docloom.functions.dialects.shared import Clock, utc_now
 from docloom.functions.strings import general_number
+from docloom.functions.typed import cast_to
 
 _NUMBER = r"\A\s*[-+]?(\d+\.?\d*|\.\d+)([eE][-+]?\d+)?\s*\z"
 _WRITTEN = (
@@ -89,11 +90,29 @@ def _moment(value: Column | None, modifiers: tuple[str, ...], clock: Clock) -> C
     counting = steps.pop(0) if steps and steps[0] in ("unixepoch", "julianday", "auto") else None
     now = utc_now(clock=clock)
     moment = now if value is None else once(value.cast("string"), partial(_read, counting=counting, now=now))
+    if value is not None and counting in (None, "auto"):
+        moment = F.coalesce(_typed(value), moment)
     for step, following in zip(steps, [*steps[1:], None]):
         moment = once(moment, _modifier(step, keeps_month=following == "floor"))
     return once(moment, lambda moved: F.when(F.year(moved) <= 9999, moved))
 
 
+def _typed(value: Column) -> Column:
+    """What :func:`_read` makes of a date or a timestamp without zone, without the detour through text; else null."""
+    is_typed = F.typeof(value).isin("date", "timestamp_ntz")
+
+    def rounded(moment: Column) -> Column:
+        minutes = ((F.dayofmonth(moment) - 1) * 24 + F.hour(moment)) * 60 + F.minute(moment)
+        seconds = F.date_part(F.lit("second"), moment).cast("double")
+        return F.when(F.year(moment).between(1, 9999), _in_month(dates.start_of("month", moment), minutes, seconds))
+
+    return F.when(is_typed, once(cast_to(value, F.lit("timestamp_ntz")), rounded))
+
+
+def _in_month(first_day: Column, minutes: Column, seconds: Column) -> Column:
+    return dates.add_units("millisecond", F.floor((minutes * 60 + seconds) * 1000 + 0.5), first_day)
+
+
 def _read(text: Column, counting: str | None, now: Column) -> Column:
     """A number counts Julian days, or seconds since 1970 if ``counting`` says so. A time alone is on 2000-01-01."""
 
@@ -112,8 +131,7 @@ def _read(text: Column, counting: str | None, now: Column) -> Column:
         return counted
     zone = part(7, "interval hour to minute").cast("int")
     minutes = ((part(3, "int", 1) - 1) * 24 + part(4, "int")) * 60 + part(5, "int") - zone
-    into_month = F.floor((minutes * 60 + part(6, "double")) * 1000 + 0.5)
-    written = dates.add_units("millisecond", into_month, F.make_date(part(1, "int", 2000), part(2, "int", 1), F.lit(1)))
+    written = _in_month(F.make_date(part(1, "int", 2000), part(2, "int", 1), F.lit(1)), minutes, part(6, "double"))
     return F.when(F.lower(text) == "now", now).when(text.rlike(_WRITTEN), written).otherwise(counted)
 
 

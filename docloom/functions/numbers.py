@@ -136,7 +136,12 @@ def _to_decimals(number: Column, decimals: Column | int, toward_zero: bool) -> C
         parts = _digits_and_point(text)
         is_not_finite = F.isnotnull(places) & ~text.rlike(NUMBER_TEXT)
         stays = (parts["point"] + places >= F.length(parts["digits"])) | is_not_finite
-        return F.when(stays, text).otherwise(once(scaled_digits(text, places, toward_zero=toward_zero), written))
+        general = F.when(stays, text).otherwise(once(scaled_digits(text, places, toward_zero=toward_zero), written))
+        if not toward_zero:
+            return general
+        # A decimal without exponent is cut where it stands, at a fraction of the cost.
+        is_plain = F.typeof(number).startswith("decimal") & (places >= 0) & ~text.contains("E")
+        return F.when(is_plain, F.left(text, F.length(F.substring_index(text, ".", 1)) + 1 + places)).otherwise(general)
 
     own_scale = F.regexp_extract(F.typeof(number), r"^decimal\(\d+,(\d+)", 1).try_cast("int")
     scale = F.least(own_scale, F.lit(max(decimals, 0))) if isinstance(decimals, int) else own_scale

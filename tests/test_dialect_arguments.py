@@ -147,3 +147,23 @@ def test_no_value_fails_a_job(spark, dialect):
             except (PySparkException, Py4JError) as error:
                 failures.append((name, signature, str(error)[:120]))
     assert not failures, failures
+
+
+def test_typed_times_are_read_like_their_text_but_without_it(spark, monkeypatch):
+    moments = [MOMENT, datetime(2023, 12, 31, 23, 59, 59, 999500), datetime.min, datetime(1969, 7, 20, 0, 0, 1, 500)]
+    rows = constant_rows(spark, [(moment, moment.date()) for moment in moments], "moment timestamp_ntz, day date")
+
+    def written(*values: str) -> list:
+        return rows.select(*(dialect_function("sqlite", "datetime")(F.expr(one), "subsec") for one in values)).collect()
+
+    from_text = written("string(moment)", "string(day)")
+    monkeypatch.setattr("docloom.functions.dialects.sqlite_dates._WRITTEN", "(?!)" + "()" * 7)
+    assert written("moment", "day") == from_text and from_text[1][0] == "2024-01-01 00:00:00.000"
+
+
+def test_a_plain_decimal_is_truncated_without_taking_its_digits_apart(spark, monkeypatch):
+    monkeypatch.setattr("docloom.functions.numbers.scaled_digits", lambda *_, **__: F.lit(None).cast("string"))
+    cases = list(product(map(Decimal, ("-0.059", "0.000", "19.999", "-1234567.891")), range(5)))
+    rows = constant_rows(spark, cases, "number decimal(10, 3), places int")
+    cut = rows.select(dialect_function("mysql", "truncate")(F.col("number"), F.col("places"))).collect()
+    assert cut == [(number.quantize(Decimal(10) ** -places, ROUND_DOWN),) for number, places in cases]
