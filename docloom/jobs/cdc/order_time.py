@@ -1,12 +1,15 @@
 """Documents that show customers, employees and products as they were when the order was placed."""
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from docloom.domain.orders import LINE_ID, LINE_SALES
 from docloom.domain.replicas import REPLICAS
 from docloom.domain.tables import SNAPSHOT_COMMIT, load, load_tables
+from docloom.operators.joins import where_maybe_in
 from docloom.operators.temporal import history_of, join_as_of
 from docloom.session import map_concurrently
+from docloom.sources.scratch import materialize
 from docloom.sources.store import Store
 from docloom.streaming.keyed_table import VERSION
 
@@ -43,19 +46,32 @@ def order_time_documents(
 
         histories = dict(zip(_TAKEN, map_concurrently(spark, store_history, _TAKEN), strict=True))
 
-        def at_order_time(rows: DataFrame, table: str) -> DataFrame:
-            existing = histories[table].where("NOT deleted")
+        def at_order_time(rows: DataFrame, table: str, versions: str = "TRUE") -> DataFrame:
+            existing = histories[table].where(f"NOT deleted AND {versions}")
             return join_as_of(rows, existing, REPLICAS[table].key, "order_date", **_TAKEN[table])
 
-        def current(table: str) -> DataFrame:
-            return REPLICAS[table].replay(snapshot[table], commit_no, log).alias(table)
+        def current(table: str, rows: DataFrame) -> DataFrame:
+            replica = REPLICAS[table]
+            return replica.replay(rows, commit_no, log).select(*replica.key, *replica.columns)
 
-        orders = current("order_headers").select("order_id", "customer_id", "employee_id", "order_date")
-        sales = f"{LINE_SALES} AS line_sales"
-        lines = current("order_details").selectExpr("order_id", "product_id", f"{LINE_ID} AS id", sales)
-        joined = lines.join(at_order_time(orders, "customer_accounts"), "order_id")
-        for table in ("products", "categories", "employees"):
+        # Orders from before any product changed all see the first versions, so their lines need no date to find them.
+        first_change = histories["products"].agg(F.min("valid_from")).scalar()
+        is_late = F.coalesce(F.col("order_date") >= first_change, F.lit(False))
+        orders = materialize(current("order_headers", snapshot["order_headers"]).withColumn("is_late", is_late))
+        late_orders = orders.where("is_late").select("order_id", "order_date", "is_late")
+        late = current("order_details", where_maybe_in(snapshot["order_details"], "order_id", late_orders))
+        early = current("order_details", snapshot["order_details"]).selectExpr(
+            "*", "CAST(NULL AS TIMESTAMP_NTZ) AS order_date", "FALSE AS is_late"
+        )
+        lines = at_order_time(early, "products", "valid_from IS NULL").unionByName(
+            at_order_time(late.join(late_orders, "order_id"), "products")
+        )
+        # Customers come with the last shuffle, so their columns move once per order and never once per line.
+        joined = lines.drop("order_date").join(at_order_time(orders, "customer_accounts"), ["order_id", "is_late"])
+        for table in ("categories", "employees"):
             joined = at_order_time(joined, table)
         product = "IF(listed IS NULL, NULL, struct(listed.product_id, listed.product_name, category_name)) AS product"
-        documents = joined.selectExpr("id", "order_date", "customer", "employee", product, "line_sales")
-        return draft.write("documents", documents)
+        documents = joined.alias("order_details").selectExpr(
+            f"{LINE_ID} AS id", "order_date", "customer", "employee", product, f"{LINE_SALES} AS line_sales"
+        )
+        return draft.write("documents", documents, compact=True)

@@ -78,13 +78,15 @@ class Draft(Version):
         kept_parts: Sequence[str] = (),
         audit_columns: Sequence[str] = (),
         rows_per_file: int | None = None,
+        compact: bool = False,
     ) -> DataFrame:
         """Replace a table, all but its ``kept_parts``, with ``rows``, and return these as stored.
 
-        ``audit_columns`` are written and returned, but are no part of the schema that readers get.
+        ``audit_columns`` are written and returned, but are no part of the schema that readers get. A ``compact`` table
+        takes less disk and a little more time.
         """
         part = f"{self.folder}/{table}/{uuid4().hex[:12]}"
-        _writer(rows, rows_per_file).parquet(self.root.path(part))
+        _writer(rows, rows_per_file).parquet(self.root.path(part), compression="zstd" if compact else None)
         published = StructType([field for field in rows.schema if field.name not in audit_columns])
         self.tables[table] = {"schema": published.jsonValue(), "parts": [*kept_parts, part]}
         return self.root.spark.read.schema(rows.schema).parquet(self.root.path(part))

@@ -1,6 +1,7 @@
 """Whole documents stay out of the shuffles that only need their keys."""
 
 from docloom.domain.tables import SNAPSHOT_COMMIT, load, load_tables
+from docloom.jobs.cdc.order_time import order_time_documents
 from docloom.jobs.cdc.views import LIVE_ORDER_LINES
 from docloom.operators.joins import where_chosen
 from docloom.search.repair import DocumentIndex
@@ -33,3 +34,9 @@ def test_many_suspects_are_found_without_shuffling_the_index(spark, store, shuff
     shuffles = shuffles_of(lambda: found.extend(index.table.rows(store.current(), suspects).collect()))
     assert sorted(row.document.price for row in found) == list(range(0, 10_000, 4))
     assert shuffles and not any("document" in columns for columns, _ in shuffles)
+
+
+def test_lines_meet_their_products_before_they_carry_their_customers(spark, sample_source, shuffles_of):
+    shuffles = shuffles_of(lambda: order_time_documents(spark, sample_source))
+    by_product = [columns for columns, dealt in shuffles if dealt.startswith("hashpartitioning(product_id")]
+    assert by_product and not any({"id", "customer"} & columns for columns in by_product)
