@@ -55,8 +55,9 @@ class Similarity:
     @property
     def is_possible(self) -> Column:
         """Whether the sketches of the sets ``a`` and ``b`` leave it open that they are similar."""
-        flipped = " + ".join(f"bit_count(a.bits_{at} ^ b.bits_{at})" for at in range(_SKETCH_WORDS))
-        return self.is_met(F.expr("a.size + b.size"), F.expr(flipped))
+        # Doubles hold these counts exactly, and spare every addition Spark's costly test for overflow.
+        flipped = " + ".join(f"double(bit_count(a.bits_{at} ^ b.bits_{at}))" for at in range(_SKETCH_WORDS))
+        return self.is_met(F.expr("double(a.size) + b.size"), F.expr(flipped))
 
 
 def shared_buckets(signed: DataFrame, keep: Materialize) -> DataFrame:
@@ -81,8 +82,9 @@ def similar_groups(members: DataFrame, texts: DataFrame, similarity: Similarity,
     )
     roots = component_roots(keep(_verified(_possible(leading, sketches, similarity), texts, similarity)), keep)
 
-    in_crowds = _possible_in_crowds(keep(_rivals(keep(_with_groups(entries, roots)))), sketches, similarity)
-    in_others = _possible_across_groups(uncrowded, with_roots(sketches, roots), similarity)
+    known = roots.hint("shuffle_hash")
+    in_crowds = _possible_in_crowds(keep(_rivals(keep(_with_groups(entries, known)))), sketches, similarity)
+    in_others = _possible_across_groups(with_roots(uncrowded, known), sketches, similarity)
     further = keep(_verified(in_crowds.union(in_others).distinct(), texts, similarity))
     return roots if further.isEmpty() else component_roots(roots.union(further), keep)
 
@@ -102,38 +104,49 @@ def _possible(pairs: DataFrame, sketches: DataFrame, similarity: Similarity) ->
     sketched = ends.distinct()
     for end in ("a", "b"):
         own = sketches.selectExpr(f"node AS node_{end}", f"struct(*) AS {end}")
-        sketched = join_summary(sketched, own, [f"node_{end}"])
+        sketched = join_summary(sketched, own.hint("shuffle_hash"), [f"node_{end}"])
     return _without_sketches(sketched.where(similarity.is_possible))
 
 
 def _possible_across_groups(uncrowded: DataFrame, sketches: DataFrame, similarity: Similarity) -> DataFrame:
     """Likewise for nodes with different roots in one bucket. Buckets of two were settled by their leading text."""
-    sketched = uncrowded.where("members > 2").join(sketches, "node")
+    sketched = uncrowded.where("members > 2").join(sketches.hint("shuffle_hash"), "node")
     is_open = F.expr("a.bucket = b.bucket AND a.node < b.node AND a.root <> b.root")
     return _without_sketches(sketched.alias("a").join(sketched.alias("b"), is_open & similarity.is_possible))
 
 
 def _without_sketches(pairs: DataFrame) -> DataFrame:
-    return pairs.selectExpr("a.node AS node_a", "b.node AS node_b", "a.size + b.size AS sizes")
+    return pairs.selectExpr("a.node AS node_a", "b.node AS node_b", "a.size AS size_a", "b.size AS size_b")
 
 
 def _rare_shingles(texts: DataFrame, similarity: Similarity) -> DataFrame:
     """The shingles of each text that could be the rarest one it has in common with a similar text.
 
     Two such texts can share at most the shingles from that one on. ``reach`` is the largest ``size`` that the other
-    text may have for this to be enough.
+    text may have for this to be enough. A ``shingle`` is named by its rarity.
     """
-    shingles = similarity.members_of(texts)
-    frequencies = shingles.groupBy("shingle").agg(F.count("*").alias("frequency")).where("frequency > 1")
-    commonest_first = Window.partitionBy("node").orderBy(F.desc("frequency"), "shingle")
-    return (
-        join_summary(shingles, frequencies.hint("shuffle_hash"), ["shingle"])
-        .withColumn("overlap", F.row_number().over(commonest_first).cast("long"))
-        .where(f"100 * overlap >= {similarity.percent}L * size")
-        .selectExpr(
-            "shingle", "node", "size", f"overlap * {100 + similarity.percent} DIV {similarity.percent} - size AS reach"
-        )
+    shingles, percent = similarity.members_of(texts), similarity.percent
+    rarest_first = (
+        join_summary(shingles, _rarities(shingles).hint("shuffle_hash"), ["shingle"])
+        .repartition("node")
+        .groupBy("node")
+        .agg(F.first("size").alias("size"), F.sort_array(F.collect_list("rarity")).alias("shared"))
     )
+    prefix = f"slice(shared, 1, int(greatest(size(shared) + 1 - ({percent}L * size + 99) DIV 100, 0)))"
+    reach = f"(size(shared) - place) * {100 + percent}L DIV {percent} - size AS reach"
+    entries = rarest_first.selectExpr("*", f"posexplode({prefix}) AS (place, shingle)")
+    return entries.selectExpr("shingle", "node", "size", reach)
+
+
+def _rarities(shingles: DataFrame) -> DataFrame:
+    """For each ``shingle`` of several texts, its ``rarity``: one number that sorts by frequency, then by falling hash.
+
+    Shingles that get the same number by chance make for more candidates, never for fewer.
+    """
+    frequencies = shingles.groupBy("shingle").agg(F.count("*").alias("frequency")).where("frequency > 1")
+    # The frequency fills the 23 bits after the sign, and the hash the other 40.
+    rarity = f"shiftleft(least(frequency, {2**23 - 1}), 40) | shiftrightunsigned(shingle ^ {2**63 - 1}, 24)"
+    return frequencies.selectExpr("shingle", f"{rarity} AS rarity")
 
 
 def _with_hubs(entries: DataFrame) -> DataFrame:
@@ -144,7 +157,7 @@ def _with_hubs(entries: DataFrame) -> DataFrame:
     hubs = entries.where("reach >= size").groupBy("shingle").agg(
         F.expr("max(struct(reach / size AS centrality, node, size, reach)) AS hub"), F.min("size").alias("smallest")
     )
-    return join_summary(entries, hubs, ["shingle"]).where("reach >= smallest")
+    return join_summary(entries, hubs.hint("shuffle_hash"), ["shingle"]).where("reach >= smallest")
 
 
 def _with_groups(entries: DataFrame, roots: DataFrame) -> DataFrame:
@@ -161,13 +174,13 @@ def _rivals(entries: DataFrame) -> DataFrame:
         F.expr("min(size) FILTER (WHERE is_apart) AS apart_size"),
         F.expr("max(reach) FILTER (WHERE is_apart) AS apart_reach"),
     )
-    found = join_summary(entries, contested.dropna(), ["shingle"])
+    found = join_summary(entries, contested.dropna().hint("shuffle_hash"), ["shingle"])
     return found.where("is_apart OR size <= apart_reach AND apart_size <= reach").drop("apart_size", "apart_reach")
 
 
 def _possible_in_crowds(rivals: DataFrame, sketches: DataFrame, similarity: Similarity) -> DataFrame:
     """The pairs of different groups that meet in a shingle, reach each other and aren't ruled out by their sketches."""
-    sketched = join_summary(rivals, sketches.drop("size"), ["node"])
+    sketched = join_summary(rivals, sketches.drop("size").hint("shuffle_hash"), ["node"])
     apart = (
         sketched.where("is_apart")
         .selectExpr("*", "explode(IF(reach >= size, array(TRUE, FALSE), array(TRUE))) AS reaches_itself")
@@ -182,6 +195,6 @@ def _possible_in_crowds(rivals: DataFrame, sketches: DataFrame, similarity: Simi
 def _verified(pairs: DataFrame, texts: DataFrame, similarity: Similarity) -> DataFrame:
     for end in ("a", "b"):
         pairs = join_summary(pairs, texts.selectExpr(f"node AS node_{end}", f"text AS text_{end}"), [f"node_{end}"])
-    common = F.array_intersect(similarity.shingles(F.col("text_a")), similarity.shingles(F.col("text_b")))
-    differing = F.col("sizes") - 2 * F.size(common)
-    return pairs.where(similarity.is_met(F.col("sizes"), differing)).select("node_a", "node_b")
+    only_in_a = F.array_except(similarity.shingles(F.col("text_a")), similarity.shingles(F.col("text_b")))
+    differing = F.expr("size_b - size_a") + 2 * F.size(only_in_a)
+    return pairs.where(similarity.is_met(F.expr("size_a + size_b"), differing)).select("node_a", "node_b")

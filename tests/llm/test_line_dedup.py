@@ -1,6 +1,8 @@
+import random
 from collections import Counter
 
 import pytest
+import xxhash
 
 from docloom.llm import jobs
 from docloom.llm.line_dedup import LineMinHash, dedup_lines
@@ -65,6 +67,39 @@ def test_the_job_on_the_sample(spark, sample_source):
     assert Counter(jobs.line_dedup(spark, sample_source).collect()) == brute_force(rows)
 
 
+def plain_buckets(line: str, bands: int, bins: int) -> list[int]:
+    minima = {}
+    for hashed in sorted(xxhash.xxh64_intdigest(shingle.encode("utf-32-be"), 42) >> 1 for shingle in shingles(line)):
+        minima.setdefault((hashed >> 32) % bins, hashed)
+    buckets = [xxhash.xxh64_intdigest(band.to_bytes(4, "little"), 42) for band in range(bands)]
+    for number in range(bins):
+        donor = next(own for own in [number, *random.Random(number).sample(range(bins), bins)] if own in minima)
+        buckets[number % bands] = xxhash.xxh64_intdigest(minima[donor].to_bytes(8, "little"), buckets[number % bands])
+    return buckets
+
+
+@pytest.mark.parametrize(("bands", "bins_per_band"), [(8, 4), (3, 1), (14, 5)])
+def test_every_shingle_competes_for_its_bin_whatever_the_length(spark, bands, bins_per_band):
+    lines = [text[:length] for text in (LONG, GREEK) for length in [*range(1, 30), 250]]
+    rows = [(number, 0, line) for number, line in enumerate(lines) for _ in range(1 + number % 3)]
+    method = LineMinHash(bands=bands, bins_per_band=bins_per_band)
+    signed = sorted(method.sign(constant_rows(spark, rows, "line_hash long, line_check long, line string")).collect())
+    assert [(row.copies, [bucket % 2**64 for bucket in row.buckets]) for row in signed] == [
+        (1 + number % 3, plain_buckets(line, bands, bands * bins_per_band)) for number, line in enumerate(lines)
+    ]
+
+
+def test_a_signature_takes_one_row_for_four_shingles(spark, configure):
+    configure({"spark.sql.adaptive.enabled": "false"})
+    lines = constant_rows(spark, [(0, 0, LONG[:1007])], "line_hash long, line_check long, line string")
+    signed = LineMinHash().sign(lines)
+    assert [row.copies for row in signed.collect()] == [1]
+    step = signed._jdf.queryExecution().executedPlan()
+    while step.nodeName() != "Generate":
+        step = step.children().head()
+    assert step.metrics().apply("numOutputRows").value() == 250
+
+
 def test_lines_just_above_the_threshold_share_a_band(spark):
     pairs = []
     for seed in range(1500):
