number_format_models: round exact numbers by a cast

Symptom: Writing six short number texts per order line took 4093 CPU seconds per input GB.
Evidence: All of it lay in one stage without a shuffle (98 JVM CPU s for 3,976,892 lines). Each model rounded by editing digit strings inside nested lambdas, which Spark interprets, and hex always took three decimal divisions.
Fix: TO_CHAR rounds integers and decimals by a cast to the model's own digits and lays them out in generated code. Doubles, text, and models with B, V, EEEE, RN, no whole digits or too many digits for a cast are written as before.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 1231 -> 628 s, shuffle 0.00 -> 0.00 GB, spill 0.00 -> 0.00 GB, read 0.24 -> 0.24 GB, longest task 107 -> 68 s, peak JVM execution memory of a task 0 -> 0 MB; at 6 GB of input CPU 10309 -> 2347 s, shuffle 0.00 -> 0.00 GB, spill 0.00 -> 0.00 GB, read 1.46 -> 1.46 GB, longest task 291 -> 66 s, peak JVM execution memory of a task 0 -> 0 MB; with hot keys, at 1 GB of input CPU 1800 -> 542 s, shuffle 0.00 -> 0.00 GB, spill 0.00 -> 0.00 GB, read 0.24 -> 0.24 GB, longest task 156 -> 44 s, peak JVM execution memory of a task 0 -> 0 MB.

@@ -1,6 +1,8 @@
 """Oracle's number format models, for writing and for reading, with the symbols of its default territory.
 
-Numbers are written from their decimal digits, so any type, size and number of decimals is exact.
+Numbers are written from their decimal digits, so any type, size and number of decimals is exact. Rounding the digits as
+text takes lambdas, which Spark only interprets. Where the model allows it, an integer or decimal is therefore rounded
+by a cast instead, and written in generated code.
 """
 
 import re
@@ -50,13 +52,16 @@ class NumberModel:
     def write(self, number: Column) -> Column:
         """A number, or text that is one, rounded with halves away from zero. One that doesn't fit is all ``#``."""
 
-        def padded(text: Column) -> Column:
+        def of_any_type(text: Column) -> Column:
             body = F.when(is_kind(number, "exact") | text.rlike(numbers.NUMBER_TEXT), self._body(text))
-            shown = F.rtrim(body) if self.is_compact else F.lpad(body, self.width, " ")
             is_number = is_kind(number, "number") | text.rlike(numbers.NUMBER_TEXT)
-            return F.when(F.isnotnull(text) & is_number, F.coalesce(shown, F.lit("#" * self.width)))
+            return self._padded(body, F.isnotnull(text) & is_number)
 
-        return once(numbers.decimal_text(number), padded)
+        as_text = numbers.decimal_text(number)
+        general = once(as_text, of_any_type)
+        if (by_cast := self._body_by_cast(as_text)) is None:
+            return general
+        return F.when(is_kind(number, "exact"), self._padded(by_cast, F.isnotnull(as_text))).otherwise(general)
 
     def read(self, text: Column) -> Column:
         """The number that text of this model stands for, with all the model's decimals; null for other text."""
@@ -66,6 +71,15 @@ class NumberModel:
         """The unpadded result for a number's ``decimal_text``, or null if it doesn't fit."""
         raise NotImplementedError
 
+    def _body_by_cast(self, text: Column) -> Column | None:
+        """The same for an integer or decimal, without lambdas. None if the model is beyond what a cast can do."""
+        return None
+
+    def _padded(self, body: Column, is_number: Column) -> Column:
+        """``body`` stands outside any condition, where Spark computes its repeated parts only once."""
+        shown = F.rtrim(body) if self.is_compact else F.lpad(body, self.width, " ")
+        return F.coalesce(shown, F.when(is_number, "#" * self.width))
+
 
 def number_model(model: str) -> NumberModel | None:
     """None for text that is no number model. One with elements that exclude each other is an error."""
@@ -107,6 +121,11 @@ class _DecimalModel(NumberModel):
     def _groups(self) -> list[int]:
         return [1] if self.exponent else [len(group) for group in re.split("[,G]", self.whole)]
 
+    @property
+    def _forced_digits(self) -> int:
+        """So many digits before the point are shown even if they are leading zeros."""
+        return len(re.sub("[,G]", "", self.whole).lstrip("9"))
+
     def _frame(self, is_negative: bool) -> tuple[str, str]:
         """All that stands before the digits, and after them."""
         before, after = _SIGNS[f"{self.last_sign} last" if self.last_sign else self.sign][2 * is_negative :][:2]
@@ -114,11 +133,7 @@ class _DecimalModel(NumberModel):
 
     def _body(self, text: Column) -> Column:
         def framed(digits: Column, *exponent: Column) -> Column:
-            before, after = (
-                F.when(text.startswith("-"), negative).otherwise(positive)
-                for positive, negative in zip(self._frame(False), self._frame(True), strict=True)
-            )
-            whole = F.concat(before, self._laid_out(digits), *exponent, after)
+            whole = self._in_frame(text, self._laid_out(digits), *exponent)
             return F.when(digits == "", "").otherwise(whole) if self.blank else whole
 
         if not self.exponent:
@@ -132,20 +147,48 @@ class _DecimalModel(NumberModel):
         magnitude = numbers.magnitude(text)
         return once(numbers.scaled_digits(text, len(self.decimals) - magnitude), scientific)
 
+    def _body_by_cast(self, text: Column) -> Column | None:
+        scale, groups = len(self.decimals), self._groups
+        is_plain = self.whole and not (self.blank or self.exponent or self.point == "V")
+        if not is_plain or sum(groups) + scale > numbers.MOST_DIGITS:
+            return None
+        # The type has just the model's digits, so a number that doesn't fit becomes null.
+        rounded = text.try_cast(f"decimal({sum(groups) + scale}, {scale})").try_cast("string")
+        fraction = self._trimmed(F.substring(rounded, -scale, scale))
+        own = F.ltrim(F.substring_index(rounded, ".", 1), F.lit("-0"))
+        fewest = F.lit(self._forced_digits) if self._forced_digits else (fraction == "").cast("int")
+        whole = F.lpad(own, F.greatest(F.length(own), fewest), "0")
+        if len(groups) > 1:
+            starts = accumulate(groups, initial=-sum(groups))
+            grouped = F.concat_ws(",", *(F.substring(whole, start, size) for start, size in zip(starts, groups)))
+            whole = F.ltrim(grouped, F.lit(","))
+        return self._in_frame(text, whole, F.lit("." if self.point else ""), fraction)
+
+    def _in_frame(self, text: Column, *parts: Column) -> Column:
+        before, after = (
+            F.when(text.startswith("-"), negative).otherwise(positive)
+            for positive, negative in zip(self._frame(False), self._frame(True), strict=True)
+        )
+        return F.concat(before, *parts, after)
+
+    def _trimmed(self, fraction: Column) -> Column:
+        """The decimals, without the zeros that fill mode drops at their end."""
+        if not (self.is_compact and self.point != "V" and self.decimals.endswith("9")):
+            return fraction
+        always = len(self.decimals.rstrip("9"))
+        optional = F.rtrim(F.substring(fraction, always + 1, len(self.decimals)), F.lit("0"))
+        return F.concat(F.substring(fraction, 1, always), optional)
+
     def _laid_out(self, digits: Column) -> Column:
         """Digits without leading zeros, in their groups and with their point."""
         scale, groups = len(self.decimals), self._groups
         full = F.lpad(digits, sum(groups) + scale, "0")
         starts = accumulate(groups, initial=1)
         grouped = F.concat_ws(",", *(F.substring(full, start, size) for start, size in zip(starts, groups)))
-        fraction = F.substring(full, sum(groups) + 1, scale)
-        if self.is_compact and self.point != "V":
-            always = len(self.decimals.rstrip("9"))
-            optional = F.rtrim(F.substring(fraction, always + 1, scale), F.lit("0"))
-            fraction = F.concat(F.substring(fraction, 1, always), optional)
+        fraction = self._trimmed(F.substring(full, sum(groups) + 1, scale))
 
         own = F.length(digits) - scale
-        forced = F.lit(1 if self.exponent else len(re.sub("[,G]", "", self.whole).lstrip("9")))
+        forced = F.lit(1 if self.exponent else self._forced_digits)
         shown = F.greatest(own, F.when(own > 0, forced) if self.blank else forced, (fraction == "").cast("int"))
         # So many characters from the right hold 0, 1, 2 and so on digits.
         spans = [0, *(at for at, mark in enumerate(reversed(self.whole), 1) if mark in "09")]
@@ -187,14 +230,20 @@ class _HexModel(NumberModel):
             limbs = F.call_function("div", whole, square), F.call_function("div", whole % square, base), whole % base
             return F.ltrim(F.concat(*(F.lpad(F.hex(limb.cast("long")), _HEX_LIMB, "0") for limb in limbs)), F.lit("0"))
 
-        def laid_out(digits: Column) -> Column:
-            fewest = F.lit(len(self.elements) if self.elements.startswith("0") else 1)
-            filled = F.lpad(digits, F.greatest(F.length(digits), fewest), "0")
-            shown = F.when(F.length(digits) <= len(self.elements), filled)
-            return F.lower(shown) if "x" in self.elements else shown
-
         rounded = F.when(~text.startswith("-"), text.try_cast(f"decimal({numbers.MOST_DIGITS}, 0)"))
-        return once(once(rounded, in_hex), laid_out)
+        return once(once(rounded, in_hex), self._laid_out)
+
+    def _body_by_cast(self, text: Column) -> Column | None:
+        if len(self.elements) > _HEX_LIMB:
+            return None
+        rounded = F.when(~text.startswith("-"), text.try_cast("decimal(18, 0)"))
+        return self._laid_out(F.hex(rounded.cast("long")))
+
+    def _laid_out(self, digits: Column) -> Column:
+        fewest = F.lit(len(self.elements) if self.elements.startswith("0") else 1)
+        filled = F.lpad(digits, F.greatest(F.length(digits), fewest), "0")
+        shown = F.when(F.length(digits) <= len(self.elements), filled)
+        return F.lower(shown) if "x" in self.elements else shown
 
     def read(self, text: Column) -> Column:
         digits = F.ltrim(F.trim(text), F.lit("0"))

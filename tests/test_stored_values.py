@@ -166,6 +166,27 @@ def test_every_line_is_written_by_its_models(spark, any_source):
     assert_same_rows(number_format_models(spark, any_source), map(expected, table_rows(any_source, "order_details")))
 
 
+def test_lines_are_written_in_generated_code(spark, sample_source):
+    plan = number_format_models(spark, sample_source)._jdf.queryExecution().optimizedPlan().toString()
+    assert "lambdafunction" not in plan
+
+
+@pytest.mark.parametrize("kind", ["bigint", "decimal(10, 3)", "decimal(38, 12)"])
+def test_an_exact_number_is_written_like_its_text(spark, kind):
+    models = "999.99 FM999.99 S0.9 9999 FM99. 9,099PR 9G99G990D009MI FML99,990.00 FM9,999.909CS XX fm000x".split()
+    models += ["9" * 26 + "." + "9" * 12, "9" * 27 + "." + "9" * 12, "X" * 12, "X" * 13, "FM.99", "B90.9", "FM99V99"]
+    sizes = f"0 1e-12 0.004 0.005 0.5 0.95 7 100 255.5 999.994 999.995 1000 99999.995 {16**12 - 1} {16**12} 9e25"
+    values = [None, str(-(2**63)), *(sign + size for size in sizes.split() for sign in "+-")]
+    given = constant_rows(spark, zip(values), "given string")
+    rows = given.select(F.col("given").cast("decimal(38, 12)").try_cast(kind).alias("number"))
+    as_number, as_text = (
+        rows.select(*(TO_CHAR(value, model).alias("text") for model in models)).collect()
+        for value in (F.col("number"), F.col("number").cast("string"))
+    )
+    assert as_number == as_text
+    assert set(as_number[0]) == {None}
+
+
 def test_each_form_of_a_stored_time_is_told_by_its_value(spark):
     cases = {
         ("2024-02-31", False): "2024-03-02 00:00:00",
