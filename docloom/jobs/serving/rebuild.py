@@ -12,6 +12,7 @@ from docloom.operators.frames import constant_rows
 from docloom.plans.metadata import mapping, write_metadata
 from docloom.plans.projection import content_hash
 from docloom.sources.ledger import new_run_id
+from docloom.sources.scratch import materialize
 from docloom.sources.store import Store
 
 REPORT_SCHEMA = """
@@ -33,21 +34,32 @@ class LoadReport:
     alias_version: int | None
 
 
-def rebuild_index(store: Store, tables: Mapping[str, DataFrame], reject_bad: bool = True) -> LoadReport:
+def rebuild_index(
+    store: Store, tables: Mapping[str, DataFrame], reject_bad: bool = True, earlier: LoadReport | None = None
+) -> LoadReport:
     """Write a new version, verify it as read back, and commit it only if it passes.
 
     The store's latest commit is the read alias; ``Store.restore`` rolls it back.
+
+    ``earlier`` reports a rebuild from the very same ``tables``. If the alias is on its version, that is verified to
+    hold exactly the documents in range, so these are read from there and only the others are joined again.
     """
     reported = [int(name.removesuffix(".json")) for name in store.root.names("load-reports/*.json")]
     index_version = max([*reported, store.current().properties.get("index_version", 0)]) + 1
     draft = store.begin(index_version=index_version, spec_hash=ORDER_LINES.spec_hash)
     write_metadata(draft, ORDER_LINES, tables, ORDER_LINE_TESTS)
 
+    served_version = draft.base.properties.get("index_version")
+    if earlier and earlier.index_version == served_version:
+        documents, source_lines = draft.base.read("documents").unionByName(_bad_documents(tables)), earlier.source_lines
+    else:
+        documents, source_lines = ORDER_LINES.documents(tables), tables[ORDER_LINES.root].count()
+
     faults = range_faults("documents")
     is_bad = f"({' OR '.join(faults.values())})"
     refused = {reason: f"{reject_bad} AND {fault}" for reason, fault in {**faults, "rejected": is_bad}.items()}
     load = Observation()
-    attempts = ORDER_LINES.documents(tables).alias("documents").observe(
+    attempts = documents.alias("documents").observe(
         load, F.expr("count(1) AS attempted"), *(F.expr(f"count_if({sql}) AS {name}") for name, sql in refused.items())
     )
     stored = draft.write("documents", attempts.where(f"NOT ({refused['rejected']})")).alias("documents")
@@ -57,13 +69,13 @@ def rebuild_index(store: Store, tables: Mapping[str, DataFrame], reject_bad: boo
     passed = read_back == attempted - rejected and bad == 0 and selling > 0
     report = LoadReport(
         index_version=index_version,
-        source_lines=tables[ORDER_LINES.root].count(),
+        source_lines=source_lines,
         attempted=attempted,
         rejected=rejected,
         loaded=attempted - rejected,
         read_back=read_back,
         passed=passed,
-        alias_version=index_version if passed else draft.base.properties.get("index_version"),
+        alias_version=index_version if passed else served_version,
     )
     if passed:
         draft.commit()
@@ -89,5 +101,14 @@ def index_rebuild_cutover(spark: SparkSession, source: str, output: str | None =
     If there are any, the second version must fail its verification and leave the alias on the first.
     """
     store, tables = Store(spark, output), load_tables(spark, source)
-    reports = [rebuild_index(store, tables, reject_bad) for reject_bad in (True, False)]
-    return constant_rows(spark, map(astuple, reports), REPORT_SCHEMA)
+    strict = rebuild_index(store, tables, reject_bad=True)
+    lenient = rebuild_index(store, tables, reject_bad=False, earlier=strict)
+    return constant_rows(spark, map(astuple, (strict, lenient)), REPORT_SCHEMA)
+
+
+def _bad_documents(tables: Mapping[str, DataFrame]) -> DataFrame:
+    """The documents of the lines that are out of range. Only the orders of these lines are joined to customers."""
+    is_bad = " OR ".join(range_faults("lines").values())
+    lines = materialize(tables["order_details"].alias("lines").where(is_bad))
+    orders = tables["order_headers"].join(lines.select("order_id").distinct(), "order_id", "left_semi")
+    return ORDER_LINES.documents({**tables, "order_details": lines, "order_headers": orders})

@@ -3,12 +3,14 @@
 import hashlib
 import json
 from dataclasses import replace
+from decimal import Decimal
 from pathlib import Path
 
 import pyarrow.parquet as pq
 import pytest
 
 from docloom.domain.orders import ORDER_LINES
+from docloom.domain.tables import ORDER_TABLES, load_tables
 from docloom.jobs import equivalent_sql
 from docloom.jobs.bulk.loading import bulk_load_documents
 from docloom.jobs.bulk.validation import VALIDATION_ALIAS, bulk_load_validation, bulk_round_trip
@@ -20,11 +22,11 @@ from docloom.jobs.serving.staged import staged_projection_run
 from docloom.jobs.serving.sync import order_index_sync, order_sync_rejects
 from docloom.plans.expressions import raw
 from docloom.plans.lineage import LineageError
-from docloom.plans.projection import Field, Kind
+from docloom.plans.projection import Field, Kind, Projection
 from docloom.sources.bulk_recovery import MANIFEST
 from docloom.sources.store import Draft, Store
 from tests.compare import assert_same_rows, rows_of, sql_rows, table_rows
-from tests.odd_tables import write_tables
+from tests.odd_tables import odd_tables, write_tables
 
 
 def chunk_files(store: Store) -> list[Path]:
@@ -165,6 +167,36 @@ def test_only_a_verified_rebuild_moves_the_alias(spark, odd_source, store, monke
     assert store.current().properties["index_version"] == 1
 
 
+def test_the_second_rebuild_joins_only_the_lines_that_the_first_rejected(spark, odd_source, monkeypatch):
+    join, joined = Projection.join, []
+
+    def counted_join(projection, tables):
+        joined.append(tables["order_details"].count())
+        return join(projection, tables)
+
+    monkeypatch.setattr(Projection, "join", counted_join)
+    rebuild.index_rebuild_cutover(spark, odd_source)
+    lines = table_rows(odd_source, "order_details")
+    bad = [line for line in lines if line["unit_price"] < 0 or line["quantity"] <= 0 or not 0 <= line["discount"] <= 1]
+    assert joined[-2:] == [len(lines), len(bad)]
+
+
+@pytest.mark.parametrize("price", [Decimal(5), Decimal(0)], ids=["first passes", "first fails"])
+def test_the_second_rebuild_holds_every_document_despite_nulls_and_repeats(spark, store, tmp_path, price):
+    tables = {table: rows + rows[:4] for table, rows in odd_tables().items()}
+    amounts = [(price, 1, Decimal(0)), (None, None, None), (Decimal(-1), None, Decimal(0)), (None, 0, Decimal(2))]
+    keys = [(order_id, product_id) for order_id in (None, 2**40, *range(20)) for product_id in (None, 2**40, 1, 9)]
+    tables["order_details"] = 2 * [(*key, *amount) for key in keys for amount in amounts]
+    source = write_tables(tmp_path / "source", tables, ORDER_TABLES)
+
+    first, second = rebuild.index_rebuild_cutover(spark, source, store.root.location).collect()
+    assert (first.passed, second.passed, second.source_lines) == (price > 0, False, len(tables["order_details"]))
+    assert 0 < first.loaded < first.attempted == second.attempted == second.read_back
+    folder = store.root.read_json("load-reports/000002.json")["folder"]
+    stored = spark.read.parquet(store.root.path(f"{folder}/documents"), recursiveFileLookup=True)
+    assert_same_rows(stored, ORDER_LINES.documents(load_tables(spark, source)))
+
+
 def test_the_staged_run_exports_each_good_line_once_under_its_hashed_id(spark, odd_source, store):
     for _ in range(2):
         lines = staged_projection_run(spark, odd_source, store.root.location, run_id="nightly").collect()
