cdc_live_country_revenue: read a batch's inputs once

Symptom: The job read 30,667,635 rows for about 5.2 million rows of input.
Evidence: Each batch looked up the stored lines, orders and customers twice, for the state before it and the state after. Three replicas also raced to fill the batch's cache, so the change log was scanned twice.
Fix: The batch is cached before the replicas read it, and stored rows are looked up once. One pass gives both states: a stored row counts in both unless an accepted change replaces it.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 1512 -> 1016 s, shuffle 3.06 -> 2.45 GB, spill 0.00 -> 0.00 GB, read 6.49 -> 5.73 GB, longest task 19 -> 16 s, peak JVM execution memory of a task 591 -> 470 MB; at 6 GB of input CPU 5819 -> 3669 s, shuffle 29.51 -> 22.10 GB, spill 0.07 -> 0.28 GB, read 38.33 -> 34.27 GB, longest task 20 -> 14 s, peak JVM execution memory of a task 805 -> 805 MB; with hot keys, at 1 GB of input CPU 1200 -> 1212 s, shuffle 2.97 -> 2.35 GB, spill 0.00 -> 0.00 GB, read 6.43 -> 5.69 GB, longest task 19 -> 20 s, peak JVM execution memory of a task 558 -> 503 MB.

@@ -1,6 +1,6 @@
 """How the order tables relate, and the serving document that is made of every order line."""
 
-from collections.abc import Collection, Mapping
+from collections.abc import Collection, Mapping, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -59,23 +59,24 @@ def document_tables(spark: SparkSession, source: str) -> dict[str, DataFrame]:
     return tables | {"order_details": spread(tables["order_details"])}
 
 
-def order_subtotals(lines: DataFrame) -> DataFrame:
-    """``line_count`` and the exact ``subtotal`` of every order that has lines."""
-    per_order = lines.alias("order_details").groupBy("order_id")
+def order_subtotals(lines: DataFrame, per: Sequence[str] = ()) -> DataFrame:
+    """``line_count`` and the exact ``subtotal`` of every order that has lines, ``per`` any further columns."""
+    per_order = lines.alias("order_details").groupBy("order_id", *per)
     return per_order.agg(F.expr("count(1) AS line_count"), F.expr(f"sum({LINE_SALES}) AS subtotal"))
 
 
-def country_totals(tables: Mapping[str, DataFrame]) -> DataFrame:
+def country_totals(tables: Mapping[str, DataFrame], per: Sequence[str] = ()) -> DataFrame:
     """``line_count``, ``order_count`` and exact ``revenue`` per country of the lines with order and customer.
 
     Rows are added up before each join, so every join is one to one and a large customer is no hot key.
+    Tables that hold several states of the data are joined and added up ``per`` the columns that tell these apart.
     """
-    orders = order_subtotals(tables["order_details"]).selectExpr(
-        "order_id", "line_count", "1L AS order_count", "coalesce(subtotal, 0) AS revenue"
+    orders = order_subtotals(tables["order_details"], per).selectExpr(
+        "order_id", *per, "line_count", "1L AS order_count", "coalesce(subtotal, 0) AS revenue"
     )
     sums = [F.expr(f"sum({figure}) AS {figure}") for figure in ("line_count", "order_count", "revenue")]
-    customers = orders.join(tables["order_headers"], "order_id").groupBy("customer_id").agg(*sums)
-    return customers.join(tables["customer_accounts"], "customer_id").groupBy("country").agg(*sums)
+    customers = orders.join(tables["order_headers"], ["order_id", *per]).groupBy("customer_id", *per).agg(*sums)
+    return customers.join(tables["customer_accounts"], ["customer_id", *per]).groupBy("country", *per).agg(*sums)
 
 
 def range_faults(lines: str) -> dict[str, str]:

@@ -13,19 +13,19 @@ import pytest
 from pyspark.errors import StreamingQueryException
 
 from docloom.cli import find_jobs
-from docloom.domain.orders import RELATIONSHIPS
+from docloom.domain.orders import RELATIONSHIPS, country_totals
 from docloom.domain.replicas import LINES, REPLICAS
 from docloom.domain.tables import SCHEMAS, SNAPSHOT_COMMIT, load, load_tables
 from docloom.jobs import equivalent_sql
 from docloom.jobs.cdc.lines import cdc_snapshot_cutover, cdc_tombstone_expiry, cdc_versioned_upsert
-from docloom.jobs.cdc.views import DriftError, cdc_document_maintenance
+from docloom.jobs.cdc.views import DriftError, cdc_document_maintenance, cdc_live_country_revenue
 from docloom.operators.frames import constant_rows
 from docloom.sources import bucketed
 from docloom.sources.store import Draft
 from docloom.streaming import expiring
 from docloom.streaming.linked import LinkedReplicas
 from tests.compare import assert_same_rows, sql_rows
-from tests.odd_tables import line_change, odd_tables, write_table
+from tests.odd_tables import CUSTOMER_IDS, line_change, odd_tables, write_table, write_tables
 
 # Per job: the table it follows, and the column whose order it relies on, if any.
 STREAMS = {
@@ -108,6 +108,25 @@ def test_one_changed_line_reads_little_of_what_is_stored(spark, larger_source, s
     assert_same_rows(catch_up(), sql_rows(source, equivalent_sql(name)))
 
 
+def test_a_batch_reads_the_stored_lines_once_for_its_totals(spark, sample_source, store, rows_scanned):
+    job = partial(cdc_live_country_revenue, spark, sample_source, store.root.location)
+    with pytest.MonkeyPatch.context() as patch:
+        patch.setattr("docloom.jobs.cdc.views.run_stream", lambda *stream: None)
+        job()
+    snapshot = store.current()
+    assert 0 < rows_scanned(job, f"{snapshot.folder}/{LINES.name}/") <= snapshot.read(LINES.name).count()
+
+
+def test_totals_equal_those_of_the_replicas_despite_nulls_and_repeats(spark, store, tmp_path):
+    tables, names = odd_tables(), ("order_details", "order_headers", "customer_accounts")
+    for name in names:
+        reached = [row for row in tables[name] if row[0] in (*range(20), *CUSTOMER_IDS)]
+        with_nulls = [(*row[:at], None, *row[at + 1 :]) for row in reached for at in range(3)]
+        tables[name] += reached + with_nulls
+    totals = cdc_live_country_revenue(spark, write_tables(tmp_path / "source", tables), store.root.location)
+    assert_same_rows(totals, country_totals({name: REPLICAS[name].live_rows(store.current()) for name in names}))
+
+
 @pytest.mark.parametrize("has_snapshot", [False, True])
 def test_folding_bounds_the_parts_and_keeps_the_state(spark, odd_source, store, monkeypatch, has_snapshot):
     monkeypatch.setattr(bucketed, "MAX_BATCHES", 2)
