@@ -117,6 +117,24 @@ def test_a_batch_reads_the_stored_lines_once_for_its_totals(spark, sample_source
     assert 0 < rows_scanned(job, f"{snapshot.folder}/{LINES.name}/") <= snapshot.read(LINES.name).count()
 
 
+def test_the_snapshot_is_counted_while_its_totals_are_added_up(spark, odd_source, store, rows_scanned, monkeypatch):
+    monkeypatch.setattr("docloom.jobs.cdc.views.run_stream", lambda *stream: None)
+    names = ("order_details", "order_headers", "customer_accounts")
+    sizes = {name: load(spark, odd_source, name).count() for name in names}
+    job = partial(cdc_live_country_revenue, spark, odd_source, store.root.location)
+    # Each table is read for the totals and for its replica, and the orders once more for their links.
+    assert rows_scanned(job, f"{odd_source}/") == 2 * sum(sizes.values()) + sizes["order_headers"]
+    assert {name: store.current().notes(name)["rows"] for name in names} == sizes
+
+
+def test_a_snapshot_without_totals_is_still_counted_and_followed(spark, store, tmp_path):
+    tables = odd_tables() | {"customer_accounts": []}
+    source = write_tables(tmp_path / "source", tables)
+    totals = cdc_live_country_revenue(spark, source, store.root.location)
+    assert_same_rows(totals, sql_rows(source, equivalent_sql("cdc_live_country_revenue")))
+    assert store.version(1).notes(LINES.name)["rows"] == len(tables[LINES.name])
+
+
 def test_totals_equal_those_of_the_replicas_despite_nulls_and_repeats(spark, store, tmp_path):
     tables, names = odd_tables(), ("order_details", "order_headers", "customer_accounts")
     for name in names:
